@@ -428,3 +428,10 @@ BALANCE_AS_OF_SQL = _DECODE_SQL.replace(
     " AND seq <= (SELECT quantile_disc(seq, 0.5) FROM bank_transactions)") + _BALANCE_SQL
 
 BANK_BALANCE_UPSERT_MERGE_SQL = BANK_BALANCE_SQL
+
+BALANCE_RECORD_CHANGELOG_SQL = _DECODE_SQL + f"""
+, run AS (SELECT seq, key,
+                 count(*) OVER w AS n, sum(amount) OVER w AS b, max(ms) OVER w AS t
+          FROM ak WINDOW w AS (PARTITION BY key ORDER BY seq ROWS UNBOUNDED PRECEDING))
+SELECT seq, key, '{{"count":' || n || ',"balance":' || b || ',"time":"' || {_time_text_sql('t')} || '"}}' AS value
+FROM run"""

@@ -44,8 +44,8 @@ def read_log_stream(spark: SparkSession, path: str, name: str | None = None,
     """Read a log folder as a stream, from its earliest record.
 
     ``path`` is a folder of Parquet files; files are taken in the order they
-    landed. ``name`` restricts the stream to files called ``<name>.parquet``
-    (a single landed file is read this way, since a file source needs a
+    landed. ``name`` restricts the stream to files named ``<name>*.parquet``
+    (a single landed file is read this way too, since a file source needs a
     folder). A file source always starts from the earliest file and resumes
     from its checkpoint afterwards.
     """
@@ -54,7 +54,7 @@ def read_log_stream(spark: SparkSession, path: str, name: str | None = None,
         name = os.path.basename(path)[: -len(".parquet")]
         path = os.path.dirname(path)
     if name is not None:
-        reader = reader.option("pathGlobFilter", f"{name}.parquet")
+        reader = reader.option("pathGlobFilter", f"{name}*.parquet")
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(path)
