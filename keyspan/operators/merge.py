@@ -1,10 +1,10 @@
 """Stored tables that are updated by merging batches into them.
 
-A stored table is a Parquet folder partitioned by ``version``; each merge
-writes a complete new version and readers take the highest one. Every row
-also carries ``_through_seq``, the highest log position already merged, so a
-batch (or the part of it) that was merged before is skipped: merging the same
-batch twice leaves the table as it was.
+A stored table is a folder of complete versions plus a small commit table
+naming the newest version and its high mark: the highest log position
+already merged. A batch (or the part of it) at or below the high mark was
+merged before and is skipped, so merging the same batch twice leaves the
+table as it was.
 
 Merges are copy-on-write: the new version is the old one joined with the
 batch's per-key changes (one shuffle on the key).
@@ -15,44 +15,50 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-THROUGH = "_through_seq"
-VERSION = "version"
+COMMITS = "commits"
 
 
 class StoredTable:
-    """A versioned Parquet table at ``path``."""
+    """A versioned Parquet table at ``path``.
+
+    Each version is a complete copy of the table in ``path/v<n>``; a version
+    counts once its row (version number and high mark) is appended to the
+    ``path/commits`` table, which is written only after the data.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _all(self) -> DataFrame | None:
+    def _commits(self) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(self.path)
+            return self.spark.read.schema("version long, through_seq long").parquet(f"{self.path}/{COMMITS}")
         except Exception:
             return None
 
-    def latest_version(self) -> int | None:
-        df = self._all()
-        if df is None:
-            return None
-        row = df.agg(F.max(VERSION).alias("v")).first()
-        return None if row is None or row["v"] is None else int(row["v"])
+    def latest(self) -> tuple[int | None, int | None]:
+        """The newest committed version and its high mark."""
+        c = self._commits()
+        if c is None:
+            return None, None
+        row = c.agg(F.max("version").alias("v"), F.max_by("through_seq", "version").alias("m")).first()
+        if row is None or row["v"] is None:
+            return None, None
+        return int(row["v"]), (None if row["m"] is None else int(row["m"]))
 
     def read(self) -> tuple[DataFrame | None, int | None]:
-        """The newest version (without bookkeeping columns) and its high mark."""
-        v = self.latest_version()
+        """The newest version and its high mark (``None, None`` when empty)."""
+        v, mark = self.latest()
         if v is None:
             return None, None
-        df = self.spark.read.parquet(f"{self.path}/{VERSION}={v}")
-        mark = df.agg(F.max(THROUGH).alias("m")).first()["m"]
-        return df.drop(THROUGH), (None if mark is None else int(mark))
+        return self.spark.read.parquet(f"{self.path}/v{v}"), mark
 
     def write(self, df: DataFrame, through_seq: int | None) -> int:
-        v = self.latest_version()
+        v, _ = self.latest()
         nv = 0 if v is None else v + 1
-        (df.withColumn(THROUGH, F.lit(through_seq).cast("long"))
-           .write.mode("errorifexists").parquet(f"{self.path}/{VERSION}={nv}"))
+        df.write.mode("errorifexists").parquet(f"{self.path}/v{nv}")
+        (self.spark.createDataFrame([(nv, through_seq)], "version long, through_seq long")
+         .coalesce(1).write.mode("append").parquet(f"{self.path}/{COMMITS}"))
         return nv
 
 

@@ -136,11 +136,14 @@ def carry_forward(df: DataFrame, keys: list[str], order: list[str], value: str,
     part = [*keys, BUCKET]
     w_before = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = df.select("*", F.last(F.col(value), ignorenulls=True).over(w_before).alias("_cf_local"))
-    # The last non-null value of each range, aggregated from the input.
-    totals = (df.filter(F.col(value).isNotNull()).groupBy(*part)
-              .agg(F.max_by(F.col(value), F.struct(*order)).alias("_cf_last")))
-    w_prior = Window.partitionBy(*keys).orderBy(BUCKET)
-    prior = totals.select(*part, F.lag("_cf_last", 1).over(w_prior).alias("_cf_prior"))
+    # The last non-null value of each range (null when it has none), aggregated
+    # from the input; every range present gets a row, so every row finds its
+    # carry-in.
+    has = F.col(value).isNotNull()
+    totals = df.groupBy(*part).agg(
+        F.max_by(F.when(has, F.col(value)), F.when(has, F.struct(*order))).alias("_cf_last"))
+    w_prior = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    prior = totals.select(*part, F.last("_cf_last", ignorenulls=True).over(w_prior).alias("_cf_prior"))
     joined = local.join(prior, on=part, how="left")
     return joined.withColumn(out, F.coalesce(F.col("_cf_local"), F.col("_cf_prior"))).drop("_cf_local", "_cf_prior")
 
