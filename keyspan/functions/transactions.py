@@ -11,11 +11,17 @@ A value is a transaction when it is a JSON object with
 Extra fields are ignored and field order and white space do not matter. The
 first failing check names the reason a value is set aside. Everything runs as
 built-in JVM expressions over Spark's VARIANT type.
+
+The decoding is staged over several projections so that each value is parsed
+once and each field looked up once: the JSON document, then the three field
+variants, then their types and texts, then the checks. The last stage emits
+the result through a generator, which keeps later filters on the outcome from
+being pushed down (and the whole decoding duplicated) into the scan.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyspan.functions.instants import instant_millis
@@ -33,53 +39,60 @@ NUMERIC_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
 INT_MIN = -2147483648
 INT_MAX = 2147483647
 
-
-def _field(doc: Column, name: str) -> tuple[Column, Column]:
-    v = F.try_variant_get(doc, f"$.{name}", "variant")
-    return v, F.schema_of_variant(v)
+DECODED = ("name", "amount", "time", "millis", "reason")
 
 
-def decode_transaction(value: Column) -> Column:
-    """A struct ``(name, amount, time, millis, reason)``.
+def decode_transactions(df: DataFrame, value: str = "value") -> DataFrame:
+    """Add ``name, amount, time, millis, reason`` decoded from ``value``.
 
     ``reason`` is null for a valid transaction, else one of ``malformed``,
     ``missing_field``, ``bad_field`` or ``bad_time``; the decoded fields are
     null unless the value is valid. ``millis`` is the instant in epoch
-    milliseconds.
+    milliseconds (digits below the millisecond dropped towards the past).
     """
-    doc = F.try_parse_json(value)
-    is_object = F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False))
-    _, name_t = _field(doc, "name")
-    _, amount_t = _field(doc, "amount")
-    _, time_t = _field(doc, "time")
-
-    def missing(t: Column) -> Column:
-        return t.isNull() | (t == "VOID")
-
-    name = F.try_variant_get(doc, "$.name", "string")
-    amount_text = F.try_variant_get(doc, "$.amount", "string")
-    amount_dec = amount_text.try_cast("decimal(38,18)")
-    amount_ok = (
-        (amount_t.rlike(NUMERIC_TYPES) | ((amount_t == "STRING") & amount_text.rlike(JSON_NUMBER)))
-        & amount_dec.isNotNull()
-        & (amount_dec == F.floor(amount_dec))
-        & amount_dec.between(INT_MIN, INT_MAX)
+    keep = [c for c in df.columns if c not in DECODED]
+    s1 = df.select(*keep, F.try_parse_json(F.col(value)).alias("_doc"), F.col(value).alias("_text"))
+    s2 = s1.select(
+        *keep,
+        # Valid JSON whose first character is "{" is an object.
+        (F.col("_doc").isNotNull() & F.col("_text").rlike(r"^[ \t\r\n]*\{")).alias("_obj"),
+        *[F.try_variant_get("_doc", f"$.{f}", "variant").alias(f"_{f}_v") for f in ("name", "amount", "time")],
+    )
+    s3 = s2.select(
+        *keep, "_obj",
+        *[F.schema_of_variant(f"_{f}_v").alias(f"_{f}_t") for f in ("name", "amount", "time")],
+        *[F.try_variant_get(f"_{f}_v", "$", "string").alias(f"_{f}_s") for f in ("name", "amount", "time")],
     )
-    time_text = F.try_variant_get(doc, "$.time", "string")
-    millis = instant_millis(time_text)
-    time_ok = (time_t == "STRING") & millis.isNotNull()
+    s4 = s3.select(
+        *keep, "_obj", "_name_t", "_amount_t", "_time_t", "_name_s", "_amount_s", "_time_s",
+        F.col("_amount_s").try_cast("decimal(38,18)").alias("_amount_d"),
+        instant_millis(F.col("_time_s")).alias("_millis"),
+    )
+
+    def missing(t: str):
+        return F.col(t).isNull() | (F.col(t) == "VOID")
 
+    amount_ok = (
+        (F.col("_amount_t").rlike(NUMERIC_TYPES)
+         | ((F.col("_amount_t") == "STRING") & F.col("_amount_s").rlike(JSON_NUMBER)))
+        & F.col("_amount_d").isNotNull()
+        & (F.col("_amount_d") == F.floor("_amount_d"))
+        & F.col("_amount_d").between(INT_MIN, INT_MAX)
+    )
+    time_ok = (F.col("_time_t") == "STRING") & F.col("_millis").isNotNull()
     reason = (
-        F.when(~is_object, F.lit(MALFORMED))
-        .when(missing(name_t) | missing(amount_t) | missing(time_t), F.lit(MISSING_FIELD))
-        .when((name_t != "STRING") | ~amount_ok, F.lit(BAD_FIELD))
+        F.when(~F.col("_obj"), F.lit(MALFORMED))
+        .when(missing("_name_t") | missing("_amount_t") | missing("_time_t"), F.lit(MISSING_FIELD))
+        .when((F.col("_name_t") != "STRING") | ~amount_ok, F.lit(BAD_FIELD))
         .when(~time_ok, F.lit(BAD_TIME))
     )
-    valid = reason.isNull()
-    return F.struct(
-        F.when(valid, name).alias("name"),
-        F.when(valid, amount_dec.cast("int")).alias("amount"),
-        F.when(valid, time_text).alias("time"),
-        F.when(valid, millis).alias("millis"),
-        reason.alias("reason"),
+    s5 = s4.select(*keep, reason.alias("_reason"), "_name_s", "_amount_d", "_time_s", "_millis")
+    valid = F.col("_reason").isNull()
+    decoded = F.struct(
+        F.when(valid, F.col("_name_s")).alias("name"),
+        F.when(valid, F.col("_amount_d").cast("int")).alias("amount"),
+        F.when(valid, F.col("_time_s")).alias("time"),
+        F.when(valid, F.col("_millis")).alias("millis"),
+        F.col("_reason").alias("reason"),
     )
+    return s5.select(*keep, F.inline(F.array(decoded)))

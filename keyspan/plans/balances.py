@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyspan.functions.instants import EPOCH_MILLIS, instant_text
-from keyspan.functions.transactions import decode_transaction
+from keyspan.functions.transactions import decode_transactions
 from keyspan.operators import ordered
 from keyspan.operators.merge import StoredTable, high_mark, merge_additive, unmerged
 from keyspan.operators.selection import lower_median
-from keyspan.session import prepare, run_dir
+from keyspan.session import materialize, prepare, run_dir
 from keyspan.sources.logs import BANK_TRANSACTIONS, read_log
 
 SESSION_GAP_MS = 30 * 60 * 1000
@@ -28,26 +28,20 @@ SESSION_GAP_MS = 30 * 60 * 1000
 
 def decoded(log: DataFrame) -> DataFrame:
     """Non-null values with their decoded transaction (or the failure reason)."""
-    return (log.filter(F.col("value").isNotNull())
-            .select("seq", "key", "value", decode_transaction(F.col("value")).alias("tx")))
+    return decode_transactions(log.filter(F.col("value").isNotNull()).select("seq", "key", "value"))
 
 
 def parse_transactions(log: DataFrame) -> DataFrame:
     """Valid transactions, null keys included:
     ``seq, key, name, amount, time, event_time, millis``."""
-    return (decoded(log).filter(F.col("tx.reason").isNull())
-            .select("seq", "key",
-                    F.col("tx.name").alias("name"),
-                    F.col("tx.amount").alias("amount"),
-                    F.col("tx.time").alias("time"),
-                    F.timestamp_millis(F.col("tx.millis")).alias("event_time"),
-                    F.col("tx.millis").alias("millis")))
+    return (decoded(log).filter(F.col("reason").isNull())
+            .select("seq", "key", "name", "amount", "time",
+                    F.timestamp_millis(F.col("millis")).alias("event_time"), "millis"))
 
 
 def quarantine(log: DataFrame) -> DataFrame:
     """Non-null values that fail the strict check: ``seq, key, value, reason``."""
-    return (decoded(log).filter(F.col("tx.reason").isNotNull())
-            .select("seq", "key", "value", F.col("tx.reason").alias("reason")))
+    return decoded(log).filter(F.col("reason").isNotNull()).select("seq", "key", "value", "reason")
 
 
 def account_transactions(log: DataFrame) -> DataFrame:
@@ -167,7 +161,9 @@ def activity_sessions(tx: DataFrame, gap_ms: int = SESSION_GAP_MS,
     running session number come from range-split scans, so a busy account is
     spread over many tasks. The session aggregate is then combined per task.
     """
-    t = tx.select("seq", "key", "millis", F.col("amount").cast("long").alias("amount"))
+    # Two chained scans read this compact projection: write it once rather
+    # than decoding the log for every pass.
+    t = materialize(tx.select("seq", "key", "millis", F.col("amount").cast("long").alias("amount")))
     buckets = ordered.plan_buckets(t, "millis", rows_per_bucket=rows_per_bucket)
     t = ordered.with_bucket(t, buckets, "millis")
     prev = ordered.previous_value(t, ["key"], ["millis", "seq"], "millis", "_prev")

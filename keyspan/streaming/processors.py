@@ -1,8 +1,8 @@
 """Per-key stateful processors for ``transformWithStateInPandas``.
 
-Each processor keeps one small value per key in the state store (RocksDB)
-and works on all of a key's rows of a micro-batch at once, vectorised with
-numpy. The shuffle into the operator does not keep arrival order, so every
+Each processor keeps one small value per key in the state store (RocksDB),
+reads and writes it once per key and micro-batch, and works on all of a key's
+rows of the micro-batch at once, vectorised with numpy. The shuffle into the operator does not keep arrival order, so every
 processor first sorts its rows by their order columns; streaming output then
 equals the batch replay as long as micro-batches arrive in order.
 """
@@ -39,7 +39,8 @@ class RunningCount(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         df = _concat(rows).sort_values(["seq", "pos"], kind="stable")
-        start = self.n.get()[0] if self.n.exists() else 0
+        prev = self.n.get()
+        start = prev[0] if prev is not None else 0
         counts = start + np.arange(1, len(df) + 1, dtype=np.int64)
         self.n.update((int(counts[-1]),))
         yield pd.DataFrame({"seq": df["seq"].to_numpy(), "pos": df["pos"].to_numpy(dtype=np.int32),
@@ -68,7 +69,8 @@ class UserColour(StatefulProcessor):
         df = _concat(rows).sort_values("seq", kind="stable")
         colours = df["colour"].to_numpy(dtype=object)
         before = np.empty(len(colours), dtype=object)
-        before[0] = self.colour.get()[0] if self.colour.exists() else None
+        prev = self.colour.get()
+        before[0] = prev[0] if prev is not None else None
         before[1:] = colours[:-1]
         seqs = df["seq"].to_numpy()
         changed = np.array([b is None or b != c for b, c in zip(before, colours)]) | self.emit_unchanged
@@ -104,7 +106,8 @@ class ColourCount(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         df = _concat(rows).sort_values(["seq", "weight"], kind="stable")
-        start = self.users.get()[0] if self.users.exists() else 0
+        prev = self.users.get()
+        start = prev[0] if prev is not None else 0
         users = start + np.cumsum(df["weight"].to_numpy(dtype=np.int64))
         self.users.update((int(users[-1]),))
         out = pd.DataFrame({"seq": df["seq"].to_numpy(), "weight": df["weight"].to_numpy(dtype=np.int32),
@@ -129,10 +132,8 @@ class AccountBalance(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         df = _concat(rows).sort_values("seq", kind="stable")
-        if self.acc.exists():
-            n0, b0, t0 = self.acc.get()
-        else:
-            n0, b0, t0 = 0, 0, None
+        prev = self.acc.get()
+        n0, b0, t0 = (prev[0], prev[1], prev[2]) if prev is not None else (0, 0, None)
         n = n0 + np.arange(1, len(df) + 1, dtype=np.int64)
         b = b0 + np.cumsum(df["amount"].to_numpy(dtype=np.int64))
         t = np.maximum.accumulate(df["millis"].to_numpy(dtype=np.int64))
