@@ -7,7 +7,7 @@ of the data (a house account, a load-test user, the word "the", or a whole
 log ordered globally).
 
 These operators use a two-level scan instead. Rows are cut into ranges of
-their first ordering column (``plan_buckets``); each key's rows in one range
+their first ordering column (``plan_buckets``, at approximate quantiles); each key's rows in one range
 form a sub-partition that is scanned with an ordinary window. Separately, a
 partially aggregated group-by gives one summary row per (key, range); a
 second, small window over the summaries of a key (at most ``max_buckets``
@@ -22,6 +22,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,40 +36,55 @@ MAX_BUCKETS = 1 << 16
 
 @dataclass(frozen=True)
 class RangeBuckets:
-    """Equal-width ranges over ``[low, high]`` of an integral ordering value."""
+    """Ranges of an ordering value, cut at ``splits`` (ascending).
 
-    low: int
-    width: int
-    count: int
+    Range ``i`` holds the values ``v`` with ``splits[i-1] <= v < splits[i]``;
+    the first and last ranges are open-ended. The cuts come from approximate
+    quantiles, so ranges hold similar numbers of rows even when the values
+    are unevenly spread (a month of activity plus a few records from decades
+    earlier).
+    """
+
+    splits: tuple[int, ...] = ()
 
-    def of(self, value: Column) -> Column:
-        b = F.floor((value.cast("decimal(20,0)") - F.lit(self.low)) / F.lit(self.width)).cast("long")
-        return F.least(F.greatest(b, F.lit(0)), F.lit(self.count - 1))
+    @property
+    def count(self) -> int:
+        return len(self.splits) + 1
 
 
 def plan_buckets(source: DataFrame, value: Column | str,
                  rows_per_bucket: int = ROWS_PER_BUCKET,
                  max_buckets: int = MAX_BUCKETS) -> RangeBuckets:
-    """Choose ranges from the minimum, maximum and row count of ``value``.
+    """Choose about ``n / rows_per_bucket`` ranges (at most ``max_buckets``).
 
-    This runs one small aggregate over ``source`` (a column-pruned scan that
-    returns three numbers to the driver).
+    Runs a count and, when more than one range is needed, one
+    ``percentile_approx`` pass over ``source``; only the cut points (at most
+    ``max_buckets``) come back to the driver.
     """
     v = F.col(value) if isinstance(value, str) else value
-    row = source.agg(F.min(v).alias("lo"), F.max(v).alias("hi"), F.count(v).alias("n")).first()
-    lo, hi, n = row["lo"], row["hi"], row["n"]
-    if lo is None or n == 0:
-        return RangeBuckets(0, 1, 1)
+    n = source.agg(F.count(v).alias("n")).first()["n"]
     count = int(max(1, min(max_buckets, math.ceil(n / max(1, rows_per_bucket)))))
-    span = int(hi) - int(lo) + 1
-    width = max(1, -(-span // count))
-    count = max(1, min(count, -(-span // width)))
-    return RangeBuckets(int(lo), width, count)
+    if count == 1:
+        return RangeBuckets(())
+    probs = [i / count for i in range(1, count)]
+    accuracy = int(min(1_000_000, max(10_000, 8 * count)))
+    cuts = source.agg(F.percentile_approx(v.cast("long"), probs, accuracy).alias("c")).first()["c"]
+    splits = tuple(sorted({int(c) for c in cuts if c is not None}))
+    return RangeBuckets(splits)
 
 
 def with_bucket(df: DataFrame, buckets: RangeBuckets, value: Column | str) -> DataFrame:
+    """Add the ``BUCKET`` column: the range of ``value`` (a binary search over
+    the cut points, done by MLlib's ``Bucketizer``)."""
     v = F.col(value) if isinstance(value, str) else value
-    return df.withColumn(BUCKET, buckets.of(v))
+    if not buckets.splits:
+        return df.withColumn(BUCKET, F.lit(0).cast("long"))
+    # Doubles keep the order of the values (ties only merge neighbours).
+    edges = sorted({float(x) for x in buckets.splits})
+    splitter = Bucketizer(splits=[-math.inf, *edges, math.inf], inputCol="_bucket_value", outputCol=BUCKET,
+                          handleInvalid="keep")
+    out = splitter.transform(df.withColumn("_bucket_value", v.cast("double")))
+    return out.withColumn(BUCKET, F.col(BUCKET).cast("long")).drop("_bucket_value")
 
 
 _COMBINE = {"count": "sum", "sum": "sum", "max": "max", "min": "min"}

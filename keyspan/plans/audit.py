@@ -36,13 +36,17 @@ def late_records(name: str, log: DataFrame, threshold_ms: int = HOUR_MS,
     range-split scan keeps it parallel (each ``seq`` range is scanned on its
     own and the maxima of earlier ranges are carried in).
     """
-    once = log.dropDuplicates(["seq"]).select(F.lit(name).alias("table_name"), "seq", "key", "log_time")
+    recs = log.select(F.lit(name).alias("table_name"), "seq", "key", "log_time")
     buckets = ordered.plan_buckets(log, "seq", rows_per_bucket=rows_per_bucket)
-    run = ordered.running_totals(ordered.with_bucket(once, buckets, "seq"), ["table_name"], ["seq"],
+    run = ordered.running_totals(ordered.with_bucket(recs, buckets, "seq"), ["table_name"], ["seq"],
                                  {"_mark": ("max", "log_time")}, inclusive=False)
     behind = F.unix_millis("_mark") - F.unix_millis("log_time")
-    return (run.withColumn("behind_ms", behind).filter(F.col("behind_ms") > F.lit(threshold_ms))
-            .select("table_name", "seq", "key", "log_time", F.col("behind_ms").cast("long").alias("behind_ms")))
+    # Copies of a record (same seq) carry the same log_time, so they cannot
+    # change a high mark; they are collapsed here, inside the partitioning the
+    # scan already made, instead of with a separate shuffle up front.
+    late = (run.withColumn("behind_ms", behind).filter(F.col("behind_ms") > F.lit(threshold_ms))
+            .dropDuplicates(["table_name", ordered.BUCKET, "seq"]))
+    return late.select("table_name", "seq", "key", "log_time", F.col("behind_ms").cast("long").alias("behind_ms"))
 
 
 def log_audit_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
