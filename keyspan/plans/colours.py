@@ -22,25 +22,27 @@ from keyspan.sources.logs import COLOUR_VOTES, read_log
 # --- building blocks -------------------------------------------------------
 
 def parsed_votes(votes: DataFrame) -> DataFrame:
-    return votes.select("seq", "key", "value", parse_vote(F.col("value")).alias("vote"))
+    """Every vote with ``user, colour, outcome, reason``.
+
+    The parse is emitted through a generator so that it runs once per record,
+    however many later filters and projections use its fields.
+    """
+    return votes.select("seq", "key", "value", F.inline(F.array(parse_vote(F.col("value")))))
 
 
 def valid_votes(votes: DataFrame) -> DataFrame:
     """``seq, user, colour`` for every valid vote (repeats included)."""
-    return (parsed_votes(votes).filter(F.col("vote.outcome") == OUTCOME_VALID)
-            .select("seq", F.col("vote.user").alias("user"), F.col("vote.colour").alias("colour")))
+    return parsed_votes(votes).filter(F.col("outcome") == OUTCOME_VALID).select("seq", "user", "colour")
 
 
 def vote_quarantine(votes: DataFrame) -> DataFrame:
     """Votes that cannot be parsed: ``seq, value, reason``."""
-    return (parsed_votes(votes).filter(F.col("vote.reason").isNotNull())
-            .select("seq", "value", F.col("vote.reason").alias("reason")))
+    return parsed_votes(votes).filter(F.col("reason").isNotNull()).select("seq", "value", "reason")
 
 
 def vote_outcomes(votes: DataFrame) -> DataFrame:
     """Records per check outcome; every outcome appears, with 0 if unseen."""
-    counts = parsed_votes(votes).groupBy(F.col("vote.outcome").alias("outcome")).agg(
-        F.count(F.lit(1)).alias("records"))
+    counts = parsed_votes(votes).groupBy("outcome").agg(F.count(F.lit(1)).alias("records"))
     spark = votes.sparkSession
     domain = spark.createDataFrame([(o,) for o in OUTCOMES], "outcome string")
     return (domain.join(counts, "outcome", "left")

@@ -77,13 +77,17 @@ def final_profiles(profiles: DataFrame) -> DataFrame:
 
 
 def enrichment_outputs(looked_up: DataFrame) -> DataFrame:
-    """Both outputs of the job: ``seq, output, key, value``."""
-    inner = looked_up.filter("live").select(
-        "seq", F.lit(INNER).alias("output"), "key", inner_text(F.col("value"), F.col("profile")).alias("value"))
-    left = looked_up.select(
-        "seq", F.lit(LEFT).alias("output"), "key",
-        left_text(F.col("value"), F.col("profile"), F.col("live")).alias("value"))
-    return inner.unionByName(left)
+    """Both outputs of the job: ``seq, output, key, value``.
+
+    One pass over the lookup result emits the inner row (when the profile is
+    live) and the left row of each purchase.
+    """
+    inner = F.when(F.col("live"), F.struct(F.lit(INNER).alias("output"),
+                                            inner_text(F.col("value"), F.col("profile")).alias("value")))
+    left = F.struct(F.lit(LEFT).alias("output"),
+                    left_text(F.col("value"), F.col("profile"), F.col("live")).alias("value"))
+    rows = looked_up.select("seq", "key", F.explode(F.filter(F.array(inner, left), lambda r: r.isNotNull())).alias("r"))
+    return rows.select("seq", F.col("r.output").alias("output"), "key", F.col("r.value").alias("value"))
 
 
 def enrich_latest(purchases: DataFrame, profiles: DataFrame) -> DataFrame:
