@@ -10,7 +10,7 @@ delimiters, so ``Café`` gives ``caf``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Characters that separate words: anything but ASCII letters, digits and "_".
@@ -27,3 +27,18 @@ def words(line: Column) -> Column:
         .when((trimmed == "") & (lowered != ""), F.array().cast("array<string>"))
         .otherwise(F.split(trimmed, DELIMITER_RUN))
     )
+
+
+def with_words(df: DataFrame, value: str = "value", out: str = "words") -> DataFrame:
+    """Add ``out``: the words of ``value`` (see ``words``).
+
+    The lower-cased line and its trimmed form are computed once each in
+    their own projection, so the regular expressions run once per line.
+    """
+    keep = [c for c in df.columns if c != out]
+    s1 = df.select(*keep, F.lower(F.col(value)).alias("_lowered"))
+    s2 = s1.select(*keep, "_lowered", F.regexp_replace("_lowered", TRAILING_DELIMITERS, "").alias("_trimmed"))
+    arr = (F.when(F.col("_lowered").isNull(), F.lit(None).cast("array<string>"))
+           .when((F.col("_trimmed") == "") & (F.col("_lowered") != ""), F.array().cast("array<string>"))
+           .otherwise(F.split("_trimmed", DELIMITER_RUN)))
+    return s2.select(*keep, arr.alias(out))

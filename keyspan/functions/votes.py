@@ -9,7 +9,7 @@ colours are simply not votes.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The colours a vote may name.
@@ -31,27 +31,35 @@ def _fields(value: Column) -> Column:
     return F.when(stripped == "", F.array().cast("array<string>")).otherwise(F.split(stripped, ","))
 
 
-def parse_vote(value: Column, colours=COLOURS) -> Column:
-    """A struct ``(user, colour, outcome, reason)`` for one vote value."""
-    has_comma = F.instr(value, ",") > 0
-    fields = _fields(value)
-    n = F.size(fields)
-    user = F.get(fields, 0)
-    colour = F.get(fields, 1)
+def parse_votes(df: DataFrame, value: str = "value", colours=COLOURS) -> DataFrame:
+    """Add ``user, colour, outcome, reason`` parsed from ``value``.
+
+    ``user`` and ``colour`` are set for valid votes only; ``reason`` is set
+    for records that cannot be parsed. The fields are split once per record
+    in one projection and the checks read them in the next; the result is
+    emitted through a generator so that later filters on the outcome are not
+    pushed below it (which would split every value again).
+    """
+    keep = [c for c in df.columns if c not in ("user", "colour", "outcome", "reason")]
+    s1 = df.select(*keep, (F.instr(F.col(value), ",") > 0).alias("_comma"), _fields(F.col(value)).alias("_fields"))
+    s2 = s1.select(*keep, "_comma", F.size("_fields").alias("_n"),
+                   F.get("_fields", 0).alias("_user"), F.get("_fields", 1).alias("_colour"))
+    v = F.col(value)
     outcome = (
-        F.when(value.isNull(), F.lit(OUTCOME_ERROR))
-        .when(~has_comma, F.lit(OUTCOME_NO_COMMA))
-        .when(n < 2, F.lit(OUTCOME_ERROR))
-        .when(colour.isin(*colours), F.lit(OUTCOME_VALID))
+        F.when(v.isNull(), F.lit(OUTCOME_ERROR))
+        .when(~F.col("_comma"), F.lit(OUTCOME_NO_COMMA))
+        .when(F.col("_n") < 2, F.lit(OUTCOME_ERROR))
+        .when(F.col("_colour").isin(*colours), F.lit(OUTCOME_VALID))
         .otherwise(F.lit(OUTCOME_BAD_COLOUR))
     )
-    reason = (
-        F.when(value.isNull(), F.lit(NULL_VALUE))
-        .when(has_comma & (n < 2), F.lit(MISSING_FIELD))
-    )
-    return F.struct(
-        F.when(outcome == OUTCOME_VALID, user).alias("user"),
-        F.when(outcome == OUTCOME_VALID, colour).alias("colour"),
-        outcome.alias("outcome"),
+    s3 = s2.select(*keep, "_comma", "_n", "_user", "_colour", outcome.alias("_outcome"))
+    reason = (F.when(v.isNull(), F.lit(NULL_VALUE))
+              .when(F.col("_comma") & (F.col("_n") < 2), F.lit(MISSING_FIELD)))
+    valid = F.col("_outcome") == OUTCOME_VALID
+    parsed = F.struct(
+        F.when(valid, F.col("_user")).alias("user"),
+        F.when(valid, F.col("_colour")).alias("colour"),
+        F.col("_outcome").alias("outcome"),
         reason.alias("reason"),
     )
+    return s3.select(*keep, F.inline(F.array(parsed)))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyspan.functions.votes import OUTCOME_VALID, OUTCOMES, parse_vote
+from keyspan.functions.votes import OUTCOME_VALID, OUTCOMES, parse_votes
 from keyspan.operators import ordered
 from keyspan.operators.records import audit_lines
 from keyspan.operators.tables import latest_per_key
@@ -24,10 +24,10 @@ from keyspan.sources.logs import COLOUR_VOTES, read_log
 def parsed_votes(votes: DataFrame) -> DataFrame:
     """Every vote with ``user, colour, outcome, reason``.
 
-    The parse is emitted through a generator so that it runs once per record,
-    however many later filters and projections use its fields.
+    Each value is parsed once, however many later filters and projections
+    use its fields (see ``keyspan.functions.votes.parse_votes``).
     """
-    return votes.select("seq", "key", "value", F.inline(F.array(parse_vote(F.col("value")))))
+    return parse_votes(votes.select("seq", "key", "value"))
 
 
 def valid_votes(votes: DataFrame) -> DataFrame:

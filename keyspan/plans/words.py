@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyspan.functions.text import words
+from keyspan.functions.text import with_words
 from keyspan.operators import ordered
 from keyspan.operators.merge import StoredTable, high_mark, merge_additive, unmerged
 from keyspan.operators.selection import lower_median
@@ -31,8 +31,11 @@ def line_tokens(lines: DataFrame) -> DataFrame:
 
     Null lines give no rows.
     """
-    return (lines.filter(F.col("value").isNotNull())
-            .select("seq", F.posexplode(words(F.col("value"))).alias("pos", "word"))
+    split = with_words(lines.filter(F.col("value").isNotNull()).select("seq", "value"))
+    # The outer form keeps Spark from inferring a "has words" filter and
+    # pushing it (with the whole split) below the projections.
+    return (split.select("seq", F.posexplode_outer("words").alias("pos", "word"))
+            .filter(F.col("pos").isNotNull())
             .select("seq", F.col("pos").cast("int").alias("pos"), "word"))
 
 
@@ -71,9 +74,10 @@ def top_words(counts: DataFrame, k: int = 100) -> DataFrame:
 
 def hourly_counts(lines: DataFrame) -> DataFrame:
     """Counts per UTC hour of record time and word."""
-    toks = (lines.filter(F.col("value").isNotNull())
-            .select(F.date_trunc("hour", "log_time").alias("window_start"),
-                    F.explode(words(F.col("value"))).alias("word")))
+    split = with_words(lines.filter(F.col("value").isNotNull()).select("log_time", "value"))
+    toks = (split.select(F.date_trunc("hour", "log_time").alias("window_start"),
+                         F.posexplode_outer("words").alias("pos", "word"))
+            .filter(F.col("pos").isNotNull()))
     return toks.groupBy("window_start", "word").agg(F.count(F.lit(1)).alias("count"))
 
 

@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from keyspan.functions.instants import EPOCH_MILLIS, instant_text
-from keyspan.functions.text import words
+from keyspan.functions.text import with_words
 from keyspan.plans import balances as batch_balances
 from keyspan.plans import colours as batch_colours
 from keyspan.plans.enrichment import INNER, LEFT, inner_text, left_text
-from keyspan.plans.words import bad_lines
+from keyspan.plans.words import bad_lines, line_tokens
 from keyspan.session import prepare, run_dir
 from keyspan.sources.logs import (BANK_TRANSACTIONS, COLOUR_VOTES, LOG_SCHEMA, TEXT_LINES, USER_PROFILES,
                                   USER_PURCHASES, read_log_stream)
@@ -49,9 +49,7 @@ def word_count_writers(spark: SparkSession, source: str, work: str,
     """Coalesced word counts upserted into ``counts``; null lines to ``bad``."""
     p = _paths(work, "counts", "bad", "ck_counts", "ck_bad")
     lines = read_log_stream(spark, source, TEXT_LINES, max_files_per_trigger)
-    counts = (lines.filter(F.col("value").isNotNull())
-              .select(F.explode(words(F.col("value"))).alias("word"))
-              .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
+    counts = (line_tokens(lines).groupBy("word").agg(F.count(F.lit(1)).alias("count")))
     return [upsert_sink(counts, p["counts"], p["ck_counts"]),
             file_sink(bad_lines(lines), p["bad"], p["ck_bad"])]
 
@@ -68,10 +66,7 @@ def word_count_changelog_writers(spark: SparkSession, source: str, work: str,
     """Every word occurrence with the word's new running count, appended to ``changes``."""
     p = _paths(work, "changes", "bad", "ck_changes", "ck_bad")
     lines = read_log_stream(spark, source, TEXT_LINES, max_files_per_trigger)
-    toks = (lines.filter(F.col("value").isNotNull())
-            .select("seq", F.posexplode(words(F.col("value"))).alias("pos", "word"))
-            .select("seq", F.col("pos").cast("int").alias("pos"), "word"))
-    changes = toks.groupBy("word").transformWithStateInPandas(
+    changes = line_tokens(lines).groupBy("word").transformWithStateInPandas(
         RunningCount(), outputStructType=RunningCount.OUTPUT, outputMode="Append", timeMode="None")
     return [file_sink(changes, p["changes"], p["ck_changes"]),
             file_sink(bad_lines(lines), p["bad"], p["ck_bad"])]
@@ -90,9 +85,10 @@ def word_count_hourly_writers(spark: SparkSession, source: str, work: str,
     """Hourly counts by record time, each hour appended once it is final."""
     p = _paths(work, "hourly", "ck_hourly")
     lines = read_log_stream(spark, source, TEXT_LINES, max_files_per_trigger)
-    hourly = (lines.filter(F.col("value").isNotNull())
-              .withWatermark("log_time", lateness)
-              .select(F.window("log_time", "1 hour").alias("w"), F.explode(words(F.col("value"))).alias("word"))
+    split = with_words(lines.filter(F.col("value").isNotNull()).select("log_time", "value"))
+    hourly = (split.withWatermark("log_time", lateness)
+              .select(F.window("log_time", "1 hour").alias("w"), F.posexplode_outer("words").alias("pos", "word"))
+              .filter(F.col("pos").isNotNull())
               .groupBy("w", "word").agg(F.count(F.lit(1)).alias("count"))
               .select(F.col("w.start").alias("window_start"), "word", "count"))
     return [file_sink(hourly, p["hourly"], p["ck_hourly"])]
