@@ -31,10 +31,22 @@ def decoded(log: DataFrame) -> DataFrame:
     return decode_transactions(log.filter(F.col("value").isNotNull()).select("seq", "key", "value"))
 
 
-def parse_transactions(log: DataFrame) -> DataFrame:
+def parse_transactions(log: DataFrame, on_error: str = "quarantine") -> DataFrame:
     """Valid transactions, null keys included:
-    ``seq, key, name, amount, time, event_time, millis``."""
-    return (decoded(log).filter(F.col("reason").isNull())
+    ``seq, key, name, amount, time, event_time, millis``.
+
+    With ``on_error="quarantine"`` (the default) invalid values are left out
+    here and reported by ``quarantine``; with ``on_error="fail"`` the first
+    invalid value stops the job with its reason.
+    """
+    dec = decoded(log)
+    if on_error == "fail":
+        message = F.concat(F.lit("invalid transaction at seq "), F.col("seq").cast("string"), F.lit(": "),
+                           F.col("reason"))
+        dec = dec.filter(F.when(F.col("reason").isNull(), F.lit(True)).otherwise(F.raise_error(message)))
+    elif on_error != "quarantine":
+        raise ValueError(f"on_error must be 'quarantine' or 'fail', not {on_error!r}")
+    return (dec.filter(F.col("reason").isNull())
             .select("seq", "key", "name", "amount", "time",
                     F.timestamp_millis(F.col("millis")).alias("event_time"), "millis"))
 

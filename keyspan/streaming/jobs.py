@@ -22,6 +22,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from keyspan.functions.instants import EPOCH_MILLIS, instant_text
 from keyspan.functions.text import with_words
+from keyspan.functions.votes import OUTCOME_VALID, OUTCOMES
+from keyspan.operators.records import observe_counts
 from keyspan.plans import balances as batch_balances
 from keyspan.plans import colours as batch_colours
 from keyspan.plans.enrichment import INNER, LEFT, inner_text, left_text
@@ -108,7 +110,12 @@ def valid_vote_log_writers(spark: SparkSession, source: str, work: str,
     """Valid votes re-keyed by user to the intermediate log; errors to ``quarantine``."""
     p = _paths(work, "user_colours", "quarantine", "ck_user_colours", "ck_quarantine")
     votes = read_log_stream(spark, source, COLOUR_VOTES, max_files_per_trigger)
-    keyed = batch_colours.valid_votes(votes).select(
+    parsed = batch_colours.parsed_votes(votes)
+    # In-flight audit: per micro-batch counts of each check outcome, reported
+    # in the query's progress (no extra pass over the records).
+    audited = observe_counts(parsed, "vote_audit", {
+        o: F.count(F.when(F.col("outcome") == o, 1)) for o in OUTCOMES})
+    keyed = audited.filter(F.col("outcome") == OUTCOME_VALID).select(
         "seq", F.col("user").alias("key"), F.col("colour").alias("value"))
     return [file_sink(keyed, p["user_colours"], p["ck_user_colours"]),
             file_sink(batch_colours.vote_quarantine(votes), p["quarantine"], p["ck_quarantine"])]

@@ -107,3 +107,11 @@ def test_approximations_meet_their_bounds(spark, data_dir):
              .agg(F.count_distinct("key").alias("n")).collect()}
     for r in B.daily_active_accounts(t).collect():
         assert abs(r["accounts"] - exact[r["day"]]) <= 0.05 * exact[r["day"]]
+
+
+def test_fail_mode_stops_on_the_first_bad_value(log):
+    import pytest
+    df = log([(0, "a", tx("ana", 1, "2020-01-01T00:00:00Z")), (1, "a", "not json")])
+    assert B.parse_transactions(df.filter("seq = 0"), on_error="fail").count() == 1
+    with pytest.raises(Exception, match="invalid transaction at seq 1"):
+        B.parse_transactions(df, on_error="fail").collect()

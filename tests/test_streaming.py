@@ -74,3 +74,15 @@ def test_replayed_batch_is_written_once(spark, data_dir):
     run_until_caught_up(jobs.word_count_changelog_writers(spark, src, work))
     assert spark.read.parquet(f"{work}/changes").count() == first == words.word_count_changelog(spark, src).count()
     assert _same(jobs.favourite_colour_snapshot_stream(spark, src), colours.favourite_colour(spark, src))
+
+
+def test_vote_stream_reports_outcomes_in_flight(spark, data_dir):
+    src = f"{data_dir}/odd"
+    work = tempfile.mkdtemp(prefix="keyspan-streams-")
+    queries = run_until_caught_up(jobs.valid_vote_log_writers(spark, src, work))
+    seen = {}
+    for p in queries[0].recentProgress:
+        for k, v in p.observedMetrics.get("vote_audit", {}).asDict().items() if "vote_audit" in p.observedMetrics else []:
+            seen[k] = seen.get(k, 0) + v
+    want = {r["outcome"]: r["records"] for r in colours.vote_audit_metrics(spark, src).collect()}
+    assert seen == want
