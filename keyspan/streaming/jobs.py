@@ -30,10 +30,10 @@ from keyspan.plans.enrichment import INNER, LEFT, inner_text, left_text
 from keyspan.plans.words import bad_lines, line_tokens
 from keyspan.session import prepare, run_dir
 from keyspan.sources.logs import (BANK_TRANSACTIONS, COLOUR_VOTES, LOG_SCHEMA, TEXT_LINES, USER_PROFILES,
-                                  USER_PURCHASES, read_log_stream)
+                                  USER_PURCHASES, read_log, read_log_stream)
 from keyspan.streaming.processors import AccountBalance, ColourCount, RunningCount, UserColour
 from keyspan.streaming.runner import (BATCH_ID, batch_partition_writer, file_sink, read_upserts,
-                                      run_until_caught_up, upsert_sink)
+                                      run_until_caught_up, state_partitions, upsert_sink)
 
 # Lateness allowance for hourly counts: an hour is final once record time has
 # passed its end by this much; later records for it are dropped.
@@ -44,6 +44,12 @@ def _paths(work: str, *names: str) -> dict[str, str]:
     return {n: f"{work}/{n}" for n in names}
 
 
+def _sized(spark: SparkSession, base_dir: str, *names: str) -> int:
+    """State partitions for a run over the logs ``names`` in ``base_dir``."""
+    rows = sum(read_log(spark, base_dir, n).count() for n in names)
+    return state_partitions(spark, rows)
+
+
 # --- word count ---------------------------------------------------------------
 
 def word_count_writers(spark: SparkSession, source: str, work: str,
@@ -59,7 +65,7 @@ def word_count_writers(spark: SparkSession, source: str, work: str,
 def word_count_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     prepare(spark)
     work = run_dir(spark, "word-count-stream")
-    run_until_caught_up(word_count_writers(spark, base_dir, work))
+    run_until_caught_up(word_count_writers(spark, base_dir, work), _sized(spark, base_dir, TEXT_LINES))
     return read_upserts(spark, f"{work}/counts", ["word"], ["count"], [F.col("count")])
 
 
@@ -77,7 +83,7 @@ def word_count_changelog_writers(spark: SparkSession, source: str, work: str,
 def word_count_changelog_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     prepare(spark)
     work = run_dir(spark, "word-changes-stream")
-    run_until_caught_up(word_count_changelog_writers(spark, base_dir, work))
+    run_until_caught_up(word_count_changelog_writers(spark, base_dir, work), _sized(spark, base_dir, TEXT_LINES))
     return spark.read.parquet(f"{work}/changes").select("seq", "pos", "word", "count")
 
 
@@ -99,7 +105,7 @@ def word_count_hourly_writers(spark: SparkSession, source: str, work: str,
 def word_count_hourly_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     prepare(spark)
     work = run_dir(spark, "word-hourly-stream")
-    run_until_caught_up(word_count_hourly_writers(spark, base_dir, work))
+    run_until_caught_up(word_count_hourly_writers(spark, base_dir, work), _sized(spark, base_dir, TEXT_LINES))
     return spark.read.parquet(f"{work}/hourly")
 
 
@@ -135,7 +141,8 @@ def favourite_colour_stream(spark: SparkSession, base_dir: str, emit_unchanged:
     run_until_caught_up(valid_vote_log_writers(spark, base_dir, work))
     counts = _user_colour_deltas(spark, work, emit_unchanged).groupBy("colour").transformWithStateInPandas(
         ColourCount(), outputStructType=ColourCount.OUTPUT, outputMode="Append", timeMode="None")
-    run_until_caught_up([file_sink(counts, f"{work}/counts", f"{work}/ck_counts")])
+    run_until_caught_up([file_sink(counts, f"{work}/counts", f"{work}/ck_counts")],
+                        _sized(spark, base_dir, COLOUR_VOTES))
     return spark.read.parquet(f"{work}/counts").select("seq", "weight", "colour", "users")
 
 
@@ -146,7 +153,8 @@ def favourite_colour_snapshot_stream(spark: SparkSession, base_dir: str) -> Data
     run_until_caught_up(valid_vote_log_writers(spark, base_dir, work))
     latest = _user_colour_deltas(spark, work, False).groupBy("colour").transformWithStateInPandas(
         ColourCount(coalesce=True), outputStructType=ColourCount.OUTPUT, outputMode="Append", timeMode="None")
-    run_until_caught_up([upsert_sink(latest, f"{work}/table", f"{work}/ck_table", output_mode="append")])
+    run_until_caught_up([upsert_sink(latest, f"{work}/table", f"{work}/ck_table", output_mode="append")],
+                        _sized(spark, base_dir, COLOUR_VOTES))
     return read_upserts(spark, f"{work}/table", ["colour"], ["users"], [F.col("seq"), F.col("weight")])
 
 
@@ -172,7 +180,7 @@ def bank_balance_writers(spark: SparkSession, source: str, work: str,
 def bank_balance_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     prepare(spark)
     work = run_dir(spark, "balance-stream")
-    run_until_caught_up(bank_balance_writers(spark, base_dir, work))
+    run_until_caught_up(bank_balance_writers(spark, base_dir, work), _sized(spark, base_dir, BANK_TRANSACTIONS))
     return spark.read.parquet(f"{work}/balances").select("seq", "key", "value")
 
 
@@ -191,7 +199,8 @@ def bank_balance_snapshot_writers(spark: SparkSession, source: str, work: str,
 def bank_balance_snapshot_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     prepare(spark)
     work = run_dir(spark, "balance-table-stream")
-    run_until_caught_up(bank_balance_snapshot_writers(spark, base_dir, work))
+    run_until_caught_up(bank_balance_snapshot_writers(spark, base_dir, work),
+                        _sized(spark, base_dir, BANK_TRANSACTIONS))
     cur = read_upserts(spark, f"{work}/table", ["key"], ["n", "b", "t"], [F.col("n")])
     return cur.select("key", *batch_balances.balance_columns("n", "b", "t"))
 

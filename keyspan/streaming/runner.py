@@ -45,10 +45,34 @@ def upsert_sink(df: DataFrame, path: str, checkpoint: str, output_mode: str = "u
             .foreachBatch(batch_partition_writer(path, prepare)))
 
 
-def run_until_caught_up(writers: Iterable[DataStreamWriter]) -> list[StreamingQuery]:
+def state_partitions(spark: SparkSession, rows: int, rows_per_partition: int = 1_000_000,
+                     most: int = 4096) -> int:
+    """A partition count for keyed state sized to the data: at least the
+    cluster's parallelism, about one partition per ``rows_per_partition``
+    rows, at most ``most``. It is fixed in the checkpoint at the first start."""
+    floor = spark.sparkContext.defaultParallelism
+    return int(max(floor, min(most, -(-rows // rows_per_partition))))
+
+
+def run_until_caught_up(writers: Iterable[DataStreamWriter],
+                        partitions: int | None = None) -> list[StreamingQuery]:
     """Start the queries with an available-now trigger (everything that has
-    landed, in bounded micro-batches) and wait for all of them to finish."""
-    queries = [w.trigger(availableNow=True).start() for w in writers]
+    landed, in bounded micro-batches) and wait for all of them to finish.
+
+    ``partitions`` sets the shuffle (and state) partitions of queries that
+    start without a checkpoint; restarted queries keep their own.
+    """
+    writers = list(writers)
+    spark = SparkSession.getActiveSession()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key) if (partitions and spark is not None) else None
+    try:
+        if before is not None:
+            spark.conf.set(key, str(partitions))
+        queries = [w.trigger(availableNow=True).start() for w in writers]
+    finally:
+        if before is not None:
+            spark.conf.set(key, before)
     for q in queries:
         q.awaitTermination()
         if q.exception() is not None:
