@@ -15,7 +15,7 @@ from keyspan.functions.votes import OUTCOME_VALID, OUTCOMES, parse_votes
 from keyspan.operators import ordered
 from keyspan.operators.records import audit_lines
 from keyspan.operators.tables import latest_per_key
-from keyspan.session import prepare
+from keyspan.session import materialize, prepare
 from keyspan.sources.logs import COLOUR_VOTES, read_log
 
 
@@ -98,7 +98,9 @@ def colour_changes(valid: DataFrame, buckets: ordered.RangeBuckets,
             F.struct(F.lit(1).alias("weight"), F.col("colour").alias("colour")),
         ), lambda d: d["colour"].isNotNull())).alias("d"),
     ).select("seq", F.col("d.weight").alias("weight"), F.col("d.colour").alias("colour"))
-    deltas = ordered.with_bucket(deltas, buckets, "seq")
+    # The per-colour scan reads the deltas twice (rows and range summaries):
+    # write them once instead of repeating the per-user scan.
+    deltas = ordered.with_bucket(materialize(deltas), buckets, "seq")
     res = ordered.running_totals(deltas, ["colour"], ["seq", "weight"], {"users": ("sum", "weight")})
     return res.select("seq", F.col("weight").cast("int").alias("weight"), "colour",
                       F.col("users").cast("long").alias("users"))
