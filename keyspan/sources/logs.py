@@ -34,9 +34,20 @@ def log_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_log(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read every record of the log ``name`` under ``base_dir`` as a batch."""
-    return spark.read.schema(LOG_SCHEMA).parquet(log_path(base_dir, name))
+def read_log(spark: SparkSession, base_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Read every record of the log ``name`` under ``base_dir`` as a batch.
+
+    With ``spread``, a log stored in fewer splits than the cluster has cores
+    (a small log written as one row group, say) is hash-partitioned by
+    ``seq`` first, so decoding and splitting run on every core instead of in
+    one task. A large log already has enough splits and is left alone.
+    """
+    df = spark.read.schema(LOG_SCHEMA).parquet(log_path(base_dir, name))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores, "seq")
+    return df
 
 
 def read_log_stream(spark: SparkSession, path: str, name: str | None = None,
