@@ -28,9 +28,10 @@ from pyspark.sql import functions as F
 
 BUCKET = "_range_bucket"
 
-# Defaults: about 64k rows per range, and never more than 64k ranges, so the
-# per-key summary window stays small while hot keys are spread widely.
-ROWS_PER_BUCKET = 1 << 16
+# Defaults: about a million rows per range (a third of that for a key holding
+# a third of all rows), and never more than 64k ranges, so the per-key summary
+# window stays small while hot keys are spread widely.
+ROWS_PER_BUCKET = 1 << 20
 MAX_BUCKETS = 1 << 16
 
 

@@ -45,7 +45,11 @@ def read_log(spark: SparkSession, base_dir: str, name: str, spread: bool = True)
     df = spark.read.schema(LOG_SCHEMA).parquet(log_path(base_dir, name))
     if spread:
         cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
+        try:
+            splits = df.rdd.getNumPartitions()
+        except Exception:
+            splits = cores
+        if splits < cores:
             df = df.repartition(cores, "seq")
     return df
 

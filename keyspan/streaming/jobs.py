@@ -10,7 +10,7 @@ functions run one job over a base folder into a fresh working folder and read
 the result back.
 
 Stateful steps use ``transformWithStateInPandas`` (one small state value per
-key in RocksDB); streams of coalesced updates use Spark's own streaming
+key in RocksDB, grouped by key shard); streams of coalesced updates use Spark's own streaming
 aggregation in update mode; plain appends use the exactly-once file sink.
 """
 
@@ -44,6 +44,26 @@ def _paths(work: str, *names: str) -> dict[str, str]:
     return {n: f"{work}/{n}" for n in names}
 
 
+def job_shards(spark: SparkSession, work: str, wanted: int | None = None) -> int:
+    """The number of key shards of a job's keyed state, fixed at its first start.
+
+    Keyed processors are grouped by ``hash(key) mod shards``; the number is
+    stored next to the checkpoints so that a restarted job finds every key's
+    state under the same shard.
+    """
+    path = f"{work}/settings/shards"
+    try:
+        return int(spark.read.parquet(path).first()["shards"])
+    except Exception:
+        n = int(wanted or 4 * spark.sparkContext.defaultParallelism)
+        spark.createDataFrame([(n,)], "shards int").write.mode("errorifexists").parquet(path)
+        return n
+
+
+def _shard(column: str, shards: int):
+    return F.pmod(F.xxhash64(F.col(column)), F.lit(shards)).alias("_shard")
+
+
 def _sized(spark: SparkSession, base_dir: str, *names: str) -> int:
     """State partitions for a run over the logs ``names`` in ``base_dir``."""
     rows = sum(read_log(spark, base_dir, n).count() for n in names)
@@ -70,11 +90,14 @@ def word_count_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def word_count_changelog_writers(spark: SparkSession, source: str, work: str,
-                                 max_files_per_trigger: int | None = None) -> list[DataStreamWriter]:
+                                 max_files_per_trigger: int | None = None,
+                                 shards: int | None = None) -> list[DataStreamWriter]:
     """Every word occurrence with the word's new running count, appended to ``changes``."""
     p = _paths(work, "changes", "bad", "ck_changes", "ck_bad")
     lines = read_log_stream(spark, source, TEXT_LINES, max_files_per_trigger)
-    changes = line_tokens(lines).groupBy("word").transformWithStateInPandas(
+    n = job_shards(spark, work, shards)
+    toks = line_tokens(lines)
+    changes = toks.select("*", _shard("word", n)).groupBy("_shard").transformWithStateInPandas(
         RunningCount(), outputStructType=RunningCount.OUTPUT, outputMode="Append", timeMode="None")
     return [file_sink(changes, p["changes"], p["ck_changes"]),
             file_sink(bad_lines(lines), p["bad"], p["ck_bad"])]
@@ -83,7 +106,8 @@ def word_count_changelog_writers(spark: SparkSession, source: str, work: str,
 def word_count_changelog_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     prepare(spark)
     work = run_dir(spark, "word-changes-stream")
-    run_until_caught_up(word_count_changelog_writers(spark, base_dir, work), _sized(spark, base_dir, TEXT_LINES))
+    parts = _sized(spark, base_dir, TEXT_LINES)
+    run_until_caught_up(word_count_changelog_writers(spark, base_dir, work, shards=4 * parts), parts)
     return spark.read.parquet(f"{work}/changes").select("seq", "pos", "word", "count")
 
 
@@ -127,10 +151,12 @@ def valid_vote_log_writers(spark: SparkSession, source: str, work: str,
             file_sink(batch_colours.vote_quarantine(votes), p["quarantine"], p["ck_quarantine"])]
 
 
-def _user_colour_deltas(spark: SparkSession, work: str, emit_unchanged: bool) -> DataFrame:
+def _user_colour_deltas(spark: SparkSession, work: str, emit_unchanged: bool,
+                        shards: int | None = None) -> DataFrame:
+    n = job_shards(spark, work, shards)
     log = (spark.readStream.schema("seq long, key string, value string").parquet(f"{work}/user_colours")
            .select("seq", F.col("key").alias("user"), F.col("value").alias("colour")))
-    return log.groupBy("user").transformWithStateInPandas(
+    return log.select("*", _shard("user", n)).groupBy("_shard").transformWithStateInPandas(
         UserColour(emit_unchanged), outputStructType=UserColour.OUTPUT, outputMode="Append", timeMode="None")
 
 
@@ -139,10 +165,10 @@ def favourite_colour_stream(spark: SparkSession, base_dir: str, emit_unchanged:
     prepare(spark)
     work = run_dir(spark, "colour-stream")
     run_until_caught_up(valid_vote_log_writers(spark, base_dir, work))
-    counts = _user_colour_deltas(spark, work, emit_unchanged).groupBy("colour").transformWithStateInPandas(
+    parts = _sized(spark, base_dir, COLOUR_VOTES)
+    counts = _user_colour_deltas(spark, work, emit_unchanged, 4 * parts).groupBy("colour").transformWithStateInPandas(
         ColourCount(), outputStructType=ColourCount.OUTPUT, outputMode="Append", timeMode="None")
-    run_until_caught_up([file_sink(counts, f"{work}/counts", f"{work}/ck_counts")],
-                        _sized(spark, base_dir, COLOUR_VOTES))
+    run_until_caught_up([file_sink(counts, f"{work}/counts", f"{work}/ck_counts")], parts)
     return spark.read.parquet(f"{work}/counts").select("seq", "weight", "colour", "users")
 
 
@@ -151,23 +177,25 @@ def favourite_colour_snapshot_stream(spark: SparkSession, base_dir: str) -> Data
     prepare(spark)
     work = run_dir(spark, "colour-table-stream")
     run_until_caught_up(valid_vote_log_writers(spark, base_dir, work))
-    latest = _user_colour_deltas(spark, work, False).groupBy("colour").transformWithStateInPandas(
+    parts = _sized(spark, base_dir, COLOUR_VOTES)
+    latest = _user_colour_deltas(spark, work, False, 4 * parts).groupBy("colour").transformWithStateInPandas(
         ColourCount(coalesce=True), outputStructType=ColourCount.OUTPUT, outputMode="Append", timeMode="None")
-    run_until_caught_up([upsert_sink(latest, f"{work}/table", f"{work}/ck_table", output_mode="append")],
-                        _sized(spark, base_dir, COLOUR_VOTES))
+    run_until_caught_up([upsert_sink(latest, f"{work}/table", f"{work}/ck_table", output_mode="append")], parts)
     return read_upserts(spark, f"{work}/table", ["colour"], ["users"], [F.col("seq"), F.col("weight")])
 
 
 # --- bank balance ---------------------------------------------------------------
 
 def bank_balance_writers(spark: SparkSession, source: str, work: str,
-                         max_files_per_trigger: int | None = None) -> list[DataStreamWriter]:
+                         max_files_per_trigger: int | None = None,
+                         shards: int | None = None) -> list[DataStreamWriter]:
     """A JSON balance record after every valid transaction; bad values to ``quarantine``."""
     p = _paths(work, "balances", "quarantine", "ck_balances", "ck_quarantine")
     log = read_log_stream(spark, source, BANK_TRANSACTIONS, max_files_per_trigger)
     tx = batch_balances.account_transactions(log).select(
         "seq", "key", F.col("amount").cast("long").alias("amount"), "millis")
-    running = tx.groupBy("key").transformWithStateInPandas(
+    n = job_shards(spark, work, shards)
+    running = tx.select("*", _shard("key", n)).groupBy("_shard").transformWithStateInPandas(
         AccountBalance(), outputStructType=AccountBalance.OUTPUT, outputMode="Append", timeMode="None")
     records = running.select(
         "seq", "key",
@@ -180,7 +208,8 @@ def bank_balance_writers(spark: SparkSession, source: str, work: str,
 def bank_balance_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     prepare(spark)
     work = run_dir(spark, "balance-stream")
-    run_until_caught_up(bank_balance_writers(spark, base_dir, work), _sized(spark, base_dir, BANK_TRANSACTIONS))
+    parts = _sized(spark, base_dir, BANK_TRANSACTIONS)
+    run_until_caught_up(bank_balance_writers(spark, base_dir, work, shards=4 * parts), parts)
     return spark.read.parquet(f"{work}/balances").select("seq", "key", "value")
 
 

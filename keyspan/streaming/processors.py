@@ -1,8 +1,11 @@
 """Per-key stateful processors for ``transformWithStateInPandas``.
 
 Each processor keeps one small value per key in the state store (RocksDB),
-reads and writes it once per key and micro-batch, and works on all of a key's
-rows of the micro-batch at once, vectorised with numpy. The shuffle into the operator does not keep arrival order, so every
+reads and writes it once per key and micro-batch, and works on all rows of a
+micro-batch at once, vectorised with pandas and numpy. Processors for keys
+with many distinct values (words, users, accounts) are grouped by a shard of
+the key rather than the key itself: the per-group overhead of the operator
+is then paid per shard, while the state stays per key in a map. The shuffle into the operator does not keep arrival order, so every
 processor first sorts its rows by their order columns; streaming output then
 equals the batch replay as long as micro-batches arrive in order.
 """
@@ -28,30 +31,46 @@ def _concat(rows: Iterator[pd.DataFrame]) -> pd.DataFrame:
     return parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
 
 
+def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end offsets of the runs of equal values in sorted ``keys``."""
+    if len(keys) == 0:
+        return np.array([], dtype=np.int64), np.array([], dtype=np.int64)
+    starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+    return starts, np.r_[starts[1:], len(keys)]
+
+
 class RunningCount(StatefulProcessor):
-    """Running occurrence count per key: input ``seq, pos``; output
-    ``seq, pos, <key>, count`` for every row."""
+    """Running occurrence count per word, for a shard of words.
+
+    Input ``seq, pos, word``; output ``seq, pos, word, count`` for every row.
+    State: one count per word (a map inside the shard).
+    """
 
     OUTPUT = "seq long, pos int, word string, count long"
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.n = handle.getValueState("n", T.StructType([T.StructField("n", T.LongType())]))
+        self.n = handle.getMapState("n", T.StructType([T.StructField("word", T.StringType())]),
+                                    T.StructType([T.StructField("n", T.LongType())]))
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        df = _concat(rows).sort_values(["seq", "pos"], kind="stable")
-        prev = self.n.get()
-        start = prev[0] if prev is not None else 0
-        counts = start + np.arange(1, len(df) + 1, dtype=np.int64)
-        self.n.update((int(counts[-1]),))
+        df = _concat(rows).sort_values(["word", "seq", "pos"], kind="stable")
+        words = df["word"].to_numpy(dtype=object)
+        counts = df.groupby("word", sort=False).cumcount().to_numpy(dtype=np.int64) + 1
+        for s, e in zip(*_runs(words)):
+            k = (words[s],)
+            if self.n.containsKey(k):
+                counts[s:e] += self.n.getValue(k)[0]
+            self.n.updateValue(k, (int(counts[e - 1]),))
         yield pd.DataFrame({"seq": df["seq"].to_numpy(), "pos": df["pos"].to_numpy(dtype=np.int32),
-                            "word": key[0], "count": counts})
+                            "word": words, "count": counts})
 
     def close(self) -> None:
         pass
 
 
 class UserColour(StatefulProcessor):
-    """A user's current colour; emits signed deltas ``seq, weight, colour``.
+    """Users' current colours, for a shard of users; emits signed deltas
+    ``seq, weight, colour``.
 
     A vote first retracts the old colour (-1), then adds the new one (+1); a
     vote for the current colour emits nothing unless ``emit_unchanged``.
@@ -63,27 +82,31 @@ class UserColour(StatefulProcessor):
         self.emit_unchanged = emit_unchanged
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.colour = handle.getValueState("colour", T.StructType([T.StructField("colour", T.StringType())]))
+        self.colour = handle.getMapState("colour", T.StructType([T.StructField("user", T.StringType())]),
+                                         T.StructType([T.StructField("colour", T.StringType())]))
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        df = _concat(rows).sort_values("seq", kind="stable")
+        df = _concat(rows).sort_values(["user", "seq"], kind="stable")
+        users = df["user"].to_numpy(dtype=object)
         colours = df["colour"].to_numpy(dtype=object)
         before = np.empty(len(colours), dtype=object)
-        prev = self.colour.get()
-        before[0] = prev[0] if prev is not None else None
-        before[1:] = colours[:-1]
+        if len(colours):
+            before[1:] = colours[:-1]
+        for s, e in zip(*_runs(users)):
+            k = (users[s],)
+            before[s] = self.colour.getValue(k)[0] if self.colour.containsKey(k) else None
+            self.colour.updateValue(k, (str(colours[e - 1]),))
+        has_old = np.array([b is not None for b in before], dtype=bool)
+        changed = ~has_old | (before != colours) | self.emit_unchanged
         seqs = df["seq"].to_numpy()
-        changed = np.array([b is None or b != c for b, c in zip(before, colours)]) | self.emit_unchanged
-        out_seq, out_w, out_c = [], [], []
-        for s, b, c, ch in zip(seqs, before, colours, changed):
-            if not ch:
-                continue
-            if b is not None:
-                out_seq.append(s), out_w.append(-1), out_c.append(b)
-            out_seq.append(s), out_w.append(1), out_c.append(c)
-        self.colour.update((str(colours[-1]),))
-        yield pd.DataFrame({"seq": np.array(out_seq, dtype=np.int64), "weight": np.array(out_w, dtype=np.int32),
-                            "colour": np.array(out_c, dtype=object)})
+        retract = changed & has_old
+        out = pd.concat([
+            pd.DataFrame({"seq": seqs[retract], "weight": np.full(retract.sum(), -1, dtype=np.int32),
+                          "colour": before[retract]}),
+            pd.DataFrame({"seq": seqs[changed], "weight": np.full(changed.sum(), 1, dtype=np.int32),
+                          "colour": colours[changed]}),
+        ], ignore_index=True)
+        yield out
 
     def close(self) -> None:
         pass
@@ -119,28 +142,34 @@ class ColourCount(StatefulProcessor):
 
 
 class AccountBalance(StatefulProcessor):
-    """Count, 64-bit balance and latest instant per account, after every
-    transaction: input ``seq, amount, millis``; output ``seq, key, count,
-    balance, millis``."""
+    """Count, 64-bit balance and latest instant per account after every
+    transaction, for a shard of accounts: input ``seq, key, amount, millis``;
+    output ``seq, key, count, balance, millis``."""
 
     OUTPUT = "seq long, key string, count long, balance long, millis long"
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.acc = handle.getValueState("acc", T.StructType([
-            T.StructField("count", T.LongType()), T.StructField("balance", T.LongType()),
-            T.StructField("millis", T.LongType())]))
+        self.acc = handle.getMapState(
+            "acc", T.StructType([T.StructField("key", T.StringType())]),
+            T.StructType([T.StructField("count", T.LongType()), T.StructField("balance", T.LongType()),
+                          T.StructField("millis", T.LongType())]))
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        df = _concat(rows).sort_values("seq", kind="stable")
-        prev = self.acc.get()
-        n0, b0, t0 = (prev[0], prev[1], prev[2]) if prev is not None else (0, 0, None)
-        n = n0 + np.arange(1, len(df) + 1, dtype=np.int64)
-        b = b0 + np.cumsum(df["amount"].to_numpy(dtype=np.int64))
-        t = np.maximum.accumulate(df["millis"].to_numpy(dtype=np.int64))
-        if t0 is not None:
-            t = np.maximum(t, t0)
-        self.acc.update((int(n[-1]), int(b[-1]), int(t[-1])))
-        yield pd.DataFrame({"seq": df["seq"].to_numpy(), "key": key[0], "count": n, "balance": b, "millis": t})
+        df = _concat(rows).sort_values(["key", "seq"], kind="stable")
+        g = df.groupby("key", sort=False)
+        n = g.cumcount().to_numpy(dtype=np.int64) + 1
+        b = g["amount"].cumsum().to_numpy(dtype=np.int64)
+        t = g["millis"].cummax().to_numpy(dtype=np.int64)
+        keys = df["key"].to_numpy(dtype=object)
+        for s, e in zip(*_runs(keys)):
+            k = (keys[s],)
+            if self.acc.containsKey(k):
+                n0, b0, t0 = self.acc.getValue(k)
+                n[s:e] += n0
+                b[s:e] += b0
+                t[s:e] = np.maximum(t[s:e], t0)
+            self.acc.updateValue(k, (int(n[e - 1]), int(b[e - 1]), int(t[e - 1])))
+        yield pd.DataFrame({"seq": df["seq"].to_numpy(), "key": keys, "count": n, "balance": b, "millis": t})
 
     def close(self) -> None:
         pass
