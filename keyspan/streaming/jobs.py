@@ -66,7 +66,7 @@ def _shard(column: str, shards: int):
 
 def _sized(spark: SparkSession, base_dir: str, *names: str) -> int:
     """State partitions for a run over the logs ``names`` in ``base_dir``."""
-    rows = sum(read_log(spark, base_dir, n).count() for n in names)
+    rows = sum(read_log(spark, base_dir, n, spread=False).count() for n in names)
     return state_partitions(spark, rows)
 
 
@@ -236,11 +236,28 @@ def bank_balance_snapshot_stream(spark: SparkSession, base_dir: str) -> DataFram
 
 def transactions_ingest_writers(spark: SparkSession, source: str, work: str,
                                 max_files_per_trigger: int | None = None) -> list[DataStreamWriter]:
-    """Typed valid transactions appended to ``transactions``, failures to ``quarantine``."""
-    p = _paths(work, "transactions", "quarantine", "ck_transactions", "ck_quarantine")
+    """Typed valid transactions to ``transactions``, failures to ``quarantine``.
+
+    One query fans out to both tables: each micro-batch is decoded once
+    (kept for the two writes) and written to its own ``batch_id``
+    partition in each table, so a replayed micro-batch replaces its earlier
+    attempt and every record lands exactly once.
+    """
+    p = _paths(work, "transactions", "quarantine", "ck_ingest")
     log = read_log_stream(spark, source, BANK_TRANSACTIONS, max_files_per_trigger)
-    return [file_sink(batch_balances.parse_transactions(log).drop("millis"), p["transactions"], p["ck_transactions"]),
-            file_sink(batch_balances.quarantine(log), p["quarantine"], p["ck_quarantine"])]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        dec = batch_balances.decoded(batch).persist()
+        try:
+            (dec.filter(F.col("reason").isNull())
+             .select("seq", "key", "name", "amount", "time", F.timestamp_millis("millis").alias("event_time"))
+             .write.mode("overwrite").parquet(f"{p['transactions']}/{BATCH_ID}={batch_id}"))
+            (dec.filter(F.col("reason").isNotNull()).select("seq", "key", "value", "reason")
+             .write.mode("overwrite").parquet(f"{p['quarantine']}/{BATCH_ID}={batch_id}"))
+        finally:
+            dec.unpersist()
+
+    return [log.writeStream.option("checkpointLocation", p["ck_ingest"]).foreachBatch(write)]
 
 
 def transactions_ingest_stream(spark: SparkSession, base_dir: str) -> DataFrame:

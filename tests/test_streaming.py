@@ -62,7 +62,8 @@ def test_streams_resume_and_equal_batch(spark, data_dir):
     assert _same(spark.read.parquet(f"{work}/ti/transactions").select(
         "seq", "key", "name", "amount", "time", "event_time"), balances.transactions_parse(spark, src))
     assert _same(jobs.read_user_table(spark, f"{work}/ut"), profiles.user_profile_snapshot(spark, src))
-    assert _same(spark.read.parquet(f"{work}/ti/quarantine"), balances.transaction_quarantine(spark, src))
+    assert _same(spark.read.parquet(f"{work}/ti/quarantine").select("seq", "key", "value", "reason"),
+                 balances.transaction_quarantine(spark, src))
 
 
 def test_replayed_batch_is_written_once(spark, data_dir):
