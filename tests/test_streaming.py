@@ -87,3 +87,42 @@ def test_vote_stream_reports_outcomes_in_flight(spark, data_dir):
             seen[k] = seen.get(k, 0) + v
     want = {r["outcome"]: r["records"] for r in colours.vote_audit_metrics(spark, src).collect()}
     assert seen == want
+
+
+def test_failed_batch_is_replayed_once(spark, data_dir):
+    """A micro-batch that fails half-way is replayed on restart; its partition
+    is rewritten, so nothing is lost or repeated."""
+    from pyspark.sql import functions as F
+
+    from keyspan.sources.logs import read_log_stream
+    from keyspan.streaming.runner import batch_partition_writer
+
+    src = f"{data_dir}/odd"
+    landing = tempfile.mkdtemp(prefix="keyspan-landing-")
+    work = tempfile.mkdtemp(prefix="keyspan-streams-")
+    files = _land(src, "user_profiles", landing, 3)
+    for i, f in enumerate(files):
+        _publish(f, 1_700_000_000 + i)
+    marker = os.path.join(work, "failed-once")
+    write = batch_partition_writer(f"{work}/out")
+
+    def flaky(batch, batch_id):
+        write(batch, batch_id)
+        if batch_id == 1 and not os.path.exists(marker):
+            open(marker, "w").close()
+            raise RuntimeError("simulated crash after writing batch 1")
+
+    def writers():
+        log = read_log_stream(spark, landing, "user_profiles", max_files_per_trigger=1)
+        return [log.writeStream.option("checkpointLocation", f"{work}/ck").foreachBatch(flaky)]
+
+    try:
+        run_until_caught_up(writers())
+        raise AssertionError("the first run should fail")
+    except Exception as e:
+        assert "simulated crash" in str(e)
+    run_until_caught_up(writers())
+    out = spark.read.parquet(f"{work}/out")
+    want = profiles.read_log(spark, src, "user_profiles")
+    assert out.count() == want.count()
+    assert _same(out.drop("batch_id"), want.select(*[F.col(c) for c in out.drop("batch_id").columns]))
