@@ -32,12 +32,16 @@ def flat_map_values(df: DataFrame, values: Column, column: str = "value",
                     position: str = "pos") -> DataFrame:
     """Emit one record per element of the array ``values``, in order.
 
-    The element's index goes to ``position`` so it can extend the record's
-    order columns (records from one input keep their relative order). A null
-    or empty array emits nothing.
+    The element's index goes to ``position`` (an int) so it can extend the
+    record's order columns (records from one input keep their relative
+    order). A null or empty array emits nothing. The outer generator plus a
+    filter on its output keeps Spark from inferring a "non-empty array"
+    filter and evaluating ``values`` a second time below the generator.
     """
     others = [c for c in df.columns if c not in (column, position)]
-    return df.select(*others, F.posexplode(values).alias(position, column))
+    return (df.select(*others, F.posexplode_outer(values).alias(position, column))
+            .filter(F.col(position).isNotNull())
+            .withColumn(position, F.col(position).cast("int")))
 
 
 def observe_counts(df: DataFrame, name: str, metrics: dict[str, Column]) -> DataFrame:

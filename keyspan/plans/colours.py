@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from keyspan.functions.votes import OUTCOME_VALID, OUTCOMES, parse_votes
 from keyspan.operators import ordered
-from keyspan.operators.records import audit_lines
+from keyspan.operators.records import audit_lines, filter_records
 from keyspan.operators.tables import latest_per_key
 from keyspan.session import materialize, prepare
 from keyspan.sources.logs import COLOUR_VOTES, read_log
@@ -32,7 +32,7 @@ def parsed_votes(votes: DataFrame) -> DataFrame:
 
 def valid_votes(votes: DataFrame) -> DataFrame:
     """``seq, user, colour`` for every valid vote (repeats included)."""
-    return parsed_votes(votes).filter(F.col("outcome") == OUTCOME_VALID).select("seq", "user", "colour")
+    return filter_records(parsed_votes(votes), F.col("outcome") == OUTCOME_VALID).select("seq", "user", "colour")
 
 
 def vote_quarantine(votes: DataFrame) -> DataFrame:

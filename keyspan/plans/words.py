@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from keyspan.functions.text import with_words
 from keyspan.operators import ordered
+from keyspan.operators.records import flat_map_values
 from keyspan.operators.merge import StoredTable, high_mark, merge_additive, unmerged
 from keyspan.operators.selection import lower_median
 from keyspan.session import prepare, run_dir
@@ -32,11 +33,7 @@ def line_tokens(lines: DataFrame) -> DataFrame:
     Null lines give no rows.
     """
     split = with_words(lines.filter(F.col("value").isNotNull()).select("seq", "value"))
-    # The outer form keeps Spark from inferring a "has words" filter and
-    # pushing it (with the whole split) below the projections.
-    return (split.select("seq", F.posexplode_outer("words").alias("pos", "word"))
-            .filter(F.col("pos").isNotNull())
-            .select("seq", F.col("pos").cast("int").alias("pos"), "word"))
+    return flat_map_values(split.select("seq", "words"), F.col("words"), column="word").select("seq", "pos", "word")
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:

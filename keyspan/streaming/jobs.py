@@ -23,7 +23,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from keyspan.functions.instants import EPOCH_MILLIS, instant_text
 from keyspan.functions.text import with_words
 from keyspan.functions.votes import OUTCOME_VALID, OUTCOMES
-from keyspan.operators.records import observe_counts
+from keyspan.operators.records import filter_records, map_values, observe_counts, select_key
 from keyspan.plans import balances as batch_balances
 from keyspan.plans import colours as batch_colours
 from keyspan.plans.enrichment import INNER, LEFT, inner_text, left_text
@@ -145,8 +145,8 @@ def valid_vote_log_writers(spark: SparkSession, source: str, work: str,
     # in the query's progress (no extra pass over the records).
     audited = observe_counts(parsed, "vote_audit", {
         o: F.count(F.when(F.col("outcome") == o, 1)) for o in OUTCOMES})
-    keyed = audited.filter(F.col("outcome") == OUTCOME_VALID).select(
-        "seq", F.col("user").alias("key"), F.col("colour").alias("value"))
+    valid = filter_records(audited, F.col("outcome") == OUTCOME_VALID)
+    keyed = map_values(select_key(valid, F.col("user")), F.col("colour")).select("seq", "key", "value")
     return [file_sink(keyed, p["user_colours"], p["ck_user_colours"]),
             file_sink(batch_colours.vote_quarantine(votes), p["quarantine"], p["ck_quarantine"])]
 
