@@ -223,26 +223,27 @@ def merge_balances(table: StoredTable, log_batch: DataFrame) -> int:
 
 # --- queries over a folder of landed logs -----------------------------------
 
-def _log(spark: SparkSession, base_dir: str) -> DataFrame:
+def transaction_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The transaction log under ``base_dir``, with the job settings applied."""
     prepare(spark)
     return read_log(spark, base_dir, BANK_TRANSACTIONS)
 
 
 def bank_balance(spark: SparkSession, base_dir: str) -> DataFrame:
-    return balances(account_transactions(_log(spark, base_dir)))
+    return balances(account_transactions(transaction_log(spark, base_dir)))
 
 
 def bank_balance_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
-    log = _log(spark, base_dir)
+    log = transaction_log(spark, base_dir)
     return balance_changes(account_transactions(log), ordered.plan_buckets(log, "seq"))
 
 
 def transactions_parse(spark: SparkSession, base_dir: str) -> DataFrame:
-    return parse_transactions(_log(spark, base_dir)).drop("millis")
+    return parse_transactions(transaction_log(spark, base_dir)).drop("millis")
 
 
 def transaction_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quarantine(_log(spark, base_dir))
+    return quarantine(transaction_log(spark, base_dir))
 
 
 def balance_json_export(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -250,51 +251,51 @@ def balance_json_export(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def late_transactions_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    log = _log(spark, base_dir)
+    log = transaction_log(spark, base_dir)
     return late_transactions(account_transactions(log), ordered.plan_buckets(log, "seq"))
 
 
 def overdrawn_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
-    log = _log(spark, base_dir)
+    log = transaction_log(spark, base_dir)
     return overdrawn(account_transactions(log), ordered.plan_buckets(log, "seq"))
 
 
 def account_daily_totals(spark: SparkSession, base_dir: str) -> DataFrame:
-    return daily_totals(account_transactions(_log(spark, base_dir)))
+    return daily_totals(account_transactions(transaction_log(spark, base_dir)))
 
 
 def account_daily_closing_balance(spark: SparkSession, base_dir: str) -> DataFrame:
-    return daily_closing(account_transactions(_log(spark, base_dir)))
+    return daily_closing(account_transactions(transaction_log(spark, base_dir)))
 
 
 def top_accounts_by_turnover(spark: SparkSession, base_dir: str) -> DataFrame:
-    return top_turnover(account_transactions(_log(spark, base_dir)))
+    return top_turnover(account_transactions(transaction_log(spark, base_dir)))
 
 
 def duplicate_transaction_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
-    return duplicate_payloads(_log(spark, base_dir))
+    return duplicate_payloads(transaction_log(spark, base_dir))
 
 
 def account_name_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return name_conflicts(account_transactions(_log(spark, base_dir)))
+    return name_conflicts(account_transactions(transaction_log(spark, base_dir)))
 
 
 def account_activity_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return activity_sessions(account_transactions(_log(spark, base_dir)))
+    return activity_sessions(account_transactions(transaction_log(spark, base_dir)))
 
 
 def transaction_amount_quantiles_approx(spark: SparkSession, base_dir: str) -> DataFrame:
-    return amount_quantiles(account_transactions(_log(spark, base_dir)))
+    return amount_quantiles(account_transactions(transaction_log(spark, base_dir)))
 
 
 def daily_active_accounts_approx(spark: SparkSession, base_dir: str) -> DataFrame:
-    return daily_active_accounts(account_transactions(_log(spark, base_dir)))
+    return daily_active_accounts(account_transactions(transaction_log(spark, base_dir)))
 
 
 def balance_as_of(spark: SparkSession, base_dir: str, cutoff: int | None = None) -> DataFrame:
     """Balances as they stood after arrival position ``cutoff`` (by default the
     median ``seq`` of the log)."""
-    log = _log(spark, base_dir)
+    log = transaction_log(spark, base_dir)
     if cutoff is None:
         cutoff = lower_median(log, "seq")
     return balances(account_transactions(log.filter(F.col("seq") <= F.lit(cutoff))))
@@ -303,7 +304,7 @@ def balance_as_of(spark: SparkSession, base_dir: str, cutoff: int | None = None)
 def bank_balance_upsert_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored balances of the older half of the log, then the newer half merged
     in (twice, the second time as a no-op)."""
-    log = _log(spark, base_dir)
+    log = transaction_log(spark, base_dir)
     split = lower_median(log, "seq")
     table = StoredTable(spark, run_dir(spark, "balance-table"))
     older = log.filter(F.col("seq") < F.lit(split))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from keyspan.functions.instants import EPOCH_MILLIS
 from keyspan.operators import ordered
-from keyspan.plans.balances import _log, account_transactions
+from keyspan.plans.balances import account_transactions, transaction_log
 from keyspan.session import materialize
 
 CLUSTERS = 4
@@ -100,12 +100,12 @@ def anomaly_scores(tx: DataFrame, buckets: ordered.RangeBuckets,
 
 
 def account_activity_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
-    log = _log(spark, base_dir)
+    log = transaction_log(spark, base_dir)
     # One row per account: written once, then read by every k-means pass.
     profiles = materialize(activity_profiles(account_transactions(log), ordered.plan_buckets(log, "seq")))
     return cluster_profiles(profiles)
 
 
 def transaction_anomaly_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    log = _log(spark, base_dir)
+    log = transaction_log(spark, base_dir)
     return anomaly_scores(account_transactions(log), ordered.plan_buckets(log, "seq"))

@@ -29,7 +29,7 @@ from keyspan.plans import colours as batch_colours
 from keyspan.plans.enrichment import INNER, LEFT, inner_text, left_text
 from keyspan.plans.words import bad_lines, line_tokens
 from keyspan.session import prepare, run_dir
-from keyspan.sources.logs import (BANK_TRANSACTIONS, COLOUR_VOTES, LOG_SCHEMA, TEXT_LINES, USER_PROFILES,
+from keyspan.sources.logs import (BANK_TRANSACTIONS, COLOUR_VOTES, TEXT_LINES, USER_PROFILES,
                                   USER_PURCHASES, read_log, read_log_stream)
 from keyspan.streaming.processors import AccountBalance, ColourCount, RunningCount, UserColour
 from keyspan.streaming.runner import (BATCH_ID, batch_partition_writer, file_sink, read_upserts,
