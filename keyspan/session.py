@@ -48,6 +48,7 @@ def build_local_session(app: str = "keyspan", cores: str = "*",
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.driver.memory", os.environ.get("KEYSPAN_DRIVER_MEMORY", "8g"))
         .getOrCreate()
     )
