@@ -49,9 +49,25 @@ def late_records(name: str, log: DataFrame, threshold_ms: int = HOUR_MS,
     return late.select("table_name", "seq", "key", "log_time", F.col("behind_ms").cast("long").alias("behind_ms"))
 
 
+def logs_health(logs: dict[str, DataFrame]) -> DataFrame:
+    """One row of figures per log, computed in a single aggregation over all
+    of them (one scan of each log, one shuffle)."""
+    tagged = reduce(DataFrame.unionByName, [
+        df.select(F.lit(name).alias("table_name"), "seq", "key", "value", "log_time") for name, df in logs.items()])
+    return tagged.groupBy("table_name").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("seq").alias("records"),
+        F.count(F.when(F.col("key").isNull(), 1)).alias("null_keys"),
+        F.count(F.when(F.col("value").isNull(), 1)).alias("null_values"),
+        F.count_distinct("key").alias("distinct_keys"),
+        F.min("log_time").alias("min_log_time"),
+        F.max("log_time").alias("max_log_time"),
+    )
+
+
 def log_audit_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     prepare(spark)
-    return reduce(DataFrame.unionByName, [log_health(n, read_log(spark, base_dir, n)) for n in LOGS])
+    return logs_health({n: read_log(spark, base_dir, n, spread=False) for n in LOGS})
 
 
 def late_record_report(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -122,3 +122,13 @@ def test_upsert_merge_is_idempotent_for_any_split(spark, data_dir):
         W.merge_word_counts(table, lines.filter(F.col("seq") >= split))
         got = table.read()[0]
         assert got.exceptAll(full).count() == 0 and full.exceptAll(got).count() == 0
+
+
+def test_count_codec_is_signed_and_exact(spark):
+    from keyspan.sources.codecs import bytes_to_long, long_to_bytes
+    vals = [0, 1, -1, 2**31, -(2**63), 2**63 - 1, 123456789012]
+    df = spark.createDataFrame([(v,) for v in vals], "n long")
+    rows = df.select("n", long_to_bytes(F.col("n")).alias("b")).select("n", "b", bytes_to_long(F.col("b")).alias("back")).collect()
+    for r in rows:
+        assert bytes(r["b"]) == r["n"].to_bytes(8, "big", signed=True)
+        assert r["back"] == r["n"]
