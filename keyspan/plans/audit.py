@@ -44,9 +44,8 @@ def late_records(name: str, log: DataFrame, threshold_ms: int = HOUR_MS,
     # Copies of a record (same seq) carry the same log_time, so they cannot
     # change a high mark; they are collapsed here, inside the partitioning the
     # scan already made, instead of with a separate shuffle up front.
-    late = (run.withColumn("behind_ms", behind).filter(F.col("behind_ms") > F.lit(threshold_ms))
-            .dropDuplicates(["table_name", ordered.BUCKET, "seq"]))
-    return late.select("table_name", "seq", "key", "log_time", F.col("behind_ms").cast("long").alias("behind_ms"))
+    late = run.withColumn("behind_ms", behind).filter(F.col("behind_ms") > F.lit(threshold_ms))
+    return _one_per_record(late)
 
 
 def logs_health(logs: dict[str, DataFrame]) -> DataFrame:
@@ -65,14 +64,36 @@ def logs_health(logs: dict[str, DataFrame]) -> DataFrame:
     )
 
 
+def _one_per_record(late: DataFrame) -> DataFrame:
+    """Collapse copies of a record (same seq, identical columns) inside the
+    partitioning the scan already made (grouping by table, range and seq)."""
+    return (late.groupBy("table_name", ordered.BUCKET, "seq")
+            .agg(F.max("key").alias("key"), F.max("log_time").alias("log_time"), F.max("behind_ms").alias("behind_ms"))
+            .select("table_name", "seq", "key", "log_time", F.col("behind_ms").cast("long").alias("behind_ms")))
+
+
 def log_audit_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     prepare(spark)
     return logs_health({n: read_log(spark, base_dir, n, spread=False) for n in LOGS})
 
 
+def late_records_all(logs: dict[str, DataFrame], threshold_ms: int = HOUR_MS,
+                     rows_per_bucket: int = ordered.ROWS_PER_BUCKET) -> DataFrame:
+    """``late_records`` for several logs in one pass: the logs are tagged and
+    unioned, cut into shared ``seq`` ranges, and scanned per (log, range)."""
+    recs = reduce(DataFrame.unionByName, [
+        df.select(F.lit(name).alias("table_name"), "seq", "key", "log_time") for name, df in logs.items()])
+    buckets = ordered.plan_buckets(recs, "seq", rows_per_bucket=rows_per_bucket)
+    run = ordered.running_totals(ordered.with_bucket(recs, buckets, "seq"), ["table_name"], ["seq"],
+                                 {"_mark": ("max", "log_time")}, inclusive=False)
+    behind = F.unix_millis("_mark") - F.unix_millis("log_time")
+    late = run.withColumn("behind_ms", behind).filter(F.col("behind_ms") > F.lit(threshold_ms))
+    return _one_per_record(late)
+
+
 def late_record_report(spark: SparkSession, base_dir: str) -> DataFrame:
     prepare(spark)
-    return reduce(DataFrame.unionByName, [late_records(n, read_log(spark, base_dir, n)) for n in LOGS])
+    return late_records_all({n: read_log(spark, base_dir, n) for n in LOGS})
 
 
 # --- SQL statements of the same results (DuckDB dialect, logs as views) -----

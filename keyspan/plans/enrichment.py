@@ -43,9 +43,13 @@ def left_text(purchase: Column, profile: Column, live: Column) -> Column:
 # --- building blocks ----------------------------------------------------------
 
 def purchases_once(purchases: DataFrame) -> DataFrame:
-    """Purchases a lookup can use (key and value present), one row per ``seq``."""
+    """Purchases a lookup can use (key and value present), one row per ``seq``.
+
+    Re-delivered copies repeat the whole record, so collapsing identical rows
+    leaves one row per log position.
+    """
     return (purchases.filter(F.col("key").isNotNull() & F.col("value").isNotNull())
-            .dropDuplicates(["seq"]))
+            .select("seq", "key", "value", "log_time").distinct())
 
 
 def profiles_as_of(purchases: DataFrame, profiles: DataFrame,
@@ -174,7 +178,8 @@ def top_purchasers_query(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def purchase_redelivery_dedupe(spark: SparkSession, base_dir: str) -> DataFrame:
     prepare(spark)
-    return read_log(spark, base_dir, USER_PURCHASES).dropDuplicates(["seq"]).select("seq", "key", "value", "log_time")
+    # Copies share every column, so one row per distinct record is one per seq.
+    return read_log(spark, base_dir, USER_PURCHASES).select("seq", "key", "value", "log_time").distinct()
 
 
 # --- SQL statements of the same results (DuckDB dialect, logs as views) -----

@@ -61,3 +61,15 @@ def test_exact_selection(spark):
     for k in (1, 17, 2500, 2651, 5300):
         assert kth_smallest(df, "x", k, bins=8, small=64) == s[k - 1]
     assert lower_median(df, "x") == s[(len(s) + 1) // 2 - 1]
+
+
+def test_late_records_of_several_logs_at_once(spark, data_dir):
+    from keyspan.plans import audit
+    from keyspan.sources.logs import LOGS, read_log
+    logs = {n: read_log(spark, f"{data_dir}/odd", n) for n in LOGS}
+    together = audit.late_records_all(logs, rows_per_bucket=500)
+    one_by_one = None
+    for n, df in logs.items():
+        part = audit.late_records(n, df, rows_per_bucket=300)
+        one_by_one = part if one_by_one is None else one_by_one.unionByName(part)
+    assert together.exceptAll(one_by_one).count() == 0 and one_by_one.exceptAll(together).count() == 0
