@@ -58,8 +58,9 @@ class RunningCount(StatefulProcessor):
         counts = df.groupby("word", sort=False).cumcount().to_numpy(dtype=np.int64) + 1
         for s, e in zip(*_runs(words)):
             k = (words[s],)
-            if self.n.containsKey(k):
-                counts[s:e] += self.n.getValue(k)[0]
+            prev = self.n.getValue(k)
+            if prev is not None:
+                counts[s:e] += prev[0]
             self.n.updateValue(k, (int(counts[e - 1]),))
         yield pd.DataFrame({"seq": df["seq"].to_numpy(), "pos": df["pos"].to_numpy(dtype=np.int32),
                             "word": words, "count": counts})
@@ -94,7 +95,8 @@ class UserColour(StatefulProcessor):
             before[1:] = colours[:-1]
         for s, e in zip(*_runs(users)):
             k = (users[s],)
-            before[s] = self.colour.getValue(k)[0] if self.colour.containsKey(k) else None
+            prev = self.colour.getValue(k)
+            before[s] = prev[0] if prev is not None else None
             self.colour.updateValue(k, (str(colours[e - 1]),))
         has_old = np.array([b is not None for b in before], dtype=bool)
         changed = ~has_old | (before != colours) | self.emit_unchanged
@@ -163,8 +165,9 @@ class AccountBalance(StatefulProcessor):
         keys = df["key"].to_numpy(dtype=object)
         for s, e in zip(*_runs(keys)):
             k = (keys[s],)
-            if self.acc.containsKey(k):
-                n0, b0, t0 = self.acc.getValue(k)
+            prev = self.acc.getValue(k)
+            if prev is not None:
+                n0, b0, t0 = prev
                 n[s:e] += n0
                 b[s:e] += b0
                 t[s:e] = np.maximum(t[s:e], t0)
