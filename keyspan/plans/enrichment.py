@@ -68,8 +68,11 @@ def profiles_as_of(purchases: DataFrame, profiles: DataFrame,
                  F.struct(F.col("value").alias("v")).alias("_prof")))
     merged = ordered.with_bucket(p.unionByName(u), buckets, "seq")
     seen = ordered.carry_forward(merged, ["key"], ["seq"], "_prof", "_seen")
+    # Copies repeat the whole purchase (and see the same profile): one group
+    # per (key, range, seq) keeps one of them without a new shuffle.
     out = (seen.filter(F.col("_prof").isNull())
-           .dropDuplicates(["key", ordered.BUCKET, "seq"]))
+           .groupBy("key", ordered.BUCKET, "seq")
+           .agg(F.max("value").alias("value"), F.max("log_time").alias("log_time"), F.max("_seen").alias("_seen")))
     return out.select("seq", "key", "value", "log_time",
                       F.coalesce(F.col("_seen.v").isNotNull(), F.lit(False)).alias("live"),
                       F.col("_seen.v").alias("profile"))
