@@ -30,7 +30,8 @@ from keyspan.llm.storage import stored
 from keyspan.llm.words import folded, mix, slices, words_of
 
 FREQUENT_WORDS = 1 << 17
-SHARD_TOKENS = 2_000_000
+SHARD_TOKENS = 1_000_000
+PACKED_TOKENS = 1_000_000  # occurrences that a task sorts and packs at once
 DISCOUNTED = 5
 
 START, END, FIRST = 0, 1, 2  # codes of the text's start and end, and of the most frequent word
@@ -104,6 +105,19 @@ def _token_pairs(batches, shared: Shared):
         yield v, w, doc, (ids, batch.column("learn").to_numpy(zero_copy_only=False).astype(np.uint64))
 
 
+def _gathered(pieces):
+    """Join pieces, tuples of arrays, until their first arrays have enough rows."""
+    kept, rows = [], 0
+    for piece in pieces:
+        kept.append(piece)
+        rows += len(piece[0])
+        if rows >= PACKED_TOKENS:
+            yield [np.concatenate(x) for x in zip(*kept, strict=True)]
+            kept, rows = [], 0
+    if rows:
+        yield [np.concatenate(x) for x in zip(*kept, strict=True)]
+
+
 def _discounts(counts_of_counts: np.ndarray) -> np.ndarray:
     """Good-Turing factors for counts 0 to 5; ``counts_of_counts[r]`` is how many types occur r times.
 
@@ -260,9 +274,17 @@ def katz_scores(docs: DataFrame, learn: Column, frequent_words: int = FREQUENT_W
     known = spark.sparkContext.broadcast(shared)
 
     def frequent_pairs(batches):
-        for v, w, doc, texts in _token_pairs(batches, known.value):
-            on = w < RARE
-            yield _shard_rows(known.value, v[on], w[on], np.zeros(on.sum(), np.uint64), doc[on], texts)
+        def pieces():
+            base = 0
+            for v, w, doc, (ids, learns) in _token_pairs(batches, known.value):
+                on = w < RARE
+                yield v[on], w[on], doc[on] + np.uint64(base), ids, learns
+                base += len(ids)
+
+        base = 0
+        for v, w, doc, ids, learns in _gathered(pieces()):
+            yield _shard_rows(known.value, v, w, np.zeros(len(v), np.uint64), doc - np.uint64(base), (ids, learns))
+            base += len(ids)
 
     def rare_pairs(batches):
         for v, w, doc, (ids, learns) in _token_pairs(batches, known.value):
@@ -272,12 +294,12 @@ def katz_scores(docs: DataFrame, learn: Column, frequent_words: int = FREQUENT_W
                                   + [pa.array(learns[doc].astype(bool))], names=["v", "w", "doc_id", "learn"])
 
     def pack_rare(batches):
-        for batch in batches:
-            v, w, ids, count = (batch.column(c).to_numpy().view(np.uint64) for c in ("v", "w", "doc_id", "learnt"))
+        columns = ("v", "w", "learnt", "doc_id", "learn")
+        pieces = ([b.column(c).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64) for c in columns]
+                  for b in batches)
+        for v, w, count, ids, learns in _gathered(pieces):
             ids, at, doc = np.unique(ids, return_index=True, return_inverse=True)
-            learns = batch.column("learn").to_numpy(zero_copy_only=False)[at].astype(np.uint64)
-            if len(v):
-                yield _shard_rows(known.value, v, w, count, doc.astype(np.uint64), (ids, learns))
+            yield _shard_rows(known.value, v, w, count, doc.astype(np.uint64), (ids, learns[at]))
 
     rare_counts = unigrams.select(F.col("word").bitwiseOR(F.lit(-(1 << 63))).alias("w"), "learnt").groupBy("w").agg(
         F.max("learnt").alias("learnt"))
