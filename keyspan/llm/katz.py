@@ -18,6 +18,7 @@ joined.
 
 from __future__ import annotations
 
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -304,20 +305,18 @@ def katz_scores(docs: DataFrame, learn: Column, frequent_words: int = FREQUENT_W
     rare_counts = unigrams.select(F.col("word").bitwiseOR(F.lit(-(1 << 63))).alias("w"), "learnt").groupBy("w").agg(
         F.max("learnt").alias("learnt"))
     packed = "shard int, blob binary"
-    rare = (docs.mapInArrow(rare_pairs, "v long, w long, doc_id long, learn boolean").join(rare_counts, "w")
-            .mapInArrow(pack_rare, packed))
+    rare = stored(docs.mapInArrow(rare_pairs, "v long, w long, doc_id long, learn boolean").join(rare_counts, "w")
+                  .mapInArrow(pack_rare, packed), "rare-pairs")
     sharded = docs.mapInArrow(frequent_pairs, packed).unionByName(rare).repartitionById(shared.shards, "shard")
-    # Both passes below read the same shuffled blocks.
-    sharded = spark.createDataFrame(sharded.rdd, packed)
 
     def blobs(batches):
-        found = [b.as_py() for batch in batches for b in batch.column("blob")]
-        return _Pairs(found, known.value) if found else None
+        return [b.as_py() for batch in batches for b in batch.column("blob")]
 
     names = [f"s{k}" for k in range(DISCOUNTED + 3)]
 
     def context_sums(batches):
-        if pairs := blobs(batches):
+        if found := blobs(batches):
+            pairs = _Pairs(found, known.value)
             sums = pairs.sums(single)
             small = pairs.contexts < RARE
             on = np.flatnonzero(small)[known.value.large[pairs.contexts[small].astype(np.int64)]]
@@ -327,16 +326,18 @@ def katz_scores(docs: DataFrame, learn: Column, frequent_words: int = FREQUENT_W
                                   names=["context", *names])
 
     summed = (sharded.mapInArrow(context_sums, "context long, " + ", ".join(f"{n} double" for n in names))
-              .groupBy("context").agg(*(F.sum(n).alias(n) for n in names)).collect())
-    sums = {r.context: np.array([r[n] for n in names]) for r in summed}
-    factors = _discounts(np.append(0, sums.pop(-1, np.zeros(len(names)))[:DISCOUNTED + 1]))
-    large = np.array(sorted(sums), np.uint64)
-    large_sums = np.array([sums[int(c)] for c in large]).reshape(-1, len(names))
+              .groupBy("context").agg(F.array(*(F.sum(n) for n in names)).alias("sums"))
+              .agg(F.collect_list(F.struct("context", "sums")).alias("all")))
 
     def score(batches):
-        pairs = blobs(batches)
-        if not pairs:
+        first = next(batches, None)
+        if first is None or not len(first):
             return
+        summed = {r["context"]: r["sums"] for r in first.column("all")[0].as_py()}
+        factors = _discounts(np.append(0, summed.pop(-1)[:DISCOUNTED + 1]))
+        large = np.array(sorted(summed), np.uint64)
+        large_sums = np.array([summed[c] for c in large.tolist()]).reshape(-1, len(names))
+        pairs = _Pairs(blobs(chain([first], batches)), known.value)
         sums = pairs.sums(single)
         if len(large):
             at = np.minimum(np.searchsorted(large, pairs.contexts), len(large) - 1)
@@ -359,7 +360,8 @@ def katz_scores(docs: DataFrame, learn: Column, frequent_words: int = FREQUENT_W
                                pa.array(sums[1][on].astype(np.int64)), pa.array(sums[2][on]), pa.array(sums[3][on])],
                               names=["doc_id", "learn", "n_tokens", "n_known", "base", "score"])
 
-    parts = sharded.mapInArrow(
+    # Both passes over the pairs are one query, so that they read the same shuffled blocks.
+    parts = sharded.select("blob", summed.scalar().alias("all")).mapInArrow(
         score, "doc_id long, learn boolean, n_tokens long, n_known long, base double, score double")
     each = float(np.log10(total + types + 1))
     return (parts.groupBy("doc_id").agg(
