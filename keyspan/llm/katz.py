@@ -31,12 +31,13 @@ from keyspan.llm.storage import stored
 from keyspan.llm.words import folded, mix, slices, words_of
 
 FREQUENT_WORDS = 1 << 17
-SHARD_TOKENS = 1_000_000
+SHARD_TOKENS = 2_000_000
 PACKED_TOKENS = 1_000_000  # occurrences that a task sorts and packs at once
 DISCOUNTED = 5
 
 START, END, FIRST = 0, 1, 2  # codes of the text's start and end, and of the most frequent word
-RARE = np.uint64(1 << 63)
+RARE = np.uint64(1 << 48)  # marks the codes of all other words, 48 bits of their hashes
+DOCUMENTS_AT_ONCE = 50_000  # whose sums one task adds up
 _END_HASH = 0x1F3D5B79
 
 
@@ -51,9 +52,9 @@ class Shared(NamedTuple):
 
     def code(self, hashes: np.ndarray) -> np.ndarray:
         if not len(self.hashes):
-            return hashes | RARE
+            return hashes >> np.uint64(16) | RARE
         at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == hashes, self.codes[at], hashes | RARE)
+        return np.where(self.hashes[at] == hashes, self.codes[at], hashes >> np.uint64(16) | RARE)
 
     def shard(self, v: np.ndarray, w: np.ndarray) -> np.ndarray:
         cut = self.large[np.where(v < RARE, v, np.uint64(START)).astype(np.int64)] & (v < RARE)
@@ -267,11 +268,12 @@ def katz_scores(docs: DataFrame, learn: Column, frequent_words: int = FREQUENT_W
     top = unigrams.orderBy(F.desc("occurrences"), "word").limit(frequent_words).toArrow()
     hashes = top.column("word").to_numpy().view(np.uint64)
     counts = top.column("learnt").to_numpy()
-    texts = int(counts[hashes == end].sum())
-    counts, hashes = np.concatenate([[texts, texts], counts[hashes != end]]), hashes[hashes != end]
+    texts, learnt = (int(top.column(c).to_numpy()[hashes == end].sum()) for c in ("occurrences", "learnt"))
+    counts, hashes = np.concatenate([[learnt, learnt], counts[hashes != end]]), hashes[hashes != end]
     by_hash = np.argsort(hashes)
     shared = Shared(hashes[by_hash], (by_hash + FIRST).astype(np.uint64), counts, counts > shard_tokens // 2,
                     max(1, -(-int(totals["all"] or 0) // shard_tokens)))
+    document_parts = -(-texts // DOCUMENTS_AT_ONCE) or 1
     known = spark.sparkContext.broadcast(shared)
 
     def frequent_pairs(batches):
@@ -302,7 +304,7 @@ def katz_scores(docs: DataFrame, learn: Column, frequent_words: int = FREQUENT_W
             ids, at, doc = np.unique(ids, return_index=True, return_inverse=True)
             yield _shard_rows(known.value, v, w, count, doc.astype(np.uint64), (ids, learns[at]))
 
-    rare_counts = unigrams.select(F.col("word").bitwiseOR(F.lit(-(1 << 63))).alias("w"), "learnt").groupBy("w").agg(
+    rare_counts = unigrams.select(F.shiftrightunsigned("word", 16).bitwiseOR(F.lit(1 << 48)).alias("w"), "learnt").groupBy("w").agg(
         F.max("learnt").alias("learnt"))
     packed = "shard int, blob binary"
     rare = stored(docs.mapInArrow(rare_pairs, "v long, w long, doc_id long, learn boolean").join(rare_counts, "w")
@@ -355,21 +357,33 @@ def katz_scores(docs: DataFrame, learn: Column, frequent_words: int = FREQUENT_W
         learns[at] = pairs.learns
         sums = [np.bincount(doc, x, minlength=len(ids)) for x in (
             None, pairs.count > 0, np.log10(pairs.count + 1), value[pairs.pair] if total else np.zeros(len(doc)))]
-        on = sums[0] > 0
-        yield pa.record_batch([pa.array(ids[on]), pa.array(learns[on]), pa.array(sums[0][on].astype(np.int64)),
-                               pa.array(sums[1][on].astype(np.int64)), pa.array(sums[2][on]), pa.array(sums[3][on])],
-                              names=["doc_id", "learn", "n_tokens", "n_known", "base", "score"])
+        on = np.flatnonzero(sums[0] > 0)
+        part = (mix(ids[on].view(np.uint64)) % np.uint64(document_parts)).astype(np.int64)
+        columns = [learns.astype(np.uint64), sums[0].astype(np.uint64), sums[1].astype(np.uint64),
+                   sums[2].view(np.uint64), sums[3].view(np.uint64)]
+        parts = [on[part == k] for k in range(document_parts)]
+        yield pa.record_batch([pa.array(range(document_parts), pa.int32()),
+                               pa.array([_pack([_steps(ids[p].view(np.uint64)), *(c[p] for c in columns)]) for p in parts],
+                                        pa.binary())], names=["shard", "blob"])
+
+    def add_up(batches):
+        found = [_unpack(b, 6) for b in blobs(batches)]
+        if found:
+            ids, learns, *sums = (np.concatenate(x) for x in zip(*([np.cumsum(f[0], dtype=np.uint64), *f[1:]] for f in found),
+                                                                 strict=True))
+            ids, first, at = np.unique(ids.view(np.int64), return_index=True, return_inverse=True)
+            sums = [np.bincount(at, x) for x in (*sums[:2], *(x.view(np.float64) for x in sums[2:]))]
+            base = sums[2] - sums[0] * np.log10(total + types + 1)
+            yield pa.record_batch([pa.array(ids), pa.array(learns[first] == 0), *(pa.array(x.astype(np.int64)) for x in sums[:2]),
+                                   pa.array(np.full(len(ids), total)), pa.array(base), pa.array(sums[3])],
+                                  names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     # Both passes over the pairs are one query, so that they read the same shuffled blocks.
-    parts = sharded.select("blob", summed.scalar().alias("all")).mapInArrow(
-        score, "doc_id long, learn boolean, n_tokens long, n_known long, base double, score double")
-    each = float(np.log10(total + types + 1))
-    return (parts.groupBy("doc_id").agg(
-                (~F.bool_or("learn")).alias("held_out"), F.sum("n_tokens").alias("n_tokens"),
-                F.sum("n_known").alias("n_known"), F.sum("base").alias("base"), F.sum("score").alias("score"))
-            .select(F.expr(f"nullif(doc_id, {-(1 << 63) + 1} - 1)").alias("doc_id"), "held_out", "n_tokens", "n_known",
-                    F.lit(total).cast("long").alias("train_tokens"),
-                    (F.col("base") - F.col("n_tokens") * F.lit(each)).alias("base_score"), "score"))
+    return (sharded.select("blob", summed.scalar().alias("all")).mapInArrow(score, packed)
+            .repartitionById(document_parts, "shard")
+            .mapInArrow(add_up, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
+                                "base_score double, score double")
+            .withColumn("doc_id", F.expr(f"nullif(doc_id, {-(1 << 63) + 1} - 1)")))
 
 
 def text_scores(spark, base_dir: str) -> DataFrame:
