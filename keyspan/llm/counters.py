@@ -24,7 +24,7 @@ def bucket_counts(df: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.
         total = np.zeros(buckets, np.int64)
         for batch in batches:
             for h in hashes(batch):
-                total += np.bincount((h & np.uint64(buckets - 1)).astype(np.int64), minlength=buckets)
+                np.add.at(total, (h & np.uint64(buckets - 1)).astype(np.int64), 1)
         parts = [p.tobytes() for p in total.reshape(-1, SEGMENT)] if total.any() else []
         yield pa.record_batch([pa.array(range(len(parts)), pa.int32()),
                                pa.array([pa.compress(p, "zstd", asbytes=True) for p in parts], pa.binary())],

@@ -30,12 +30,12 @@ from pyspark.sql import functions as F
 
 from keyspan.llm.components import components
 from keyspan.llm.counters import bucket_counts
-from keyspan.llm.storage import stored
+from keyspan.llm.storage import sent_if_small, stored
 from keyspan.llm.words import folded, shingles, slices, words_of
 
 WIDTH = 5
 PERCENT = 75
-RARITY_BUCKETS = 1 << 20
+RARITY_BUCKETS = 1 << 22
 PART_SHINGLES = 4_000_000
 FANOUT = 16
 
@@ -147,7 +147,7 @@ def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCEN
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     counts = bucket_counts(docs, lambda b: (s for _, s in _sets(iter([b]), width)), RARITY_BUCKETS)
-    rarity = spark.sparkContext.broadcast(counts.astype(np.int64))
+    rarity = spark.sparkContext.broadcast(np.minimum(counts, 2**31 - 1).astype(np.int32))
 
     def rare_shingles(batches):
         seen = set()
@@ -180,7 +180,8 @@ def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCEN
                     "rare-shingles")
     sets = listed.where("name is not null").groupBy("name").agg(
         F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"))
-    postings = listed.select("name", F.explode("rare").alias("shingle"))
+    # Both reads of the postings below share this one shuffle.
+    postings = listed.select("name", F.explode("rare").alias("shingle")).repartition("shingle")
     shared = (postings.groupBy("shingle").agg(F.min("name").alias("lo"), F.max("name").alias("hi"))
               .where("lo < hi").select("shingle"))
     postings = postings.join(shared, "shingle").distinct()
@@ -203,7 +204,8 @@ def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCEN
                                    pa.array([s.tobytes() for s in found], pa.binary())],
                                   names=["name", "family", "parts", "cut", "shingles"])
 
-    members = stored(docs.join(members, "doc_id").dropDuplicates(["name"])
+    members = sent_if_small(stored(members.withColumnRenamed("doc_id", "of"), "family-members"))
+    members = stored(docs.join(members, F.col("doc_id") == F.col("of")).dropDuplicates(["name"])
                      .select("doc_id", "text", "name", "family", "parts", F.col("cut").cast("int").alias("cut"))
                      .mapInArrow(full_sets, "name long, family long, parts int, cut int, shingles binary"),
                      "family-sets")
