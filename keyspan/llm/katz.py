@@ -86,10 +86,10 @@ def _shard_rows(shared: Shared, v, w, count, doc, docs) -> pa.RecordBatch:
     shard = shared.shard(v, w)
     order = np.argsort(shard, kind="stable")
     shard, v, w, count, doc = shard[order], v[order], w[order], count[order], doc[order]
-    cuts = np.flatnonzero(np.diff(shard, prepend=-1))
+    edges = np.append(np.flatnonzero(np.diff(shard, prepend=-1)), len(shard))
     blobs = [_pack([_steps(v[a:b]), w[a:b], count[a:b][w[a:b] >= RARE], doc[a:b], _steps(docs[0]), docs[1]])
-             for a, b in zip(cuts, [*cuts[1:], len(shard)], strict=True)]
-    return pa.record_batch([pa.array(shard[cuts].astype(np.int32)), pa.array(blobs, pa.binary())],
+             for a, b in zip(edges[:-1], edges[1:], strict=True)]
+    return pa.record_batch([pa.array(shard[edges[:-1]].astype(np.int32)), pa.array(blobs, pa.binary())],
                            names=["shard", "blob"])
 
 

@@ -102,7 +102,8 @@ def _overlaps(docs: DataFrame, tests: pa.Table, shortest: int, percent: int) ->
             at, doc, item, seed = at[order], doc[order], item[order], seed[order]
             pair = doc * len(items) + item
             rows = []
-            for a, b in zip(cuts := np.flatnonzero(np.diff(pair, prepend=-1)), [*cuts[1:], len(pair)], strict=True):
+            edges = np.append(np.flatnonzero(np.diff(pair, prepend=-1)), len(pair))
+            for a, b in zip(edges[:-1], edges[1:], strict=True):
                 test = items[item[a]]
                 # Only words in a shared run can be in a tile; they bound the coverage before tiling.
                 shared = np.unique(seed[a:b, None] + np.arange(shortest))
