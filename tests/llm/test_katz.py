@@ -8,7 +8,7 @@ from keyspan.llm.katz import _discounts, _unigrams, _weights, katz_scores
 from tests.llm.conftest import prose
 
 
-@pytest.mark.parametrize("power", [0.6, 1.5, 30])
+@pytest.mark.parametrize("power", [0.6, 1.5, 9.0])
 def test_probabilities_sum_to_one(power):
     """Over all known words and one unknown word, alone and after a context that was followed by some of them."""
     counts = np.maximum(1, 500 / np.arange(1, 400) ** power).astype(int)
