@@ -21,7 +21,7 @@ being pushed down (and the whole decoding duplicated) into the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyspan.functions.instants import instant_millis
@@ -32,7 +32,7 @@ BAD_FIELD = "bad_field"
 BAD_TIME = "bad_time"
 
 # JSON number grammar, for amounts written as strings.
-JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 # Variant type names that hold a JSON number.
 NUMERIC_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
 
@@ -42,6 +42,17 @@ INT_MAX = 2147483647
 DECODED = ("name", "amount", "time", "millis", "reason")
 
 
+def _is_whole(number: Column) -> Column:
+    """Whether the text of a JSON number stands for a whole number, judged by its digits alone."""
+    digits = F.regexp_extract(number, r"^-?([0-9]+)", 1)
+    fraction = F.rtrim(F.regexp_extract(number, r"\.([0-9]+)", 1), F.lit("0"))
+    power = F.regexp_extract(number, r"[eE]([+-]?[0-9]+)", 1)
+    power = F.when(power == "", F.lit(0)).otherwise(F.coalesce(power.try_cast("int"), F.lit(INT_MIN)))
+    zeros = F.length(digits) - F.length(F.rtrim(digits, F.lit("0")))
+    return (F.when(number.rlike(r"^-?[0-9]+(\.0+)?\z") | ~number.rlike(r"^[^eE]*[1-9]"), F.lit(True))
+            .when(fraction == "", power >= -zeros).otherwise(power >= F.length(fraction)))
+
+
 def decode_transactions(df: DataFrame, value: str = "value") -> DataFrame:
     """Add ``name, amount, time, millis, reason`` decoded from ``value``.
 
@@ -51,12 +62,16 @@ def decode_transactions(df: DataFrame, value: str = "value") -> DataFrame:
     milliseconds (digits below the millisecond dropped towards the past).
     """
     keep = [c for c in df.columns if c not in DECODED]
-    s1 = df.select(*keep, F.try_parse_json(F.col(value)).alias("_doc"), F.col(value).alias("_text"))
+    # The value is parsed as the first of two array elements; text after it would displace or break the second.
+    mark = F.hex(F.xxhash64(F.col(value)))
+    s1 = df.select(*keep, F.try_parse_json(F.concat(F.lit("["), F.col(value), F.lit(',"'), mark, F.lit('"]'))).alias("_doc"),
+                   F.col(value).alias("_text"), mark.alias("_mark"))
     s2 = s1.select(
         *keep,
         # Valid JSON whose first character is "{" is an object.
-        (F.col("_doc").isNotNull() & F.col("_text").rlike(r"^[ \t\r\n]*\{")).alias("_obj"),
-        *[F.try_variant_get("_doc", f"$.{f}", "variant").alias(f"_{f}_v") for f in ("name", "amount", "time")],
+        F.coalesce((F.try_variant_get("_doc", "$[1]", "string") == F.col("_mark"))
+                   & F.col("_text").rlike(r"^[ \t\r\n]*\{"), F.lit(False)).alias("_obj"),
+        *[F.try_variant_get("_doc", f"$[0].{f}", "variant").alias(f"_{f}_v") for f in ("name", "amount", "time")],
     )
     s3 = s2.select(
         *keep, "_obj",
@@ -76,7 +91,7 @@ def decode_transactions(df: DataFrame, value: str = "value") -> DataFrame:
         (F.col("_amount_t").rlike(NUMERIC_TYPES)
          | ((F.col("_amount_t") == "STRING") & F.col("_amount_s").rlike(JSON_NUMBER)))
         & F.col("_amount_d").isNotNull()
-        & (F.col("_amount_d") == F.floor("_amount_d"))
+        & _is_whole(F.col("_amount_s"))
         & F.col("_amount_d").between(INT_MIN, INT_MAX)
     )
     time_ok = (F.col("_time_t") == "STRING") & F.col("_millis").isNotNull()

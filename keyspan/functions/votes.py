@@ -27,7 +27,7 @@ OUTCOMES = (OUTCOME_ERROR, OUTCOME_NO_COMMA, OUTCOME_BAD_COLOUR, OUTCOME_VALID)
 
 
 def _fields(value: Column) -> Column:
-    stripped = F.regexp_replace(F.lower(value), ",+$", "")
+    stripped = F.regexp_replace(F.lower(value), r",+\z", "")
     return F.when(stripped == "", F.array().cast("array<string>")).otherwise(F.split(stripped, ","))
 
 

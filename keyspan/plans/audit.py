@@ -74,7 +74,7 @@ def _one_per_record(late: DataFrame) -> DataFrame:
 
 def log_audit_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     prepare(spark)
-    return logs_health({n: read_log(spark, base_dir, n, spread=False) for n in LOGS})
+    return logs_health({n: read_log(spark, base_dir, n) for n in LOGS})
 
 
 def late_records_all(logs: dict[str, DataFrame], threshold_ms: int = HOUR_MS,

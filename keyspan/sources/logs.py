@@ -8,10 +8,7 @@ inferred from the data.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LOG_SCHEMA = T.StructType([
@@ -34,52 +31,22 @@ def log_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_log(spark: SparkSession, base_dir: str, name: str, spread: bool = True) -> DataFrame:
-    """Read every record of the log ``name`` under ``base_dir`` as a batch.
-
-    With ``spread``, a log stored in fewer splits than the cluster has cores
-    (a small log written as one row group, say) is hash-partitioned by
-    ``seq`` first, so decoding and splitting run on every core instead of in
-    one task. A large log already has enough splits and is left alone.
-    """
-    df = spark.read.schema(LOG_SCHEMA).parquet(log_path(base_dir, name))
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        try:
-            splits = df.rdd.getNumPartitions()
-        except Exception:
-            splits = cores
-        if splits < cores:
-            df = df.repartition(cores, "seq")
-    return df
+def read_log(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Read every record of the log ``name`` under ``base_dir`` as a batch."""
+    return spark.read.schema(LOG_SCHEMA).parquet(log_path(base_dir, name))
 
 
-def read_log_stream(spark: SparkSession, path: str, name: str | None = None,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a log folder as a stream, from its earliest record.
+def read_log_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None,
+                    source_format: str = "parquet") -> DataFrame:
+    """Read the log ``name`` under ``path`` as a stream, from its earliest record.
 
-    ``path`` is a folder of Parquet files; files are taken in the order they
-    landed. ``name`` restricts the stream to files named ``<name>*.parquet``
-    (a single landed file is read this way too, since a file source needs a
-    folder). A file source always starts from the earliest file and resumes
-    from its checkpoint afterwards.
+    The log is everything at ``path/<name>*.parquet``: single files, or
+    folders with any number of files, which are taken in the order they
+    landed. A file source always starts from the earliest file and resumes
+    from its checkpoint afterwards. ``source_format`` names another file
+    format with the same columns, whose suffix then replaces ``.parquet``.
     """
-    reader = spark.readStream.schema(LOG_SCHEMA).format("parquet")
-    if os.path.isfile(path):
-        name = os.path.basename(path)[: -len(".parquet")]
-        path = os.path.dirname(path)
-    if name is not None:
-        reader = reader.option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(LOG_SCHEMA).format(source_format)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(path)
-
-
-def valid_keyed(df: DataFrame) -> DataFrame:
-    """Records an aggregate or lookup can use: both key and value present."""
-    return df.filter(F.col("key").isNotNull() & F.col("value").isNotNull())
-
-
-def distinct_records(df: DataFrame) -> DataFrame:
-    """One row per log position: re-delivered copies share a ``seq``."""
-    return df.dropDuplicates(["seq"])
+    return reader.load(f"{path.rstrip('/')}/{name}*.{source_format}")

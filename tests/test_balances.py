@@ -1,7 +1,9 @@
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
+from keyspan.functions.transactions import decode_transactions
 from keyspan.operators import ordered
 from keyspan.plans import balances as B
 
@@ -115,3 +117,19 @@ def test_fail_mode_stops_on_the_first_bad_value(log):
     assert B.parse_transactions(df.filter("seq = 0"), on_error="fail").count() == 1
     with pytest.raises(Exception, match="invalid transaction at seq 1"):
         B.parse_transactions(df, on_error="fail").collect()
+
+
+@pytest.mark.parametrize("value,reason", [
+    ('{"name":"a","amount":1,"time":"2026-03-01T00:00:00Z"} trailing', "malformed"),
+    ('{"name":"a","amount":1,"time":"2026-03-01T00:00:00Z"}{"a":1}', "malformed"),
+    ('{"name":"a","amount":1,"time":"2026-03-01T00:00:00Z"},{"a":1}', "malformed"),
+    ('{"name":"a","amount":1,"time":"2026-03-01T00:00:00Z","x":1,"x":2}', None),
+    ('{"name":"a","amount":"10\\n","time":"2026-03-01T00:00:00Z"}', "bad_field"),
+    ('{"name":"a","amount":1e-20,"time":"2026-03-01T00:00:00Z"}', "bad_field"),
+    ('{"name":"a","amount":"1.0000000000000000001","time":"2026-03-01T00:00:00Z"}', "bad_field"),
+    ('{"name":"a","amount":"100e-2","time":"2026-03-01T00:00:00Z"}', None),
+    ('{"name":"a","amount":1.5e1,"time":"2026-03-01T00:00:00Z"}', None),
+    ('{"name":"a","amount":1,"time":"2026-03-01T00:00:00Z\\n"}', "bad_time"),
+])
+def test_strict_check_of_made_up_values(log, value, reason):
+    assert decode_transactions(log([(1, "k", value)])).first()["reason"] == reason
