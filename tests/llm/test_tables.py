@@ -1,10 +1,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from keyspan.llm.lines import without_repeated_lines
+from keyspan.llm.lines import repeated_lines, without_repeated_lines
 from keyspan.llm.mixing import mixed
 from keyspan.llm.sharding import sharded
-from tests.llm.conftest import prose
+from tests.llm.conftest import WORDS, prose
 
 
 def test_repeated_lines(spark, odd_docs, no_docs):
@@ -17,6 +17,20 @@ def test_repeated_lines(spark, odd_docs, no_docs):
     assert without_repeated_lines(odd_docs).count() == 12 and without_repeated_lines(no_docs).count() == 0
 
 
+def test_repeated_lines_are_those_of_all_pairs(spark):
+    def changed(k: int) -> str:
+        words = prose(k % 25, 8 + k % 25).split()
+        words[k % len(words)] = WORDS[k % len(WORDS)]
+        return " ".join(words[:len(words) - k % 3])
+
+    docs = [(d, "\n".join(changed(7 * d + k) for k in range(6))) for d in range(60)]
+    got = {tuple(r) for r in repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    lines = [((d, k), set(line.split())) for d, text in docs for k, line in enumerate(text.split("\n"))]
+    assert got == {at for n, (at, b) in enumerate(lines) if len(b) >= 5 and any(
+        len(a) >= 5 and 100 * len(a & b) >= 75 * len(a | b) for _, a in lines[:n])}
+    assert 50 < len(got) < len(lines) - 20
+
+
 def test_mixing_reaches_the_weights(spark, odd_docs, no_docs):
     docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 4 == 0, "b").otherwise("a").alias("source"))
     weights = spark.createDataFrame([("a", 1.0), ("b", 3.0), ("c", 9.0)], "source string, weight double")
