@@ -1,10 +1,12 @@
-"""Stored tables that are updated by merging batches into them.
+"""Stored tables that are updated by merging batches of log records into them.
 
-A stored table is a folder of complete versions plus a small commit table
-naming the newest version and its high mark: the highest log position
-already merged. A batch (or the part of it) at or below the high mark was
-merged before and is skipped, so merging the same batch twice leaves the
-table as it was.
+A stored table is a folder of complete versions plus a small commit table.
+Every merge writes a new version, and the log positions that it merged, to a
+folder of its own; both count once the merge's commit row is appended. A merge
+that stops before that leaves the table as it was and the next one unhindered.
+
+Batches may come in any order and may overlap: a record whose position was
+merged before is skipped, so merging a batch twice changes nothing.
 
 Merges are copy-on-write: the new version is the old one joined with the
 batch's per-key changes (one shuffle on the key).
@@ -12,66 +14,55 @@ batch's per-key changes (one shuffle on the key).
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 COMMITS = "commits"
+_COMMIT = "version long, folder string"
 
 
 class StoredTable:
-    """A versioned Parquet table at ``path``.
-
-    Each version is a complete copy of the table in ``path/v<n>``; a version
-    counts once its row (version number and high mark) is appended to the
-    ``path/commits`` table, which is written only after the data.
-    """
+    """A versioned Parquet table at ``path``; its log positions are in the column ``seq``."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _commits(self) -> DataFrame | None:
+    def _folders(self) -> list[str]:
+        """The folders of all committed merges, oldest first. Only a missing commit table means that there are none."""
         try:
-            return self.spark.read.schema("version long, through_seq long").parquet(f"{self.path}/{COMMITS}")
-        except Exception:
-            return None
-
-    def latest(self) -> tuple[int | None, int | None]:
-        """The newest committed version and its high mark."""
-        c = self._commits()
-        if c is None:
-            return None, None
-        row = c.agg(F.max("version").alias("v"), F.max_by("through_seq", "version").alias("m")).first()
-        if row is None or row["v"] is None:
-            return None, None
-        return int(row["v"]), (None if row["m"] is None else int(row["m"]))
-
-    def read(self) -> tuple[DataFrame | None, int | None]:
-        """The newest version and its high mark (``None, None`` when empty)."""
-        v, mark = self.latest()
-        if v is None:
-            return None, None
-        return self.spark.read.parquet(f"{self.path}/v{v}"), mark
-
-    def write(self, df: DataFrame, through_seq: int | None) -> int:
-        v, _ = self.latest()
-        nv = 0 if v is None else v + 1
-        df.write.mode("errorifexists").parquet(f"{self.path}/v{nv}")
-        (self.spark.createDataFrame([(nv, through_seq)], "version long, through_seq long")
+            commits = self.spark.read.schema(_COMMIT).parquet(f"{self.path}/{COMMITS}")
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return []
+        return [f"{self.path}/{r['folder']}" for r in commits.orderBy("version").collect()]
+
+    def read(self) -> DataFrame | None:
+        """The newest version, or ``None`` before the first merge."""
+        folders = self._folders()
+        return self.spark.read.parquet(f"{folders[-1]}/table") if folders else None
+
+    def unmerged(self, batch: DataFrame) -> DataFrame:
+        """The records of ``batch`` that no merge has taken in yet."""
+        folders = self._folders()
+        span = batch.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
+        if not folders or span["lo"] is None:
+            return batch
+        merged = (self.spark.read.schema("seq long").parquet(*(f"{f}/merged" for f in folders))
+                  .where(F.col("seq").between(span["lo"], span["hi"])).select(F.col("seq").alias("_merged")))
+        return batch.join(merged, F.col("seq") == F.col("_merged"), "left_anti")
+
+    def write(self, df: DataFrame, merged: DataFrame) -> None:
+        """Make ``df`` the newest version, which takes in the records ``merged``."""
+        version, folder = len(self._folders()), uuid.uuid4().hex
+        df.write.parquet(f"{self.path}/{folder}/table")
+        merged.select("seq").write.parquet(f"{self.path}/{folder}/merged")
+        (self.spark.createDataFrame([(version, folder)], _COMMIT)
          .coalesce(1).write.mode("append").parquet(f"{self.path}/{COMMITS}"))
-        return nv
-
-
-def unmerged(batch: DataFrame, through_seq: int | None, seq: str = "seq") -> DataFrame:
-    """The batch rows not yet merged into a table whose high mark is ``through_seq``."""
-    return batch if through_seq is None else batch.filter(F.col(seq) > F.lit(through_seq))
-
-
-def high_mark(batch: DataFrame, through_seq: int | None, seq: str = "seq") -> int | None:
-    m = batch.agg(F.max(seq).alias("m")).first()["m"]
-    if m is None:
-        return through_seq
-    return int(m) if through_seq is None else max(int(m), through_seq)
 
 
 def merge_additive(stored: DataFrame, delta: DataFrame, keys: list[str],
@@ -88,17 +79,3 @@ def merge_additive(stored: DataFrame, delta: DataFrame, keys: list[str],
     cols += [(F.coalesce(F.col(f"s.{c}"), F.lit(0)) + F.coalesce(F.col(f"d.{c}"), F.lit(0))).alias(c) for c in sums]
     cols += [F.greatest(F.col(f"s.{c}"), F.col(f"d.{c}")).alias(c) for c in maxes]
     return s.join(d, on=cond, how="full_outer").select(*cols)
-
-
-def merge_upserts(stored: DataFrame, changes: DataFrame, keys: list[str],
-                  deleted: str = "_deleted") -> DataFrame:
-    """Merge the last change per key into a stored table.
-
-    ``changes`` has one row per key with the table's columns and a boolean
-    ``deleted``: a delete removes the key, anything else replaces or inserts
-    its row, and stored keys without a change keep their row.
-    """
-    cols = stored.columns
-    kept = stored.join(changes.select(*keys), on=keys, how="left_anti")
-    upserts = changes.filter(~F.col(deleted)).select(*cols)
-    return kept.unionByName(upserts)

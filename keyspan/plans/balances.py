@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from keyspan.functions.instants import EPOCH_MILLIS, instant_text
 from keyspan.functions.transactions import decode_transactions
 from keyspan.operators import ordered
-from keyspan.operators.merge import StoredTable, high_mark, merge_additive, unmerged
+from keyspan.operators.merge import StoredTable, merge_additive
 from keyspan.operators.selection import lower_median
 from keyspan.session import materialize, prepare, run_dir
 from keyspan.sources.logs import BANK_TRANSACTIONS, read_log
@@ -204,21 +204,18 @@ def daily_active_accounts(tx: DataFrame, rsd: float = 0.01) -> DataFrame:
             .agg(F.approx_count_distinct("key", rsd=rsd).cast("double").alias("accounts")))
 
 
-def merge_balances(table: StoredTable, log_batch: DataFrame) -> int:
+def merge_balances(table: StoredTable, log_batch: DataFrame) -> None:
     """Merge a batch of transaction records into a stored balance table.
 
-    The stored table keeps ``key, count, balance, millis``; records at or
-    below its high mark were merged before and are skipped.
+    The stored table keeps ``key, count, balance, millis``; records merged
+    before are skipped.
     """
-    stored, mark = table.read()
-    fresh = unmerged(log_batch, mark)
+    stored, fresh = table.read(), table.unmerged(log_batch)
     delta = (account_transactions(fresh).groupBy("key")
              .agg(F.count(F.lit(1)).alias("count"), F.sum(F.col("amount").cast("long")).alias("balance"),
                   F.max("millis").alias("millis")))
-    new_mark = high_mark(fresh, mark)
-    if stored is None:
-        return table.write(delta, new_mark)
-    return table.write(merge_additive(stored, delta, ["key"], ["count", "balance"], maxes=("millis",)), new_mark)
+    table.write(delta if stored is None else merge_additive(
+        stored, delta, ["key"], ["count", "balance"], maxes=("millis",)), fresh)
 
 
 # --- queries over a folder of landed logs -----------------------------------
@@ -312,8 +309,7 @@ def bank_balance_upsert_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     merge_balances(table, older)
     merge_balances(table, newer)
     merge_balances(table, newer)
-    stored, _ = table.read()
-    return stored.select("key", *balance_columns("count", "balance", "millis"))
+    return table.read().select("key", *balance_columns("count", "balance", "millis"))
 
 
 # --- SQL statements of the same results (DuckDB dialect, logs as views) -----

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyspan.operators.merge import StoredTable, high_mark, merge_upserts, unmerged
+from keyspan.operators.merge import StoredTable
 from keyspan.operators.selection import lower_median
 from keyspan.operators.tables import latest_per_key, table_changes
 from keyspan.session import prepare, run_dir
@@ -22,21 +22,23 @@ def profile_changes(profiles: DataFrame) -> DataFrame:
     return table_changes(profiles, "key", "seq", "value")
 
 
-def merge_profiles(table: StoredTable, batch: DataFrame) -> int:
+def merge_profiles(table: StoredTable, batch: DataFrame) -> None:
     """Apply a batch of user-log records to a stored user table.
 
-    Only the latest record per key of the batch matters: a value replaces or
-    inserts the key's row, a null deletes it. Records at or below the table's
-    high mark were applied before and are skipped.
+    The latest record of each key wins, whichever batch brings it. The stored
+    table keeps deletes as rows without a value, so that an older record which
+    arrives after a delete does not bring the key back; ``live_profiles``
+    leaves them out.
     """
-    stored, mark = table.read()
-    fresh = unmerged(batch, mark)
-    last = latest_per_key(fresh, ["key"], "seq", ["value", "seq"]).withColumn(
-        "_deleted", F.col("value").isNull())
-    new_mark = high_mark(fresh, mark)
-    if stored is None:
-        return table.write(last.filter(~F.col("_deleted")).select("key", "value", "seq"), new_mark)
-    return table.write(merge_upserts(stored, last, ["key"]), new_mark)
+    stored, fresh = table.read(), table.unmerged(batch)
+    records = fresh.select("key", "value", "seq")
+    records = records if stored is None else stored.unionByName(records)
+    table.write(latest_per_key(records, ["key"], "seq", ["value", "seq"]), fresh)
+
+
+def live_profiles(table: StoredTable) -> DataFrame:
+    """``key, value, seq`` of the users in a stored user table."""
+    return table.read().where("value is not null")
 
 
 def _log(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -62,7 +64,7 @@ def user_profile_upsert_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     newer = log.filter(F.col("seq") >= F.lit(split))
     merge_profiles(table, newer)
     merge_profiles(table, newer)
-    return table.read()[0]
+    return live_profiles(table)
 
 
 # --- SQL statements of the same results (DuckDB dialect, logs as views) -----

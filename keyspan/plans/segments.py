@@ -79,14 +79,16 @@ def anomaly_scores(tx: DataFrame, buckets: ordered.RangeBuckets,
     spread; ``flagged`` marks scores of at least ``z_flag`` with at least
     ``min_history`` earlier transactions.
     """
+    a = F.col("amount").cast("long")
     t = ordered.with_bucket(
-        tx.select("seq", "key", F.col("amount").cast("double").alias("_a"),
-                  (F.col("amount").cast("double") ** 2).alias("_a2"), "amount"),
+        tx.select("seq", "key", a.alias("_a"), (a * a).cast("decimal(19,0)").alias("_a2"), "amount"),
         buckets, "seq")
     run = ordered.running_totals(t, ["key"], ["seq"], {
         "_n": ("count", "*"), "_s": ("sum", "_a"), "_q": ("sum", "_a2")}, inclusive=False)
-    mean = F.col("_s") / F.col("_n")
-    std = F.sqrt(F.greatest(F.col("_q") / F.col("_n") - mean * mean, F.lit(0.0)))
+    mean = F.col("_s").cast("double") / F.col("_n")
+    # Whole numbers up to the division, so that equal amounts have no spread at all.
+    n, s, q = (F.col(c).cast("decimal(38,0)") for c in ("_n", "_s", "_q"))
+    std = F.sqrt((n * q - s * s).cast("double")) / F.col("_n")
     scored = run.select(
         "seq", "key", "amount", F.col("_n").cast("long").alias("prior_transactions"),
         F.when(F.col("_n") > 0, mean).alias("prior_mean"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from keyspan.functions.text import with_words
 from keyspan.operators import ordered
 from keyspan.operators.records import flat_map_values
-from keyspan.operators.merge import StoredTable, high_mark, merge_additive, unmerged
+from keyspan.operators.merge import StoredTable, merge_additive
 from keyspan.operators.selection import lower_median
 from keyspan.session import prepare, run_dir
 from keyspan.sources.codecs import decode_count_records, encode_count_records
@@ -154,19 +154,11 @@ def word_count_topic_import(spark: SparkSession, base_dir: str) -> DataFrame:
     return decode_count_records(spark.read.parquet(out), "word", "count")
 
 
-def merge_word_counts(table: StoredTable, lines: DataFrame) -> int:
-    """Merge the counts of new lines into a stored word-count table.
-
-    Lines at or below the table's high mark were merged before and are
-    skipped, so repeating a merge changes nothing. Returns the new version.
-    """
-    stored, mark = table.read()
-    fresh = unmerged(lines, mark)
+def merge_word_counts(table: StoredTable, lines: DataFrame) -> None:
+    """Merge the counts of new lines into a stored word-count table; lines merged before are skipped."""
+    stored, fresh = table.read(), table.unmerged(lines)
     delta = count_words(line_tokens(fresh))
-    new_mark = high_mark(fresh, mark)
-    if stored is None:
-        return table.write(delta, new_mark)
-    return table.write(merge_additive(stored, delta, ["word"], ["count"]), new_mark)
+    table.write(delta if stored is None else merge_additive(stored, delta, ["word"], ["count"]), fresh)
 
 
 def word_count_upsert_merge(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -176,12 +168,11 @@ def word_count_upsert_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     lines = read_log(spark, base_dir, TEXT_LINES)
     split = lower_median(lines, "seq")
     table = StoredTable(spark, run_dir(spark, "word-count-table"))
-    table.write(count_words(line_tokens(lines.filter(F.col("seq") < F.lit(split)))),
-                None if split is None else split - 1)
-    batch = lines.filter(F.col("seq") >= F.lit(split)) if split is not None else lines
+    merge_word_counts(table, lines.filter(F.col("seq") < F.lit(split)))
+    batch = lines.filter(F.col("seq") >= F.lit(split))
     merge_word_counts(table, batch)
     merge_word_counts(table, batch)
-    return table.read()[0]
+    return table.read()
 
 
 # --- SQL statements of the same results (DuckDB dialect, logs as views) -----

@@ -16,6 +16,7 @@ aggregation in update mode; plain appends use the exactly-once file sink.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -287,10 +288,12 @@ def user_table_writers(spark: SparkSession, source: str, work: str,
 
 
 def read_user_table(spark: SparkSession, work: str) -> DataFrame:
-    """The live rows of a user table kept by ``user_table_writers``."""
+    """The live rows of a user table kept by ``user_table_writers``; empty until its first micro-batch is written."""
     try:
         cur = read_upserts(spark, f"{work}/table", ["key"], ["value", "seq"], [F.col("seq")])
-    except Exception:
+    except AnalysisException as e:
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return spark.createDataFrame([], "key string, value string, seq long")
     return cur.filter(F.col("value").isNotNull())
 

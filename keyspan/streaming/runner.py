@@ -45,13 +45,12 @@ def upsert_sink(df: DataFrame, path: str, checkpoint: str, output_mode: str = "u
             .foreachBatch(batch_partition_writer(path, prepare)))
 
 
-def state_partitions(spark: SparkSession, rows: int, rows_per_partition: int = 1_000_000,
-                     most: int = 4096) -> int:
+def state_partitions(spark: SparkSession, rows: int, rows_per_partition: int = 1_000_000) -> int:
     """A partition count for keyed state sized to the data: at least the
-    cluster's parallelism, about one partition per ``rows_per_partition``
-    rows, at most ``most``. It is fixed in the checkpoint at the first start."""
+    cluster's parallelism and about one partition per ``rows_per_partition``
+    rows. It is fixed in the checkpoint at the first start."""
     floor = spark.sparkContext.defaultParallelism
-    return int(max(floor, min(most, -(-rows // rows_per_partition))))
+    return max(floor, -(-rows // rows_per_partition))
 
 
 def run_until_caught_up(writers: Iterable[DataStreamWriter],

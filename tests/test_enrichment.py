@@ -58,5 +58,15 @@ def test_user_table_merge_any_split(spark, data_dir):
         P.merge_profiles(table, log.filter(F.col("seq") < split))
         P.merge_profiles(table, log.filter(F.col("seq") >= split))
         P.merge_profiles(table, log.filter(F.col("seq") >= split))
-        got = table.read()[0]
+        got = P.live_profiles(table)
         assert got.exceptAll(full).count() == 0 and full.exceptAll(got).count() == 0
+
+
+def test_user_table_merge_ignores_batch_order(spark):
+    from keyspan.operators.merge import StoredTable
+    from keyspan.session import run_dir
+    log = spark.createDataFrame([(1, "a", "old"), (2, "a", None), (3, "b", "new"), (4, "c", "x")], "seq long, key string, value string")
+    table = StoredTable(spark, run_dir(spark, "test-user-table"))
+    for batch in ("seq in (2, 3)", "seq in (1, 4)", "seq < 9"):
+        P.merge_profiles(table, log.filter(batch))
+    assert sorted(tuple(r) for r in P.live_profiles(table).collect()) == [("b", "new", 3), ("c", "x", 4)]

@@ -25,6 +25,13 @@ def test_anomaly_scores_match_brute_force(spark, data_dir):
                     assert abs(r["score"] - abs(a[i] - prev.mean()) / std) <= 1e-6 * max(1.0, r["score"])
 
 
+def test_spread_of_large_amounts_is_exact(spark):
+    rows = [(i, "same", 2147483001) for i in range(7)] + [(10 + i, "near", 2_000_000_000 + i) for i in range(6)]
+    tx = spark.createDataFrame(rows, "seq long, key string, amount int")
+    got = {r["seq"]: r["prior_std"] for r in G.anomaly_scores(tx, ordered.plan_buckets(tx, "seq")).collect()}
+    assert got[6] == 0 and abs(got[15] - 2 ** 0.5) < 1e-9
+
+
 def test_clusters_recover_planted_segments(spark):
     # Accounts made up for the test: three clearly different activity profiles.
     rnd = random.Random(3)

@@ -120,7 +120,7 @@ def test_upsert_merge_is_idempotent_for_any_split(spark, data_dir):
         W.merge_word_counts(table, lines.filter(F.col("seq") < split))
         W.merge_word_counts(table, lines.filter(F.col("seq") >= split))
         W.merge_word_counts(table, lines.filter(F.col("seq") >= split))
-        got = table.read()[0]
+        got = table.read()
         assert got.exceptAll(full).count() == 0 and full.exceptAll(got).count() == 0
 
 
@@ -132,3 +132,17 @@ def test_count_codec_is_signed_and_exact(spark):
     for r in rows:
         assert bytes(r["b"]) == r["n"].to_bytes(8, "big", signed=True)
         assert r["back"] == r["n"]
+
+
+def test_stored_counts_take_batches_in_any_order_and_survive_stopped_merges(spark, data_dir):
+    from keyspan.operators.merge import StoredTable
+    from keyspan.session import run_dir
+    lines = W.read_log(spark, f"{data_dir}/sf0.001", "text_lines")
+    table = StoredTable(spark, run_dir(spark, "test-word-table"))
+    W.merge_word_counts(table, lines.filter("seq % 3 = 1"))
+    # A merge that stopped before its commit leaves data behind, which counts for nothing.
+    W.count_words(W.line_tokens(lines)).write.parquet(f"{table.path}/stopped/table")
+    W.merge_word_counts(table, lines.filter("seq % 3 <> 2"))
+    W.merge_word_counts(table, lines)
+    got, full = table.read(), W.count_words(W.line_tokens(lines))
+    assert got.exceptAll(full).count() == 0 and full.exceptAll(got).count() == 0
