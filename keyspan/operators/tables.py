@@ -49,7 +49,7 @@ def table_changes(log: DataFrame, key: str, order: str, value: str,
     """
     recs = log.filter(F.col(key).isNotNull()).select(order, key, value)
     buckets = ordered.plan_buckets(recs, order, rows_per_bucket=rows_per_bucket)
-    prev = ordered.previous_value(ordered.with_bucket(recs, buckets, order), [key], [order], value, "_old")
+    prev = ordered.previous_value(recs, buckets, [key], [order], value, "_old")
     old, new = F.col("_old"), F.col(value)
     op = (F.when(new.isNotNull() & old.isNull(), F.lit(INSERT))
           .when(new.isNotNull(), F.lit(UPDATE))

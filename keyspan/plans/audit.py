@@ -38,7 +38,7 @@ def late_records(name: str, log: DataFrame, threshold_ms: int = HOUR_MS,
     """
     recs = log.select(F.lit(name).alias("table_name"), "seq", "key", "log_time")
     buckets = ordered.plan_buckets(log, "seq", rows_per_bucket=rows_per_bucket)
-    run = ordered.running_totals(ordered.with_bucket(recs, buckets, "seq"), ["table_name"], ["seq"],
+    run = ordered.running_totals(recs, buckets, ["table_name"], ["seq"],
                                  {"_mark": ("max", "log_time")}, inclusive=False)
     behind = F.unix_millis("_mark") - F.unix_millis("log_time")
     # Copies of a record (same seq) carry the same log_time, so they cannot
@@ -84,7 +84,7 @@ def late_records_all(logs: dict[str, DataFrame], threshold_ms: int = HOUR_MS,
     recs = reduce(DataFrame.unionByName, [
         df.select(F.lit(name).alias("table_name"), "seq", "key", "log_time") for name, df in logs.items()])
     buckets = ordered.plan_buckets(recs, "seq", rows_per_bucket=rows_per_bucket)
-    run = ordered.running_totals(ordered.with_bucket(recs, buckets, "seq"), ["table_name"], ["seq"],
+    run = ordered.running_totals(recs, buckets, ["table_name"], ["seq"],
                                  {"_mark": ("max", "log_time")}, inclusive=False)
     behind = F.unix_millis("_mark") - F.unix_millis("log_time")
     late = run.withColumn("behind_ms", behind).filter(F.col("behind_ms") > F.lit(threshold_ms))

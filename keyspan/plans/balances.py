@@ -88,17 +88,15 @@ def balance_changes(tx: DataFrame, buckets: ordered.RangeBuckets) -> DataFrame:
     """The balance after every valid transaction, in arrival order:
     ``seq, key, count, balance, time``. Range-split per key, so the house
     account is spread over many tasks."""
-    t = ordered.with_bucket(tx.select("seq", "key", F.col("amount").cast("long").alias("amount"), "millis"),
-                            buckets, "seq")
-    run = ordered.running_totals(t, ["key"], ["seq"], {
+    t = tx.select("seq", "key", F.col("amount").cast("long").alias("amount"), "millis")
+    run = ordered.running_totals(t, buckets, ["key"], ["seq"], {
         "_n": ("count", "*"), "_b": ("sum", "amount"), "_t": ("max", "millis")})
     return run.select("seq", "key", *balance_columns("_n", "_b", "_t"))
 
 
 def late_transactions(tx: DataFrame, buckets: ordered.RangeBuckets) -> DataFrame:
     """Transactions whose instant is before the time the account already reports."""
-    t = ordered.with_bucket(tx.select("seq", "key", "millis"), buckets, "seq")
-    run = ordered.running_totals(t, ["key"], ["seq"], {"_before": ("max", "millis")}, inclusive=False)
+    run = ordered.running_totals(tx.select("seq", "key", "millis"), buckets, ["key"], ["seq"], {"_before": ("max", "millis")}, inclusive=False)
     reported = F.greatest(F.coalesce(F.col("_before"), F.lit(EPOCH_MILLIS)), F.lit(EPOCH_MILLIS))
     return (run.withColumn("_rep", reported).filter(F.col("millis") < F.col("_rep"))
             .select("seq", "key",
@@ -109,8 +107,8 @@ def late_transactions(tx: DataFrame, buckets: ordered.RangeBuckets) -> DataFrame
 
 def overdrawn(tx: DataFrame, buckets: ordered.RangeBuckets) -> DataFrame:
     """Accounts whose running balance (arrival order) went below zero."""
-    t = ordered.with_bucket(tx.select("seq", "key", F.col("amount").cast("long").alias("amount")), buckets, "seq")
-    run = ordered.running_totals(t, ["key"], ["seq"], {"_b": ("sum", "amount")})
+    t = tx.select("seq", "key", F.col("amount").cast("long").alias("amount"))
+    run = ordered.running_totals(t, buckets, ["key"], ["seq"], {"_b": ("sum", "amount")})
     agg = run.groupBy("key").agg(
         F.min(F.when(F.col("_b") < 0, F.col("seq"))).alias("first_negative_seq"),
         F.min("_b").alias("min_balance"),
@@ -177,11 +175,10 @@ def activity_sessions(tx: DataFrame, gap_ms: int = SESSION_GAP_MS,
     # than decoding the log for every pass.
     t = materialize(tx.select("seq", "key", "millis", F.col("amount").cast("long").alias("amount")))
     buckets = ordered.plan_buckets(t, "millis", rows_per_bucket=rows_per_bucket)
-    t = ordered.with_bucket(t, buckets, "millis")
-    prev = ordered.previous_value(t, ["key"], ["millis", "seq"], "millis", "_prev")
+    prev = ordered.previous_value(t, buckets, ["key"], ["millis", "seq"], "millis", "_prev")
     starts = prev.withColumn("_start", (F.col("_prev").isNull()
                                        | (F.col("millis") - F.col("_prev") > F.lit(gap_ms))).cast("int"))
-    numbered = ordered.running_totals(starts, ["key"], ["millis", "seq"], {"_session": ("sum", "_start")})
+    numbered = ordered.running_totals(starts, buckets, ["key"], ["millis", "seq"], {"_session": ("sum", "_start")})
     return (numbered.groupBy("key", "_session")
             .agg(F.min("millis").alias("_s"), F.max("millis").alias("_e"),
                  F.count(F.lit(1)).alias("transactions"), F.sum("amount").alias("net_amount"))

@@ -15,7 +15,7 @@ from keyspan.functions.votes import OUTCOME_VALID, OUTCOMES, parse_votes
 from keyspan.operators import ordered
 from keyspan.operators.records import audit_lines, filter_records
 from keyspan.operators.tables import latest_per_key
-from keyspan.session import materialize, prepare
+from keyspan.session import prepare
 from keyspan.sources.logs import COLOUR_VOTES, read_log
 
 
@@ -87,8 +87,7 @@ def colour_changes(valid: DataFrame, buckets: ordered.RangeBuckets,
     count are range-split, so the few colours (and hot users) do not end up
     in single tasks.
     """
-    v = ordered.with_bucket(valid, buckets, "seq")
-    prev = ordered.previous_value(v, ["user"], ["seq"], "colour", "old")
+    prev = ordered.previous_value(valid, buckets, ["user"], ["seq"], "colour", "old")
     changed = F.col("old").isNull() | (F.col("old") != F.col("colour")) | F.lit(emit_unchanged)
     moves = prev.filter(changed)
     deltas = moves.select(
@@ -98,18 +97,14 @@ def colour_changes(valid: DataFrame, buckets: ordered.RangeBuckets,
             F.struct(F.lit(1).alias("weight"), F.col("colour").alias("colour")),
         ), lambda d: d["colour"].isNotNull())).alias("d"),
     ).select("seq", F.col("d.weight").alias("weight"), F.col("d.colour").alias("colour"))
-    # The per-colour scan reads the deltas twice (rows and range summaries):
-    # write them once instead of repeating the per-user scan.
-    deltas = ordered.with_bucket(materialize(deltas), buckets, "seq")
-    res = ordered.running_totals(deltas, ["colour"], ["seq", "weight"], {"users": ("sum", "weight")})
+    res = ordered.running_totals(deltas, buckets, ["colour"], ["seq", "weight"], {"users": ("sum", "weight")})
     return res.select("seq", F.col("weight").cast("int").alias("weight"), "colour",
                       F.col("users").cast("long").alias("users"))
 
 
 def colour_switches(valid: DataFrame, buckets: ordered.RangeBuckets) -> DataFrame:
     """How often users moved between colours (``from_colour`` null for a first vote)."""
-    v = ordered.with_bucket(valid, buckets, "seq")
-    prev = ordered.previous_value(v, ["user"], ["seq"], "colour", "from_colour")
+    prev = ordered.previous_value(valid, buckets, ["user"], ["seq"], "colour", "from_colour")
     moved = prev.filter(F.col("from_colour").isNull() | (F.col("from_colour") != F.col("colour")))
     return (moved.groupBy("from_colour", F.col("colour").alias("to_colour"))
             .agg(F.count(F.lit(1)).alias("switches")))

@@ -66,8 +66,7 @@ def profiles_as_of(purchases: DataFrame, profiles: DataFrame,
          .select("seq", "key", F.lit(None).cast("string").alias("value"),
                  F.lit(None).cast("timestamp").alias("log_time"),
                  F.struct(F.col("value").alias("v")).alias("_prof")))
-    merged = ordered.with_bucket(p.unionByName(u), buckets, "seq")
-    seen = ordered.carry_forward(merged, ["key"], ["seq"], "_prof", "_seen")
+    seen = ordered.carry_forward(p.unionByName(u), buckets, ["key"], ["seq"], "_prof", "_seen")
     # Copies repeat the whole purchase (and see the same profile): one group
     # per (key, range, seq) keeps one of them without a new shuffle.
     out = (seen.filter(F.col("_prof").isNull())

@@ -32,8 +32,8 @@ MIN_HISTORY = 5
 def lateness(tx: DataFrame, buckets: ordered.RangeBuckets) -> DataFrame:
     """Each transaction with ``late`` and ``lateness_ms``: how far its instant is
     behind the time the account already reported (arrival order)."""
-    t = ordered.with_bucket(tx.select("seq", "key", "amount", "millis"), buckets, "seq")
-    run = ordered.running_totals(t, ["key"], ["seq"], {"_before": ("max", "millis")}, inclusive=False)
+    t = tx.select("seq", "key", "amount", "millis")
+    run = ordered.running_totals(t, buckets, ["key"], ["seq"], {"_before": ("max", "millis")}, inclusive=False)
     reported = F.greatest(F.coalesce(F.col("_before"), F.lit(EPOCH_MILLIS)), F.lit(EPOCH_MILLIS))
     behind = F.greatest(reported - F.col("millis"), F.lit(0))
     return run.select("seq", "key", "amount", "millis", (behind > 0).alias("late"),
@@ -80,10 +80,8 @@ def anomaly_scores(tx: DataFrame, buckets: ordered.RangeBuckets,
     ``min_history`` earlier transactions.
     """
     a = F.col("amount").cast("long")
-    t = ordered.with_bucket(
-        tx.select("seq", "key", a.alias("_a"), (a * a).cast("decimal(19,0)").alias("_a2"), "amount"),
-        buckets, "seq")
-    run = ordered.running_totals(t, ["key"], ["seq"], {
+    t = tx.select("seq", "key", a.alias("_a"), (a * a).cast("decimal(19,0)").alias("_a2"), "amount")
+    run = ordered.running_totals(t, buckets, ["key"], ["seq"], {
         "_n": ("count", "*"), "_s": ("sum", "_a"), "_q": ("sum", "_a2")}, inclusive=False)
     mean = F.col("_s").cast("double") / F.col("_n")
     # Whole numbers up to the division, so that equal amounts have no spread at all.

@@ -56,8 +56,7 @@ def word_count_changes(lines: DataFrame, rows_per_bucket: int = ordered.ROWS_PER
     ``keyspan.operators.ordered``).
     """
     buckets = ordered.plan_buckets(lines, "seq", rows_per_bucket=rows_per_bucket)
-    toks = ordered.with_bucket(line_tokens(lines), buckets, "seq")
-    res = ordered.running_totals(toks, ["word"], ["seq", "pos"], {"count": ("count", "*")})
+    res = ordered.running_totals(line_tokens(lines), buckets, ["word"], ["seq", "pos"], {"count": ("count", "*")})
     return res.select("seq", "pos", "word", F.col("count").cast("long").alias("count"))
 
 

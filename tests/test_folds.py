@@ -25,8 +25,7 @@ def test_retractable_fold_gives_colour_lengths(spark, log):
     votes = log([(0, None, "Ana,Blue"), (1, None, "ben,green"), (2, None, "ANA,red"), (3, None, "cy,red"),
                  (4, None, ",green"), (5, None, "ben,blue")])
     b = C.ordered.plan_buckets(votes, "seq")
-    deltas = C.ordered.with_bucket(C.valid_votes(votes), b, "seq")
-    prev = C.ordered.previous_value(deltas, ["user"], ["seq"], "colour", "old")
+    prev = C.ordered.previous_value(C.valid_votes(votes), b, ["user"], ["seq"], "colour", "old")
     rows = prev.select("seq", F.explode(F.array(
         F.struct(F.lit(-1).alias("weight"), F.col("old").alias("colour")),
         F.struct(F.lit(1).alias("weight"), F.col("colour").alias("colour")))).alias("d")) \

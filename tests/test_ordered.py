@@ -4,6 +4,8 @@ import pandas as pd
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from pyspark.sql import functions as F
+
 from keyspan.operators import ordered
 from keyspan.operators.selection import kth_smallest, lower_median
 
@@ -29,11 +31,11 @@ def test_running_totals_match_brute_force(spark, rows, per_bucket):
     data = [(k, i * 7 + 3, v) for i, (k, v) in enumerate(rows)]
     df = _frame(spark, data)
     b = ordered.plan_buckets(df, "s", rows_per_bucket=per_bucket)
-    got = ordered.running_totals(ordered.with_bucket(df, b, "s"), ["k"], ["s"],
+    got = ordered.running_totals(df, b, ["k"], ["s"],
                                  {"n": ("count", "*"), "sum": ("sum", "v")}).toPandas()
-    ex = ordered.running_totals(ordered.with_bucket(df, b, "s"), ["k"], ["s"], {"mb": ("max", "v")},
+    ex = ordered.running_totals(df, b, ["k"], ["s"], {"mb": ("max", "v")},
                                 inclusive=False).toPandas()
-    pv = ordered.previous_value(ordered.with_bucket(df, b, "s"), ["k"], ["s"], "v", "prev").toPandas()
+    pv = ordered.previous_value(df, b, ["k"], ["s"], "v", "prev").toPandas()
     want = _brute(data).set_index("s")
     for _, r in got.iterrows():
         assert r["n"] == want.loc[r["s"], "n"] and r["sum"] == want.loc[r["s"], "sum"]
@@ -49,10 +51,18 @@ def test_carry_forward_skips_nulls_across_ranges(spark):
     rows = [("k", 1, 10), ("k", 2, None), ("k", 3, None), ("k", 4, 40), ("k", 5, None), ("j", 6, None)]
     df = _frame(spark, rows)
     b = ordered.plan_buckets(df, "s", rows_per_bucket=1)
-    got = {r["s"]: r["c"] for r in ordered.carry_forward(ordered.with_bucket(df, b, "s"), ["k"], ["s"], "v", "c").collect()}
+    got = {r["s"]: r["c"] for r in ordered.carry_forward(df, b, ["k"], ["s"], "v", "c").collect()}
     assert got == {1: None, 2: 10, 3: 10, 4: 10, 5: 40, 6: None}
 
 
+def test_ranges_of_unevenly_spread_values(spark):
+    values = [*range(10**12, 10**12 + 3000), *range(0, 500, 5), *[10**6] * 40]
+    df = spark.createDataFrame([(v,) for v in values], "x long")
+    b = ordered.plan_buckets(df, "x", rows_per_bucket=30)
+    sizes = {r["b"]: r["count"] for r in ordered.with_bucket(df, b, "x").groupBy(F.col(ordered.BUCKET).alias("b")).count().collect()}
+    assert sorted(sizes.values())[-2:] == [30, 40] and 105 <= b.count == len(sizes) <= 250
+
+
 def test_exact_selection(spark):
     rnd = random.Random(7)
     vals = [rnd.randrange(-10**15, 10**15) for _ in range(5000)] + [5] * 300
