@@ -56,3 +56,15 @@ def table_changes(log: DataFrame, key: str, order: str, value: str,
           .when(old.isNotNull(), F.lit(DELETE)))
     return (prev.select(order, key, op.alias("op"), old.alias("old_value"), new.alias("new_value"))
             .filter(F.col("op").isNotNull()))
+
+
+def signed_deltas(changes: DataFrame, order: str, old: str, new: str, value: str) -> DataFrame:
+    """What table changes take from and add to groups of the table: ``order, weight, value``.
+
+    A change retracts the old value (weight -1) and then adds the new one (+1);
+    a null is no value. Summing the weights per value counts the keys that hold it.
+    """
+    sides = F.array(F.struct(F.lit(-1).alias("weight"), F.col(old).alias(value)),
+                    F.struct(F.lit(1).alias("weight"), F.col(new).alias(value)))
+    return (changes.select(order, F.explode(F.filter(sides, lambda d: d[value].isNotNull())).alias("d"))
+            .select(order, F.col("d.weight").alias("weight"), F.col(f"d.{value}").alias(value)))

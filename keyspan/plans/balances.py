@@ -18,7 +18,7 @@ from keyspan.functions.transactions import decode_transactions
 from keyspan.operators import ordered
 from keyspan.operators.merge import StoredTable, merge_additive
 from keyspan.operators.selection import lower_median
-from keyspan.session import materialize, prepare, run_dir
+from keyspan.session import materialize, prepare, run_dir, written
 from keyspan.sources.logs import BANK_TRANSACTIONS, read_log
 
 SESSION_GAP_MS = 30 * 60 * 1000
@@ -237,11 +237,13 @@ def transactions_parse(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def transaction_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quarantine(transaction_log(spark, base_dir))
+    """The records that fail the strict check, written to a quarantine table."""
+    return written(quarantine(transaction_log(spark, base_dir)), "transaction-quarantine")
 
 
 def balance_json_export(spark: SparkSession, base_dir: str) -> DataFrame:
-    return balance_records(bank_balance(spark, base_dir))
+    """The balances as a written log of JSON records."""
+    return written(balance_records(bank_balance(spark, base_dir)), "balance-records")
 
 
 def late_transactions_query(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from keyspan.functions.votes import OUTCOME_VALID, OUTCOMES, parse_votes
 from keyspan.operators import ordered
 from keyspan.operators.records import audit_lines, filter_records
-from keyspan.operators.tables import latest_per_key
-from keyspan.session import prepare
+from keyspan.operators.tables import latest_per_key, signed_deltas
+from keyspan.session import prepare, written
 from keyspan.sources.logs import COLOUR_VOTES, read_log
 
 
@@ -89,14 +89,7 @@ def colour_changes(valid: DataFrame, buckets: ordered.RangeBuckets,
     """
     prev = ordered.previous_value(valid, buckets, ["user"], ["seq"], "colour", "old")
     changed = F.col("old").isNull() | (F.col("old") != F.col("colour")) | F.lit(emit_unchanged)
-    moves = prev.filter(changed)
-    deltas = moves.select(
-        "seq", "user",
-        F.explode(F.filter(F.array(
-            F.struct(F.lit(-1).alias("weight"), F.col("old").alias("colour")),
-            F.struct(F.lit(1).alias("weight"), F.col("colour").alias("colour")),
-        ), lambda d: d["colour"].isNotNull())).alias("d"),
-    ).select("seq", F.col("d.weight").alias("weight"), F.col("d.colour").alias("colour"))
+    deltas = signed_deltas(prev.filter(changed), "seq", "old", "colour", "colour")
     res = ordered.running_totals(deltas, buckets, ["colour"], ["seq", "weight"], {"users": ("sum", "weight")})
     return res.select("seq", F.col("weight").cast("int").alias("weight"), "colour",
                       F.col("users").cast("long").alias("users"))
@@ -146,7 +139,9 @@ def favourite_colour_changelog_unchanged(spark: SparkSession, base_dir: str) ->
 
 
 def valid_votes_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    return valid_votes(_votes(spark, base_dir))
+    """The valid votes, written to a log keyed by user."""
+    log = valid_votes(_votes(spark, base_dir)).select("seq", F.col("user").alias("key"), F.col("colour").alias("value"))
+    return written(log, "user-colours").select("seq", F.col("key").alias("user"), F.col("value").alias("colour"))
 
 
 def user_current_colour(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -154,7 +149,8 @@ def user_current_colour(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def vote_quarantine_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    return vote_quarantine(_votes(spark, base_dir))
+    """The votes that cannot be parsed, written to a quarantine table."""
+    return written(vote_quarantine(_votes(spark, base_dir)), "vote-quarantine")
 
 
 def vote_audit_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -167,8 +163,9 @@ def colour_switches_query(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def valid_vote_audit_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One audit line per valid vote, written to an audit table."""
     valid = valid_votes(_votes(spark, base_dir))
-    return audit_lines(valid, F.col("user"), F.col("colour")).select("seq", "line")
+    return written(audit_lines(valid, F.col("user"), F.col("colour")).select("seq", "line"), "vote-audit-lines")
 
 
 # --- SQL statements of the same results (DuckDB dialect, logs as views) -----

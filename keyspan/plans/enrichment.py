@@ -19,8 +19,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyspan.operators import ordered
+from keyspan.operators.lookup import lookup_join
 from keyspan.operators.tables import latest_per_key
-from keyspan.session import prepare
+from keyspan.session import materialize, prepare, written
 from keyspan.sources.logs import USER_PROFILES, USER_PURCHASES, read_log
 
 INNER = "inner"
@@ -99,11 +100,12 @@ def enrichment_outputs(looked_up: DataFrame) -> DataFrame:
 def enrich_latest(purchases: DataFrame, profiles: DataFrame) -> DataFrame:
     """Purchases joined to the final user table (whatever it was at purchase time).
 
-    A plain equi-join; adaptive execution broadcasts the table when its real
-    size is small and otherwise sort-merges, splitting a hot key's partition.
+    The table is written before the join: adaptive execution then broadcasts
+    it when its real size is small, and otherwise sort-merges and can split a
+    hot key's partition, which it cannot do right above an aggregate.
     """
-    table = final_profiles(profiles).select("key", F.col("value").alias("profile"))
-    j = purchases_once(purchases).join(table, "key", "left")
+    table = materialize(final_profiles(profiles))
+    j = lookup_join(purchases_once(purchases), table, F.col("key"), lambda _, profile: profile, "left", "profile")
     live = F.col("profile").isNotNull()
     return j.select("seq", "key", live.alias("matched"), left_text(F.col("value"), F.col("profile"), live).alias("value"))
 
@@ -179,9 +181,11 @@ def top_purchasers_query(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def purchase_redelivery_dedupe(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The purchase log with one row per log position, written to a log of its own."""
     prepare(spark)
     # Copies share every column, so one row per distinct record is one per seq.
-    return read_log(spark, base_dir, USER_PURCHASES).select("seq", "key", "value", "log_time").distinct()
+    return written(read_log(spark, base_dir, USER_PURCHASES).select("seq", "key", "value", "log_time").distinct(),
+                   "purchases-once")
 
 
 # --- SQL statements of the same results (DuckDB dialect, logs as views) -----

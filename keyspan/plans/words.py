@@ -18,7 +18,7 @@ from keyspan.operators import ordered
 from keyspan.operators.records import flat_map_values
 from keyspan.operators.merge import StoredTable, merge_additive
 from keyspan.operators.selection import lower_median
-from keyspan.session import prepare, run_dir
+from keyspan.session import prepare, run_dir, written
 from keyspan.sources.codecs import decode_count_records, encode_count_records
 from keyspan.sources.logs import TEXT_LINES, read_log
 
@@ -141,16 +141,13 @@ def word_heavy_hitters_approx(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def word_count_topic_export(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The word counts as binary records (UTF-8 word, 8-byte big-endian count)."""
-    return encode_count_records(word_count(spark, base_dir), "word", "count")
+    """The word counts as a written log of binary records (UTF-8 word, 8-byte big-endian count)."""
+    return written(encode_count_records(word_count(spark, base_dir), "word", "count"), "word-count-records")
 
 
 def word_count_topic_import(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write the binary count records to a log folder and read them back typed."""
-    records = word_count_topic_export(spark, base_dir)
-    out = run_dir(spark, "word-count-records")
-    records.write.parquet(out)
-    return decode_count_records(spark.read.parquet(out), "word", "count")
+    """The written log of binary count records, read back typed."""
+    return decode_count_records(word_count_topic_export(spark, base_dir), "word", "count")
 
 
 def merge_word_counts(table: StoredTable, lines: DataFrame) -> None:

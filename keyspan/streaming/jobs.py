@@ -24,10 +24,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from keyspan.functions.instants import EPOCH_MILLIS, instant_text
 from keyspan.functions.text import with_words
 from keyspan.functions.votes import OUTCOME_VALID, OUTCOMES
+from keyspan.operators.lookup import lookup_join
 from keyspan.operators.records import filter_records, map_values, observe_counts, select_key
 from keyspan.plans import balances as batch_balances
 from keyspan.plans import colours as batch_colours
-from keyspan.plans.enrichment import INNER, LEFT, inner_text, left_text
+from keyspan.plans.enrichment import enrichment_outputs, purchases_once
 from keyspan.plans.words import bad_lines, line_tokens
 from keyspan.session import prepare, run_dir
 from keyspan.sources.logs import (BANK_TRANSACTIONS, COLOUR_VOTES, TEXT_LINES, USER_PROFILES,
@@ -55,7 +56,9 @@ def job_shards(spark: SparkSession, work: str, wanted: int | None = None) -> int
     path = f"{work}/settings/shards"
     try:
         return int(spark.read.parquet(path).first()["shards"])
-    except Exception:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         n = int(wanted or 4 * spark.sparkContext.defaultParallelism)
         spark.createDataFrame([(n,)], "shards int").write.mode("errorifexists").parquet(path)
         return n
@@ -152,24 +155,44 @@ def valid_vote_log_writers(spark: SparkSession, source: str, work: str,
             file_sink(batch_colours.vote_quarantine(votes), p["quarantine"], p["ck_quarantine"])]
 
 
-def _user_colour_deltas(spark: SparkSession, work: str, emit_unchanged: bool,
-                        shards: int | None = None) -> DataFrame:
+def _colour_counts(spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None,
+                   shards: int | None, emit_unchanged: bool = False, coalesce: bool = False) -> DataFrame:
+    """The users of each colour after every vote, or once per micro-batch with ``coalesce``.
+
+    Votes come from the landed log, which keeps their arrival order across micro-batches.
+    """
+    votes = batch_colours.valid_votes(read_log_stream(spark, source, COLOUR_VOTES, max_files_per_trigger))
     n = job_shards(spark, work, shards)
-    log = (spark.readStream.schema("seq long, key string, value string").parquet(f"{work}/user_colours")
-           .select("seq", F.col("key").alias("user"), F.col("value").alias("colour")))
-    return log.select("*", _shard("user", n)).groupBy("_shard").transformWithStateInPandas(
+    deltas = votes.select("*", _shard("user", n)).groupBy("_shard").transformWithStateInPandas(
         UserColour(emit_unchanged), outputStructType=UserColour.OUTPUT, outputMode="Append", timeMode="None")
+    return deltas.groupBy("colour").transformWithStateInPandas(
+        ColourCount(coalesce), outputStructType=ColourCount.OUTPUT, outputMode="Append", timeMode="None")
+
+
+def favourite_colour_writers(spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = None,
+                             shards: int | None = None, emit_unchanged: bool = False) -> list[DataStreamWriter]:
+    """Every change of a colour's user count to ``counts``, beside the outputs of ``valid_vote_log_writers``."""
+    counts = _colour_counts(spark, source, work, max_files_per_trigger, shards, emit_unchanged)
+    return [*valid_vote_log_writers(spark, source, work, max_files_per_trigger),
+            file_sink(counts, f"{work}/counts", f"{work}/ck_counts")]
+
+
+def favourite_colour_snapshot_writers(spark: SparkSession, source: str, work: str,
+                                      max_files_per_trigger: int | None = None,
+                                      shards: int | None = None) -> list[DataStreamWriter]:
+    """The colour-count table, upserted into ``table``, beside the outputs of ``valid_vote_log_writers``."""
+    latest = _colour_counts(spark, source, work, max_files_per_trigger, shards, coalesce=True)
+    return [*valid_vote_log_writers(spark, source, work, max_files_per_trigger),
+            upsert_sink(latest, f"{work}/table", f"{work}/ck_table", output_mode="append")]
 
 
 def favourite_colour_stream(spark: SparkSession, base_dir: str, emit_unchanged: bool = False) -> DataFrame:
     """Every change of a colour's user count, appended exactly once."""
     prepare(spark)
     work = run_dir(spark, "colour-stream")
-    run_until_caught_up(valid_vote_log_writers(spark, base_dir, work))
     parts = _sized(spark, base_dir, COLOUR_VOTES)
-    counts = _user_colour_deltas(spark, work, emit_unchanged, 4 * parts).groupBy("colour").transformWithStateInPandas(
-        ColourCount(), outputStructType=ColourCount.OUTPUT, outputMode="Append", timeMode="None")
-    run_until_caught_up([file_sink(counts, f"{work}/counts", f"{work}/ck_counts")], parts)
+    run_until_caught_up(favourite_colour_writers(
+        spark, base_dir, work, shards=4 * parts, emit_unchanged=emit_unchanged), parts)
     return spark.read.parquet(f"{work}/counts").select("seq", "weight", "colour", "users")
 
 
@@ -177,11 +200,8 @@ def favourite_colour_snapshot_stream(spark: SparkSession, base_dir: str) -> Data
     """The colour-count table, upserted once per micro-batch with merged updates."""
     prepare(spark)
     work = run_dir(spark, "colour-table-stream")
-    run_until_caught_up(valid_vote_log_writers(spark, base_dir, work))
     parts = _sized(spark, base_dir, COLOUR_VOTES)
-    latest = _user_colour_deltas(spark, work, False, 4 * parts).groupBy("colour").transformWithStateInPandas(
-        ColourCount(coalesce=True), outputStructType=ColourCount.OUTPUT, outputMode="Append", timeMode="None")
-    run_until_caught_up([upsert_sink(latest, f"{work}/table", f"{work}/ck_table", output_mode="append")], parts)
+    run_until_caught_up(favourite_colour_snapshot_writers(spark, base_dir, work, shards=4 * parts), parts)
     return read_upserts(spark, f"{work}/table", ["colour"], ["users"], [F.col("seq"), F.col("weight")])
 
 
@@ -313,15 +333,9 @@ def enrichment_writers(spark: SparkSession, source: str, work: str,
     purchases = read_log_stream(spark, source, USER_PURCHASES, max_files_per_trigger)
 
     def enrich(batch: DataFrame) -> DataFrame:
-        table = read_user_table(spark, work).select("key", F.col("value").alias("profile"))
-        p = batch.filter(F.col("key").isNotNull() & F.col("value").isNotNull()).dropDuplicates(["seq"])
-        j = p.join(table, "key", "left")
-        live = F.col("profile").isNotNull()
-        inner = j.filter(live).select("seq", F.lit(INNER).alias("output"), "key",
-                                      inner_text(F.col("value"), F.col("profile")).alias("value"))
-        left = j.select("seq", F.lit(LEFT).alias("output"), "key",
-                        left_text(F.col("value"), F.col("profile"), live).alias("value"))
-        return inner.unionByName(left)
+        looked = lookup_join(purchases_once(batch), read_user_table(spark, work), F.col("key"),
+                             lambda _, profile: profile, "left", "profile")
+        return enrichment_outputs(looked.withColumn("live", F.col("profile").isNotNull()))
 
     return [purchases.writeStream.option("checkpointLocation", f"{work}/ck_enriched")
             .foreachBatch(batch_partition_writer(f"{work}/enriched", enrich))]
@@ -334,5 +348,7 @@ def user_purchase_enrichment_stream(spark: SparkSession, base_dir: str) -> DataF
     work = run_dir(spark, "enrichment-stream")
     run_until_caught_up(user_table_writers(spark, base_dir, work))
     run_until_caught_up(enrichment_writers(spark, base_dir, work))
-    out = spark.read.parquet(f"{work}/enriched")
-    return out.dropDuplicates(["seq", "output"]).select("seq", "output", "key", "value")
+    # A purchase delivered again in a later micro-batch keeps its first output.
+    first = (spark.read.parquet(f"{work}/enriched").groupBy("seq", "output")
+             .agg(F.min_by(F.struct("key", "value"), BATCH_ID).alias("r")))
+    return first.select("seq", "output", "r.key", "r.value")

@@ -2,6 +2,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyspan.operators.folds import fold_by_key, retractable_fold_by_key
+from keyspan.operators.tables import signed_deltas
 from keyspan.plans import balances as B
 from keyspan.plans import colours as C
 
@@ -26,10 +27,7 @@ def test_retractable_fold_gives_colour_lengths(spark, log):
                  (4, None, ",green"), (5, None, "ben,blue")])
     b = C.ordered.plan_buckets(votes, "seq")
     prev = C.ordered.previous_value(C.valid_votes(votes), b, ["user"], ["seq"], "colour", "old")
-    rows = prev.select("seq", F.explode(F.array(
-        F.struct(F.lit(-1).alias("weight"), F.col("old").alias("colour")),
-        F.struct(F.lit(1).alias("weight"), F.col("colour").alias("colour")))).alias("d")) \
-        .select("seq", "d.weight", "d.colour").filter(F.col("colour").isNotNull())
+    rows = signed_deltas(prev, "seq", "old", "colour", "colour")
     res = retractable_fold_by_key(rows, "colour", ["seq", "weight"], lambda: 0,
                                   lambda acc, r: acc + len(r["colour"]), lambda acc, r: acc - len(r["colour"]),
                                   T.LongType(), emit_every=False)

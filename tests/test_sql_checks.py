@@ -2,7 +2,7 @@
 
 import pytest
 
-from keyspan.plans import audit, balances, colours, enrichment, profiles, words
+from keyspan.plans import audit, balances, colours, enrichment, jobs, profiles, words
 from keyspan.streaming import jobs as streams
 
 from compare import diff, duck, spark_rows, sql_rows
@@ -56,6 +56,12 @@ CHECKS = [
     (profiles.user_profile_upsert_merge, profiles.USER_PROFILE_UPSERT_MERGE_SQL),
     (audit.log_audit_metrics, audit.LOG_AUDIT_METRICS_SQL),
     (audit.late_record_report, audit.LATE_RECORD_REPORT_SQL),
+    (jobs.word_count_table, words.WORD_COUNT_SQL),
+    (jobs.colour_count_table, colours.FAVOURITE_COLOUR_SQL),
+    (jobs.colour_aggregate_tables, colours.FAVOURITE_COLOUR_ALL_AGGREGATES_SQL),
+    (jobs.balance_table, balances.BANK_BALANCE_SQL),
+    (jobs.enriched_purchases, enrichment.USER_PURCHASE_ENRICHMENT_SQL),
+    (streams.bank_balance_snapshot_stream, balances.BANK_BALANCE_SQL),
     (streams.bank_balance_stream, balances.BALANCE_RECORD_CHANGELOG_SQL),
     (streams.favourite_colour_stream, colours.FAVOURITE_COLOUR_CHANGELOG_SQL),
 ]

@@ -4,8 +4,9 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
-from keyspan.plans import balances, colours, profiles, words
+from keyspan.plans import balances, colours, enrichment, profiles, words
 from keyspan.sources.logs import log_path
 from keyspan.streaming import jobs
 from keyspan.streaming.runner import read_upserts, run_until_caught_up
@@ -39,13 +40,14 @@ def test_streams_resume_and_equal_batch(spark, data_dir):
     src = f"{data_dir}/odd"
     landing = tempfile.mkdtemp(prefix="keyspan-landing-")
     work = tempfile.mkdtemp(prefix="keyspan-streams-")
-    staged = {n: _land(src, n, landing, 3) for n in ("text_lines", "bank_transactions", "user_profiles")}
+    staged = {n: _land(src, n, landing, 3) for n in ("text_lines", "bank_transactions", "user_profiles", "colour_votes")}
     runs = [
         lambda: jobs.word_count_changelog_writers(spark, landing, f"{work}/wc", max_files_per_trigger=1),
         lambda: jobs.word_count_writers(spark, landing, f"{work}/wcs", max_files_per_trigger=1),
         lambda: jobs.bank_balance_writers(spark, landing, f"{work}/bb", max_files_per_trigger=1),
         lambda: jobs.transactions_ingest_writers(spark, landing, f"{work}/ti", max_files_per_trigger=1),
         lambda: jobs.user_table_writers(spark, landing, f"{work}/ut", max_files_per_trigger=1),
+        lambda: jobs.favourite_colour_writers(spark, landing, f"{work}/fc", max_files_per_trigger=1),
     ]
     t = 1_700_000_000
     for i in range(3):
@@ -57,8 +59,11 @@ def test_streams_resume_and_equal_batch(spark, data_dir):
     assert _same(spark.read.parquet(f"{work}/wc/changes").select("seq", "pos", "word", "count"),
                  words.word_count_changelog(spark, src))
     assert _same(read_upserts(spark, f"{work}/wcs/counts", ["word"], ["count"]), words.word_count(spark, src))
-    bb = spark.read.parquet(f"{work}/bb/balances")
-    assert bb.count() == balances.bank_balance_changelog(spark, src).count()
+    assert _same(spark.read.parquet(f"{work}/bb/balances").select("seq", "value"),
+                 balances.bank_balance_changelog(spark, src).select(
+                     "seq", F.to_json(F.struct("count", "balance", "time")).alias("value")))
+    assert _same(spark.read.parquet(f"{work}/fc/counts").select("seq", "weight", "colour", "users"),
+                 colours.favourite_colour_changelog(spark, src))
     assert _same(spark.read.parquet(f"{work}/ti/transactions").select(
         "seq", "key", "name", "amount", "time", "event_time"), balances.transactions_parse(spark, src))
     assert _same(jobs.read_user_table(spark, f"{work}/ut"), profiles.user_profile_snapshot(spark, src))
@@ -92,8 +97,6 @@ def test_vote_stream_reports_outcomes_in_flight(spark, data_dir):
 def test_failed_batch_is_replayed_once(spark, data_dir):
     """A micro-batch that fails half-way is replayed on restart; its partition
     is rewritten, so nothing is lost or repeated."""
-    from pyspark.sql import functions as F
-
     from keyspan.sources.logs import read_log_stream
     from keyspan.streaming.runner import batch_partition_writer
 
@@ -126,3 +129,18 @@ def test_failed_batch_is_replayed_once(spark, data_dir):
     want = profiles.read_log(spark, src, "user_profiles")
     assert out.count() == want.count()
     assert _same(out.drop("batch_id"), want.select(*[F.col(c) for c in out.drop("batch_id").columns]))
+
+
+def test_purchases_are_enriched_from_the_streamed_table(spark, data_dir):
+    """The user table catches up first, so purchases see its final state."""
+    src = f"{data_dir}/odd"
+    got = jobs.user_purchase_enrichment_stream(spark, src)
+    assert _same(got.filter("output = 'left'").select("seq", "key", "value"),
+                 enrichment.enrich_purchases_latest(spark, src).select("seq", "key", "value"))
+
+
+def test_final_hours_equal_the_batch_counts(spark, data_dir):
+    """In a log that lands at once no record is late, and every hour but the last ones is final."""
+    src = f"{data_dir}/odd"
+    got, want = jobs.word_count_hourly_stream(spark, src), words.word_count_hourly(spark, src)
+    assert got.count() > 0 and got.exceptAll(want).count() == 0
