@@ -273,23 +273,23 @@ def katz_scores(docs: DataFrame, learn: Column, frequent_words: int = FREQUENT_W
     shared = Shared(hashes[by_hash], (by_hash + FIRST).astype(np.uint64), counts, counts > shard_tokens // 2,
                     max(1, -(-int(totals["all"] or 0) // shard_tokens)))
     document_parts = -(-texts // DOCUMENTS_AT_ONCE) or 1
-    known = spark.sparkContext.broadcast(shared)
+    known = spark.sparkContext.broadcast(tuple(shared))
 
     def frequent_pairs(batches):
         def pieces():
             base = 0
-            for v, w, doc, (ids, learns) in _token_pairs(batches, known.value):
+            for v, w, doc, (ids, learns) in _token_pairs(batches, Shared(*known.value)):
                 on = w < RARE
                 yield v[on], w[on], doc[on] + np.uint64(base), ids, learns
                 base += len(ids)
 
         base = 0
         for v, w, doc, ids, learns in _gathered(pieces()):
-            yield _shard_rows(known.value, v, w, np.zeros(len(v), np.uint64), doc - np.uint64(base), (ids, learns))
+            yield _shard_rows(Shared(*known.value), v, w, np.zeros(len(v), np.uint64), doc - np.uint64(base), (ids, learns))
             base += len(ids)
 
     def rare_pairs(batches):
-        for v, w, doc, (ids, learns) in _token_pairs(batches, known.value):
+        for v, w, doc, (ids, learns) in _token_pairs(batches, Shared(*known.value)):
             on = w >= RARE
             doc = doc[on].astype(np.int64)
             yield pa.record_batch([pa.array(x.view(np.int64)) for x in (v[on], w[on], ids[doc])]
@@ -301,7 +301,7 @@ def katz_scores(docs: DataFrame, learn: Column, frequent_words: int = FREQUENT_W
                   for b in batches)
         for v, w, count, ids, learns in _gathered(pieces):
             ids, at, doc = np.unique(ids, return_index=True, return_inverse=True)
-            yield _shard_rows(known.value, v, w, count, doc.astype(np.uint64), (ids, learns[at]))
+            yield _shard_rows(Shared(*known.value), v, w, count, doc.astype(np.uint64), (ids, learns[at]))
 
     rare_counts = unigrams.select(F.shiftrightunsigned("word", 16).bitwiseOR(F.lit(1 << 48)).alias("w"), "learnt").groupBy("w").agg(
         F.max("learnt").alias("learnt"))
@@ -317,10 +317,10 @@ def katz_scores(docs: DataFrame, learn: Column, frequent_words: int = FREQUENT_W
 
     def context_sums(batches):
         if found := blobs(batches):
-            pairs = _Pairs(found, known.value)
+            pairs = _Pairs(found, Shared(*known.value))
             sums = pairs.sums(single)
             small = pairs.contexts < RARE
-            on = np.flatnonzero(small)[known.value.large[pairs.contexts[small].astype(np.int64)]]
+            on = np.flatnonzero(small)[Shared(*known.value).large[pairs.contexts[small].astype(np.int64)]]
             rows = np.vstack([sums.sum(axis=0), sums[on]])
             yield pa.record_batch([pa.array(np.append(-1, pairs.contexts[on].astype(np.int64)))]
                                   + [pa.array(np.ascontiguousarray(rows[:, k])) for k in range(rows.shape[1])],
@@ -338,7 +338,7 @@ def katz_scores(docs: DataFrame, learn: Column, frequent_words: int = FREQUENT_W
         factors = _discounts(np.append(0, summed.pop(-1)[:DISCOUNTED + 1]))
         large = np.array(sorted(summed), np.uint64)
         large_sums = np.array([summed[c] for c in large.tolist()]).reshape(-1, len(names))
-        pairs = _Pairs(blobs(chain([first], batches)), known.value)
+        pairs = _Pairs(blobs(chain([first], batches)), Shared(*known.value))
         sums = pairs.sums(single)
         if len(large):
             at = np.minimum(np.searchsorted(large, pairs.contexts), len(large) - 1)

@@ -219,10 +219,10 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     by name) and ``score`` that share. A text that is null or has no letter is
     ``und`` with score 0, as is every text when no language was learnt.
     """
-    known = docs.sparkSession.sparkContext.broadcast(model)
+    known = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
     def predict(batches):
-        model = known.value
+        model = LanguageModel(*known.value)
         names = np.array([*model.languages, UNKNOWN])
         for batch in slices(batches):
             texts = folded(batch.column("text"))

@@ -141,14 +141,15 @@ def _logistic(row: np.ndarray, col: np.ndarray, scale: np.ndarray, y: np.ndarray
 
 def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score`` (0 to 1) to ``docs``; a null or empty text scores by the intercept alone."""
-    known = docs.sparkSession.sparkContext.broadcast(model)
+    known = docs.sparkSession.sparkContext.broadcast(tuple(model))
     columns = [c for c in docs.columns if c != "score"]
     schema = docs.select(*columns).withColumn("score", F.lit(0.0)).schema
 
     def score(batches):
+        weights, intercept = known.value
         for batch in slices(batches):
-            total = np.array([known.value.weights[h].sum(dtype=float) for h in _text_features(batch)])
-            value = 1 / (1 + np.exp(-np.clip(total + known.value.intercept, -50, 50)))
+            total = np.array([weights[h].sum(dtype=float) for h in _text_features(batch)])
+            value = 1 / (1 + np.exp(-np.clip(total + intercept, -50, 50)))
             yield pa.record_batch([*batch.columns, pa.array(value, pa.float64())], names=[*batch.schema.names, "score"])
 
     return docs.select(*columns).mapInArrow(score, schema)
