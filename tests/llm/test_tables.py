@@ -10,10 +10,11 @@ from tests.llm.conftest import WORDS, prose
 def test_repeated_lines(spark, odd_docs, no_docs):
     line = prose(5, 24)
     near = line.rsplit(" ", 1)[0] + " altered"
-    rows = [(1, f"{line}\nshort line\n{prose(6, 20)}"), (2, f"short line\n{near}\n{prose(8, 30)}"), (3, line), (4, None)]
+    rows = [(1, f"{line}\nshort line\n \t\r\n{prose(6, 20)}"), (2, f"Short line\n{near}\n \t\r\n{prose(8, 30)}\nshort word"),
+            (3, line), (4, None)]
     got = {r.doc_id: (r.text, r.n_lines, r.n_removed) for r in without_repeated_lines(
         spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert got == {1: (rows[0][1], 3, 0), 2: (f"short line\n{prose(8, 30)}", 3, 1), 3: ("", 1, 1), 4: (None, 0, 0)}
+    assert got == {1: (rows[0][1], 4, 0), 2: (f" \t\r\n{prose(8, 30)}\nshort word", 5, 2), 3: ("", 1, 1), 4: (None, 0, 0)}
     assert without_repeated_lines(odd_docs).count() == 12 and without_repeated_lines(no_docs).count() == 0
 
 
@@ -23,11 +24,11 @@ def test_repeated_lines_are_those_of_all_pairs(spark):
         words[k % len(words)] = WORDS[k % len(WORDS)]
         return " ".join(words[:len(words) - k % 3])
 
-    docs = [(d, "\n".join(changed(7 * d + k) for k in range(6))) for d in range(60)]
+    docs = [(d, "\n".join([changed(7 * d + k) for k in range(6)] + [prose((5 * d + k) % 31, 1 + (d + k) % 5) for k in range(3)]))
+            for d in range(60)]
     got = {tuple(r) for r in repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
     lines = [((d, k), set(line.split())) for d, text in docs for k, line in enumerate(text.split("\n"))]
-    assert got == {at for n, (at, b) in enumerate(lines) if len(b) >= 5 and any(
-        len(a) >= 5 and 100 * len(a & b) >= 75 * len(a | b) for _, a in lines[:n])}
+    assert got == {at for n, (at, b) in enumerate(lines) if any(100 * len(a & b) >= 75 * len(a | b) for _, a in lines[:n])}
     assert 50 < len(got) < len(lines) - 20
 
 
