@@ -25,19 +25,28 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return toxicity_scores(docs, train_toxicity(labelled)).where("score < 0.5").select(*docs.columns)
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``key`` that tells documents apart: the id or, without one, a large number made from the whole row."""
+    unnamed = F.xxhash64(*docs.columns).bitwiseAND((1 << 62) - 1).bitwiseOR(F.lit(1 << 62))
+    return docs.withColumn("key", F.coalesce(F.col("doc_id").cast("long"), unnamed))
+
+
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates; repeated rows count as duplicates."""
-    first = similar_documents(docs).where("doc_id <=> component_id").groupBy(F.col("doc_id").alias("of")).count()
+    docs = _keyed(docs)
+    first = similar_documents(docs.select(F.col("key").alias("doc_id"), "text")).where("doc_id = component_id")
+    first = first.groupBy(F.col("doc_id").alias("of")).count()
     first = stored(first, "first-documents")
-    kept = docs.join(sent_if_small(first), F.col("doc_id").eqNullSafe(F.col("of")), "left_semi")
-    return kept if first.where("count > 1").isEmpty() else kept.dropDuplicates(["doc_id"])
+    kept = docs.join(sent_if_small(first), F.col("key") == F.col("of"), "left_semi")
+    return (kept if first.where("count > 1").isEmpty() else kept.dropDuplicates(["key"])).drop("key")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no text of the benchmark in ``sf_dir``."""
-    found = contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    docs = _keyed(docs)
+    found = contaminated(docs.select(F.col("key").alias("doc_id"), "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
     found = stored(found.select(F.col("doc_id").alias("of")).distinct(), "contaminated-documents")
-    return docs.join(sent_if_small(found), F.col("doc_id").eqNullSafe(F.col("of")), "left_anti")
+    return docs.join(sent_if_small(found), F.col("key") == F.col("of"), "left_anti").drop("key")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -28,8 +28,8 @@ def mixed(docs: DataFrame, weights: DataFrame | None = None, size: float = 1.0,
     times the documents of ``docs`` and the same columns.
 
     Documents without a source form a source of their own. Text is not looked
-    at, and rows with equal ids get equal numbers of copies. An empty table
-    gives an empty result.
+    at, and rows with equal ids get equal numbers of copies; rows without an id
+    are told apart by all their values. An empty table gives an empty result.
     """
     counts = docs.groupBy("source").agg(F.count("*").alias("n"))
     if weights is None:
@@ -48,13 +48,15 @@ def mixed(docs: DataFrame, weights: DataFrame | None = None, size: float = 1.0,
                       (s, k) -> named_struct('log', s.log + ln(rate / k), 'sum', s.sum + exp(s.log + ln(rate / k)),
                                              'sums', concat(s.sums, array(s.sum + exp(s.log + ln(rate / k))))),
                       s -> s.sums)""").alias("sums"))
-    place = F.shiftrightunsigned(F.xxhash64("row.doc_id", F.lit(seed)), 11) / F.lit(float(1 << 53))
+    # A hash passes over nulls, so only one of the two columns counts.
+    name = ("row.doc_id", "unnamed")
+    place = F.shiftrightunsigned(F.xxhash64(*name, F.lit(seed)), 11) / F.lit(float(1 << 53))
     copies = F.size(F.filter("sums", lambda s: s <= F.col("place")))
-    rows = (docs.select(F.struct("*").alias("row"))
+    rows = (docs.select(F.struct("*").alias("row"), F.when(F.col("doc_id").isNull(), F.xxhash64(*docs.columns)).alias("unnamed"))
             .join(sent_if_small(rates, 10_000), F.col("row.source").eqNullSafe(F.col("of")))
             .withColumn("place", place).withColumn("copies", copies).where("copies > 0")
-            .select("row", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
-            .withColumn("order", F.xxhash64("row.doc_id", "copy", F.lit(seed + 1))))
+            .select("row", "unnamed", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+            .withColumn("order", F.xxhash64(*name, "copy", F.lit(seed + 1))))
     return rows.repartition("order").sortWithinPartitions("order").select("row.*")
 
 

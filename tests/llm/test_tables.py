@@ -69,3 +69,26 @@ def test_pipeline_stages(spark, tmp_path):
     assert sorted(r.doc_id for r in docs.collect()) == [i for i in range(100) if i % 5]
     final = corpus_pipeline.run(spark, str(tmp_path))
     assert {r.doc_id for r in final.select("doc_id").collect()} <= {i for i in range(100) if i % 5} and "shard" in final.columns
+
+
+def test_documents_without_an_id_are_told_apart(spark, tmp_path):
+    import corpus_pipeline
+
+    test = prose(500, 30)
+    texts = [prose(i, 60) for i in range(40)]
+    rows = [(None, t) for t in texts] + [(None, texts[3]), (7, texts[4]), (None, f"{prose(202, 40)} {test}"), (None, "you zorgface")]
+    docs = spark.createDataFrame([(d, t, "web") for d, t in rows], "doc_id long, text string, source string")
+    labelled = [(i, prose(i, 60) + (" you zorgface" if i % 5 == 0 else "")) for i in range(100)]  # made-up insults
+    spark.createDataFrame(labelled, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(100)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, test)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    left = []
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = stage(spark, docs, str(tmp_path)).localCheckpoint()
+        left.append(sorted(r.text for r in docs.collect()))
+    assert left == [sorted(t for _, t in rows[:-1]), sorted([*texts, rows[-2][1]]), sorted(texts)]
+    assert {r.doc_id for r in docs.where(F.col("text") == texts[4]).collect()} == {7}
+    # Each has a Poisson count of its own, 0 for one in e.
+    copies = {r.text: r["count"] for r in mixed(docs).groupBy("text").count().collect()}
+    assert 15 < len(copies) < 36 and len(set(copies.values())) > 1
+    assert corpus_pipeline.assign_shards(spark, docs, str(tmp_path)).count() == 40
