@@ -1,19 +1,21 @@
-"""Log-probabilities of texts under a Katz back-off model of word pairs.
+"""Log-probabilities of texts under a Katz back-off model of word n-grams.
 
 The model gives each token (a word, or the end of the text) a probability
-from the token before it:
+from the tokens before it, at most ``order - 1`` of them:
 
-* a pair seen in the learning texts has its Good-Turing discounted frequency;
-* any other token has its single-token probability, times the back-off weight
-  of the context, which spreads exactly what the discounts took away;
+* an n-gram seen in the learning texts has its Good-Turing discounted frequency;
+* any other token has its probability after the context without its first
+  token, times the back-off weight of the context, which spreads exactly what
+  the discounts took away;
 * the single-token level is discounted too, and leaves the rest to unknown words.
 
-The token counts are a written table. Occurrences of pairs are partitioned by
-their first token, so that all counts, the weight of a context and the lookups
-of every text meet in one task; a context with more occurrences than a task
-should hold is cut by the second token as well. Counts of the most frequent
-words, a table of fixed size, are sent to every task; those of other words are
-joined.
+The token counts are a written table. Occurrences are partitioned by the token
+before them, which all their contexts share, so that the counts of every
+length, the weights of the contexts and the lookups of every text meet in one
+task. The occurrences after a very frequent token are cut into pieces by the
+token before that; each piece is sent the counts of the pairs that the frequent
+token begins. Counts of the most frequent words, a table of fixed size, are
+sent to every task; those of other words are joined.
 """
 
 from __future__ import annotations
@@ -33,6 +35,7 @@ FREQUENT_WORDS = 1 << 17
 SHARD_TOKENS = 1_000_000
 PACKED_TOKENS = 1_000_000  # occurrences that a task sorts and packs at once
 DISCOUNTED = 5
+ORDER = 3
 
 START, END, FIRST = 0, 1, 2  # codes of the text's start and end, and of the most frequent word
 RARE = np.uint64(1 << 48)  # marks the codes of all other words, 48 bits of their hashes
@@ -41,12 +44,12 @@ _END_HASH = 0x1F3D5B79
 
 
 class Shared(NamedTuple):
-    """What every task knows: the frequent words and how pairs are dealt to shards."""
+    """What every task knows: the frequent words and how occurrences are dealt to shards."""
 
     hashes: np.ndarray      # of the frequent words, ascending
     codes: np.ndarray       # their codes, in the same order
     counts: np.ndarray      # occurrences in the learning texts, by code
-    large: np.ndarray       # whether a context is cut by the second token, by code
+    pieces: np.ndarray      # into how many pieces the occurrences after a token are cut, by code
     shards: int
 
     def code(self, hashes: np.ndarray) -> np.ndarray:
@@ -55,10 +58,15 @@ class Shared(NamedTuple):
         at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
         return np.where(self.hashes[at] == hashes, self.codes[at], hashes >> np.uint64(16) | RARE)
 
-    def shard(self, v: np.ndarray, w: np.ndarray) -> np.ndarray:
-        cut = self.large[np.where(v < RARE, v, np.uint64(START)).astype(np.int64)] & (v < RARE)
-        return (mix(v + np.uint64(7) + np.where(cut, mix(w + np.uint64(1)), np.uint64(0)))
-                % np.uint64(self.shards)).astype(np.int16 if self.shards < 1 << 15 else np.int64)
+    def cuts(self, v: np.ndarray) -> np.ndarray:
+        return np.where(v < RARE, self.pieces[np.where(v < RARE, v, np.uint64(START)).astype(np.int64)], np.uint64(1))
+
+    def place(self, v: np.ndarray, piece: np.ndarray) -> np.ndarray:
+        return (mix(v + np.uint64(7) + mix(piece)) % np.uint64(self.shards)).astype(np.int64)
+
+    def shard(self, u: np.ndarray, v: np.ndarray, w: np.ndarray) -> np.ndarray:
+        """Where token ``w`` after ``u`` and ``v`` belongs; nothing stands before the start of a text, so there ``w`` decides."""
+        return self.place(v, mix(np.where(v == START, w, u) + np.uint64(1)) % self.cuts(v))
 
 
 def _pack(arrays: list[np.ndarray]) -> bytes:
@@ -78,32 +86,40 @@ def _steps(x: np.ndarray) -> np.ndarray:
     return np.diff(x, prepend=x.dtype.type(0))
 
 
-def _shard_rows(shared: Shared, v, w, count, doc, docs) -> pa.RecordBatch:
-    """Pair occurrences, packed by shard; ``doc`` counts into ``docs``, an array of (id, learns)."""
-    order = np.argsort(v, kind="stable")
-    v, w, count, doc = v[order], w[order], count[order], doc[order]
-    shard = shared.shard(v, w)
+def _by_shard(shard: np.ndarray, pack, known: bool) -> pa.RecordBatch:
+    """One row for each shard with what ``pack`` makes of its positions; ``known`` marks counts of pairs."""
     order = np.argsort(shard, kind="stable")
-    shard, v, w, count, doc = shard[order], v[order], w[order], count[order], doc[order]
-    edges = np.append(np.flatnonzero(np.diff(shard, prepend=-1)), len(shard))
-    blobs = [_pack([_steps(v[a:b]), w[a:b], count[a:b][w[a:b] >= RARE], doc[a:b], _steps(docs[0]), docs[1]])
-             for a, b in zip(edges[:-1], edges[1:], strict=True)]
-    return pa.record_batch([pa.array(shard[edges[:-1]].astype(np.int32)), pa.array(blobs, pa.binary())],
-                           names=["shard", "blob"])
+    edges = np.append(np.flatnonzero(np.diff(shard[order], prepend=-1)), len(shard))
+    blobs = [pack(order[a:b]) for a, b in zip(edges[:-1], edges[1:], strict=True)]
+    return pa.record_batch([pa.array(shard[order[edges[:-1]]].astype(np.int32)), pa.array(blobs, pa.binary()),
+                            pa.array([known] * len(blobs), pa.bool_())], names=["shard", "blob", "known"])
+
+
+def _shard_rows(shared: Shared, w, count, doc, docs, before) -> pa.RecordBatch:
+    """Occurrences of ``w`` after the tokens ``before`` (the nearest first), packed by shard.
+
+    ``doc`` counts into ``docs``, an array of (id, learns).
+    """
+    order = np.argsort(before[0], kind="stable")
+    w, count, doc, (v, *far) = w[order], count[order], doc[order], [b[order] for b in before]
+    return _by_shard(shared.shard(far[0], v, w), lambda at: _pack(
+        [_steps(v[at]), w[at], count[at][w[at] >= RARE], doc[at], _steps(docs[0]), docs[1], *(f[at] for f in far)]), False)
 
 
-def _token_pairs(batches, shared: Shared):
-    """``(context, token, text index, (ids, learns))`` of the texts of each slice."""
+def _tokens(batches, shared: Shared, reach: int):
+    """``(token, text index, (ids, learns), the tokens 1 to reach places before)`` of the texts of each slice."""
     for batch in slices(batches):
         words = words_of(folded(batch.column("text")))
         ends = words.at[1:]
         w = np.insert(shared.code(words.hashes), ends, np.uint64(END))
         doc = np.repeat(np.arange(len(batch), dtype=np.uint64), np.diff(words.at) + 1)
-        v = np.empty_like(w)
-        v[1:] = w[:-1]
-        v[np.flatnonzero(np.diff(doc.view(np.int64), prepend=-1))] = START
+        starts = np.flatnonzero(np.diff(doc.view(np.int64), prepend=-1))
+        before = [w]
+        for _ in range(reach):
+            before.append(np.roll(before[-1], 1))
+            before[-1][starts] = START
         ids = batch.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
-        yield v, w, doc, (ids, batch.column("learn").to_numpy(zero_copy_only=False).astype(np.uint64))
+        yield w, doc, (ids, batch.column("learn").to_numpy(zero_copy_only=False).astype(np.uint64)), before[1:]
 
 
 def _gathered(pieces):
@@ -159,74 +175,133 @@ def _unigrams(total: int, counts_of_counts: np.ndarray) -> Unigrams:
     return Unigrams(total, factors, unknown)
 
 
-class _Pairs:
-    """The occurrences of one shard and the counts of their pairs."""
-
-    def __init__(self, blobs: list[bytes], shared: Shared):
-        parts = [_unpack(b, 6) for b in blobs]
-        v, w, count, doc, ids, learns, base = [], [], [], [], [], [], 0
-        for pv, pw, pc_, pd, pi, pl in parts:
-            v.append(np.cumsum(pv, dtype=np.uint64))
-            w.append(pw)
-            c = np.zeros(len(pw), np.int64)
-            rare = pw >= RARE
-            c[rare] = pc_.astype(np.int64)
-            c[~rare] = shared.counts[pw[~rare].astype(np.int64)]
-            count.append(c)
-            doc.append(pd.astype(np.int64) + base)
-            ids.append(np.cumsum(pi, dtype=np.uint64).view(np.int64))
-            learns.append(pl.astype(bool))
-            base += len(pi)
-        v, w = np.concatenate(v), np.concatenate(w)
-        self.count, self.doc = np.concatenate(count), np.concatenate(doc)
-        self.ids, self.learns = np.concatenate(ids), np.concatenate(learns)
-        key = mix(v * np.uint64(0x9E3779B97F4A7C15) + mix(w))
-        order = np.argsort(key)
-        new = np.diff(key[order], prepend=~key[order[:1]]) != 0
-        self.pair = np.empty(len(key), np.int64)
-        self.pair[order] = np.cumsum(new) - 1
-        one = order[new]
-        self.seen = np.bincount(self.pair, weights=self.learns[self.doc], minlength=len(one)).astype(np.int64)
-        self.follower = self.count[one]
-        self.contexts, self.context = np.unique(v[one], return_inverse=True)
-
-    def sums(self, unigrams: Unigrams) -> np.ndarray:
-        """For each context: how many pairs occur 1 to 6 times, the total of counts over 5, the followers' probability."""
-        n, on = len(self.contexts), self.seen > 0
-        out = np.zeros((n, DISCOUNTED + 3))
+def _types(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of one row of each distinct key, and for every row which of them it has."""
+    order = np.argsort(key)
+    new = np.diff(key[order], prepend=~key[order[:1]]) != 0
+    kind = np.empty(len(key), np.int64)
+    kind[order] = np.cumsum(new) - 1
+    return order[new], kind
+
+
+def _joined(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return mix(a.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + mix(b))
+
+
+class _Level(NamedTuple):
+    """The n-grams of one length in a shard."""
+
+    rows: np.ndarray     # occurrences that have so many tokens before them
+    gram: np.ndarray     # the n-gram of each of these
+    seen: np.ndarray     # how often each n-gram occurs in the learning texts
+    context: np.ndarray  # the context of each n-gram
+    lower: np.ndarray    # each n-gram without its first token, in the level below
+    own: np.ndarray      # whether this shard is the one to count the n-gram
+
+    def counts_of_counts(self) -> np.ndarray:
+        return np.bincount(np.minimum(self.seen[self.own], DISCOUNTED + 2), minlength=DISCOUNTED + 3)[:-1]
+
+    def log10(self, lower: np.ndarray, factors: np.ndarray) -> np.ndarray:
+        """The probability of each n-gram's last token, given those of the level below."""
+        n, on = int(self.context.max(initial=-1)) + 1, self.seen > 0
+        # For each context: how many n-grams occur 1 to 6 times, the total of counts over 5, the followers' lower probability.
+        sums = np.zeros((n, DISCOUNTED + 3))
         for r in range(1, DISCOUNTED + 2):
-            out[:, r - 1] = np.bincount(self.context[self.seen == r], minlength=n)
+            sums[:, r - 1] = np.bincount(self.context[self.seen == r], minlength=n)
         more = self.seen > DISCOUNTED
-        out[:, -2] = np.bincount(self.context[more], self.seen[more], minlength=n)
-        out[:, -1] = np.bincount(self.context[on], 10 ** unigrams.log10(self.follower[on]), minlength=n)
-        return out
+        sums[:, -2] = np.bincount(self.context[more], self.seen[more], minlength=n)
+        sums[:, -1] = np.bincount(self.context[on], 10 ** lower[self.lower[on]], minlength=n)
+        scale, backoff = _weights(sums, factors)
+        factor = np.append(factors, 1.0)[np.minimum(self.seen, DISCOUNTED + 1)]
+        with np.errstate(divide="ignore"):
+            return np.where(on, np.log10(scale[self.context] * factor * self.seen),
+                            np.log10(backoff[self.context]) + lower[self.lower])
+
+
+class _Grams:
+    """The occurrences of one shard and the counts of their n-grams of 2 to ``order`` tokens."""
+
+    def __init__(self, batches, shared: Shared, order: int):
+        reach = max(2, order - 1)
+        none = np.zeros(0, np.uint64)
+        parts, known, base, shard = [[none] * (5 + reach)], [[none] * 4], 0, -1
+        for batch in batches:
+            for shard, blob, counts in zip(*(batch.column(c).to_pylist() for c in ("shard", "blob", "known")), strict=True):
+                if counts:
+                    known.append(_unpack(blob, 4))
+                    continue
+                v, w, rare, doc, ids, learns, *far = _unpack(blob, 5 + reach)
+                count = np.zeros(len(w), np.uint64)
+                count[w >= RARE] = rare
+                parts.append([w, count, doc + np.uint64(base), np.cumsum(ids, dtype=np.uint64), learns,
+                              np.cumsum(v, dtype=np.uint64), *far])
+                base += len(ids)
+        w, count, doc, ids, learns, *before = (np.concatenate(x) for x in zip(*parts, strict=True))
+        pair_v, pair_w, pair_learnt, pair_count = (np.concatenate(x) for x in zip(*known, strict=True))
+        self.doc, self.ids, self.learns = doc.astype(np.int64), ids.view(np.int64), learns.astype(bool)
+        learnt = self.learns[self.doc]
+
+        # Pairs that begin with a token cut into pieces have the counts that were sent, the others those found here.
+        v, w = np.append(before[0], pair_v), np.append(w, pair_w)
+        count = np.append(count, pair_count).astype(np.int64)
+        count[w < RARE] = shared.counts[w[w < RARE].astype(np.int64)]
+        self.count = count[:len(doc)]
+        one, gram = _types(_joined(v, w))
+        seen = np.bincount(gram, np.append(learnt & (shared.cuts(before[0]) == 1), pair_learnt), minlength=len(one))
+        context = _types(v[one])[1]
+        own = (shared.cuts(v[one]) == 1) | (shared.place(v[one], np.zeros(len(one), np.uint64)) == shard)
+        self.follower = count[one]
+        rows, gram = np.arange(len(doc)), gram[:len(doc)]
+        self.levels = [_Level(rows, gram, seen.astype(np.int64), context, np.arange(len(one)), own)]
+        for k in range(1, order - 1):
+            # A context that begins with the start of the text has no longer one.
+            on = before[k - 1][rows] != START
+            rows, shorter = rows[on], gram[on]
+            one, gram = _types(_joined(shorter, before[k][rows]))
+            context = before[0][rows[one]]
+            for b in before[1:k + 1]:
+                context = _joined(context, b[rows[one]])
+            seen = np.bincount(gram, learnt[rows], minlength=len(one)).astype(np.int64)
+            self.levels.append(_Level(rows, gram, seen, _types(context)[1], shorter[one], np.ones(len(one), bool)))
+
+    def log10(self, unigrams: Unigrams, factors: list[np.ndarray]) -> np.ndarray:
+        """The probability of every occurrence."""
+        value, lower = np.zeros(len(self.doc)), unigrams.log10(self.follower)
+        for level, f in zip(self.levels, factors, strict=True):
+            lower = level.log10(lower, f)
+            value[level.rows] = lower[level.gram]
+        return value
 
 
 def _weights(sums: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``(scale, back-off weight)`` of contexts: a seen pair has probability scale * factor * count."""
+    """``(scale, back-off weight)`` of contexts: a seen n-gram has probability scale * factor * count."""
     r = np.arange(1, DISCOUNTED + 1)
     total = sums[:, :DISCOUNTED] @ r + sums[:, -2]
     kept = sums[:, :DISCOUNTED] @ (r * factors[r]) + sums[:, -2]
-    # A context whose pairs are all frequent lost nothing to discounts: it counts one unseen follower.
+    # A context whose n-grams are all frequent lost nothing to discounts: it counts one unseen follower.
     total = np.where(total - kept > 1e-9 * total, total, total + 1)
     unseen = np.maximum(1 - sums[:, -1], 1e-12)
     return 1 / total, np.where(kept > 0, (1 - kept / total) / unseen, 1.0)
 
 
 def katz_scores(docs: DataFrame, learn: Column, frequent_words: int = FREQUENT_WORDS,
-                shard_tokens: int = SHARD_TOKENS) -> DataFrame:
+                shard_tokens: int = SHARD_TOKENS, order: int = ORDER) -> DataFrame:
     """Score every row of ``docs(doc_id, text)``, learning from the rows where ``learn`` holds.
 
     Returns ``doc_id``, ``held_out`` (not learnt from), ``n_tokens``,
     ``n_known`` (tokens that occur in the learning texts), ``train_tokens``,
     ``base_score`` (add-one single-token log10 probability, for comparison)
-    and ``score`` (log10 probability under the model).
+    and ``score`` (log10 probability under the model of n-grams of up to
+    ``order`` tokens, at least 2).
 
     A null, empty or blank text is its end token alone. Rows with the same
     ``doc_id`` are parts of one document and give one row; rows without an id
     share the id null. Other columns are ignored. Without any learning text
     every token has probability one.
     """
+    if order < 2:
+        raise ValueError(f"order must be at least 2, not {order}")
+    reach = max(2, order - 1)
     spark = docs.sparkSession
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("doc_id"), "text",
                        F.coalesce(learn, F.lit(False)).alias("learn"))
@@ -270,92 +345,102 @@ def katz_scores(docs: DataFrame, learn: Column, frequent_words: int = FREQUENT_W
     texts, learnt = (int(top.column(c).to_numpy()[hashes == end].sum()) for c in ("occurrences", "learnt"))
     counts, hashes = np.concatenate([[learnt, learnt], counts[hashes != end]]), hashes[hashes != end]
     by_hash = np.argsort(hashes)
-    shared = Shared(hashes[by_hash], (by_hash + FIRST).astype(np.uint64), counts, counts > shard_tokens // 2,
+    shared = Shared(hashes[by_hash], (by_hash + FIRST).astype(np.uint64), counts, np.maximum(1, -(-2 * counts // shard_tokens)).astype(np.uint64),
                     max(1, -(-int(totals["all"] or 0) // shard_tokens)))
     document_parts = -(-texts // DOCUMENTS_AT_ONCE) or 1
     known = spark.sparkContext.broadcast(tuple(shared))
 
-    def frequent_pairs(batches):
+    def frequent_tokens(batches):
         def pieces():
             base = 0
-            for v, w, doc, (ids, learns) in _token_pairs(batches, Shared(*known.value)):
+            for w, doc, (ids, learns), before in _tokens(batches, Shared(*known.value), reach):
                 on = w < RARE
-                yield v[on], w[on], doc[on] + np.uint64(base), ids, learns
+                yield w[on], doc[on] + np.uint64(base), ids, learns, *(b[on] for b in before)
                 base += len(ids)
 
         base = 0
-        for v, w, doc, ids, learns in _gathered(pieces()):
-            yield _shard_rows(Shared(*known.value), v, w, np.zeros(len(v), np.uint64), doc - np.uint64(base), (ids, learns))
+        for w, doc, ids, learns, *before in _gathered(pieces()):
+            yield _shard_rows(Shared(*known.value), w, np.zeros(len(w), np.uint64), doc - np.uint64(base), (ids, learns), before)
             base += len(ids)
 
-    def rare_pairs(batches):
-        for v, w, doc, (ids, learns) in _token_pairs(batches, Shared(*known.value)):
+    far = [f"before{k}" for k in range(1, reach + 1)]
+
+    def rare_tokens(batches):
+        for w, doc, (ids, learns), before in _tokens(batches, Shared(*known.value), reach):
             on = w >= RARE
             doc = doc[on].astype(np.int64)
-            yield pa.record_batch([pa.array(x.view(np.int64)) for x in (v[on], w[on], ids[doc])]
-                                  + [pa.array(learns[doc].astype(bool))], names=["v", "w", "doc_id", "learn"])
+            yield pa.record_batch([pa.array(x.view(np.int64)) for x in (w[on], ids[doc], *(b[on] for b in before))]
+                                  + [pa.array(learns[doc].astype(bool))], names=["w", "doc_id", *far, "learn"])
+
+    def columns(batches, *names):
+        return ([b.column(c).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64) for c in names] for b in batches)
 
     def pack_rare(batches):
-        columns = ("v", "w", "learnt", "doc_id", "learn")
-        pieces = ([b.column(c).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64) for c in columns]
-                  for b in batches)
-        for v, w, count, ids, learns in _gathered(pieces):
+        for w, count, ids, learns, *before in _gathered(columns(batches, "w", "learnt", "doc_id", "learn", *far)):
             ids, at, doc = np.unique(ids, return_index=True, return_inverse=True)
-            yield _shard_rows(Shared(*known.value), v, w, count, doc.astype(np.uint64), (ids, learns[at]))
+            yield _shard_rows(Shared(*known.value), w, count, doc.astype(np.uint64), (ids, learns[at]), before)
+
+    def cut_pairs(batches):
+        def pieces():
+            for w, doc, _, (v, *_) in _tokens(batches, Shared(*known.value), 1):
+                on = Shared(*known.value).cuts(v) > 1
+                yield v[on], w[on]
+
+        for v, w in _gathered(pieces()):
+            one, pair = _types(_joined(v, w))
+            yield pa.record_batch([pa.array(v[one].view(np.int64)), pa.array(w[one].view(np.int64)), pa.array(np.bincount(pair))],
+                                  names=["v", "w", "pairs"])
+
+    def send_pairs(batches):
+        shared = Shared(*known.value)
+        for pair in columns(batches, "v", "w", "pairs", "learnt"):
+            cuts = shared.cuts(pair[0]).astype(np.int64)
+            row = np.repeat(np.arange(len(cuts)), cuts)
+            piece = np.arange(len(row)) - np.repeat(np.cumsum(cuts) - cuts, cuts)
+            # Pieces of one token may share a shard, which needs the counts once.
+            row, shard = np.divmod(np.unique(row * shared.shards + shared.place(pair[0][row], piece.astype(np.uint64))), shared.shards)
+            yield _by_shard(shard, lambda at, row=row, pair=pair: _pack([p[row[at]] for p in pair]), True)
 
     rare_counts = unigrams.select(F.shiftrightunsigned("word", 16).bitwiseOR(F.lit(1 << 48)).alias("w"), "learnt").groupBy("w").agg(
         F.max("learnt").alias("learnt"))
-    packed = "shard int, blob binary"
-    rare = stored(docs.mapInArrow(rare_pairs, "v long, w long, doc_id long, learn boolean").join(rare_counts, "w")
-                  .mapInArrow(pack_rare, packed), "rare-pairs")
-    sharded = docs.mapInArrow(frequent_pairs, packed).unionByName(rare).repartitionById(shared.shards, "shard")
+    packed = "shard int, blob binary, known boolean"
+    rare = stored(docs.mapInArrow(rare_tokens, ", ".join(f"{c} long" for c in ("w", "doc_id", *far)) + ", learn boolean")
+                  .join(rare_counts, "w").mapInArrow(pack_rare, packed), "rare-tokens")
+    sharded = docs.mapInArrow(frequent_tokens, packed).unionByName(rare)
+    if (shared.pieces > 1).any():
+        pairs = docs.where("learn").mapInArrow(cut_pairs, "v long, w long, pairs long").groupBy("v", "w").agg(F.sum("pairs").alias("pairs"))
+        pairs = pairs.join(rare_counts, "w", "left").fillna(0, ["learnt"])
+        sharded = sharded.unionByName(stored(pairs.mapInArrow(send_pairs, packed), "cut-pairs"))
+    sharded = sharded.repartitionById(shared.shards, "shard")
 
     def blobs(batches):
         return [b.as_py() for batch in batches for b in batch.column("blob")]
 
-    names = [f"s{k}" for k in range(DISCOUNTED + 3)]
+    names = [f"n{r}" for r in range(DISCOUNTED + 2)]
 
-    def context_sums(batches):
-        if found := blobs(batches):
-            pairs = _Pairs(found, Shared(*known.value))
-            sums = pairs.sums(single)
-            small = pairs.contexts < RARE
-            on = np.flatnonzero(small)[Shared(*known.value).large[pairs.contexts[small].astype(np.int64)]]
-            rows = np.vstack([sums.sum(axis=0), sums[on]])
-            yield pa.record_batch([pa.array(np.append(-1, pairs.contexts[on].astype(np.int64)))]
-                                  + [pa.array(np.ascontiguousarray(rows[:, k])) for k in range(rows.shape[1])],
-                                  names=["context", *names])
+    def counts_of_counts(batches):
+        first = next(batches, None)
+        if first is not None:
+            found = np.array([level.counts_of_counts() for level in _Grams(chain([first], batches), Shared(*known.value), order).levels])
+            yield pa.record_batch([pa.array(range(len(found)), pa.int32()), *(pa.array(np.ascontiguousarray(c)) for c in found.T)],
+                                  names=["level", *names])
 
-    summed = (sharded.mapInArrow(context_sums, "context long, " + ", ".join(f"{n} double" for n in names))
-              .groupBy("context").agg(F.array(*(F.sum(n) for n in names)).alias("sums"))
-              .agg(F.collect_list(F.struct("context", "sums")).alias("all")))
+    summed = (sharded.mapInArrow(counts_of_counts, "level int, " + ", ".join(f"{n} long" for n in names))
+              .groupBy("level").agg(F.array(*(F.sum(n) for n in names)).alias("counts"))
+              .agg(F.sort_array(F.collect_list(F.struct("level", "counts"))).alias("all")))
 
     def score(batches):
         first = next(batches, None)
         if first is None or not len(first):
             return
-        summed = {r["context"]: r["sums"] for r in first.column("all")[0].as_py()}
-        factors = _discounts(np.append(0, summed.pop(-1)[:DISCOUNTED + 1]))
-        large = np.array(sorted(summed), np.uint64)
-        large_sums = np.array([summed[c] for c in large.tolist()]).reshape(-1, len(names))
-        pairs = _Pairs(blobs(chain([first], batches)), Shared(*known.value))
-        sums = pairs.sums(single)
-        if len(large):
-            at = np.minimum(np.searchsorted(large, pairs.contexts), len(large) - 1)
-            on = large[at] == pairs.contexts
-            sums[on] = large_sums[at[on]]
-        scale, backoff = _weights(sums, factors)
-        seen = pairs.seen > 0
-        factor = np.append(factors, 1.0)[np.minimum(pairs.seen, DISCOUNTED + 1)]
-        with np.errstate(divide="ignore"):
-            value = np.where(seen, np.log10(scale[pairs.context] * factor * pairs.seen),
-                             np.log10(backoff[pairs.context]) + single.log10(pairs.follower))
-        ids, at = np.unique(pairs.ids, return_inverse=True)
-        doc = at[pairs.doc]
+        factors = [_discounts(level["counts"]) for level in first.column("all")[0].as_py()]
+        grams = _Grams(chain([first], batches), Shared(*known.value), order)
+        value = grams.log10(single, factors) if total else np.zeros(len(grams.doc))
+        ids, at = np.unique(grams.ids, return_inverse=True)
+        doc = at[grams.doc]
         learns = np.zeros(len(ids), bool)
-        learns[at] = pairs.learns
-        sums = [np.bincount(doc, x, minlength=len(ids)) for x in (
-            None, pairs.count > 0, np.log10(pairs.count + 1), value[pairs.pair] if total else np.zeros(len(doc)))]
+        learns[at] = grams.learns
+        sums = [np.bincount(doc, x, minlength=len(ids)) for x in (None, grams.count > 0, np.log10(grams.count + 1), value)]
         on = np.flatnonzero(sums[0] > 0)
         part = (mix(ids[on].view(np.uint64)) % np.uint64(document_parts)).astype(np.int64)
         columns = [learns.astype(np.uint64), sums[0].astype(np.uint64), sums[1].astype(np.uint64),
@@ -377,8 +462,8 @@ def katz_scores(docs: DataFrame, learn: Column, frequent_words: int = FREQUENT_W
                                    pa.array(np.full(len(ids), total)), pa.array(base), pa.array(sums[3])],
                                   names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    # Both passes over the pairs are one query, so that they read the same shuffled blocks.
-    return (sharded.select("blob", summed.scalar().alias("all")).mapInArrow(score, packed)
+    # Both passes over the occurrences are one query, so that they read the same shuffled blocks.
+    return (sharded.select("*", summed.scalar().alias("all")).mapInArrow(score, "shard int, blob binary")
             .repartitionById(document_parts, "shard")
             .mapInArrow(add_up, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
                                 "base_score double, score double")

@@ -1,4 +1,5 @@
 import math
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -50,3 +51,46 @@ def test_odd_rows(odd_docs, no_docs):
     assert {r.doc_id: r.n_tokens for r in got if r.doc_id in (1, 2, 3, 7)} == {1: 1, 2: 1, 3: 1, 7: 3}
     assert katz_scores(no_docs, F.lit(True)).count() == 0
     assert katz_scores(odd_docs, F.lit(False)).where("score <> 0").count() == 0
+
+
+def test_longer_contexts_back_off_level_by_level(spark):
+    """The scores are those of a plain recursion over n-gram counts, whatever the order and the sizes of shards."""
+    texts = [prose(i % 23, 12 + i % 7).replace("k", "b").replace("g", "d") for i in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    tokens = [["<", *t.split(), ">"] for t in texts]
+    single = Counter(w for t in tokens[:40] for w in t[1:])
+    single_model = _unigrams(single.total(), np.bincount(list(single.values()), minlength=7))
+
+    def level(counts):
+        of_count = Counter(counts.values())
+        return np.append(_discounts([of_count[r] for r in range(7)]), 1)
+
+    def followers(n):
+        grams = Counter(tuple(t[i - n + 1:i + 1]) for t in tokens[:40] for i in range(n - 1, len(t)))
+        found = defaultdict(dict)
+        for gram, count in grams.items():
+            found[gram[:-1]][gram[-1]] = count
+        return level(grams), found
+
+    models = {n: followers(n) for n in (2, 3, 4)}
+
+    def probability(context, w):
+        if not context:
+            return 10 ** single_model.log10(np.array([single[w]]))[0]
+        factors, found = models[len(context) + 1]
+        after = found.get(context)
+        if not after:
+            return probability(context[1:], w)
+        total, kept = sum(after.values()), sum(factors[min(c, 6)] * c for c in after.values())
+        total += total - kept <= 1e-9 * total
+        if w in after:
+            return factors[min(after[w], 6)] * after[w] / total
+        return (1 - kept / total) / (1 - sum(probability(context[1:], x) for x in after)) * probability(context[1:], w)
+
+    found = {}
+    for order, sizes in ((2, (20, 50)), (3, (1 << 17, 1_000_000)), (3, (20, 50)), (4, (20, 50))):
+        found[order] = {r.doc_id: r.score for r in katz_scores(docs, F.col("doc_id") < 40, *sizes, order=order).collect()}
+        for d, t in enumerate(tokens):
+            expected = sum(math.log10(probability(tuple(t[max(0, i - order + 1):i]), t[i])) for i in range(1, len(t)))
+            assert math.isclose(found[order][d], expected, rel_tol=1e-6), (order, sizes, d)
+    assert found[2] != found[3] != found[4]
