@@ -42,8 +42,10 @@ def _text_features(batch: pa.RecordBatch):
     inside[words.starts] += 1
     np.add.at(inside, words.ends, -1)
     inside = np.cumsum(inside[:-1]).astype(bool)
-    # All space counts as one mark, so that n-grams see where a word begins and ends.
-    marked = np.concatenate([[1], np.where(inside, data, 1), [1] * max(LENGTHS)]).astype(np.uint64)
+    # All space counts as one mark, so that n-grams see where a word begins and ends. One more stands after each text.
+    data = np.insert(np.where(inside, data, 1), at[1:], 1)
+    at = at + np.arange(len(at))
+    marked = np.concatenate([[1], data, [1] * max(LENGTHS)]).astype(np.uint64)
     up, down = powers(len(marked) + 1)
     sums = np.zeros(len(marked) + 1, np.uint64)
     np.cumsum(marked * up[:-1], out=sums[1:])

@@ -1,7 +1,8 @@
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from keyspan.llm.language import predict_languages, train_languages
-from keyspan.llm.toxicity import labelled_texts, toxicity_scores, train_toxicity
+from keyspan.llm.toxicity import _text_features, labelled_texts, toxicity_scores, train_toxicity
 from tests.llm.conftest import prose
 
 
@@ -23,6 +24,16 @@ def test_toxicity_odd_rows(odd_docs, no_docs):
     assert toxicity_scores(no_docs, train_toxicity(labelled_texts(no_docs, labels, F.lit(True)))).count() == 0
 
 
+def test_texts_of_a_batch_do_not_touch():
+    texts = ["you zorg", "face", "", None, "zorgface x", "y ", "\u00e9t\u00e9"]
+
+    def features(*rows):
+        return [sorted(f.tolist()) for f in _text_features(pa.record_batch([pa.array(rows, pa.string())], names=["text"]))]
+
+    assert features(*texts) == [features(t)[0] for t in texts]
+    assert features("zorg")[0]
+
+
 def test_languages_and_mixed_text(spark):
     other = str.maketrans("bdfgk", "xqwzj")
     rows = [(i, t := prose(i, 50), "aa") for i in range(60)] + [(i, prose(i, 50).translate(other), "bb") for i in range(100, 160)]
