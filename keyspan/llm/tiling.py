@@ -3,7 +3,8 @@
 A document is contaminated by a test text when tiles, runs of words that both
 share and that do not overlap in either, cover enough of the test text. Tiles
 may stand in any order, so reordered passages are found too. Documents and test
-texts meet only where they share a run of the shortest tile length.
+texts meet only where they share a run of the shortest tile length. A test text
+with fewer words than that is one tile as a whole.
 """
 
 from __future__ import annotations
@@ -74,53 +75,58 @@ def _overlaps(docs: DataFrame, tests: pa.Table, shortest: int, percent: int) ->
     """Contaminated documents for one block of test texts."""
     words = words_of(folded(tests.column("text").combine_chunks()))
     items = [words.hashes[a:b] for a, b in zip(words.at, words.at[1:])]
-    seeds = [windows(x, shortest) for x in items]
-    owner = np.repeat(np.arange(len(items)), [len(s) for s in seeds])
-    start = np.concatenate([np.arange(len(s)) for s in seeds]) if seeds else owner
-    seeds = np.concatenate(seeds) if seeds else np.zeros(0, np.uint64)
-    order = np.argsort(seeds, kind="stable")
-    filter_ = np.zeros(_FILTER, bool)
-    filter_[(seeds & np.uint64(_FILTER - 1)).astype(np.int64)] = True
-    known = docs.sparkSession.sparkContext.broadcast(
-        (tests.column("item_id").to_pylist(), items, seeds[order], owner[order], start[order], filter_))
+    widths = np.array([min(shortest, len(x)) for x in items], int)
+    seeded = []
+    for width in np.unique(widths[widths > 0]).tolist():
+        of = np.flatnonzero(widths == width)
+        seeds = [windows(items[i], width) for i in of]
+        owner = np.repeat(of, [len(s) for s in seeds])
+        start = np.concatenate([np.arange(len(s)) for s in seeds])
+        seeds = np.concatenate(seeds)
+        order = np.argsort(seeds, kind="stable")
+        filter_ = np.zeros(_FILTER, bool)
+        filter_[(seeds & np.uint64(_FILTER - 1)).astype(np.int64)] = True
+        seeded.append((width, seeds[order], owner[order], start[order], filter_))
+    known = docs.sparkSession.sparkContext.broadcast((tests.column("item_id").to_pylist(), items, seeded))
     tile = pa.list_(pa.struct([("item_start", pa.int32()), ("doc_start", pa.int32()), ("length", pa.int32())]))
     schema = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("coverage", pa.float64()), ("tiles", tile)])
 
     def find(batches):
-        ids, items, seeds, owner, start, filter_ = known.value
+        ids, items, seeded = known.value
         for batch in slices(batches):
             words = words_of(folded(batch.column("text")))
-            runs = windows(words.hashes, shortest)
-            at = np.flatnonzero(filter_[(runs & np.uint64(_FILTER - 1)).astype(np.int64)])
-            low, high = np.searchsorted(seeds, runs[at], "left"), np.searchsorted(seeds, runs[at], "right")
-            doc = np.searchsorted(words.at, at, side="right") - 1
-            on = (high > low) & (at + shortest <= words.at[doc + 1])
-            at, doc, low, many = at[on], doc[on], low[on], (high - low)[on]
-            place = np.repeat(low, many) + np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
-            at, doc, item, seed = np.repeat(at, many), np.repeat(doc, many), owner[place], start[place]
-            order = np.lexsort((at, item, doc))
-            at, doc, item, seed = at[order], doc[order], item[order], seed[order]
-            pair = doc * len(items) + item
             rows = []
-            edges = np.append(np.flatnonzero(np.diff(pair, prepend=-1)), len(pair))
-            for a, b in zip(edges[:-1], edges[1:], strict=True):
-                test = items[item[a]]
-                # Only words in a shared run can be in a tile; they bound the coverage before tiling.
-                shared = np.unique(seed[a:b, None] + np.arange(shortest))
-                if 100 * len(shared) < percent * len(test):
-                    continue
-                near = np.unique(at[a:b, None] + np.arange(shortest))
-                gap = np.flatnonzero(np.diff(near) > 1) + 1
-                # A value that is no word of the test stands between parts of the text that are apart.
-                text = np.insert(words.hashes[near], gap, np.uint64(0))
-                where = np.insert(near, gap, -1) - words.at[doc[a]]
-                tiles = greedy_tiles(test, text, shortest)
-                covered = sum(t[2] for t in tiles)
-                if 100 * covered >= percent * len(test):
-                    rows.append({"doc_id": batch.column("doc_id")[int(doc[a])].as_py(), "item_id": ids[item[a]],
-                                 "coverage": covered / len(test),
-                                 "tiles": [{"item_start": i, "doc_start": int(where[j]), "length": n}
-                                           for i, j, n in sorted(tiles)]})
+            for width, seeds, owner, start, filter_ in seeded:
+                runs = windows(words.hashes, width)
+                at = np.flatnonzero(filter_[(runs & np.uint64(_FILTER - 1)).astype(np.int64)])
+                low, high = np.searchsorted(seeds, runs[at], "left"), np.searchsorted(seeds, runs[at], "right")
+                doc = np.searchsorted(words.at, at, side="right") - 1
+                on = (high > low) & (at + width <= words.at[doc + 1])
+                at, doc, low, many = at[on], doc[on], low[on], (high - low)[on]
+                place = np.repeat(low, many) + np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
+                at, doc, item, seed = np.repeat(at, many), np.repeat(doc, many), owner[place], start[place]
+                order = np.lexsort((at, item, doc))
+                at, doc, item, seed = at[order], doc[order], item[order], seed[order]
+                pair = doc * len(items) + item
+                edges = np.append(np.flatnonzero(np.diff(pair, prepend=-1)), len(pair))
+                for a, b in zip(edges[:-1], edges[1:], strict=True):
+                    test = items[item[a]]
+                    # Only words in a shared run can be in a tile; they bound the coverage before tiling.
+                    shared = np.unique(seed[a:b, None] + np.arange(width))
+                    if 100 * len(shared) < percent * len(test):
+                        continue
+                    near = np.unique(at[a:b, None] + np.arange(width))
+                    gap = np.flatnonzero(np.diff(near) > 1) + 1
+                    # A value that is no word of the test stands between parts of the text that are apart.
+                    text = np.insert(words.hashes[near], gap, np.uint64(0))
+                    where = np.insert(near, gap, -1) - words.at[doc[a]]
+                    tiles = greedy_tiles(test, text, width)
+                    covered = sum(t[2] for t in tiles)
+                    if 100 * covered >= percent * len(test):
+                        rows.append({"doc_id": batch.column("doc_id")[int(doc[a])].as_py(), "item_id": ids[item[a]],
+                                     "coverage": covered / len(test),
+                                     "tiles": [{"item_start": i, "doc_start": int(where[j]), "length": n}
+                                               for i, j, n in sorted(tiles)]})
             yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
     return docs.mapInArrow(find, "doc_id long, item_id long, coverage double, "
@@ -136,7 +142,8 @@ def contaminated(docs: DataFrame, tests: DataFrame, shortest: int = SHORTEST_TIL
     lengths are in words. The test texts are read in blocks of about
     ``block_bytes``, each sent to all tasks and matched with all documents.
 
-    Null and empty texts, and test texts shorter than a tile, match nothing.
+    Null and empty texts match nothing. A test text with fewer than ``shortest``
+    words is found where all its words stand in order.
     Repeated documents and repeated test texts each give rows of their own.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")

@@ -39,6 +39,15 @@ def test_reordered_passage_is_found(spark, odd_docs, no_docs):
     assert contaminated(no_docs, tests).count() == 0
 
 
+def test_short_test_texts_are_found_whole(spark):
+    docs = spark.createDataFrame([(1, "so Who wrote it then"), (2, "who then wrote it"), (3, "who wrote"), (4, "it"), (5, prose(3, 40))],
+                                 "doc_id long, text string")
+    tests = spark.createDataFrame([(1, "who wrote it"), (2, "wrote"), (3, " "), (4, prose(3, 20))], "item_id long, text string")
+    got = {(r.doc_id, r.item_id): (r.coverage, [tuple(t) for t in r.tiles]) for r in contaminated(docs, tests).collect()}
+    assert got == {(1, 1): (1.0, [(0, 1, 3)]), (1, 2): (1.0, [(0, 2, 1)]), (2, 2): (1.0, [(0, 2, 1)]), (3, 2): (1.0, [(0, 1, 1)]),
+                   (5, 4): (1.0, [(0, 0, 20)])}
+
+
 def test_secrets(spark, odd_docs):
     # Made-up credentials; a failed match hides what begins inside it.
     text = ('\U0001f600 password = "hunter22" token:token:abcdefgh Api_Key:abc AKIA' + "A1" * 9 + " "
