@@ -46,7 +46,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 class Texts(NamedTuple):
-    """The folded bytes of some texts; text ``i`` is ``data[at[i]:at[i + 1]]``."""
+    """The bytes of some texts; text ``i`` is ``data[at[i]:at[i + 1]]``."""
 
     data: np.ndarray
     at: np.ndarray
@@ -61,13 +61,19 @@ class Words(NamedTuple):
     ends: np.ndarray
 
 
-def folded(column: pa.Array) -> Texts:
-    """The bytes of a text column with A-Z in lower case; null counts as empty."""
+def plain(column: pa.Array) -> Texts:
+    """The bytes of a text column as they stand; null counts as empty."""
     column = pc.fill_null(column, "").cast(pa.large_binary())
     at = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
     data = column.buffers()[2]
     data = np.frombuffer(data, np.uint8)[at[0]:at[-1]] if data is not None and at[-1] > at[0] else np.zeros(0, np.uint8)
-    return Texts(_FOLD[data], at - at[0])
+    return Texts(data, at - at[0])
+
+
+def folded(column: pa.Array) -> Texts:
+    """The bytes of a text column with A-Z in lower case; null counts as empty."""
+    data, at = plain(column)
+    return Texts(_FOLD[data], at)
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
