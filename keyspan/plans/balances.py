@@ -207,12 +207,13 @@ def merge_balances(table: StoredTable, log_batch: DataFrame) -> None:
     The stored table keeps ``key, count, balance, millis``; records merged
     before are skipped.
     """
-    stored, fresh = table.read(), table.unmerged(log_batch)
-    delta = (account_transactions(fresh).groupBy("key")
-             .agg(F.count(F.lit(1)).alias("count"), F.sum(F.col("amount").cast("long")).alias("balance"),
-                  F.max("millis").alias("millis")))
-    table.write(delta if stored is None else merge_additive(
-        stored, delta, ["key"], ["count", "balance"], maxes=("millis",)), fresh)
+    def merged(stored: DataFrame | None, fresh: DataFrame) -> DataFrame:
+        delta = (account_transactions(fresh).groupBy("key")
+                 .agg(F.count(F.lit(1)).alias("count"), F.sum(F.col("amount").cast("long")).alias("balance"),
+                      F.max("millis").alias("millis")))
+        return delta if stored is None else merge_additive(stored, delta, ["key"], ["count", "balance"], maxes=("millis",))
+
+    table.merge(log_batch, merged)
 
 
 # --- queries over a folder of landed logs -----------------------------------
@@ -328,8 +329,12 @@ f AS (SELECT seq, key, value, jt,
              CASE WHEN jt = 'OBJECT' THEN json_extract_string(value, '$.time') END AS ttext
       FROM r),
 g AS (SELECT *, TRY_CAST(atext AS DOUBLE) AS adbl,
-             CASE WHEN regexp_full_match(ttext, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})')
-                  THEN TRY_CAST(ttext AS TIMESTAMPTZ) END AS ts
+             upper(ttext) AS utext,
+             CASE WHEN regexp_full_match(ttext, '[0-9]{4}-[0-9]{2}-[0-9]{2}[Tt][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?([Zz]|[+-][0-9]{2}:[0-9]{2})')
+                  THEN CASE WHEN regexp_matches(utext, 'T24:00:00(\.0+)?[Z+-]')
+                            THEN TRY_CAST(replace(utext, 'T24', 'T00') AS TIMESTAMPTZ) + INTERVAL 24 HOURS
+                            WHEN NOT contains(utext, 'T24')
+                            THEN TRY_CAST(replace(utext, 'T23:59:60', 'T23:59:59') AS TIMESTAMPTZ) END END AS ts
       FROM f),
 c AS (SELECT seq, key, value, name, adbl, ttext, ts,
              CASE WHEN jt IS DISTINCT FROM 'OBJECT' THEN 'malformed'

@@ -30,10 +30,12 @@ def merge_profiles(table: StoredTable, batch: DataFrame) -> None:
     arrives after a delete does not bring the key back; ``live_profiles``
     leaves them out.
     """
-    stored, fresh = table.read(), table.unmerged(batch)
-    records = fresh.select("key", "value", "seq")
-    records = records if stored is None else stored.unionByName(records)
-    table.write(latest_per_key(records, ["key"], "seq", ["value", "seq"]), fresh)
+    def merged(stored: DataFrame | None, fresh: DataFrame) -> DataFrame:
+        records = fresh.select("key", "value", "seq")
+        records = records if stored is None else stored.unionByName(records)
+        return latest_per_key(records, ["key"], "seq", ["value", "seq"])
+
+    table.merge(batch, merged)
 
 
 def live_profiles(table: StoredTable) -> DataFrame:

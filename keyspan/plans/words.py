@@ -152,9 +152,11 @@ def word_count_topic_import(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def merge_word_counts(table: StoredTable, lines: DataFrame) -> None:
     """Merge the counts of new lines into a stored word-count table; lines merged before are skipped."""
-    stored, fresh = table.read(), table.unmerged(lines)
-    delta = count_words(line_tokens(fresh))
-    table.write(delta if stored is None else merge_additive(stored, delta, ["word"], ["count"]), fresh)
+    def merged(stored: DataFrame | None, fresh: DataFrame) -> DataFrame:
+        delta = count_words(line_tokens(fresh))
+        return delta if stored is None else merge_additive(stored, delta, ["word"], ["count"])
+
+    table.merge(lines, merged)
 
 
 def word_count_upsert_merge(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 import json
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,6 +8,8 @@ from keyspan.functions.transactions import decode_transactions
 from keyspan.operators import ordered
 from keyspan.plans import balances as B
 
+from compare import spark_rows, sql_rows
+
 
 def tx(name, amount, time):
     return json.dumps({"name": name, "amount": amount, "time": time}, separators=(",", ":"))
@@ -35,6 +38,10 @@ BAD = [
     (20, "a", '{"name":"x","amount":1,"time":"2020-01-01"}', "bad_time"),
     (21, "a", '{"name":"x","amount":1,"time":"soon"}', "bad_time"),
     (22, "a", '{"name":"x","amount":1,"time":"2020-02-30T00:00:00Z"}', "bad_time"),
+    (23, "a", '{"name":"x","amount":1,"time":"2020-02-01T24:00:01Z"}', "bad_time"),
+    (24, "a", '{"name":"x","amount":1,"time":"2020-02-01T24:00:00.5Z"}', "bad_time"),
+    (25, "a", '{"name":"x","amount":1,"time":"2020-02-01T22:59:60Z"}', "bad_time"),
+    (26, "a", '{"name":"x","amount":1,"time":"2020-02-30T24:00:00Z"}', "bad_time"),
 ]
 
 # Accepted spellings made up for the test.
@@ -42,6 +49,11 @@ GOOD = [
     (30, "c", '{"amount":"-36","time":"2020-01-01T09:00:00+09:00","name":"Zoë \\"Q\\""}', -36, 1577836800000),
     (31, "c", '{ "name": "x", "amount": 10.0, "time": "2020-01-01T00:00:00.5Z", "extra": [1] }', 10, 1577836800500),
     (32, "c", '{"name":"x","amount":1e2,"time":"1969-12-31T23:59:59.9995Z"}', 100, -1),
+    (33, "c", '{"name":"x","amount":1,"time":"2020-01-01t00:00:00z"}', 1, 1577836800000),
+    (34, "c", '{"name":"x","amount":1,"time":"2019-12-31T24:00:00Z"}', 1, 1577836800000),
+    (35, "c", '{"name":"x","amount":1,"time":"2019-12-31t24:00:00.000+01:00"}', 1, 1577833200000),
+    (36, "c", '{"name":"x","amount":1,"time":"2019-12-31T23:59:60Z"}', 1, 1577836799000),
+    (37, "c", '{"name":"x","amount":1,"time":"2019-12-31T23:59:60.25z"}', 1, 1577836799250),
 ]
 
 
@@ -70,6 +82,17 @@ def test_strict_decoding(log):
     assert parsed == {s: (a, m) for s, _, _, a, m in GOOD}
     name = B.parse_transactions(df).filter("seq = 30").first()["name"]
     assert name == 'Zoë "Q"'
+    assert B.parse_transactions(df).filter("seq = 33").first()["time"] == "2020-01-01t00:00:00z"
+
+
+def test_sql_reads_the_same_times(log, spark):
+    """The SQL statement agrees on all values made up above."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    rows = log([(s, k, v) for s, k, v, *_ in BAD + GOOD])
+    con.register("bank_transactions", rows.toArrow())
+    assert spark_rows(B.parse_transactions(rows).drop("millis")) == sql_rows(con, B.TRANSACTIONS_PARSE_SQL)
+    assert spark_rows(B.quarantine(rows)) == sql_rows(con, B.TRANSACTION_QUARANTINE_SQL)
 
 
 def test_late_overdrawn_and_sessions(log):

@@ -3,6 +3,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from keyspan.functions.text import words
+from keyspan.operators.merge import merge_additive
 from keyspan.plans import words as W
 
 
@@ -146,3 +147,21 @@ def test_stored_counts_take_batches_in_any_order_and_survive_stopped_merges(spar
     W.merge_word_counts(table, lines)
     got, full = table.read(), W.count_words(W.line_tokens(lines))
     assert got.exceptAll(full).count() == 0 and full.exceptAll(got).count() == 0
+
+
+def test_merges_that_overlap_in_time_both_count(spark, data_dir):
+    from keyspan.operators.merge import StoredTable
+    from keyspan.session import run_dir
+    lines = W.read_log(spark, f"{data_dir}/odd", "text_lines")
+    table = StoredTable(spark, run_dir(spark, "test-word-table"))
+    W.merge_word_counts(table, lines.filter("seq % 3 = 0"))
+    other = iter([lines.filter("seq % 3 = 1")])
+
+    def merged(stored, fresh):
+        for batch in other:  # another merge begins and ends while this one is at work
+            W.merge_word_counts(table, batch)
+        return merge_additive(stored, W.count_words(W.line_tokens(fresh)), ["word"], ["count"])
+
+    table.merge(lines.filter("seq % 3 = 2"), merged)
+    got, full = table.read(), W.count_words(W.line_tokens(lines))
+    assert got.exceptAll(full).count() == 0 and full.exceptAll(got).count() == 0
