@@ -29,8 +29,9 @@ def fold_by_key(df: DataFrame, key: str, order: list[str], init: Callable[[], An
     """Fold each key's records in ``order`` from ``init()`` with ``step``.
 
     ``step(acc, record)`` gets the previous accumulator and the record as a
-    dict of its columns and returns the new accumulator (of ``result_type``,
-    an atomic Spark type such as ``LongType``).
+    dict of its columns and returns the new accumulator (of ``result_type``;
+    a dict where that is a struct). ``keyspan.streaming.folds`` has the same
+    fold for streams.
     With ``emit_every`` every input row is returned with its accumulator in
     column ``acc``; otherwise one row per key holds the final one.
     """

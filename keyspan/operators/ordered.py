@@ -20,6 +20,7 @@ search for hot keys, the scan and the summaries read that copy.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml.feature import Bucketizer
@@ -183,17 +184,32 @@ def carry_forward(df: DataFrame, buckets: RangeBuckets, keys: list[str], order:
     To get the previous row's value whatever it is (a lag), wrap it in a
     struct so it is never null. The result keeps the column ``BUCKET``.
     """
+    return _carry(df, buckets, keys, order, value, out, F.asc, F.max_by)
+
+
+def carry_backward(df: DataFrame, buckets: RangeBuckets, keys: list[str], order: list[str], value: str,
+                   out: str) -> DataFrame:
+    """Add ``out``: the first non-null ``value`` among the key's later rows. The result keeps the column ``BUCKET``."""
+    return _carry(df, buckets, keys, order, value, out, F.desc, F.min_by)
+
+
+def _carry(df: DataFrame, buckets: RangeBuckets, keys: list[str], order: list[str], value: str, out: str,
+           direction: Callable[[str], Column], nearest: Callable[[Column, Column], Column]) -> DataFrame:
+    """The non-null ``value`` met last before each row, when the rows are passed in ``direction``.
+
+    ``nearest`` picks from a range the value that the ranges after it, in that direction, see first.
+    """
     df, hot = _split(df, buckets, keys, order[0])
     part = [*keys, BUCKET]
-    w_before = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    w_before = (Window.partitionBy(*part).orderBy(*(direction(c) for c in order))
+                .rowsBetween(Window.unboundedPreceding, -1))
     local = df.select("*", F.last(F.col(value), ignorenulls=True).over(w_before).alias("_cf_local"))
     if hot is None:
         return local.withColumnRenamed("_cf_local", out)
-    # The last non-null value of each range, null when it has none.
+    # The nearest non-null value of each range, null when it has none.
     has = F.col(value).isNotNull()
-    totals = hot.groupBy(*part).agg(
-        F.max_by(F.when(has, F.col(value)), F.when(has, F.struct(*order))).alias("_cf_last"))
-    w_prior = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    totals = hot.groupBy(*part).agg(nearest(F.when(has, F.col(value)), F.when(has, F.struct(*order))).alias("_cf_last"))
+    w_prior = Window.partitionBy(*keys).orderBy(direction(BUCKET)).rowsBetween(Window.unboundedPreceding, -1)
     prior = totals.select(*part, F.last("_cf_last", ignorenulls=True).over(w_prior).alias("_cf_prior"))
     joined = local.join(prior, on=part, how="left")
     return joined.withColumn(out, F.coalesce(F.col("_cf_local"), F.col("_cf_prior"))).drop("_cf_local", "_cf_prior")

@@ -49,12 +49,16 @@ def table_changes(log: DataFrame, key: str, order: str, value: str,
     """
     recs = log.filter(F.col(key).isNotNull()).select(order, key, value)
     buckets = ordered.plan_buckets(recs, order, rows_per_bucket=rows_per_bucket)
-    prev = ordered.previous_value(recs, buckets, [key], [order], value, "_old")
-    old, new = F.col("_old"), F.col(value)
+    return changes_of(ordered.previous_value(recs, buckets, [key], [order], value, "_old"), key, order, "_old", value)
+
+
+def changes_of(records: DataFrame, key: str, order: str, before: str, value: str) -> DataFrame:
+    """``order, key, op, old_value, new_value`` of table records that know the value ``before`` them; see ``table_changes``."""
+    old, new = F.col(before), F.col(value)
     op = (F.when(new.isNotNull() & old.isNull(), F.lit(INSERT))
           .when(new.isNotNull(), F.lit(UPDATE))
           .when(old.isNotNull(), F.lit(DELETE)))
-    return (prev.select(order, key, op.alias("op"), old.alias("old_value"), new.alias("new_value"))
+    return (records.select(order, key, op.alias("op"), old.alias("old_value"), new.alias("new_value"))
             .filter(F.col("op").isNotNull()))
 
 

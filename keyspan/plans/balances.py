@@ -12,10 +12,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from keyspan.functions.instants import EPOCH_MILLIS, instant_text
 from keyspan.functions.transactions import decode_transactions
 from keyspan.operators import ordered
+from keyspan.operators.folds import fold_by_key
 from keyspan.operators.merge import StoredTable, merge_additive
 from keyspan.operators.selection import lower_median
 from keyspan.session import materialize, prepare, run_dir, written
@@ -94,6 +96,31 @@ def balance_changes(tx: DataFrame, buckets: ordered.RangeBuckets) -> DataFrame:
     return run.select("seq", "key", *balance_columns("_n", "_b", "_t"))
 
 
+# --- approval of withdrawals: an order-dependent fold, in batch and (keyspan.streaming.jobs) as a stream ---
+
+DECISION = T.StructType([T.StructField("approved", T.BooleanType()), T.StructField("funds", T.LongType())])
+
+
+def no_funds() -> dict:
+    return {"approved": True, "funds": 0}
+
+
+def decide(last: dict, record: dict) -> dict:
+    """Approve what the account's approved money covers; a refused withdrawal leaves the funds as they are."""
+    funds = last["funds"] + int(record["amount"])
+    approved = record["amount"] >= 0 or funds >= 0
+    return {"approved": approved, "funds": funds if approved else last["funds"]}
+
+
+def decision_columns(decided: DataFrame) -> DataFrame:
+    return decided.select("seq", "key", "amount", "acc.approved", "acc.funds")
+
+
+def withdrawal_approvals(tx: DataFrame) -> DataFrame:
+    """``seq, key, amount, approved, funds`` for every transaction of an account, in arrival order."""
+    return decision_columns(fold_by_key(tx.select("seq", "key", "amount"), "key", ["seq"], no_funds, decide, DECISION))
+
+
 def late_transactions(tx: DataFrame, buckets: ordered.RangeBuckets) -> DataFrame:
     """Transactions whose instant is before the time the account already reports."""
     run = ordered.running_totals(tx.select("seq", "key", "millis"), buckets, ["key"], ["seq"], {"_before": ("max", "millis")}, inclusive=False)

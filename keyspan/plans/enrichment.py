@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from keyspan.functions.profiles import profile_field
+from keyspan.functions.purchases import purchase_cents, purchase_problem
 from keyspan.operators import ordered
 from keyspan.operators.lookup import lookup_join
 from keyspan.operators.tables import latest_per_key
@@ -110,6 +112,37 @@ def enrich_latest(purchases: DataFrame, profiles: DataFrame) -> DataFrame:
     return j.select("seq", "key", live.alias("matched"), left_text(F.col("value"), F.col("profile"), live).alias("value"))
 
 
+def repaired_purchases(purchases: DataFrame, profiles: DataFrame, buckets: ordered.RangeBuckets) -> DataFrame:
+    """Purchases that found no live profile, with the first one that their user got afterwards.
+
+    Returns ``seq, key, profile_seq, value``, the value in the form of the left
+    output. Purchases whose user never got a profile later are left out.
+    """
+    p = purchases_once(purchases).select("seq", "key", "value", F.lit(None).cast("struct<seq:bigint,v:string>").alias("_prof"))
+    u = (profiles.filter(F.col("key").isNotNull())
+         .select("seq", "key", F.lit(None).cast("string").alias("value"), F.struct("seq", F.col("value").alias("v")).alias("_prof")))
+    seen = ordered.carry_forward(p.unionByName(u), buckets, ["key"], ["seq"], "_prof", "_seen")
+    live = seen.withColumn("_live", F.when(F.col("_prof.v").isNotNull(), F.col("_prof")))
+    later = ordered.carry_backward(live, buckets, ["key"], ["seq"], "_live", "_next")
+    return (later.filter(F.col("_prof").isNull() & F.col("_seen.v").isNull() & F.col("_next").isNotNull())
+            .select("seq", "key", F.col("_next.seq").alias("profile_seq"),
+                    left_text(F.col("value"), F.col("_next.v"), F.lit(True)).alias("value")))
+
+
+def tier_revenue(looked_up: DataFrame) -> DataFrame:
+    """``day, tier, purchases, revenue_cents`` of readable purchases, by the tier that each buyer held when buying."""
+    priced = looked_up.select(F.to_date("log_time").alias("day"), profile_field(F.col("profile"), "tier").alias("tier"),
+                              purchase_cents(F.col("value")).alias("cents"))
+    return (priced.filter(F.col("cents").isNotNull()).groupBy("day", "tier")
+            .agg(F.count(F.lit(1)).alias("purchases"), F.sum("cents").alias("revenue_cents")))
+
+
+def purchase_quarantine(purchases: DataFrame) -> DataFrame:
+    """Purchases without a readable price: ``seq, key, value, reason``."""
+    return (purchases_once(purchases).select("seq", "key", "value", purchase_problem(F.col("value")).alias("reason"))
+            .filter(F.col("reason").isNotNull()))
+
+
 def match_rate_daily(looked_up: DataFrame) -> DataFrame:
     agg = looked_up.groupBy(F.to_date("log_time").alias("day")).agg(
         F.count(F.lit(1)).alias("purchases"), F.count(F.when(F.col("live"), 1)).alias("matched"))
@@ -170,6 +203,11 @@ def purchase_match_rate_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     return match_rate_daily(profiles_as_of(purchases, profiles, buckets))
 
 
+def purchase_enrichment_repair(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The purchases to re-issue, written to a log of their own."""
+    return written(repaired_purchases(*_logs(spark, base_dir)), "repaired-purchases")
+
+
 def unmatched_purchase_users(spark: SparkSession, base_dir: str) -> DataFrame:
     purchases, profiles, buckets = _logs(spark, base_dir)
     return unmatched_users(profiles_as_of(purchases, profiles, buckets), profiles)
@@ -234,3 +272,15 @@ SELECT CAST(row_number() OVER (ORDER BY purchases DESC, key) AS INTEGER) AS rank
 FROM c ORDER BY purchases DESC, key LIMIT 20"""
 
 PURCHASE_REDELIVERY_DEDUPE_SQL = "SELECT DISTINCT seq, key, value, log_time FROM user_purchases"
+
+PURCHASE_ENRICHMENT_REPAIR_SQL = _AS_OF_SQL + """
+SELECT m.seq, m.key, u.seq AS profile_seq, 'Purchase=' || m.value || ',UserInfo=[' || u.value || ']' AS value
+FROM m ASOF JOIN (SELECT * FROM user_profiles WHERE value IS NOT NULL) u ON m.key = u.key AND m.seq < u.seq
+WHERE NOT m.live"""
+
+TIER_REVENUE_DAILY_SQL = _AS_OF_SQL + """
+, r AS (SELECT log_time, regexp_extract(value, '(?s)^order-[0-9]+: ([0-9]+) x .+ @ ([0-9]+)\\.([0-9]{2})$', ['q', 'p', 'c']) AS x,
+               list_filter(string_split(profile, ';'), lambda f: starts_with(f, 'tier='))[1][6:] AS tier FROM m)
+SELECT CAST(log_time AS DATE) AS day, tier, count(*) AS purchases,
+       CAST(sum(CAST(x.q AS BIGINT) * CAST(x.p || x.c AS BIGINT)) AS BIGINT) AS revenue_cents
+FROM r WHERE x.q <> '' GROUP BY ALL"""

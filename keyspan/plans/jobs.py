@@ -87,6 +87,19 @@ def run_enrichment(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str
     return out
 
 
+def run_tier_revenue(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, str]:
+    """Daily revenue by membership tier, and the purchases without a readable price set aside."""
+    prepare(spark)
+    purchases = read_log(spark, base_dir, USER_PURCHASES)
+    profiles = read_log(spark, base_dir, USER_PROFILES)
+    both = purchases.select("seq").unionByName(profiles.select("seq"))
+    out = {"quarantine": f"{out_dir}/quarantine", "revenue": f"{out_dir}/revenue"}
+    enrichment.purchase_quarantine(purchases).write.parquet(out["quarantine"])
+    looked = enrichment.profiles_as_of(purchases, profiles, enrichment.ordered.plan_buckets(both, "seq"))
+    enrichment.tier_revenue(looked).write.parquet(out["revenue"])
+    return out
+
+
 # --- the jobs run into a new folder under the shared one, returning what they wrote ---
 
 def word_count_table(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -116,10 +129,15 @@ def enriched_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
     return inner.unionByName(left)
 
 
+def tier_revenue_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    return spark.read.parquet(run_tier_revenue(spark, base_dir, run_dir(spark, "tier-revenue"))["revenue"])
+
+
 JOBS = {
     "word_count": run_word_count,
     "favourite_colour": run_favourite_colour,
     "colour_aggregates": run_colour_aggregates,
     "bank_balance": run_bank_balance,
     "enrichment": run_enrichment,
+    "tier_revenue": run_tier_revenue,
 }

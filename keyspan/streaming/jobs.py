@@ -24,15 +24,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from keyspan.functions.instants import EPOCH_MILLIS, instant_text
 from keyspan.functions.text import with_words
 from keyspan.functions.votes import OUTCOME_VALID, OUTCOMES
-from keyspan.operators.lookup import lookup_join
 from keyspan.operators.records import filter_records, map_values, observe_counts, select_key
 from keyspan.plans import balances as batch_balances
 from keyspan.plans import colours as batch_colours
-from keyspan.plans.enrichment import enrichment_outputs, purchases_once
 from keyspan.plans.words import bad_lines, line_tokens
 from keyspan.session import prepare, run_dir
 from keyspan.sources.logs import (BANK_TRANSACTIONS, COLOUR_VOTES, TEXT_LINES, USER_PROFILES,
-                                  USER_PURCHASES, read_log, read_log_stream)
+                                  read_log, read_log_stream)
+from keyspan.streaming.folds import fold_stream_by_key, key_shard
 from keyspan.streaming.processors import AccountBalance, ColourCount, RunningCount, UserColour
 from keyspan.streaming.runner import (BATCH_ID, batch_partition_writer, file_sink, read_upserts,
                                       run_until_caught_up, state_partitions, upsert_sink)
@@ -64,11 +63,7 @@ def job_shards(spark: SparkSession, work: str, wanted: int | None = None) -> int
         return n
 
 
-def _shard(column: str, shards: int):
-    return F.pmod(F.xxhash64(F.col(column)), F.lit(shards)).alias("_shard")
-
-
-def _sized(spark: SparkSession, base_dir: str, *names: str) -> int:
+def sized_partitions(spark: SparkSession, base_dir: str, *names: str) -> int:
     """State partitions for a run over the logs ``names`` in ``base_dir``."""
     rows = sum(read_log(spark, base_dir, n).count() for n in names)
     return state_partitions(spark, rows)
@@ -89,7 +84,7 @@ def word_count_writers(spark: SparkSession, source: str, work: str,
 def word_count_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     prepare(spark)
     work = run_dir(spark, "word-count-stream")
-    run_until_caught_up(word_count_writers(spark, base_dir, work), _sized(spark, base_dir, TEXT_LINES))
+    run_until_caught_up(word_count_writers(spark, base_dir, work), sized_partitions(spark, base_dir, TEXT_LINES))
     return read_upserts(spark, f"{work}/counts", ["word"], ["count"], [F.col("count")])
 
 
@@ -101,7 +96,7 @@ def word_count_changelog_writers(spark: SparkSession, source: str, work: str,
     lines = read_log_stream(spark, source, TEXT_LINES, max_files_per_trigger)
     n = job_shards(spark, work, shards)
     toks = line_tokens(lines)
-    changes = toks.select("*", _shard("word", n)).groupBy("_shard").transformWithStateInPandas(
+    changes = toks.select("*", key_shard("word", n)).groupBy("_shard").transformWithStateInPandas(
         RunningCount(), outputStructType=RunningCount.OUTPUT, outputMode="Append", timeMode="None")
     return [file_sink(changes, p["changes"], p["ck_changes"]),
             file_sink(bad_lines(lines), p["bad"], p["ck_bad"])]
@@ -110,7 +105,7 @@ def word_count_changelog_writers(spark: SparkSession, source: str, work: str,
 def word_count_changelog_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     prepare(spark)
     work = run_dir(spark, "word-changes-stream")
-    parts = _sized(spark, base_dir, TEXT_LINES)
+    parts = sized_partitions(spark, base_dir, TEXT_LINES)
     run_until_caught_up(word_count_changelog_writers(spark, base_dir, work, shards=4 * parts), parts)
     return spark.read.parquet(f"{work}/changes").select("seq", "pos", "word", "count")
 
@@ -133,7 +128,7 @@ def word_count_hourly_writers(spark: SparkSession, source: str, work: str,
 def word_count_hourly_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     prepare(spark)
     work = run_dir(spark, "word-hourly-stream")
-    run_until_caught_up(word_count_hourly_writers(spark, base_dir, work), _sized(spark, base_dir, TEXT_LINES))
+    run_until_caught_up(word_count_hourly_writers(spark, base_dir, work), sized_partitions(spark, base_dir, TEXT_LINES))
     return spark.read.parquet(f"{work}/hourly")
 
 
@@ -163,7 +158,7 @@ def _colour_counts(spark: SparkSession, source: str, work: str, max_files_per_tr
     """
     votes = batch_colours.valid_votes(read_log_stream(spark, source, COLOUR_VOTES, max_files_per_trigger))
     n = job_shards(spark, work, shards)
-    deltas = votes.select("*", _shard("user", n)).groupBy("_shard").transformWithStateInPandas(
+    deltas = votes.select("*", key_shard("user", n)).groupBy("_shard").transformWithStateInPandas(
         UserColour(emit_unchanged), outputStructType=UserColour.OUTPUT, outputMode="Append", timeMode="None")
     return deltas.groupBy("colour").transformWithStateInPandas(
         ColourCount(coalesce), outputStructType=ColourCount.OUTPUT, outputMode="Append", timeMode="None")
@@ -190,17 +185,26 @@ def favourite_colour_stream(spark: SparkSession, base_dir: str, emit_unchanged:
     """Every change of a colour's user count, appended exactly once."""
     prepare(spark)
     work = run_dir(spark, "colour-stream")
-    parts = _sized(spark, base_dir, COLOUR_VOTES)
+    parts = sized_partitions(spark, base_dir, COLOUR_VOTES)
     run_until_caught_up(favourite_colour_writers(
         spark, base_dir, work, shards=4 * parts, emit_unchanged=emit_unchanged), parts)
     return spark.read.parquet(f"{work}/counts").select("seq", "weight", "colour", "users")
 
 
+def favourite_colour_quarantine_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The error votes that the colour job sets aside while it counts the others."""
+    prepare(spark)
+    work = run_dir(spark, "colour-stream")
+    parts = sized_partitions(spark, base_dir, COLOUR_VOTES)
+    run_until_caught_up(favourite_colour_writers(spark, base_dir, work, shards=4 * parts), parts)
+    return spark.read.parquet(f"{work}/quarantine")
+
+
 def favourite_colour_snapshot_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """The colour-count table, upserted once per micro-batch with merged updates."""
     prepare(spark)
     work = run_dir(spark, "colour-table-stream")
-    parts = _sized(spark, base_dir, COLOUR_VOTES)
+    parts = sized_partitions(spark, base_dir, COLOUR_VOTES)
     run_until_caught_up(favourite_colour_snapshot_writers(spark, base_dir, work, shards=4 * parts), parts)
     return read_upserts(spark, f"{work}/table", ["colour"], ["users"], [F.col("seq"), F.col("weight")])
 
@@ -216,7 +220,7 @@ def bank_balance_writers(spark: SparkSession, source: str, work: str,
     tx = batch_balances.account_transactions(log).select(
         "seq", "key", F.col("amount").cast("long").alias("amount"), "millis")
     n = job_shards(spark, work, shards)
-    running = tx.select("*", _shard("key", n)).groupBy("_shard").transformWithStateInPandas(
+    running = tx.select("*", key_shard("key", n)).groupBy("_shard").transformWithStateInPandas(
         AccountBalance(), outputStructType=AccountBalance.OUTPUT, outputMode="Append", timeMode="None")
     records = running.select(
         "seq", "key",
@@ -229,11 +233,30 @@ def bank_balance_writers(spark: SparkSession, source: str, work: str,
 def bank_balance_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     prepare(spark)
     work = run_dir(spark, "balance-stream")
-    parts = _sized(spark, base_dir, BANK_TRANSACTIONS)
+    parts = sized_partitions(spark, base_dir, BANK_TRANSACTIONS)
     run_until_caught_up(bank_balance_writers(spark, base_dir, work, shards=4 * parts), parts)
     return spark.read.parquet(f"{work}/balances").select("seq", "key", "value")
 
 
+def withdrawal_approval_writers(spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = None,
+                                shards: int | None = None) -> list[DataStreamWriter]:
+    """Every valid transaction with its decision, appended to ``decisions``; bad values to ``quarantine``."""
+    log = read_log_stream(spark, source, BANK_TRANSACTIONS, max_files_per_trigger)
+    decided = fold_stream_by_key(
+        batch_balances.account_transactions(log).select("seq", "key", "amount"), "key", ["seq"],
+        batch_balances.no_funds, batch_balances.decide, batch_balances.DECISION, job_shards(spark, work, shards))
+    return [file_sink(batch_balances.decision_columns(decided), f"{work}/decisions", f"{work}/ck_decisions"),
+            file_sink(batch_balances.quarantine(log), f"{work}/quarantine", f"{work}/ck_quarantine")]
+
+
+def withdrawal_approval_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    prepare(spark)
+    work = run_dir(spark, "approvals-stream")
+    parts = sized_partitions(spark, base_dir, BANK_TRANSACTIONS)
+    run_until_caught_up(withdrawal_approval_writers(spark, base_dir, work, shards=4 * parts), parts)
+    return spark.read.parquet(f"{work}/decisions")
+
+
 def bank_balance_snapshot_writers(spark: SparkSession, source: str, work: str,
                                   max_files_per_trigger: int | None = None) -> list[DataStreamWriter]:
     """Current balances upserted into ``table`` (merged per micro-batch)."""
@@ -250,7 +273,7 @@ def bank_balance_snapshot_stream(spark: SparkSession, base_dir: str) -> DataFram
     prepare(spark)
     work = run_dir(spark, "balance-table-stream")
     run_until_caught_up(bank_balance_snapshot_writers(spark, base_dir, work),
-                        _sized(spark, base_dir, BANK_TRANSACTIONS))
+                        sized_partitions(spark, base_dir, BANK_TRANSACTIONS))
     cur = read_upserts(spark, f"{work}/table", ["key"], ["n", "b", "t"], [F.col("n")])
     return cur.select("key", *batch_balances.balance_columns("n", "b", "t"))
 
@@ -289,7 +312,7 @@ def transactions_ingest_stream(spark: SparkSession, base_dir: str) -> DataFrame:
         "seq", "key", "name", "amount", "time", "event_time")
 
 
-# --- user table and enrichment ------------------------------------------------
+# --- user table ------------------------------------------------
 
 def _latest_in_batch(batch: DataFrame) -> DataFrame:
     """The last record per key within one micro-batch (null keys ignored)."""
@@ -323,32 +346,3 @@ def user_profile_table_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     work = run_dir(spark, "user-table-stream")
     run_until_caught_up(user_table_writers(spark, base_dir, work))
     return read_user_table(spark, work)
-
-
-def enrichment_writers(spark: SparkSession, source: str, work: str,
-                       max_files_per_trigger: int | None = None) -> list[DataStreamWriter]:
-    """Purchases enriched from the user table as it stands when each
-    micro-batch is processed (the table is re-read for every micro-batch, so
-    it follows the user-table job), into ``enriched``."""
-    purchases = read_log_stream(spark, source, USER_PURCHASES, max_files_per_trigger)
-
-    def enrich(batch: DataFrame) -> DataFrame:
-        looked = lookup_join(purchases_once(batch), read_user_table(spark, work), F.col("key"),
-                             lambda _, profile: profile, "left", "profile")
-        return enrichment_outputs(looked.withColumn("live", F.col("profile").isNotNull()))
-
-    return [purchases.writeStream.option("checkpointLocation", f"{work}/ck_enriched")
-            .foreachBatch(batch_partition_writer(f"{work}/enriched", enrich))]
-
-
-def user_purchase_enrichment_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Both logs streamed: the user table job catches up first, then the
-    purchases are enriched against the table as it then stands."""
-    prepare(spark)
-    work = run_dir(spark, "enrichment-stream")
-    run_until_caught_up(user_table_writers(spark, base_dir, work))
-    run_until_caught_up(enrichment_writers(spark, base_dir, work))
-    # A purchase delivered again in a later micro-batch keeps its first output.
-    first = (spark.read.parquet(f"{work}/enriched").groupBy("seq", "output")
-             .agg(F.min_by(F.struct("key", "value"), BATCH_ID).alias("r")))
-    return first.select("seq", "output", "r.key", "r.value")

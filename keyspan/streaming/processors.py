@@ -13,7 +13,7 @@ equals the batch replay as long as micro-batches arrive in order.
 from __future__ import annotations
 
 import sys
-from typing import Iterator
+from typing import Any, Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -39,6 +39,85 @@ def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.r_[starts[1:], len(keys)]
 
 
+class LiveTable(StatefulProcessor):
+    """The live value of every key of a table log, for a shard of keys; tells each record what stood before it.
+
+    Input ``seq, key, value, update``. A record with ``update`` sets its key's
+    value, a null deletes the key; any other record only looks it up. Output is
+    every input row with ``before``, the key's live value when the record came
+    (null if there was none). State: one value per live key.
+    """
+
+    OUTPUT = "seq long, key string, value string, update boolean, before string"
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.live = handle.getMapState("live", T.StructType([T.StructField("key", T.StringType())]),
+                                       T.StructType([T.StructField("value", T.StringType())]))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        df = _concat(rows).sort_values(["key", "seq"], kind="stable")
+        keys, values = df["key"].to_numpy(dtype=object), df["value"].to_numpy(dtype=object)
+        update = df["update"].to_numpy(dtype=bool)
+        # The row of the latest update up to each row, or -1.
+        latest = np.maximum.accumulate(np.where(update, np.arange(len(df)), -1)) if len(df) else np.zeros(0, int)
+        previous = np.append(-1, latest[:-1])
+        before = values[previous]
+        for s, e in zip(*_runs(keys)):
+            k = (keys[s],)
+            inherited = previous[s:e] < s
+            held = self.live.getValue(k)
+            before[s:e][inherited] = None if held is None else held[0]
+            if latest[e - 1] >= s:
+                value = values[latest[e - 1]]
+                if value is not None:
+                    self.live.updateValue(k, (value,))
+                elif held is not None:
+                    self.live.removeKey(k)
+        yield pd.DataFrame({"seq": df["seq"].to_numpy(), "key": keys, "value": values, "update": update, "before": before})
+
+    def close(self) -> None:
+        pass
+
+
+class Fold(StatefulProcessor):
+    """A caller's fold over the records of each key, for a shard of keys; see ``keyspan.streaming.folds``.
+
+    State: one accumulator per key.
+    """
+
+    def __init__(self, key: str, order: list[str], init: Callable[[], Any], step: Callable[[Any, dict], Any],
+                 result_type: T.DataType, emit_every: bool):
+        self.key, self.order, self.first, self.step = key, order, init, step
+        self.result_type, self.emit_every = result_type, emit_every
+        self.fields = result_type.names if isinstance(result_type, T.StructType) else None
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.acc = handle.getMapState("acc", T.StructType([T.StructField("key", T.StringType())]),
+                                      T.StructType([T.StructField("acc", self.result_type)]))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        df = _concat(rows).sort_values([self.key, *self.order], kind="stable")
+        records = df.to_dict("records")
+        results: list[Any] = []
+        starts, ends = _runs(df[self.key].to_numpy(dtype=object))
+        for s, e in zip(starts, ends):
+            k = (records[s][self.key],)
+            held = self.acc.getValue(k)
+            if held is None:
+                acc = self.first()
+            else:
+                acc = held[0] if self.fields is None else dict(zip(self.fields, held[0]))
+            for record in records[s:e]:
+                acc = self.step(acc, record)
+                results.append(acc)
+            self.acc.updateValue(k, (acc if self.fields is None else tuple(acc[f] for f in self.fields),))
+        df = df.assign(acc=pd.Series(results, index=df.index, dtype=object))
+        yield df if self.emit_every else df.iloc[ends - 1]
+
+    def close(self) -> None:
+        pass
+
+
 class RunningCount(StatefulProcessor):
     """Running occurrence count per word, for a shard of words.
 

@@ -15,7 +15,7 @@ from keyspan.sources.logs import LOGS, log_path
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for n in LOGS:
+    for n in (*LOGS, "orders", "customer", "nation"):
         con.execute(f"CREATE VIEW {n} AS SELECT * FROM read_parquet('{log_path(base_dir, n)}')")
     return con
 

@@ -24,6 +24,31 @@ def test_as_of_lookup(log):
         }
 
 
+def test_repaired_purchases(log):
+    """The first profile after the miss counts, whatever became of it, however the logs are split."""
+    users = log([*PROFILES, (20, "a", ""), (21, "a", None), (22, "a", "v3"), (23, "z", "new")])
+    purchases = log([*PURCHASES, (13, "z", "hat"), (24, "q", "bag")])
+    for rows_per_bucket in (1, 3, 1000):
+        b = ordered.plan_buckets(purchases.select("seq").unionByName(users.select("seq")), "seq", rows_per_bucket=rows_per_bucket)
+        got = sorted(tuple(r) for r in E.repaired_purchases(purchases, users, b).collect())
+        assert got == [(2, "b", 3, "Purchase=jam,UserInfo=[late]"), (7, "a", 20, "Purchase=ink,UserInfo=[]"),
+                       (13, "z", 23, "Purchase=hat,UserInfo=[new]")]
+
+
+def test_revenue_by_tier(log):
+    """Purchases made up for the test, some without a readable price."""
+    users = log([(0, "a", "name=A;tier=gold;tier=x"), (3, "a", "name=tier=no"), (5, "a", "tier="), (8, "a", None)])
+    bad = ["", "order-4: 1 x @ 1.00", "order-5: 1 x jam @ 1.0", "order-7: 1 x jam @ 1.00\n", "order-6: 99999999999 x jam @ 99999999999.00"]
+    purchases = log([(1, "a", "order-1: 2 x jam-fig @ 3.50"), (2, "a", "order-2: 1 x a @ b x c @ 0.05"),
+                     (4, "a", "order-3: 3 x \n @ 1.00"), (9, "a", "order-8: 4 x jam @ 2.25"),
+                     *((10 + i, "n", text) for i, text in enumerate(bad))])
+    looked = E.profiles_as_of(purchases, users, ordered.plan_buckets(purchases, "seq"))
+    got = {r["tier"]: (r["purchases"], r["revenue_cents"]) for r in E.tier_revenue(looked).collect()}
+    assert got == {"gold": (2, 705), None: (2, 1200)}
+    reasons = {r["seq"]: r["reason"] for r in E.purchase_quarantine(purchases).collect()}
+    assert reasons == {10: "unreadable", 11: "unreadable", 12: "unreadable", 13: "unreadable", 14: "too_large"}
+
+
 def test_latest_lookup_and_reports(log):
     users, purchases = log(PROFILES), log(PURCHASES)
     latest = {r["seq"]: (r["matched"], r["value"]) for r in E.enrich_latest(purchases, users).collect()}

@@ -4,6 +4,7 @@ import pytest
 
 from keyspan.plans import audit, balances, colours, enrichment, jobs, profiles, words
 from keyspan.streaming import jobs as streams
+from keyspan.streaming import tables
 
 from compare import diff, duck, spark_rows, sql_rows
 
@@ -51,6 +52,8 @@ CHECKS = [
     (enrichment.unmatched_purchase_users, enrichment.UNMATCHED_PURCHASE_USERS_SQL),
     (enrichment.top_purchasers_query, enrichment.TOP_PURCHASERS_SQL),
     (enrichment.purchase_redelivery_dedupe, enrichment.PURCHASE_REDELIVERY_DEDUPE_SQL),
+    (enrichment.purchase_enrichment_repair, enrichment.PURCHASE_ENRICHMENT_REPAIR_SQL),
+    (jobs.tier_revenue_table, enrichment.TIER_REVENUE_DAILY_SQL),
     (profiles.user_profile_snapshot, profiles.USER_PROFILE_SNAPSHOT_SQL),
     (profiles.user_profile_changelog, profiles.USER_PROFILE_CHANGELOG_SQL),
     (profiles.user_profile_upsert_merge, profiles.USER_PROFILE_UPSERT_MERGE_SQL),
@@ -64,6 +67,11 @@ CHECKS = [
     (streams.bank_balance_snapshot_stream, balances.BANK_BALANCE_SQL),
     (streams.bank_balance_stream, balances.BALANCE_RECORD_CHANGELOG_SQL),
     (streams.favourite_colour_stream, colours.FAVOURITE_COLOUR_CHANGELOG_SQL),
+    (streams.favourite_colour_quarantine_stream, colours.VOTE_QUARANTINE_SQL),
+    (tables.user_profile_changelog_stream, profiles.USER_PROFILE_CHANGELOG_SQL),
+    (tables.user_segment_counts_stream, tables.USER_SEGMENT_COUNTS_SQL),
+    (tables.user_purchase_enrichment_stream, enrichment.USER_PURCHASE_ENRICHMENT_SQL),
+    (tables.order_enrichment_stream, tables.ORDER_ENRICHMENT_SQL),
 ]
 
 

@@ -3,44 +3,20 @@
 import os
 import tempfile
 
-import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from keyspan.plans import balances, colours, enrichment, profiles, words
-from keyspan.sources.logs import log_path
+from keyspan.plans import balances, colours, profiles, words
 from keyspan.streaming import jobs
 from keyspan.streaming.runner import read_upserts, run_until_caught_up
 
-
-def _land(src_dir: str, name: str, landing: str, parts: int) -> list[str]:
-    """Copy a log into ``parts`` files cut by arrival order, with rising
-    modification times, and return their paths (not yet visible)."""
-    table = pq.read_table(log_path(src_dir, name)).sort_by("seq")
-    n = table.num_rows
-    paths = []
-    for i in range(parts):
-        chunk = table.slice(i * n // parts, (i + 1) * n // parts - i * n // parts)
-        p = os.path.join(landing, f".{name}-{i:03d}.parquet.tmp")
-        pq.write_table(chunk, p)
-        paths.append(p)
-    return paths
-
-
-def _publish(path: str, t: int) -> None:
-    final = path.replace("/.", "/").replace(".tmp", "")
-    os.rename(path, final)
-    os.utime(final, (t, t))
-
-
-def _same(a, b):
-    return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+from landing import land, publish, same
 
 
 def test_streams_resume_and_equal_batch(spark, data_dir):
     src = f"{data_dir}/odd"
     landing = tempfile.mkdtemp(prefix="keyspan-landing-")
     work = tempfile.mkdtemp(prefix="keyspan-streams-")
-    staged = {n: _land(src, n, landing, 3) for n in ("text_lines", "bank_transactions", "user_profiles", "colour_votes")}
+    staged = {n: land(src, n, landing, 3) for n in ("text_lines", "bank_transactions", "user_profiles", "colour_votes")}
     runs = [
         lambda: jobs.word_count_changelog_writers(spark, landing, f"{work}/wc", max_files_per_trigger=1),
         lambda: jobs.word_count_writers(spark, landing, f"{work}/wcs", max_files_per_trigger=1),
@@ -52,22 +28,22 @@ def test_streams_resume_and_equal_batch(spark, data_dir):
     t = 1_700_000_000
     for i in range(3):
         for files in staged.values():
-            _publish(files[i], t + i)
+            publish(files[i], t + i)
         for make in runs:  # a fresh start of every job from its checkpoint
             run_until_caught_up(make())
 
-    assert _same(spark.read.parquet(f"{work}/wc/changes").select("seq", "pos", "word", "count"),
+    assert same(spark.read.parquet(f"{work}/wc/changes").select("seq", "pos", "word", "count"),
                  words.word_count_changelog(spark, src))
-    assert _same(read_upserts(spark, f"{work}/wcs/counts", ["word"], ["count"]), words.word_count(spark, src))
-    assert _same(spark.read.parquet(f"{work}/bb/balances").select("seq", "value"),
+    assert same(read_upserts(spark, f"{work}/wcs/counts", ["word"], ["count"]), words.word_count(spark, src))
+    assert same(spark.read.parquet(f"{work}/bb/balances").select("seq", "value"),
                  balances.bank_balance_changelog(spark, src).select(
                      "seq", F.to_json(F.struct("count", "balance", "time")).alias("value")))
-    assert _same(spark.read.parquet(f"{work}/fc/counts").select("seq", "weight", "colour", "users"),
+    assert same(spark.read.parquet(f"{work}/fc/counts").select("seq", "weight", "colour", "users"),
                  colours.favourite_colour_changelog(spark, src))
-    assert _same(spark.read.parquet(f"{work}/ti/transactions").select(
+    assert same(spark.read.parquet(f"{work}/ti/transactions").select(
         "seq", "key", "name", "amount", "time", "event_time"), balances.transactions_parse(spark, src))
-    assert _same(jobs.read_user_table(spark, f"{work}/ut"), profiles.user_profile_snapshot(spark, src))
-    assert _same(spark.read.parquet(f"{work}/ti/quarantine").select("seq", "key", "value", "reason"),
+    assert same(jobs.read_user_table(spark, f"{work}/ut"), profiles.user_profile_snapshot(spark, src))
+    assert same(spark.read.parquet(f"{work}/ti/quarantine").select("seq", "key", "value", "reason"),
                  balances.transaction_quarantine(spark, src))
 
 
@@ -79,7 +55,7 @@ def test_replayed_batch_is_written_once(spark, data_dir):
     first = spark.read.parquet(f"{work}/changes").count()
     run_until_caught_up(jobs.word_count_changelog_writers(spark, src, work))
     assert spark.read.parquet(f"{work}/changes").count() == first == words.word_count_changelog(spark, src).count()
-    assert _same(jobs.favourite_colour_snapshot_stream(spark, src), colours.favourite_colour(spark, src))
+    assert same(jobs.favourite_colour_snapshot_stream(spark, src), colours.favourite_colour(spark, src))
 
 
 def test_vote_stream_reports_outcomes_in_flight(spark, data_dir):
@@ -103,9 +79,9 @@ def test_failed_batch_is_replayed_once(spark, data_dir):
     src = f"{data_dir}/odd"
     landing = tempfile.mkdtemp(prefix="keyspan-landing-")
     work = tempfile.mkdtemp(prefix="keyspan-streams-")
-    files = _land(src, "user_profiles", landing, 3)
+    files = land(src, "user_profiles", landing, 3)
     for i, f in enumerate(files):
-        _publish(f, 1_700_000_000 + i)
+        publish(f, 1_700_000_000 + i)
     marker = os.path.join(work, "failed-once")
     write = batch_partition_writer(f"{work}/out")
 
@@ -128,15 +104,7 @@ def test_failed_batch_is_replayed_once(spark, data_dir):
     out = spark.read.parquet(f"{work}/out")
     want = profiles.read_log(spark, src, "user_profiles")
     assert out.count() == want.count()
-    assert _same(out.drop("batch_id"), want.select(*[F.col(c) for c in out.drop("batch_id").columns]))
-
-
-def test_purchases_are_enriched_from_the_streamed_table(spark, data_dir):
-    """The user table catches up first, so purchases see its final state."""
-    src = f"{data_dir}/odd"
-    got = jobs.user_purchase_enrichment_stream(spark, src)
-    assert _same(got.filter("output = 'left'").select("seq", "key", "value"),
-                 enrichment.enrich_purchases_latest(spark, src).select("seq", "key", "value"))
+    assert same(out.drop("batch_id"), want.select(*[F.col(c) for c in out.drop("batch_id").columns]))
 
 
 def test_final_hours_equal_the_batch_counts(spark, data_dir):
