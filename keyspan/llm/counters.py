@@ -9,12 +9,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 SEGMENT = 1 << 14
+MOST = np.iinfo(np.uint16).max
 _SCHEMA = pa.schema([("segment", pa.int32()), ("counts", pa.binary())])
 
 
 def bucket_counts(df: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.ndarray]],
                   buckets: int) -> np.ndarray:
-    """How many of the hashes drawn from the rows of ``df`` fall in each of ``buckets`` buckets.
+    """How many of the hashes drawn from the rows of ``df`` fall in each of ``buckets`` buckets, 65,535 standing for more.
 
     ``buckets`` is a power of two and at least 16,384; it bounds what every
     task holds and what the caller receives, whatever the size of ``df``. Each
@@ -35,7 +36,8 @@ def bucket_counts(df: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.
         for batch in batches:
             for p in batch.column("counts"):
                 total += np.frombuffer(pa.decompress(p.as_py(), SEGMENT * 8, "zstd", asbytes=True), np.int64)
-        yield pa.record_batch([pa.array([key[0].as_py()], pa.int32()), pa.array([total.tobytes()], pa.binary())],
+        counts = np.minimum(total, MOST).astype(np.uint16).tobytes()
+        yield pa.record_batch([pa.array([key[0].as_py()], pa.int32()), pa.array([counts], pa.binary())],
                               schema=_SCHEMA)
 
     def add_all(key, table):
@@ -43,7 +45,7 @@ def bucket_counts(df: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.
 
     parts = (df.mapInArrow(count, "segment int, counts binary")
              .groupBy("segment").applyInArrow(add_all, "segment int, counts binary").collect())
-    total = np.zeros(buckets, np.int64)
+    total = np.zeros(buckets, np.uint16)
     for p in parts:
-        total[p.segment * SEGMENT:(p.segment + 1) * SEGMENT] = np.frombuffer(p.counts, np.int64)
+        total[p.segment * SEGMENT:(p.segment + 1) * SEGMENT] = np.frombuffer(p.counts, np.uint16)
     return total

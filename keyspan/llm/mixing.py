@@ -52,7 +52,7 @@ def mixed(docs: DataFrame, weights: DataFrame | None = None, size: float = 1.0,
     name = ("row.doc_id", "unnamed")
     place = F.shiftrightunsigned(F.xxhash64(*name, F.lit(seed)), 11) / F.lit(float(1 << 53))
     copies = F.size(F.filter("sums", lambda s: s <= F.col("place")))
-    rows = (docs.select(F.struct("*").alias("row"), F.when(F.col("doc_id").isNull(), F.xxhash64(*docs.columns)).alias("unnamed"))
+    rows = (docs.select(F.struct("*").alias("row"), F.when(F.col("doc_id").isNull(), F.xxhash64(*(F.col(f"`{c}`") for c in docs.columns))).alias("unnamed"))
             .join(sent_if_small(rates, 10_000), F.col("row.source").eqNullSafe(F.col("of")))
             .withColumn("place", place).withColumn("copies", copies).where("copies > 0")
             .select("row", "unnamed", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))

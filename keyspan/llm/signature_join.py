@@ -146,8 +146,8 @@ def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCEN
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    counts = bucket_counts(docs, lambda b: (s for _, s in _sets(iter([b]), width)), RARITY_BUCKETS)
-    rarity = spark.sparkContext.broadcast(np.minimum(counts, 2**31 - 1).astype(np.int32))
+    # Only the order of the counts matters; those beyond their limit are told apart by the shingles themselves.
+    rarity = spark.sparkContext.broadcast(bucket_counts(docs, lambda b: (s for _, s in _sets(iter([b]), width)), RARITY_BUCKETS))
 
     def rare_shingles(batches):
         seen = set()

@@ -71,6 +71,27 @@ def test_pipeline_stages(spark, tmp_path):
     assert {r.doc_id for r in final.select("doc_id").collect()} <= {i for i in range(100) if i % 5} and "shard" in final.columns
 
 
+def test_stages_keep_columns_that_are_named_like_their_own(spark, tmp_path):
+    import corpus_pipeline
+
+    texts = [prose(i, 60) for i in range(30)] + [None, "", " \n"]
+    rows = [(i, t, f"s{i % 2}", i * 10, f"of{i}", i / 4, i * 3, [i]) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, key long, of string, score double, "
+                                       "`a.b` long, row array<int>")
+    labelled = [(i, prose(100 + i, 60) + (" you zorgface" if i % 5 == 0 else "")) for i in range(100)]  # made-up insults
+    spark.createDataFrame(labelled, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(100)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, prose(500, 30))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    empty = docs.where("false")
+    for name, stage in corpus_pipeline.STAGES:
+        docs, empty = stage(spark, docs, str(tmp_path)).checkpoint(), stage(spark, empty, str(tmp_path))
+        got = [tuple(r)[:len(rows[0])] for r in docs.collect()]
+        assert docs.columns[:len(rows[0])] == ["doc_id", "text", "source", "key", "of", "score", "a.b", "row"], name
+        assert set(map(str, got)) <= set(map(str, rows)) and empty.count() == 0
+        if name != "mixing" and name != "sharding":
+            assert len(got) == len(rows), name
+
+
 def test_documents_without_an_id_are_told_apart(spark, tmp_path):
     import corpus_pipeline
 
@@ -84,7 +105,7 @@ def test_documents_without_an_id_are_told_apart(spark, tmp_path):
     spark.createDataFrame([(1, test)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     left = []
     for _, stage in corpus_pipeline.STAGES[:3]:
-        docs = stage(spark, docs, str(tmp_path)).localCheckpoint()
+        docs = stage(spark, docs, str(tmp_path)).checkpoint()
         left.append(sorted(r.text for r in docs.collect()))
     assert left == [sorted(t for _, t in rows[:-1]), sorted([*texts, rows[-2][1]]), sorted(texts)]
     assert {r.doc_id for r in docs.where(F.col("text") == texts[4]).collect()} == {7}
