@@ -3,10 +3,17 @@
 Toxic documents, near duplicates and documents that hold benchmark texts go;
 what remains is mixed to balanced source weights and dealt to shards of bounded
 size. ``run`` writes every stage before the next one reads it.
+
+Documents with a null or blank text are neither toxic nor similar to others, so
+they stay. Empty tables pass through every stage. Columns that no stage knows
+keep their values.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +25,17 @@ from keyspan.llm.tiling import contaminated
 from keyspan.llm.toxicity import labelled_texts, toxicity_scores, train_toxicity
 
 
+def keeping_columns(stage: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """``stage``, which keeps every column of its documents even if it has a column of that name itself."""
+    @wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        names = [c if c in ("doc_id", "text", "source") else f"column_{i}" for i, c in enumerate(docs.columns)]
+        return stage(spark, docs.toDF(*names), sf_dir).toDF(*docs.columns)
+
+    return run
+
+
+@keeping_columns
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier, trained on the labelled documents of ``sf_dir``, finds likelier clean than toxic."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
@@ -31,6 +49,7 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return docs.withColumn("key", F.coalesce(F.col("doc_id").cast("long"), unnamed))
 
 
+@keeping_columns
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates; repeated rows count as duplicates."""
     docs = _keyed(docs)
@@ -41,6 +60,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return (kept if first.where("count > 1").isEmpty() else kept.dropDuplicates(["key"])).drop("key")
 
 
+@keeping_columns
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no text of the benchmark in ``sf_dir``."""
     docs = _keyed(docs)
@@ -49,6 +69,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return docs.join(sent_if_small(found), F.col("key") == F.col("of"), "left_anti").drop("key")
 
 
+@keeping_columns
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents repeated by Poisson counts so that sources approach their target weights, in random order."""
     return mixed(docs)
