@@ -31,9 +31,9 @@ from pyspark.sql import functions as F
 from keyspan.llm.storage import stored
 from keyspan.llm.words import folded, mix, slices, words_of
 
-FREQUENT_WORDS = 1 << 17
-SHARD_TOKENS = 400_000
-PACKED_TOKENS = 500_000  # occurrences that a task sorts and packs at once
+FREQUENT_WORDS = 1 << 19
+SHARD_TOKENS = 600_000
+PACKED_TOKENS = 1_000_000  # occurrences that a task sorts and packs at once
 DISCOUNTED = 5
 ORDER = 3
 
@@ -345,7 +345,7 @@ def katz_scores(docs: DataFrame, learn: Column, frequent_words: int = FREQUENT_W
     texts, learnt = (int(top.column(c).to_numpy()[hashes == end].sum()) for c in ("occurrences", "learnt"))
     counts, hashes = np.concatenate([[learnt, learnt], counts[hashes != end]]), hashes[hashes != end]
     by_hash = np.argsort(hashes)
-    shared = Shared(hashes[by_hash], (by_hash + FIRST).astype(np.uint64), counts, np.maximum(1, -(-4 * counts // shard_tokens)).astype(np.uint64),
+    shared = Shared(hashes[by_hash], (by_hash + FIRST).astype(np.uint64), counts, np.maximum(1, -(-3 * counts // shard_tokens)).astype(np.uint64),
                     max(1, -(-int(totals["all"] or 0) // shard_tokens)))
     document_parts = -(-texts // DOCUMENTS_AT_ONCE) or 1
     known = spark.sparkContext.broadcast(tuple(shared))
