@@ -24,6 +24,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from keyspan.functions.instants import EPOCH_MILLIS, instant_text
 from keyspan.functions.text import with_words
 from keyspan.functions.votes import OUTCOME_VALID, OUTCOMES
+from keyspan.operators.ordered import ROWS_PER_BUCKET
 from keyspan.operators.records import filter_records, map_values, observe_counts, select_key
 from keyspan.plans import balances as batch_balances
 from keyspan.plans import colours as batch_colours
@@ -32,9 +33,10 @@ from keyspan.session import prepare, run_dir
 from keyspan.sources.logs import (BANK_TRANSACTIONS, COLOUR_VOTES, TEXT_LINES, USER_PROFILES,
                                   read_log, read_log_stream)
 from keyspan.streaming.folds import fold_stream_by_key, key_shard
-from keyspan.streaming.processors import AccountBalance, ColourCount, RunningCount, UserColour
+from keyspan.streaming.processors import AccountBalance, RunningCount, UserColour
 from keyspan.streaming.runner import (BATCH_ID, batch_partition_writer, file_sink, read_upserts,
                                       run_until_caught_up, state_partitions, upsert_sink)
+from keyspan.streaming.totals import read_totals, totals_writer
 
 # Lateness allowance for hourly counts: an hour is final once record time has
 # passed its end by this much; later records for it are dropped.
@@ -150,35 +152,36 @@ def valid_vote_log_writers(spark: SparkSession, source: str, work: str,
             file_sink(batch_colours.vote_quarantine(votes), p["quarantine"], p["ck_quarantine"])]
 
 
-def _colour_counts(spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None,
-                   shards: int | None, emit_unchanged: bool = False, coalesce: bool = False) -> DataFrame:
-    """The users of each colour after every vote, or once per micro-batch with ``coalesce``.
+def _colour_deltas(spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None,
+                   shards: int | None, emit_unchanged: bool = False) -> DataStreamWriter:
+    """What every vote takes from and adds to the colours, to be summed.
 
     Votes come from the landed log, which keeps their arrival order across micro-batches.
     """
     votes = batch_colours.valid_votes(read_log_stream(spark, source, COLOUR_VOTES, max_files_per_trigger))
     n = job_shards(spark, work, shards)
-    deltas = votes.select("*", key_shard("user", n)).groupBy("_shard").transformWithStateInPandas(
-        UserColour(emit_unchanged), outputStructType=UserColour.OUTPUT, outputMode="Append", timeMode="None")
-    return deltas.groupBy("colour").transformWithStateInPandas(
-        ColourCount(coalesce), outputStructType=ColourCount.OUTPUT, outputMode="Append", timeMode="None")
+    return votes.select("*", key_shard("user", n)).groupBy("_shard").transformWithStateInPandas(
+        UserColour(emit_unchanged), outputStructType=UserColour.OUTPUT, outputMode="Append", timeMode="None").writeStream
 
 
 def favourite_colour_writers(spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = None,
-                             shards: int | None = None, emit_unchanged: bool = False) -> list[DataStreamWriter]:
+                             shards: int | None = None, emit_unchanged: bool = False,
+                             rows_per_range: int = ROWS_PER_BUCKET) -> list[DataStreamWriter]:
     """Every change of a colour's user count to ``counts``, beside the outputs of ``valid_vote_log_writers``."""
-    counts = _colour_counts(spark, source, work, max_files_per_trigger, shards, emit_unchanged)
+    deltas = _colour_deltas(spark, source, work, max_files_per_trigger, shards, emit_unchanged)
+    write = totals_writer(f"{work}/table", "colour", "weight", "users", f"{work}/counts", ("seq", "weight"), rows_per_range)
     return [*valid_vote_log_writers(spark, source, work, max_files_per_trigger),
-            file_sink(counts, f"{work}/counts", f"{work}/ck_counts")]
+            deltas.option("checkpointLocation", f"{work}/ck_counts").foreachBatch(write)]
 
 
 def favourite_colour_snapshot_writers(spark: SparkSession, source: str, work: str,
                                       max_files_per_trigger: int | None = None,
                                       shards: int | None = None) -> list[DataStreamWriter]:
-    """The colour-count table, upserted into ``table``, beside the outputs of ``valid_vote_log_writers``."""
-    latest = _colour_counts(spark, source, work, max_files_per_trigger, shards, coalesce=True)
+    """The colour-count table, renewed in ``table``, beside the outputs of ``valid_vote_log_writers``."""
+    deltas = _colour_deltas(spark, source, work, max_files_per_trigger, shards)
     return [*valid_vote_log_writers(spark, source, work, max_files_per_trigger),
-            upsert_sink(latest, f"{work}/table", f"{work}/ck_table", output_mode="append")]
+            deltas.option("checkpointLocation", f"{work}/ck_table").foreachBatch(
+                totals_writer(f"{work}/table", "colour", "weight", "users"))]
 
 
 def favourite_colour_stream(spark: SparkSession, base_dir: str, emit_unchanged: bool = False) -> DataFrame:
@@ -206,7 +209,8 @@ def favourite_colour_snapshot_stream(spark: SparkSession, base_dir: str) -> Data
     work = run_dir(spark, "colour-table-stream")
     parts = sized_partitions(spark, base_dir, COLOUR_VOTES)
     run_until_caught_up(favourite_colour_snapshot_writers(spark, base_dir, work, shards=4 * parts), parts)
-    return read_upserts(spark, f"{work}/table", ["colour"], ["users"], [F.col("seq"), F.col("weight")])
+    table = read_totals(spark, f"{work}/table")
+    return spark.createDataFrame([], "colour string, users long") if table is None else table
 
 
 # --- bank balance ---------------------------------------------------------------

@@ -193,35 +193,6 @@ class UserColour(StatefulProcessor):
         pass
 
 
-class ColourCount(StatefulProcessor):
-    """Running sum of signed deltas per colour.
-
-    Emits ``seq, weight, colour, users`` for every delta, or with
-    ``coalesce`` only the colour's count after its last delta of the batch.
-    """
-
-    OUTPUT = "seq long, weight int, colour string, users long"
-
-    def __init__(self, coalesce: bool = False):
-        self.coalesce = coalesce
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.users = handle.getValueState("users", T.StructType([T.StructField("users", T.LongType())]))
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        df = _concat(rows).sort_values(["seq", "weight"], kind="stable")
-        prev = self.users.get()
-        start = prev[0] if prev is not None else 0
-        users = start + np.cumsum(df["weight"].to_numpy(dtype=np.int64))
-        self.users.update((int(users[-1]),))
-        out = pd.DataFrame({"seq": df["seq"].to_numpy(), "weight": df["weight"].to_numpy(dtype=np.int32),
-                            "colour": key[0], "users": users})
-        yield out.tail(1) if self.coalesce else out
-
-    def close(self) -> None:
-        pass
-
-
 class AccountBalance(StatefulProcessor):
     """Count, 64-bit balance and latest instant per account after every
     transaction, for a shard of accounts: input ``seq, key, amount, millis``;

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from keyspan.plans import balances, colours, profiles, words
 from keyspan.streaming import jobs
 from keyspan.streaming.runner import read_upserts, run_until_caught_up
+from keyspan.streaming.totals import read_totals, totals_writer
 
 from landing import land, publish, same
 
@@ -23,7 +24,7 @@ def test_streams_resume_and_equal_batch(spark, data_dir):
         lambda: jobs.bank_balance_writers(spark, landing, f"{work}/bb", max_files_per_trigger=1),
         lambda: jobs.transactions_ingest_writers(spark, landing, f"{work}/ti", max_files_per_trigger=1),
         lambda: jobs.user_table_writers(spark, landing, f"{work}/ut", max_files_per_trigger=1),
-        lambda: jobs.favourite_colour_writers(spark, landing, f"{work}/fc", max_files_per_trigger=1),
+        lambda: jobs.favourite_colour_writers(spark, landing, f"{work}/fc", max_files_per_trigger=1, rows_per_range=50),
     ]
     t = 1_700_000_000
     for i in range(3):
@@ -47,6 +48,24 @@ def test_streams_resume_and_equal_batch(spark, data_dir):
                  balances.transaction_quarantine(spark, src))
 
 
+def test_totals_carry_over_and_replay(spark):
+    """Amounts made up for the test; groups are cut into ranges of a few rows."""
+    work = tempfile.mkdtemp(prefix="keyspan-totals-")
+    write = totals_writer(f"{work}/t", "g", "n", "total", f"{work}/c", rows_per_range=7)
+    rows = [(i, "ab"[i % 3 == 0], i % 5 - 1) for i in range(90)]
+    for batch_id, (lo, hi) in enumerate([(0, 40), (40, 41), (41, 90)]):
+        batch = spark.createDataFrame([r for r in rows if lo <= r[0] < hi], "seq long, g string, n int")
+        write(batch, batch_id)
+        write(batch, batch_id)
+    totals, want = {"a": 0, "b": 0}, []
+    for seq, g, n in rows:
+        totals[g] += n
+        want.append((seq, g, n, totals[g]))
+    got = spark.read.parquet(f"{work}/c").select("seq", "g", "n", "total").orderBy("seq").collect()
+    assert [tuple(r) for r in got] == want
+    assert {r["g"]: r["total"] for r in read_totals(spark, f"{work}/t").collect()} == totals
+
+
 def test_replayed_batch_is_written_once(spark, data_dir):
     """Running a caught-up stream again adds nothing."""
     src = f"{data_dir}/sf0.001"
