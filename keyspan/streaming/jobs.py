@@ -34,8 +34,8 @@ from keyspan.sources.logs import (BANK_TRANSACTIONS, COLOUR_VOTES, TEXT_LINES, U
                                   read_log, read_log_stream)
 from keyspan.streaming.folds import fold_stream_by_key, key_shard
 from keyspan.streaming.processors import AccountBalance, RunningCount, UserColour
-from keyspan.streaming.runner import (BATCH_ID, batch_partition_writer, file_sink, read_upserts,
-                                      run_until_caught_up, state_partitions, upsert_sink)
+from keyspan.streaming.runner import (BATCH_ID, file_sink, read_upserts, run_until_caught_up, state_partitions,
+                                      upsert_sink, upsert_writer)
 from keyspan.streaming.totals import read_totals, totals_writer
 
 # Lateness allowance for hourly counts: an hour is final once record time has
@@ -79,7 +79,7 @@ def word_count_writers(spark: SparkSession, source: str, work: str,
     p = _paths(work, "counts", "bad", "ck_counts", "ck_bad")
     lines = read_log_stream(spark, source, TEXT_LINES, max_files_per_trigger)
     counts = (line_tokens(lines).groupBy("word").agg(F.count(F.lit(1)).alias("count")))
-    return [upsert_sink(counts, p["counts"], p["ck_counts"]),
+    return [upsert_sink(counts, p["counts"], p["ck_counts"], ["word"], [F.col("count")]),
             file_sink(bad_lines(lines), p["bad"], p["ck_bad"])]
 
 
@@ -269,7 +269,7 @@ def bank_balance_snapshot_writers(spark: SparkSession, source: str, work: str,
     agg = (batch_balances.account_transactions(log).groupBy("key")
            .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("amount").cast("long")).alias("b"),
                 F.max("millis").alias("t")))
-    return [upsert_sink(agg, p["table"], p["ck_table"]),
+    return [upsert_sink(agg, p["table"], p["ck_table"], ["key"], [F.col("n")]),
             file_sink(batch_balances.quarantine(log), p["quarantine"], p["ck_quarantine"])]
 
 
@@ -331,7 +331,7 @@ def user_table_writers(spark: SparkSession, source: str, work: str,
     changed key and micro-batch."""
     log = read_log_stream(spark, source, USER_PROFILES, max_files_per_trigger)
     return [log.writeStream.option("checkpointLocation", f"{work}/ck_table")
-            .foreachBatch(batch_partition_writer(f"{work}/table", _latest_in_batch))]
+            .foreachBatch(upsert_writer(f"{work}/table", ["key"], [F.col("seq")], _latest_in_batch))]
 
 
 def read_user_table(spark: SparkSession, work: str) -> DataFrame:

@@ -6,19 +6,25 @@ Output goes either to an append-only file sink (exactly once through the
 sink's own commit log) or through ``foreachBatch`` into a folder partitioned
 by micro-batch id: a replayed micro-batch overwrites its own partition, which
 makes the write idempotent, and readers see an upsert table by keeping the
-latest row per key.
+latest row per key. Every so often the rows that still count are written
+together, so that a reader needs only these and the micro-batches since.
 """
 
 from __future__ import annotations
 
-from typing import Callable, Iterable
+import uuid
+from typing import Callable, Iterable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 BATCH_ID = "batch_id"
 
+# Micro-batches of an upsert table from one compaction to the next.
+COMPACT_EVERY = 50
+
 
 def file_sink(df: DataFrame, path: str, checkpoint: str, name: str | None = None) -> DataStreamWriter:
     """Append to a Parquet folder, exactly once across restarts."""
@@ -38,11 +44,60 @@ def batch_partition_writer(path: str, prepare: Callable[[DataFrame], DataFrame]
     return write
 
 
-def upsert_sink(df: DataFrame, path: str, checkpoint: str, output_mode: str = "update",
-                prepare: Callable[[DataFrame], DataFrame] | None = None) -> DataStreamWriter:
-    """Upsert each micro-batch's rows into a batch-partitioned table folder."""
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def current_upserts(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of an upsert folder that may still count: the newest compacted ones and the micro-batches after them."""
+    batches, compactions = spark.read.parquet(path), _read_or_none(spark, f"{path}-compactions")
+    if compactions is None:
+        return batches
+    newest = compactions.orderBy(F.desc("upto"), "folder").first()
+    return (batches.where(F.col(BATCH_ID) > newest["upto"])
+            .unionByName(spark.read.parquet(f"{path}-compacted/{newest['folder']}")))
+
+
+def compact_upserts(spark: SparkSession, path: str, keys: list[str], order: Sequence[Column], upto: int) -> None:
+    """Write the latest row per key of the micro-batches up to ``upto`` together.
+
+    The new files count once the row that names them is written, after them; a
+    compaction that stops before that changes nothing. Deletes stay as rows.
+    """
+    latest = (current_upserts(spark, path).where(F.col(BATCH_ID) <= upto)
+              .groupBy(*keys).agg(F.max_by(F.struct("*"), F.struct(BATCH_ID, *order)).alias("_r")).select("_r.*"))
+    folder = uuid.uuid4().hex
+    latest.write.parquet(f"{path}-compacted/{folder}")
+    (spark.createDataFrame([(upto, folder)], "upto long, folder string").coalesce(1)
+     .write.mode("append").parquet(f"{path}-compactions"))
+
+
+def upsert_writer(path: str, keys: list[str], order: Sequence[Column] = (), prepare: Callable[[DataFrame], DataFrame] | None = None,
+                  compact_every: int = COMPACT_EVERY) -> Callable[[DataFrame, int], None]:
+    """``batch_partition_writer`` for a table with one row per ``keys``, compacted every so many micro-batches.
+
+    When a micro-batch begins, those before it are final, so they can be compacted then.
+    """
+    write = batch_partition_writer(path, prepare)
+
+    def write_and_compact(batch: DataFrame, batch_id: int) -> None:
+        if batch_id and batch_id % compact_every == 0:
+            compact_upserts(batch.sparkSession, path, keys, order, batch_id - 1)
+        write(batch, batch_id)
+
+    return write_and_compact
+
+
+def upsert_sink(df: DataFrame, path: str, checkpoint: str, keys: list[str], order: Sequence[Column] = (),
+                output_mode: str = "update") -> DataStreamWriter:
+    """Upsert each micro-batch's rows into a batch-partitioned table folder with one row per ``keys``; see ``read_upserts``."""
     return (df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-            .foreachBatch(batch_partition_writer(path, prepare)))
+            .foreachBatch(upsert_writer(path, keys, order)))
 
 
 def state_partitions(spark: SparkSession, rows: int, rows_per_partition: int = 1_000_000) -> int:
@@ -83,7 +138,7 @@ def read_upserts(spark: SparkSession, path: str, keys: list[str], columns: list[
                  order: list[Column] | None = None) -> DataFrame:
     """The current table of an upsert folder: the latest row per key, by
     micro-batch id and then ``order``."""
-    df = spark.read.parquet(path)
+    df = current_upserts(spark, path)
     rank = F.struct(F.col(BATCH_ID), *(order or []))
     rec = F.struct(*[F.col(c).alias(c) for c in columns])
     latest = df.groupBy(*keys).agg(F.max_by(rec, rank).alias("_r"))

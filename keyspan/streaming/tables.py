@@ -23,7 +23,8 @@ from keyspan.sources.logs import USER_PROFILES, USER_PURCHASES, log_path, read_l
 from keyspan.streaming.folds import key_shard, retractable_fold_stream_by_key
 from keyspan.streaming.jobs import job_shards, sized_partitions
 from keyspan.streaming.processors import LiveTable
-from keyspan.streaming.runner import BATCH_ID, file_sink, read_upserts, run_until_caught_up, upsert_sink
+from keyspan.streaming.runner import (BATCH_ID, batch_partition_writer, file_sink, read_upserts, run_until_caught_up,
+                                      upsert_sink)
 
 # Each group's count is kept in this many parts, so that a group of many users is no single task.
 COUNT_PARTS = 16
@@ -74,7 +75,7 @@ def user_segment_writers(spark: SparkSession, source: str, work: str, max_files_
     counts = retractable_fold_stream_by_key(
         deltas.select("seq", "weight", F.to_json("s").alias("segment"), "s.*"), "segment", ["seq", "weight"],
         lambda: 0, lambda users, _: users + 1, lambda users, _: users - 1, T.LongType(), n, emit_every=False)
-    return [upsert_sink(counts, f"{work}/segments", f"{work}/ck_segments", output_mode="append")]
+    return [upsert_sink(counts, f"{work}/segments", f"{work}/ck_segments", ["tier", "city", "part"], output_mode="append")]
 
 
 def read_user_segments(spark: SparkSession, work: str) -> DataFrame:
@@ -109,7 +110,8 @@ def enrichment_writers(spark: SparkSession, source: str, work: str, max_files_pe
         found = batch.select("seq", "key", "value", F.col("before").alias("profile")).distinct()
         return enrichment_outputs(found.withColumn("live", F.col("profile").isNotNull()))
 
-    return [upsert_sink(looked, f"{work}/enriched", f"{work}/ck_enriched", output_mode="append", prepare=outputs)]
+    return [looked.writeStream.option("checkpointLocation", f"{work}/ck_enriched")
+            .foreachBatch(batch_partition_writer(f"{work}/enriched", outputs))]
 
 
 def read_enriched(spark: SparkSession, work: str) -> DataFrame:

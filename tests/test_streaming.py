@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from keyspan.plans import balances, colours, profiles, words
 from keyspan.streaming import jobs
-from keyspan.streaming.runner import read_upserts, run_until_caught_up
+from keyspan.streaming.runner import current_upserts, read_upserts, run_until_caught_up, upsert_writer
 from keyspan.streaming.totals import read_totals, totals_writer
 
 from landing import land, publish, same
@@ -66,6 +66,25 @@ def test_totals_carry_over_and_replay(spark):
     assert {r["g"]: r["total"] for r in read_totals(spark, f"{work}/t").collect()} == totals
 
 
+def test_compacted_tables_read_the_same(spark):
+    """Rows made up for the test: later micro-batches replace and delete earlier rows."""
+    path = tempfile.mkdtemp(prefix="keyspan-upserts-") + "/table"
+    write = upsert_writer(path, ["key"], [F.col("seq")], compact_every=3)
+    want, schema = {}, "key string, value string, seq long"
+    for batch_id in range(8):
+        rows = [(f"k{i}", None if (i + batch_id) % 4 == 0 else f"v{batch_id}", batch_id) for i in range(batch_id % 3, 20, 3)]
+        write(spark.createDataFrame(rows, schema), batch_id)
+        want |= {k: (v, s) for k, v, s in rows}
+        if batch_id == 4:  # a compaction that stopped before its files were named
+            spark.createDataFrame([("k0", "stale", 99)], schema).write.parquet(f"{path}-compacted/stopped")
+        if batch_id in (3, 6):  # stopped after compacting, and run again
+            write(spark.createDataFrame(rows, schema), batch_id)
+        got = read_upserts(spark, path, ["key"], ["value", "seq"], [F.col("seq")])
+        assert {r["key"]: (r["value"], r["seq"]) for r in got.collect()} == want
+    assert {r[0] for r in current_upserts(spark, path).where("batch_id > 5").select("batch_id").distinct().collect()} == {6, 7}
+    assert current_upserts(spark, path).count() < spark.read.parquet(path).count()
+
+
 def test_replayed_batch_is_written_once(spark, data_dir):
     """Running a caught-up stream again adds nothing."""
     src = f"{data_dir}/sf0.001"
