@@ -9,6 +9,8 @@ partition, and ``mapInPandas`` walks the sorted rows in Arrow batches,
 carrying each key's accumulator across batch boundaries. Memory stays
 bounded by the batch size however many rows a key has; a key's rows are
 processed by one task, which is the price of a fold that cannot be merged.
+``mergeable_fold_by_key`` takes a merge step as well and spreads a key's rows
+over many tasks.
 
 ``retractable_fold_by_key`` applies an adder and a subtractor to signed
 deltas (``weight`` +1 or -1), the form table aggregates take.
@@ -20,8 +22,11 @@ from typing import Any, Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from keyspan.operators import ordered
+
 
 def fold_by_key(df: DataFrame, key: str, order: list[str], init: Callable[[], Any],
                 step: Callable[[Any, dict], Any], result_type: T.DataType,
@@ -68,6 +73,27 @@ def fold_by_key(df: DataFrame, key: str, order: list[str], init: Callable[[], An
     return ordered.mapInPandas(run, out_schema)
 
 
+def mergeable_fold_by_key(df: DataFrame, key: str, order: list[str], init: Callable[[], Any], step: Callable[[Any, dict], Any],
+                          merge: Callable[[Any, Any], Any], result_type: T.DataType,
+                          rows_per_range: int = ordered.ROWS_PER_BUCKET) -> DataFrame:
+    """The final accumulator of each key, as ``fold_by_key`` gives it, for folds with a ``merge`` step.
+
+    The rows are cut into ranges of the first column of ``order``, a whole
+    number. Ranges are folded apart, each from ``init()``, and the accumulators
+    of a key are merged in order: ``merge(earlier, later)`` must equal folding
+    the later range's records onto the earlier accumulator.
+    """
+    ranges = ordered.with_bucket(df, ordered.plan_buckets(df, order[0], rows_per_range), order[0])
+    part = F.struct(F.col(key).alias("key"), F.col(ordered.BUCKET).alias("range"))
+    parts = fold_by_key(ranges.withColumn("_part", part), "_part", order, init, step, result_type, emit_every=False)
+
+    def join(acc: Any, record: dict) -> Any:
+        return record["acc"] if acc is None else merge(acc, record["acc"])
+
+    return fold_by_key(parts.select(F.col("_part.key").alias(key), F.col("_part.range").alias("range"), "acc"), key, ["range"],
+                       lambda: None, join, result_type, emit_every=False)
+
+
 def retractable_fold_by_key(deltas: DataFrame, key: str, order: list[str], init: Callable[[], Any],
                             adder: Callable[[Any, dict], Any], subtractor: Callable[[Any, dict], Any],
                             result_type: T.DataType, weight: str = "weight",

@@ -14,19 +14,6 @@ from keyspan.sources.logs import LOGS, read_log
 HOUR_MS = 3_600_000
 
 
-def log_health(name: str, log: DataFrame) -> DataFrame:
-    """One row of figures for one log."""
-    return log.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("seq").alias("records"),
-        F.count(F.when(F.col("key").isNull(), 1)).alias("null_keys"),
-        F.count(F.when(F.col("value").isNull(), 1)).alias("null_values"),
-        F.count_distinct("key").alias("distinct_keys"),
-        F.min("log_time").alias("min_log_time"),
-        F.max("log_time").alias("max_log_time"),
-    ).select(F.lit(name).alias("table_name"), "*")
-
-
 def late_records(name: str, log: DataFrame, threshold_ms: int = HOUR_MS,
                  rows_per_bucket: int = ordered.ROWS_PER_BUCKET) -> DataFrame:
     """Records whose ``log_time`` trails the log's high mark so far by more than

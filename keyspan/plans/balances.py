@@ -48,14 +48,24 @@ def parse_transactions(log: DataFrame, on_error: str = "quarantine") -> DataFram
         dec = dec.filter(F.when(F.col("reason").isNull(), F.lit(True)).otherwise(F.raise_error(message)))
     elif on_error != "quarantine":
         raise ValueError(f"on_error must be 'quarantine' or 'fail', not {on_error!r}")
+    return accepted(dec)
+
+
+def accepted(dec: DataFrame) -> DataFrame:
+    """The valid transactions of a decoded log, in the form of ``parse_transactions``."""
     return (dec.filter(F.col("reason").isNull())
             .select("seq", "key", "name", "amount", "time",
                     F.timestamp_millis(F.col("millis")).alias("event_time"), "millis"))
 
 
+def rejected(dec: DataFrame) -> DataFrame:
+    """The invalid values of a decoded log: ``seq, key, value, reason``."""
+    return dec.filter(F.col("reason").isNotNull()).select("seq", "key", "value", "reason")
+
+
 def quarantine(log: DataFrame) -> DataFrame:
     """Non-null values that fail the strict check: ``seq, key, value, reason``."""
-    return decoded(log).filter(F.col("reason").isNotNull()).select("seq", "key", "value", "reason")
+    return rejected(decoded(log))
 
 
 def account_transactions(log: DataFrame) -> DataFrame:

@@ -62,12 +62,17 @@ def run_colour_aggregates(spark: SparkSession, base_dir: str, out_dir: str) -> d
 
 
 def run_bank_balance(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, str]:
-    """Bad transactions set aside; the balance table and its JSON records (key, value) written."""
+    """Bad transactions set aside; the balance table and its JSON records (key, value) written.
+
+    The log is decoded once, into a written copy that both outputs read; it keeps
+    the text only of values that are set aside.
+    """
     prepare(spark)
-    log = read_log(spark, base_dir, BANK_TRANSACTIONS)
+    dec = balances.decoded(read_log(spark, base_dir, BANK_TRANSACTIONS))
+    dec = materialize(dec.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value"))))
     out = {"quarantine": f"{out_dir}/quarantine", "table": f"{out_dir}/table", "balances": f"{out_dir}/balances"}
-    balances.quarantine(log).write.parquet(out["quarantine"])
-    balances.balances(balances.account_transactions(log)).write.parquet(out["table"])
+    balances.rejected(dec).write.parquet(out["quarantine"])
+    balances.balances(balances.accepted(dec).filter(F.col("key").isNotNull())).write.parquet(out["table"])
     balances.balance_records(spark.read.parquet(out["table"])).write.parquet(out["balances"])
     return out
 

@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keyspan.operators.folds import fold_by_key, retractable_fold_by_key
+from keyspan.operators.folds import fold_by_key, mergeable_fold_by_key, retractable_fold_by_key
 from keyspan.operators.tables import signed_deltas
 from keyspan.plans import balances as B
 from keyspan.plans import colours as C
@@ -32,3 +32,14 @@ def test_retractable_fold_gives_colour_lengths(spark, log):
                                   lambda acc, r: acc + len(r["colour"]), lambda acc, r: acc - len(r["colour"]),
                                   T.LongType(), emit_every=False)
     assert {r["colour"]: r["acc"] for r in res.collect()} == {"blue": 4, "green": 5, "red": 6}
+
+
+def test_mergeable_fold_equals_the_serial_one(spark):
+    """Texts joined in order, which depends on every place; one key has most rows."""
+    rows = [(i * 7 % 1000, "hot" if i % 10 else f"k{i % 30}", str(i % 10)) for i in range(1000)]
+    df = spark.createDataFrame(rows, "seq long, key string, value string")
+    fold = ("key", ["seq"], lambda: "", lambda acc, r: acc + r["value"])
+    serial = fold_by_key(df, *fold, T.StringType(), emit_every=False)
+    for rows_per_range in (40, 5000):
+        mergeable = mergeable_fold_by_key(df, *fold, lambda a, b: a + b, T.StringType(), rows_per_range)
+        assert sorted(map(tuple, mergeable.collect())) == sorted(map(tuple, serial.collect()))

@@ -1,11 +1,14 @@
 """Streams over logs that land in several files, stopped and restarted."""
 
+import datetime as dt
 import os
 import tempfile
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from keyspan.plans import balances, colours, profiles, words
+from keyspan.sources.logs import LOG_SCHEMA
 from keyspan.streaming import jobs
 from keyspan.streaming.runner import current_upserts, read_upserts, run_until_caught_up, upsert_writer
 from keyspan.streaming.totals import read_totals, totals_writer
@@ -150,3 +153,20 @@ def test_final_hours_equal_the_batch_counts(spark, data_dir):
     src = f"{data_dir}/odd"
     got, want = jobs.word_count_hourly_stream(spark, src), words.word_count_hourly(spark, src)
     assert got.count() > 0 and got.exceptAll(want).count() == 0
+
+
+def test_records_of_final_hours_are_dropped(spark):
+    """Lines made up for the test: one for ten o'clock lands after record time has passed noon and the allowance."""
+    landing, work = tempfile.mkdtemp(prefix="keyspan-landing-"), tempfile.mkdtemp(prefix="keyspan-streams-")
+    files = [[(1, "a b", "10:05"), (2, "a", "10:40")], [(3, "a", "10:50"), (4, "c", "16:00")],
+             [(5, "a late", "10:55"), (6, "c", "15:10"), (7, "d", "20:00")], [(8, "e", "20:10")]]
+    for i, lines in enumerate(files):
+        rows = [(seq, None, text, dt.datetime.fromisoformat(f"2026-03-01T{at}:00+00:00")) for seq, text, at in lines]
+        name = f"{landing}/.text_lines-{i}.parquet.tmp"
+        table = spark.createDataFrame(rows, LOG_SCHEMA).toArrow()
+        pq.write_table(table, name)
+        publish(name, 1_700_000_000 + i)
+        run_until_caught_up(jobs.word_count_hourly_writers(spark, landing, work, max_files_per_trigger=1))
+    got = {(r["window_start"].hour, r["word"]): r["count"] for r in spark.read.parquet(f"{work}/hourly").withColumn(
+        "window_start", F.col("window_start").cast("timestamp_ntz")).collect()}
+    assert got == {(10, "a"): 3, (10, "b"): 1, (15, "c"): 1, (16, "c"): 1}
