@@ -2,7 +2,8 @@
 
     python -m keyspan <job> <logs folder> <output folder>
 
-``job`` is one of word_count, favourite_colour, bank_balance, enrichment.
+``job`` is one of word_count, favourite_colour, colour_aggregates, bank_balance,
+enrichment, tier_revenue and erasure.
 """
 
 from __future__ import annotations

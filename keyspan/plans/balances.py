@@ -352,7 +352,7 @@ def bank_balance_upsert_merge(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- SQL statements of the same results (DuckDB dialect, logs as views) -----
 
 # Strict decoding of every non-null value, with the reason it fails (if any).
-_DECODE_SQL = r"""
+DECODE_SQL = r"""
 WITH r AS (SELECT seq, key, value, CASE WHEN json_valid(value) THEN json_type(value) END AS jt
            FROM bank_transactions WHERE value IS NOT NULL),
 f AS (SELECT seq, key, value, jt,
@@ -401,24 +401,24 @@ SELECT key, CAST(count(*) AS BIGINT) AS count, CAST(sum(amount) AS BIGINT) AS ba
        {_time_text_sql('max(ms)')} AS time
 FROM ak GROUP BY key"""
 
-BANK_BALANCE_SQL = _DECODE_SQL + _BALANCE_SQL
+BANK_BALANCE_SQL = DECODE_SQL + _BALANCE_SQL
 
-BANK_BALANCE_CHANGELOG_SQL = _DECODE_SQL + f"""
+BANK_BALANCE_CHANGELOG_SQL = DECODE_SQL + f"""
 , run AS (SELECT seq, key,
                  count(*) OVER w AS n, sum(amount) OVER w AS b, max(ms) OVER w AS t
           FROM ak WINDOW w AS (PARTITION BY key ORDER BY seq ROWS UNBOUNDED PRECEDING))
 SELECT seq, key, CAST(n AS BIGINT) AS count, CAST(b AS BIGINT) AS balance, {_time_text_sql('t')} AS time FROM run"""
 
-TRANSACTIONS_PARSE_SQL = _DECODE_SQL + """
+TRANSACTIONS_PARSE_SQL = DECODE_SQL + """
 SELECT seq, key, name, amount, time, CAST(epoch_ms(ms) AS TIMESTAMPTZ) AS event_time FROM tx"""
 
-TRANSACTION_QUARANTINE_SQL = _DECODE_SQL + "SELECT seq, key, value, reason FROM c WHERE reason IS NOT NULL"
+TRANSACTION_QUARANTINE_SQL = DECODE_SQL + "SELECT seq, key, value, reason FROM c WHERE reason IS NOT NULL"
 
-BALANCE_JSON_EXPORT_SQL = _DECODE_SQL + f"""
+BALANCE_JSON_EXPORT_SQL = DECODE_SQL + f"""
 , bal AS ({_BALANCE_SQL})
 SELECT key, '{{"count":' || count || ',"balance":' || balance || ',"time":"' || time || '"}}' AS value FROM bal"""
 
-LATE_TRANSACTIONS_SQL = _DECODE_SQL + """
+LATE_TRANSACTIONS_SQL = DECODE_SQL + """
 , prior AS (SELECT seq, key, ms,
                    greatest(coalesce(max(ms) OVER (PARTITION BY key ORDER BY seq
                                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0), 0) AS rep
@@ -427,7 +427,7 @@ SELECT seq, key, CAST(epoch_ms(ms) AS TIMESTAMPTZ) AS event_time, CAST(epoch_ms(
        CAST(rep - ms AS BIGINT) AS lateness_ms
 FROM prior WHERE ms < rep"""
 
-OVERDRAWN_ACCOUNTS_SQL = _DECODE_SQL + """
+OVERDRAWN_ACCOUNTS_SQL = DECODE_SQL + """
 , run AS (SELECT seq, key, amount, sum(amount) OVER (PARTITION BY key ORDER BY seq ROWS UNBOUNDED PRECEDING) AS b FROM ak)
 SELECT key, min(seq) FILTER (WHERE b < 0) AS first_negative_seq, CAST(min(b) AS BIGINT) AS min_balance,
        CAST(sum(amount) AS BIGINT) AS balance
@@ -438,14 +438,14 @@ _DAYS_SQL = """
                   CAST(sum(amount) AS BIGINT) AS net_amount FROM ak GROUP BY ALL)
 """
 
-ACCOUNT_DAILY_TOTALS_SQL = _DECODE_SQL + _DAYS_SQL + "SELECT key, day, transactions, net_amount FROM days"
+ACCOUNT_DAILY_TOTALS_SQL = DECODE_SQL + _DAYS_SQL + "SELECT key, day, transactions, net_amount FROM days"
 
-ACCOUNT_DAILY_CLOSING_BALANCE_SQL = _DECODE_SQL + _DAYS_SQL + """
+ACCOUNT_DAILY_CLOSING_BALANCE_SQL = DECODE_SQL + _DAYS_SQL + """
 SELECT key, day, transactions,
        CAST(sum(net_amount) OVER (PARTITION BY key ORDER BY day ROWS UNBOUNDED PRECEDING) AS BIGINT) AS closing_balance
 FROM days"""
 
-TOP_ACCOUNTS_BY_TURNOVER_SQL = _DECODE_SQL + """
+TOP_ACCOUNTS_BY_TURNOVER_SQL = DECODE_SQL + """
 , t AS (SELECT key, CAST(sum(abs(CAST(amount AS BIGINT))) AS BIGINT) AS turnover, CAST(count(*) AS BIGINT) AS transactions
         FROM ak GROUP BY key)
 SELECT CAST(row_number() OVER (ORDER BY turnover DESC, key) AS INTEGER) AS rank, key, turnover, transactions
@@ -456,11 +456,11 @@ SELECT key, value, CAST(count(*) AS BIGINT) AS copies, min(seq) AS first_seq, ma
 FROM bank_transactions WHERE key IS NOT NULL AND value IS NOT NULL
 GROUP BY key, value HAVING count(*) >= 2"""
 
-ACCOUNT_NAME_CONFLICTS_SQL = _DECODE_SQL + """
+ACCOUNT_NAME_CONFLICTS_SQL = DECODE_SQL + """
 SELECT key, list_sort(list(DISTINCT name)) AS names, CAST(count(*) AS BIGINT) AS records
 FROM ak GROUP BY key HAVING count(DISTINCT name) >= 2"""
 
-ACCOUNT_ACTIVITY_SESSIONS_SQL = _DECODE_SQL + """
+ACCOUNT_ACTIVITY_SESSIONS_SQL = DECODE_SQL + """
 , prev AS (SELECT key, ms, amount, seq, lag(ms) OVER (PARTITION BY key ORDER BY ms, seq) AS p FROM ak),
 s AS (SELECT *, sum(CASE WHEN p IS NULL OR ms - p > 1800000 THEN 1 ELSE 0 END)
                 OVER (PARTITION BY key ORDER BY ms, seq ROWS UNBOUNDED PRECEDING) AS sid FROM prev)
@@ -468,14 +468,14 @@ SELECT key, CAST(epoch_ms(min(ms)) AS TIMESTAMPTZ) AS session_start, CAST(epoch_
        CAST(count(*) AS BIGINT) AS transactions, CAST(sum(amount) AS BIGINT) AS net_amount
 FROM s GROUP BY key, sid"""
 
-BALANCE_AS_OF_SQL = _DECODE_SQL.replace(
+BALANCE_AS_OF_SQL = DECODE_SQL.replace(
     "FROM bank_transactions WHERE value IS NOT NULL",
     "FROM bank_transactions WHERE value IS NOT NULL"
     " AND seq <= (SELECT quantile_disc(seq, 0.5) FROM bank_transactions)") + _BALANCE_SQL
 
 BANK_BALANCE_UPSERT_MERGE_SQL = BANK_BALANCE_SQL
 
-BALANCE_RECORD_CHANGELOG_SQL = _DECODE_SQL + f"""
+BALANCE_RECORD_CHANGELOG_SQL = DECODE_SQL + f"""
 , run AS (SELECT seq, key,
                  count(*) OVER w AS n, sum(amount) OVER w AS b, max(ms) OVER w AS t
           FROM ak WINDOW w AS (PARTITION BY key ORDER BY seq ROWS UNBOUNDED PRECEDING))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from keyspan.operators.tables import latest_per_key
 from keyspan.plans import balances, colours, enrichment, words
+from keyspan.plans.erasure import run_erasure
 from keyspan.session import materialize, prepare, run_dir
 from keyspan.sources.logs import (BANK_TRANSACTIONS, COLOUR_VOTES, LOG_SCHEMA, TEXT_LINES, USER_PROFILES,
                                   USER_PURCHASES, read_log)
@@ -145,4 +146,5 @@ JOBS = {
     "bank_balance": run_bank_balance,
     "enrichment": run_enrichment,
     "tier_revenue": run_tier_revenue,
+    "erasure": run_erasure,
 }

@@ -10,7 +10,7 @@ and an incrementally merged stored table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyspan.functions.text import with_words
@@ -18,7 +18,7 @@ from keyspan.operators import ordered
 from keyspan.operators.records import flat_map_values
 from keyspan.operators.merge import StoredTable, merge_additive
 from keyspan.operators.selection import lower_median
-from keyspan.session import prepare, run_dir, written
+from keyspan.session import materialize, prepare, run_dir, written
 from keyspan.sources.codecs import decode_count_records, encode_count_records
 from keyspan.sources.logs import TEXT_LINES, read_log
 
@@ -77,6 +77,38 @@ def hourly_counts(lines: DataFrame) -> DataFrame:
     return toks.groupBy("window_start", "word").agg(F.count(F.lit(1)).alias("count"))
 
 
+def trending_words(lines: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` words of each day that stand out most against all earlier days:
+    ``day, rank, word, count, earlier_count, score``.
+
+    A word trends when its share of the day's words is above its share of all
+    earlier ones; ``score`` is the log-likelihood ratio of the two shares. Days are
+    UTC days of record time, and the first one has nothing to compare with. The
+    running sums see one row per word and day, and the ranking keeps ``k`` words of
+    each task before it shuffles.
+    """
+    split = with_words(lines.filter(F.col("value").isNotNull()).select("log_time", "value"))
+    daily = (split.select(F.to_date("log_time").alias("day"), F.explode("words").alias("word")).filter("word <> ''")
+             .groupBy("day", "word").agg(F.count(F.lit(1)).alias("count")))
+    daily = materialize(daily)
+    before = (Window.unboundedPreceding, -1)
+    # One row per calendar day, so this order fits one task.
+    totals = daily.groupBy("day").agg(F.sum("count").alias("_n")).select(
+        "day", "_n", F.sum("_n").over(Window.orderBy("day").rowsBetween(*before)).alias("_m"))
+    earlier = F.coalesce(F.sum("count").over(Window.partitionBy("word").orderBy("day").rowsBetween(*before)), F.lit(0))
+    words = daily.withColumn("earlier_count", earlier).join(totals.filter("_m > 0"), "day")
+    a, b, n, m = (F.col(c) for c in ("count", "earlier_count", "_n", "_m"))
+    exact = [c.cast("decimal(19,0)") for c in (a, b, n, m)]
+
+    def part(seen: Column, of: Column) -> Column:
+        return seen * F.ln(seen / (of * (a + b).cast("double") / (n + m)))
+
+    score = 2 * (part(a, n) + F.when(b > 0, part(b, m)).otherwise(0.0))
+    ranked = words.filter(exact[0] * exact[3] > exact[1] * exact[2]).select("day", "word", "count", "earlier_count", score.alias("score"))
+    rank = F.row_number().over(Window.partitionBy("day").orderBy(F.desc("score"), "word"))
+    return ranked.withColumn("rank", rank).filter(F.col("rank") <= k).select("day", "rank", "word", "count", "earlier_count", "score")
+
+
 def distinct_words_estimate(tokens: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of the number of distinct words (fixed memory)."""
     return tokens.agg(F.approx_count_distinct("word", rsd=rsd).cast("double").alias("distinct_words"))
@@ -130,6 +162,11 @@ def word_count_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     return hourly_counts(read_log(spark, base_dir, TEXT_LINES))
 
 
+def trending_words_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    prepare(spark)
+    return trending_words(read_log(spark, base_dir, TEXT_LINES))
+
+
 def word_distinct_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     prepare(spark)
     return distinct_words_estimate(line_tokens(read_log(spark, base_dir, TEXT_LINES)))
@@ -202,5 +239,16 @@ WORD_COUNT_HOURLY_SQL = _WORDS_SQL + """
 SELECT date_trunc('hour', log_time) AS window_start, word, CAST(count(*) AS BIGINT) AS count
 FROM w GROUP BY ALL"""
 
+TRENDING_WORDS_DAILY_SQL = _WORDS_SQL + """
+, d AS (SELECT CAST(log_time AS DATE) AS day, word, count(*) AS a FROM w WHERE word <> '' GROUP BY ALL),
+totals AS (SELECT day, sum(a) AS n, sum(sum(a)) OVER (ORDER BY day) - sum(a) AS m FROM d GROUP BY day),
+x AS (SELECT day, word, a, sum(a) OVER (PARTITION BY word ORDER BY day) - a AS b, n, m FROM d JOIN totals USING (day)),
+s AS (SELECT day, word, CAST(a AS BIGINT) AS count, CAST(b AS BIGINT) AS earlier_count,
+             2 * (a * ln(a / (n * CAST(a + b AS DOUBLE) / (n + m)))
+                  + CASE WHEN b > 0 THEN b * ln(b / (m * CAST(a + b AS DOUBLE) / (n + m))) ELSE 0 END) AS score
+      FROM x WHERE m > 0 AND a * m > b * n)
+SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY score DESC, word) AS INTEGER) AS rank, word, count, earlier_count, score
+FROM s QUALIFY rank <= 20"""
+
 WORD_COUNT_TOPIC_EXPORT_SQL = _WORDS_SQL + """
 SELECT encode(word) AS key, unhex(lpad(printf('%x', count), 16, '0')) AS value FROM wc"""

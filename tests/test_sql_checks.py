@@ -2,7 +2,7 @@
 
 import pytest
 
-from keyspan.plans import audit, balances, colours, enrichment, jobs, profiles, words
+from keyspan.plans import audit, balances, colours, enrichment, erasure, jobs, profiles, statements, words
 from keyspan.streaming import jobs as streams
 from keyspan.streaming import tables
 
@@ -44,6 +44,10 @@ CHECKS = [
     (balances.account_activity_sessions, balances.ACCOUNT_ACTIVITY_SESSIONS_SQL),
     (balances.balance_as_of, balances.BALANCE_AS_OF_SQL),
     (balances.bank_balance_upsert_merge, balances.BANK_BALANCE_UPSERT_MERGE_SQL),
+    (statements.balance_reconciliation, statements.BALANCE_RECONCILIATION_SQL),
+    (statements.closing_balance_corrections, statements.CLOSING_BALANCE_CORRECTIONS_SQL),
+    (words.trending_words_daily, words.TRENDING_WORDS_DAILY_SQL),
+    (erasure.deleted_user_erasure, erasure.DELETED_USER_ERASURE_SQL),
     (enrichment.user_purchase_enrichment, enrichment.USER_PURCHASE_ENRICHMENT_SQL),
     (enrichment.enrich_purchases_inner, enrichment.ENRICH_PURCHASES_INNER_SQL),
     (enrichment.enrich_purchases_left, enrichment.ENRICH_PURCHASES_LEFT_SQL),
