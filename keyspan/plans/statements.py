@@ -53,28 +53,33 @@ def closing_corrections(log: DataFrame, tx: DataFrame) -> DataFrame:
     transaction is first seen in the statement of its own day or, if that is
     closed, of the latest day that any record had reached by then; the balances
     of both readings are running sums over one row per account and day. Only the
-    first ``seq`` of each calendar day of the log reaches Spark's driver. ``seq``
-    is compared as a double, which is exact below 2^53.
+    first ``seq`` of each calendar day of the log reaches Spark's driver.
     """
     days = (log.groupBy(F.to_date("log_time").alias("day")).agg(F.min("seq").alias("seq"))
             .filter("day is not null").orderBy("seq").collect())
-    reached = []
+    # For each range of seq the latest day reached before it, then the days reached within it.
+    least, ranges, latest = -(1 << 63), [[(-(1 << 63), None)]], None
     for d in days:
-        if not reached or d.day > reached[-1].day:
-            reached.append(d)
-    open_day = ordered.with_bucket(
+        if latest is None or d.day > latest:
+            if float(d.seq) != float(ranges[-1][-1][0]):
+                ranges.append([(least, latest)])
+            ranges[-1].append((d.seq, d.day))
+            latest = d.day
+    reached = F.array(*(F.array(*(F.struct(F.lit(seq).cast("long").alias("seq"), F.lit(day).cast("date").alias("day")) for seq, day in r))
+                        for r in ranges))
+    entries = ordered.with_bucket(
         tx.select("seq", "key", F.to_date("event_time").alias("day"), F.col("amount").cast("long").alias("amount")),
-        ordered.RangeBuckets(tuple(d.seq for d in reached)), "seq")
-    latest = F.array(*(F.lit(day).cast("date") for day in [None, *(d.day for d in reached)]))
-    stated = F.greatest("day", F.get(latest, F.col(ordered.BUCKET).cast("int")))
+        ordered.RangeBuckets(tuple(r[1][0] for r in ranges[1:])), "seq")
+    within = F.filter(F.get(reached, F.col(ordered.BUCKET).cast("int")), lambda r: r.seq <= F.col("seq"))
+    entries = entries.withColumn("stated", F.greatest("day", F.array_max(within).getField("day")))
 
     def entry(day, dated, shown, in_time):
         return F.struct(day.alias("day"), *(F.when(c, F.col("amount")).alias(n) for c, n in ((dated, "dated"), (shown, "shown"))),
                         in_time.alias("in_time"))
 
     yes, no = F.lit(True), F.lit(False)
-    day = F.col("day")
-    entries = open_day.select("key", "amount", F.explode(F.array(
+    day, stated = F.col("day"), F.col("stated")
+    entries = entries.select("key", "amount", F.explode(F.array(
         entry(day, yes, no, day == stated), entry(stated, no, yes, no))).alias("e")).select("key", "e.*")
     per_day = entries.groupBy("key", "day").agg(
         F.sum("dated").alias("dated"), F.sum("shown").alias("shown"), F.count("dated").alias("n_dated"),
@@ -83,7 +88,7 @@ def closing_corrections(log: DataFrame, tx: DataFrame) -> DataFrame:
     run = per_day.select("key", "day", "n_dated", F.when(F.col("in_time"), F.sum("shown").over(upto)).alias("published_balance"),
                          F.sum("dated").over(upto).alias("closing_balance"),
                          (F.sum("n_dated").over(upto) - F.sum("n_shown").over(upto)).alias("late_transactions"))
-    closed = F.col("day") < F.lit(reached[-1].day if reached else None).cast("date")
+    closed = F.col("day") < F.lit(latest).cast("date")
     return (run.filter(closed & (F.col("n_dated") > 0) & ~F.col("published_balance").eqNullSafe(F.col("closing_balance")))
             .drop("n_dated"))
 

@@ -193,6 +193,84 @@ class UserColour(StatefulProcessor):
         pass
 
 
+class MemberSpend(StatefulProcessor):
+    """What each member bought since joining, for a shard of users; arrival order does not matter.
+
+    Input ``seq, key, value, update, cents``, each ``seq`` once: profile records
+    (``update``; a null ``value`` ends the membership) and priced purchases. Output
+    is one row per user of the micro-batch, with a null ``since_seq`` if the user
+    is no member. State per user: the last deletion, the positions of the profile
+    records since, the newest profile and the totals; beside it, one part per
+    micro-batch with the user's purchases since that deletion. The parts are read
+    again only when the start of a membership moves.
+    """
+
+    OUTPUT = "key string, since_seq long, profile string, purchases long, spent_cents long"
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        key, whole, packed = T.StructField("key", T.StringType()), T.LongType(), T.BinaryType()
+        self.users = handle.getMapState("users", T.StructType([key]), T.StructType(
+            [T.StructField("profile", T.StringType()), T.StructField("profiles", packed)]
+            + [T.StructField(n, whole) for n in ("deleted", "purchases", "cents", "first_part", "next_part")]))
+        self.parts = handle.getMapState("parts", T.StructType([key, T.StructField("part", whole)]),
+                                        T.StructType([T.StructField("bought", packed)]))
+
+    def _recount(self, user: str, first: int, end: int, deleted: int, since: int) -> tuple[int, int, int]:
+        """Purchases and cents after ``since`` in the stored parts, and the first part still needed."""
+        n, cents, needed = 0, 0, end
+        for part in range(first, end):
+            stored = self.parts.getValue((user, part))
+            if stored is None:
+                continue
+            bought = np.frombuffer(stored[0], np.int64).reshape(2, -1)
+            left = bought[:, bought[0] > deleted]
+            if left.shape[1] == 0:
+                self.parts.removeKey((user, part))
+                continue
+            if left.shape != bought.shape:
+                self.parts.updateValue((user, part), (left.tobytes(),))
+            needed = min(needed, part)
+            counted = left[1, left[0] > since]
+            n, cents = n + len(counted), cents + int(counted.sum())
+        return n, cents, needed
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        df = _concat(rows).sort_values(["key", "seq"], kind="stable")
+        keys, values = df["key"].to_numpy(dtype=object), df["value"].to_numpy(dtype=object)
+        seqs, cents, update = df["seq"].to_numpy(np.int64), df["cents"].to_numpy(np.int64), df["update"].to_numpy(bool)
+        has = df["value"].notna().to_numpy()
+        never, out = np.iinfo(np.int64).max, []
+        for s, e in zip(*_runs(keys)):
+            user, at = keys[s], slice(s, e)
+            profile, packed, deleted, n, spent, first, end = self.users.getValue((user,)) or (None, b"", -never, 0, 0, 0, 0)
+            profiles = np.frombuffer(packed, np.int64)
+            before = (deleted, profiles.min(initial=never))
+            deleted = int(seqs[at][update[at] & ~has[at]].max(initial=deleted))
+            added = np.flatnonzero(update[at] & has[at]) + s
+            if len(added) and seqs[added[-1]] > profiles.max(initial=-never):
+                profile = values[added[-1]]
+            profiles = np.r_[profiles, seqs[added]]
+            profiles = profiles[profiles > deleted]
+            since = int(profiles.min(initial=never))
+            if (deleted, since) != before:
+                n, spent, first = self._recount(user, first, end, deleted, since)
+            new = ~update[at] & (seqs[at] > deleted)
+            if new.any():
+                bought = np.stack([seqs[at][new], cents[at][new]])
+                self.parts.updateValue((user, end), (bought.tobytes(),))
+                end += 1
+                counted = bought[1, bought[0] > since]
+                n, spent = n + len(counted), spent + int(counted.sum())
+            profile = profile if len(profiles) else None
+            self.users.updateValue((user,), (profile, profiles.tobytes(), deleted, n, spent, first, end))
+            out.append((user, since if len(profiles) else None, profile, n, spent))
+        found = pd.DataFrame(out, columns=["key", "since_seq", "profile", "purchases", "spent_cents"], dtype=object)
+        yield found.astype({"since_seq": "Int64", "purchases": "int64", "spent_cents": "int64"})
+
+    def close(self) -> None:
+        pass
+
+
 class AccountBalance(StatefulProcessor):
     """Count, 64-bit balance and latest instant per account after every
     transaction, for a shard of accounts: input ``seq, key, amount, millis``;

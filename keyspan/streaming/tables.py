@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from keyspan.functions.profiles import profile_field
+from keyspan.functions.purchases import purchase_cents, purchase_problem
 from keyspan.operators.lookup import lookup_join
 from keyspan.operators.tables import changes_of, signed_deltas
 from keyspan.plans.enrichment import enrichment_outputs
@@ -22,7 +23,7 @@ from keyspan.session import prepare, run_dir
 from keyspan.sources.logs import USER_PROFILES, USER_PURCHASES, log_path, read_log_stream
 from keyspan.streaming.folds import key_shard, retractable_fold_stream_by_key
 from keyspan.streaming.jobs import job_shards, sized_partitions
-from keyspan.streaming.processors import LiveTable
+from keyspan.streaming.processors import LiveTable, MemberSpend
 from keyspan.streaming.runner import (BATCH_ID, batch_partition_writer, file_sink, read_upserts, run_until_caught_up,
                                       upsert_sink)
 
@@ -129,6 +130,44 @@ def user_purchase_enrichment_stream(spark: SparkSession, base_dir: str) -> DataF
     return read_enriched(spark, work)
 
 
+# --- what current members have spent ------------------------------------------------
+
+def member_spend_writers(spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = None,
+                         shards: int | None = None) -> list[DataStreamWriter]:
+    """Members with their purchases since joining, upserted into ``members`` (see ``read_members``); unreadable purchases to
+    ``quarantine``.
+
+    Only the order of ``seq`` counts: a profile or purchase that arrives late
+    changes the totals as if it had come in its place. A purchase that is
+    delivered again counts once.
+    """
+    purchases = read_log_stream(spark, source, USER_PURCHASES, max_files_per_trigger).filter("value is not null")
+    profiles = read_log_stream(spark, source, USER_PROFILES, max_files_per_trigger)
+    bad = purchases.select("seq", "key", "value", purchase_problem(F.col("value")).alias("reason")).filter("reason is not null")
+    priced = (purchases.select("seq", "key", F.lit(None).cast("string").alias("value"), F.lit(False).alias("update"),
+                               purchase_cents(F.col("value")).alias("cents"))
+              .filter("key is not null and cents is not null").dropDuplicates(["seq"]))
+    changes = profiles.filter("key is not null").select("seq", "key", "value", F.lit(True).alias("update"), F.lit(0).cast("long").alias("cents"))
+    spent = (priced.unionByName(changes).select("*", key_shard("key", job_shards(spark, work, shards))).groupBy("_shard")
+             .transformWithStateInPandas(MemberSpend(), outputStructType=MemberSpend.OUTPUT, outputMode="Append", timeMode="None"))
+    return [upsert_sink(spent, f"{work}/members", f"{work}/ck_members", ["key"], output_mode="append"),
+            file_sink(bad.dropDuplicates(["seq"]), f"{work}/quarantine", f"{work}/ck_quarantine")]
+
+
+def read_members(spark: SparkSession, work: str) -> DataFrame:
+    """``key, since_seq, profile, purchases, spent_cents`` of the users who are members now."""
+    users = read_upserts(spark, f"{work}/members", ["key"], ["since_seq", "profile", "purchases", "spent_cents"])
+    return users.filter("since_seq is not null")
+
+
+def member_spend_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    prepare(spark)
+    work = run_dir(spark, "member-spend-stream")
+    parts = sized_partitions(spark, base_dir, USER_PROFILES, USER_PURCHASES)
+    run_until_caught_up(member_spend_writers(spark, base_dir, work, shards=4 * parts), parts)
+    return read_members(spark, work)
+
+
 # --- orders looked up by an id inside the record --------------------------------
 
 def order_enrichment_writers(spark: SparkSession, source: str, tables: str, work: str,
@@ -169,6 +208,16 @@ WITH s AS (SELECT seq, key, value IS NOT NULL AS live,
 l AS (SELECT *, row_number() OVER (PARTITION BY key ORDER BY seq DESC) = 1 AS latest FROM s)
 SELECT tier, city, count(*) FILTER (WHERE latest) AS users FROM l WHERE live GROUP BY ALL"""
 
+MEMBER_SPEND_SQL = r"""
+WITH u AS (SELECT key, coalesce(max(seq) FILTER (WHERE value IS NULL), -1) AS deleted FROM user_profiles WHERE key IS NOT NULL GROUP BY key),
+m AS (SELECT p.key, min(p.seq) AS since_seq, arg_max(p.value, p.seq) AS profile
+      FROM user_profiles p JOIN u ON u.key = p.key AND p.seq > u.deleted GROUP BY p.key),
+b AS (SELECT DISTINCT seq, key, regexp_extract(value, '(?s)^order-[0-9]+: ([0-9]+) x .+ @ ([0-9]+)\.([0-9]{2})$', ['q', 'p', 'c']) AS x
+      FROM user_purchases WHERE value IS NOT NULL)
+SELECT m.key, since_seq, profile, count(b.seq) AS purchases,
+       CAST(coalesce(sum(CAST(x.q AS HUGEINT) * CAST(x.p || x.c AS HUGEINT)), 0) AS BIGINT) AS spent_cents
+FROM m LEFT JOIN b ON b.key = m.key AND b.seq > since_seq AND x.q <> '' GROUP BY ALL"""
+
 ORDER_ENRICHMENT_SQL = """
 SELECT o_orderkey, o_custkey, o_totalprice, c_custkey IS NOT NULL AS known_customer, c_name AS customer,
        c_mktsegment AS segment, n_name AS nation

@@ -75,6 +75,7 @@ CHECKS = [
     (tables.user_profile_changelog_stream, profiles.USER_PROFILE_CHANGELOG_SQL),
     (tables.user_segment_counts_stream, tables.USER_SEGMENT_COUNTS_SQL),
     (tables.user_purchase_enrichment_stream, enrichment.USER_PURCHASE_ENRICHMENT_SQL),
+    (tables.member_spend_stream, tables.MEMBER_SPEND_SQL),
     (tables.order_enrichment_stream, tables.ORDER_ENRICHMENT_SQL),
 ]
 

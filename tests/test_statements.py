@@ -5,6 +5,8 @@ import json
 import random
 from collections import defaultdict, deque
 
+import pytest
+
 from keyspan.plans import erasure, profiles, statements
 from keyspan.plans.balances import account_daily_closing_balance, account_transactions
 from keyspan.sources.logs import USER_PROFILES, USER_PURCHASES, read_log
@@ -67,12 +69,14 @@ def test_retries_count_once_and_misspelt_keys_belong_to_their_account(log):
     assert sorted(map(tuple, got.collect())) == [("A", [" a ", "A"], 1, 15, 15), ("B", ["b"], 0, None, 7)]
 
 
-def test_closed_days_change_by_late_transactions(log):
+@pytest.mark.parametrize("start", [0, 1 << 60])  # above 2^53, neighbouring positions are one double
+def test_closed_days_change_by_late_transactions(log, start):
     day = [dt.datetime(2026, 3, d, 12, tzinfo=dt.timezone.utc) for d in range(1, 5)]
     d1, d2 = "2026-03-01T10:00:00Z", "2026-03-02T10:00:00Z"
-    records = log([(1, "A", transaction(10, time=d1), day[0]), (2, "B", None, day[1]), (3, "A", transaction(5, time=d1), day[0]),
+    records = [(1, "A", transaction(10, time=d1), day[0]), (2, "B", None, day[1]), (3, "A", transaction(5, time=d1), day[0]),
                    (4, "A", transaction(1, time=d2), day[1]), (5, "C", transaction(2, time=d1), day[1]),
-                   (6, "D", transaction(3, time=d2), day[1]), (7, "D", transaction(3, time="2026-03-03T00:00:00Z"), day[2])])
+                   (6, "D", transaction(3, time=d2), day[1]), (7, "D", transaction(3, time="2026-03-03T00:00:00Z"), day[2])]
+    records = log([(start + r[0], *r[1:]) for r in records])
     first, second = dt.date(2026, 3, 1), dt.date(2026, 3, 2)
     assert rows(statements.closing_corrections(records, account_transactions(records))) == [
         ("A", first, 10, 15, 1), ("C", first, None, 2, 1)]

@@ -4,7 +4,7 @@ import random
 import tempfile
 
 from keyspan.plans import balances, colours, enrichment, profiles
-from keyspan.sources.logs import read_log
+from keyspan.sources.logs import LOG_SCHEMA, read_log
 from keyspan.streaming import jobs, tables
 from keyspan.streaming.runner import run_until_caught_up
 
@@ -56,3 +56,33 @@ def test_approvals_equal_a_plain_account_book(spark):
     tx = spark.createDataFrame(rows, "seq long, key string, amount int")
     assert sorted(tuple(r) for r in balances.withdrawal_approvals(tx).collect()) == want
     assert [r[3:] for r in want[-4:]] == [(False, 0), (True, 100), (False, 100), (True, 40)]
+
+
+def test_member_totals_do_not_depend_on_arrival(spark, tmp_path):
+    """Purchases and profiles made up at random, landed in any order and partly twice."""
+    rng = random.Random(3)
+    records = [(i, rng.choice("abcd"), rng.random() < 0.3, rng.random() < 0.4, rng.randint(1, 9)) for i in range(300)]
+    want, bad = {}, set()
+    for seq, key, update, odd, n in records:
+        if update and odd:
+            want.pop(key, None)
+        elif update:
+            since, _, bought, cents = want.get(key, (seq, None, 0, 0))
+            want[key] = (since, f"tier={n}", bought, cents)
+        elif odd:
+            bad.add(seq)
+        elif key in want:
+            since, profile, bought, cents = want[key]
+            want[key] = (since, profile, bought + 1, cents + 250 * n)
+    rng.shuffle(records)
+    for i in range(3):
+        part = records[i * 100:(i + 1) * 100]
+        profile_rows = [(s, k, None if odd else f"tier={n}", None) for s, k, update, odd, n in part if update]
+        purchase_rows = [(s, k, "gift" if odd else f"order-{s}: {n} x jam @ 2.50", None)
+                         for s, k, update, odd, n in part + records[:i * 100:3] if not update]
+        for name, rows in (("user_profiles", profile_rows), ("user_purchases", purchase_rows)):
+            spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/in/{name}-{i}.parquet")
+        run_until_caught_up(tables.member_spend_writers(spark, f"{tmp_path}/in", f"{tmp_path}/out", shards=3))
+    got = {r.key: tuple(r)[1:] for r in tables.read_members(spark, f"{tmp_path}/out").collect()}
+    assert got == want
+    assert sorted(r.seq for r in spark.read.parquet(f"{tmp_path}/out/quarantine").collect()) == sorted(bad)
