@@ -32,14 +32,15 @@ from keyspan.llm.storage import stored
 from keyspan.llm.words import folded, mix, slices, words_of
 
 FREQUENT_WORDS = 1 << 19
-SHARD_TOKENS = 600_000
+SHARD_TOKENS = 800_000
 PACKED_TOKENS = 1_000_000  # occurrences that a task sorts and packs at once
 DISCOUNTED = 5
 ORDER = 3
 
 START, END, FIRST = 0, 1, 2  # codes of the text's start and end, and of the most frequent word
 RARE = np.uint64(1 << 48)  # marks the codes of all other words, 48 bits of their hashes
-DOCUMENTS_AT_ONCE = 50_000  # whose sums one task adds up
+SUMS = 4_000_000  # of documents over shards, that one task adds up
+SUMS_AT_ONCE = 500_000  # of these that are in memory together
 _END_HASH = 0x1F3D5B79
 
 
@@ -86,8 +87,17 @@ def _steps(x: np.ndarray) -> np.ndarray:
     return np.diff(x, prepend=x.dtype.type(0))
 
 
+def _ranked(x: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of ``x``, which are below ``most``, ascending, and the place of each value among them."""
+    if most > 8 * len(x):
+        return np.unique(x, return_inverse=True)
+    there = np.zeros(most, bool)
+    there[x] = True
+    return np.flatnonzero(there), np.cumsum(there)[x] - 1
+
+
 def _by_shard(shard: np.ndarray, pack, known: bool) -> pa.RecordBatch:
-    """One row for each shard with what ``pack`` makes of its positions; ``known`` marks counts of pairs."""
+    """One row for each shard with what ``pack`` makes of its positions; ``known`` marks counts of pairs, null sums of texts."""
     order = np.argsort(shard, kind="stable")
     edges = np.append(np.flatnonzero(np.diff(shard[order], prepend=-1)), len(shard))
     blobs = [pack(order[a:b]) for a, b in zip(edges[:-1], edges[1:], strict=True)]
@@ -98,12 +108,29 @@ def _by_shard(shard: np.ndarray, pack, known: bool) -> pa.RecordBatch:
 def _shard_rows(shared: Shared, w, count, doc, docs, before) -> pa.RecordBatch:
     """Occurrences of ``w`` after the tokens ``before`` (the nearest first), packed by shard.
 
-    ``doc`` counts into ``docs``, an array of (id, learns).
+    ``doc`` counts into ``docs``, an array of (id, learns). Each shard is told only of the documents it has tokens of.
     """
     order = np.argsort(before[0], kind="stable")
     w, count, doc, (v, *far) = w[order], count[order], doc[order], [b[order] for b in before]
-    return _by_shard(shared.shard(far[0], v, w), lambda at: _pack(
-        [_steps(v[at]), w[at], count[at][w[at] >= RARE], doc[at], _steps(docs[0]), docs[1], *(f[at] for f in far)]), False)
+
+    def pack(at: np.ndarray) -> bytes:
+        of, place = _ranked(doc[at].astype(np.int64), len(docs[0]))
+        return _pack([_steps(v[at]), w[at], count[at][w[at] >= RARE], place.astype(np.uint64), _steps(docs[0][of]), docs[1][of],
+                      *(f[at] for f in far)])
+
+    return _by_shard(shared.shard(far[0], v, w), pack, False)
+
+
+def _text_sums(shared: Shared, w, doc, ids, learns) -> pa.RecordBatch:
+    """What needs no context, for each text: its tokens, and of the frequent ones those known and the logarithms of their counts."""
+    frequent = w < RARE
+    count = shared.counts[w[frequent].astype(np.int64)]
+    sums = [np.bincount(doc.astype(np.int64), minlength=len(ids)).astype(np.uint64),
+            np.bincount(doc[frequent].astype(np.int64), count > 0, len(ids)).astype(np.uint64),
+            np.bincount(doc[frequent].astype(np.int64), np.log10(count + 1), len(ids)).view(np.uint64)]
+    return pa.record_batch([pa.array([int(mix(ids[:1])[0] % np.uint64(shared.shards))], pa.int32()),
+                            pa.array([_pack([ids, learns, *sums])], pa.binary()), pa.array([None], pa.bool_())],
+                           names=["shard", "blob", "known"])
 
 
 def _tokens(batches, shared: Shared, reach: int):
@@ -224,9 +251,12 @@ class _Grams:
     def __init__(self, batches, shared: Shared, order: int):
         reach = max(2, order - 1)
         none = np.zeros(0, np.uint64)
-        parts, known, base, shard = [[none] * (5 + reach)], [[none] * 4], 0, -1
+        parts, known, texts, base, shard = [[none] * (5 + reach)], [[none] * 4], [[none] * 5], 0, -1
         for batch in batches:
             for shard, blob, counts in zip(*(batch.column(c).to_pylist() for c in ("shard", "blob", "known")), strict=True):
+                if counts is None:
+                    texts.append(_unpack(blob, 5))
+                    continue
                 if counts:
                     known.append(_unpack(blob, 4))
                     continue
@@ -238,7 +268,9 @@ class _Grams:
                 base += len(ids)
         w, count, doc, ids, learns, *before = (np.concatenate(x) for x in zip(*parts, strict=True))
         pair_v, pair_w, pair_learnt, pair_count = (np.concatenate(x) for x in zip(*known, strict=True))
+        self.texts = [np.concatenate(x) for x in zip(*texts, strict=True)]
         self.doc, self.ids, self.learns = doc.astype(np.int64), ids.view(np.int64), learns.astype(bool)
+        self.rare = w >= RARE
         learnt = self.learns[self.doc]
 
         # Pairs that begin with a token cut into pieces have the counts that were sent, the others those found here.
@@ -347,20 +379,21 @@ def katz_scores(docs: DataFrame, learn: Column, frequent_words: int = FREQUENT_W
     by_hash = np.argsort(hashes)
     shared = Shared(hashes[by_hash], (by_hash + FIRST).astype(np.uint64), counts, np.maximum(1, -(-3 * counts // shard_tokens)).astype(np.uint64),
                     max(1, -(-int(totals["all"] or 0) // shard_tokens)))
-    document_parts = -(-texts // DOCUMENTS_AT_ONCE) or 1
+    document_parts = -(-min(texts * shared.shards, int(totals["all"] or 0)) // SUMS) or 1
     known = spark.sparkContext.broadcast(tuple(shared))
 
     def frequent_tokens(batches):
         def pieces():
             base = 0
             for w, doc, (ids, learns), before in _tokens(batches, Shared(*known.value), reach):
-                on = w < RARE
-                yield w[on], doc[on] + np.uint64(base), ids, learns, *(b[on] for b in before)
+                yield w, doc + np.uint64(base), ids, learns, *before
                 base += len(ids)
 
         base = 0
         for w, doc, ids, learns, *before in _gathered(pieces()):
-            yield _shard_rows(Shared(*known.value), w, np.zeros(len(w), np.uint64), doc - np.uint64(base), (ids, learns), before)
+            doc, on = doc - np.uint64(base), w < RARE
+            yield _text_sums(Shared(*known.value), w, doc, ids, learns)
+            yield _shard_rows(Shared(*known.value), w[on], np.zeros(on.sum(), np.uint64), doc[on], (ids, learns), [b[on] for b in before])
             base += len(ids)
 
     far = [f"before{k}" for k in range(1, reach + 1)]
@@ -413,9 +446,6 @@ def katz_scores(docs: DataFrame, learn: Column, frequent_words: int = FREQUENT_W
         sharded = sharded.unionByName(stored(pairs.mapInArrow(send_pairs, packed), "cut-pairs"))
     sharded = sharded.repartitionById(shared.shards, "shard")
 
-    def blobs(batches):
-        return [b.as_py() for batch in batches for b in batch.column("blob")]
-
     names = [f"n{r}" for r in range(DISCOUNTED + 2)]
 
     def counts_of_counts(batches):
@@ -436,29 +466,41 @@ def katz_scores(docs: DataFrame, learn: Column, frequent_words: int = FREQUENT_W
         factors = [_discounts(level["counts"]) for level in first.column("all")[0].as_py()]
         grams = _Grams(chain([first], batches), Shared(*known.value), order)
         value = grams.log10(single, factors) if total else np.zeros(len(grams.doc))
-        ids, at = np.unique(grams.ids, return_inverse=True)
-        doc = at[grams.doc]
-        learns = np.zeros(len(ids), bool)
-        learns[at] = grams.learns
-        sums = [np.bincount(doc, x, minlength=len(ids)) for x in (None, grams.count > 0, np.log10(grams.count + 1), value)]
-        on = np.flatnonzero(sums[0] > 0)
-        part = (mix(ids[on].view(np.uint64)) % np.uint64(document_parts)).astype(np.int64)
-        columns = [learns.astype(np.uint64), sums[0].astype(np.uint64), sums[1].astype(np.uint64),
-                   sums[2].view(np.uint64), sums[3].view(np.uint64)]
-        parts = [on[part == k] for k in range(document_parts)]
+        own, own_learns, n, frequent, logs = grams.texts
+        ids, at = np.unique(np.append(grams.ids, own.view(np.int64)), return_inverse=True)
+        learns = np.zeros(len(ids), np.uint64)
+        learns[at] = np.append(grams.learns, own_learns)
+        doc, own = at[:len(grams.ids)][grams.doc[grams.rare]], at[len(grams.ids):]
+        count = grams.count[grams.rare]
+        columns = [learns, np.bincount(own, n, len(ids)).astype(np.uint64),
+                   (np.bincount(own, frequent, len(ids)) + np.bincount(doc, count > 0, len(ids))).astype(np.uint64),
+                   (np.bincount(own, logs.view(float), len(ids)) + np.bincount(doc, np.log10(count + 1), len(ids))).view(np.uint64),
+                   np.bincount(at[:len(grams.ids)][grams.doc], value, len(ids)).view(np.uint64)]
+        part = (mix(ids.view(np.uint64)) % np.uint64(document_parts)).astype(np.int64)
+        parts = np.split(np.argsort(part, kind="stable"), np.cumsum(np.bincount(part, minlength=document_parts))[:-1])
         yield pa.record_batch([pa.array(range(document_parts), pa.int32()),
                                pa.array([_pack([_steps(ids[p].view(np.uint64)), *(c[p] for c in columns)]) for p in parts],
                                         pa.binary())], names=["shard", "blob"])
 
+    def merged(sums):
+        ids, learns, *sums = (np.concatenate(x) for x in zip(*sums, strict=True))
+        ids, first, at = np.unique(ids, return_index=True, return_inverse=True)
+        return ids, learns[first], *(np.bincount(at, x, len(ids)) for x in sums)
+
     def add_up(batches):
-        found = [_unpack(b, 6) for b in blobs(batches)]
-        if found:
-            ids, learns, *sums = (np.concatenate(x) for x in zip(*([np.cumsum(f[0], dtype=np.uint64), *f[1:]] for f in found),
-                                                                 strict=True))
-            ids, first, at = np.unique(ids.view(np.int64), return_index=True, return_inverse=True)
-            sums = [np.bincount(at, x) for x in (*sums[:2], *(x.view(np.float64) for x in sums[2:]))]
+        held, rows = [], 0
+        for batch in batches:
+            for blob in batch.column("blob"):
+                ids, learns, *whole, logs, value = _unpack(blob.as_py(), 6)
+                held.append((np.cumsum(ids, dtype=np.uint64).view(np.int64), learns, *(x.astype(float) for x in whole),
+                             logs.view(float), value.view(float)))
+                rows += len(ids)
+                if rows > SUMS_AT_ONCE:
+                    held, rows = [merged(held)], 0
+        if held:
+            ids, learns, *sums = merged(held)
             base = sums[2] - sums[0] * np.log10(total + types + 1)
-            yield pa.record_batch([pa.array(ids), pa.array(learns[first] == 0), *(pa.array(x.astype(np.int64)) for x in sums[:2]),
+            yield pa.record_batch([pa.array(ids), pa.array(learns == 0), *(pa.array(x.astype(np.int64)) for x in sums[:2]),
                                    pa.array(np.full(len(ids), total)), pa.array(base), pa.array(sums[3])],
                                   names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 

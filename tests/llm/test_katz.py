@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from keyspan.llm.katz import _discounts, _unigrams, _weights, katz_scores
+from keyspan.llm.katz import Shared, _discounts, _shard_rows, _unigrams, _unpack, _weights, katz_scores
 from tests.llm.conftest import prose
 
 
@@ -94,3 +94,16 @@ def test_longer_contexts_back_off_level_by_level(spark):
             expected = sum(math.log10(probability(tuple(t[max(0, i - order + 1):i]), t[i])) for i in range(1, len(t)))
             assert math.isclose(found[order][d], expected, rel_tol=1e-6), (order, sizes, d)
     assert found[2] != found[3] != found[4]
+
+
+def test_shards_know_only_their_own_documents():
+    """A shard's share of the documents must not grow with the number of documents."""
+    n, none = 5_000, np.zeros(0, np.uint64)
+    shared = Shared(none, none, np.ones(n + 2, np.int64), np.ones(n + 2, np.uint64), 50)
+    token = np.arange(2, n + 2, dtype=np.uint64)
+    ids = np.arange(n, dtype=np.uint64) * np.uint64(3)
+    rows = _shard_rows(shared, token, np.zeros(n, np.uint64), np.arange(n, dtype=np.uint64), (ids, ids % np.uint64(2)), [token, token])
+    found = [_unpack(blob, 7) for blob in rows.column("blob").to_pylist()]
+    assert all(len(docs) == len(w) for _, w, _, _, docs, *_ in found)
+    told = {(int(w), int(np.cumsum(docs)[d]), int(learns[d])) for _, ws, _, doc, docs, learns, _ in found for w, d in zip(ws, doc.astype(int))}
+    assert told == {(i + 2, 3 * i, i % 2) for i in range(n)}
