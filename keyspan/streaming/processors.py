@@ -82,9 +82,12 @@ class LiveTable(StatefulProcessor):
 class Fold(StatefulProcessor):
     """A caller's fold over the records of each key, for a shard of keys; see ``keyspan.streaming.folds``.
 
-    State: one accumulator per key.
+    Records become Python objects, and results are returned, ``ROWS_AT_ONCE`` at a
+    time, however many a key has. State: one accumulator per key.
     """
 
+    ROWS_AT_ONCE = 10_000
+
     def __init__(self, key: str, order: list[str], init: Callable[[], Any], step: Callable[[Any, dict], Any],
                  result_type: T.DataType, emit_every: bool):
         self.key, self.order, self.first, self.step = key, order, init, step
@@ -97,22 +100,29 @@ class Fold(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         df = _concat(rows).sort_values([self.key, *self.order], kind="stable")
-        records = df.to_dict("records")
-        results: list[Any] = []
-        starts, ends = _runs(df[self.key].to_numpy(dtype=object))
-        for s, e in zip(starts, ends):
-            k = (records[s][self.key],)
-            held = self.acc.getValue(k)
-            if held is None:
-                acc = self.first()
-            else:
-                acc = held[0] if self.fields is None else dict(zip(self.fields, held[0]))
-            for record in records[s:e]:
+        keys = df[self.key].to_numpy(dtype=object)
+        starts, ends = _runs(keys)
+        first, last = np.zeros(len(df), bool), np.zeros(len(df), bool)
+        first[starts], last[ends - 1] = True, True
+        acc = None
+        for at in range(0, len(df), self.ROWS_AT_ONCE):
+            part = df.iloc[at:at + self.ROWS_AT_ONCE]
+            results: list[Any] = []
+            for i, record in enumerate(part.to_dict("records"), at):
+                if first[i]:
+                    acc = self._held(keys[i])
                 acc = self.step(acc, record)
                 results.append(acc)
-            self.acc.updateValue(k, (acc if self.fields is None else tuple(acc[f] for f in self.fields),))
-        df = df.assign(acc=pd.Series(results, index=df.index, dtype=object))
-        yield df if self.emit_every else df.iloc[ends - 1]
+                if last[i]:
+                    self.acc.updateValue((keys[i],), (acc if self.fields is None else tuple(acc[f] for f in self.fields),))
+            part = part.assign(acc=pd.Series(results, index=part.index, dtype=object))
+            yield part if self.emit_every else part[last[at:at + self.ROWS_AT_ONCE]]
+
+    def _held(self, key: str) -> Any:
+        held = self.acc.getValue((key,))
+        if held is None:
+            return self.first()
+        return held[0] if self.fields is None else dict(zip(self.fields, held[0]))
 
     def close(self) -> None:
         pass

@@ -3,9 +3,13 @@
 import random
 import tempfile
 
+import pandas as pd
+from pyspark.sql import types as T
+
 from keyspan.plans import balances, colours, enrichment, profiles
 from keyspan.sources.logs import LOG_SCHEMA, read_log
 from keyspan.streaming import jobs, tables
+from keyspan.streaming.processors import Fold
 from keyspan.streaming.runner import run_until_caught_up
 
 from compare import duck, spark_rows, sql_rows
@@ -58,6 +62,23 @@ def test_approvals_equal_a_plain_account_book(spark):
     assert [r[3:] for r in want[-4:]] == [(False, 0), (True, 100), (False, 100), (True, 40)]
 
 
+def test_streamed_folds_hold_few_records_at_once():
+    """Records made up for the test: one key has most of them, and its results come in parts."""
+    class Store(dict):
+        getValue, updateValue = dict.get, dict.__setitem__
+
+    fold = Fold("key", ["seq"], lambda: 0, lambda total, r: total + r["n"], T.LongType(), True)
+    fold.acc = Store({("a",): (1000,)})
+    n = 3 * fold.ROWS_AT_ONCE
+    rows = pd.DataFrame({"seq": range(n), "key": ["ab"[i % 50 == 0] for i in range(n)], "n": 1})
+    parts = list(fold.handleInputRows(None, iter([rows[n // 2:], rows[:n // 2]]), None))
+    assert max(map(len, parts)) <= fold.ROWS_AT_ONCE
+    got = pd.concat(parts)
+    totals = rows.groupby("key").cumcount() + 1 + 1000 * (rows["key"] == "a")
+    assert got.sort_values("seq")["acc"].tolist() == totals.tolist()
+    assert fold.acc == {("a",): (1000 + n * 49 // 50,), ("b",): (n // 50,)}
+
+
 def test_member_totals_do_not_depend_on_arrival(spark, tmp_path):
     """Purchases and profiles made up at random, landed in any order and partly twice."""
     rng = random.Random(3)
