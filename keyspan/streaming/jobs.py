@@ -24,7 +24,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from keyspan.functions.instants import EPOCH_MILLIS, instant_text
 from keyspan.functions.text import with_words
 from keyspan.functions.votes import OUTCOME_VALID, OUTCOMES
-from keyspan.operators.ordered import ROWS_PER_BUCKET
+from keyspan.operators.ordered import ROWS_PER_BUCKET, plan_buckets
 from keyspan.operators.records import filter_records, map_values, observe_counts, select_key
 from keyspan.plans import balances as batch_balances
 from keyspan.plans import colours as batch_colours
@@ -33,10 +33,10 @@ from keyspan.session import prepare, run_dir
 from keyspan.sources.logs import (BANK_TRANSACTIONS, COLOUR_VOTES, TEXT_LINES, USER_PROFILES,
                                   read_log, read_log_stream)
 from keyspan.streaming.folds import fold_stream_by_key, key_shard
-from keyspan.streaming.processors import AccountBalance, RunningCount, UserColour
+from keyspan.streaming.processors import AccountBalance, UserColour
 from keyspan.streaming.runner import (BATCH_ID, file_sink, read_upserts, run_until_caught_up, state_partitions,
                                       upsert_sink, upsert_writer)
-from keyspan.streaming.totals import read_totals, totals_writer
+from keyspan.streaming.totals import read_totals, totals_writer, write_running_totals
 
 # Lateness allowance for hourly counts: an hour is final once record time has
 # passed its end by this much; later records for it are dropped.
@@ -90,25 +90,27 @@ def word_count_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_upserts(spark, f"{work}/counts", ["word"], ["count"], [F.col("count")])
 
 
-def word_count_changelog_writers(spark: SparkSession, source: str, work: str,
-                                 max_files_per_trigger: int | None = None,
-                                 shards: int | None = None) -> list[DataStreamWriter]:
-    """Every word occurrence with the word's new running count, appended to ``changes``."""
+def word_count_changelog_writers(spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = None,
+                                 rows_per_range: int = ROWS_PER_BUCKET) -> list[DataStreamWriter]:
+    """Every word occurrence with the word's new running count, appended to ``changes``; null lines to ``bad``.
+
+    The counts of all words so far are kept in ``table``.
+    """
     p = _paths(work, "changes", "bad", "ck_changes", "ck_bad")
     lines = read_log_stream(spark, source, TEXT_LINES, max_files_per_trigger)
-    n = job_shards(spark, work, shards)
-    toks = line_tokens(lines)
-    changes = toks.select("*", key_shard("word", n)).groupBy("_shard").transformWithStateInPandas(
-        RunningCount(), outputStructType=RunningCount.OUTPUT, outputMode="Append", timeMode="None")
-    return [file_sink(changes, p["changes"], p["ck_changes"]),
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_running_totals(line_tokens(batch).select("seq", "pos", "word"), batch_id, plan_buckets(batch, "seq", rows_per_range),
+                             "word", ["seq", "pos"], {"count": ("count", "*")}, f"{work}/table", p["changes"])
+
+    return [lines.writeStream.option("checkpointLocation", p["ck_changes"]).foreachBatch(write),
             file_sink(bad_lines(lines), p["bad"], p["ck_bad"])]
 
 
 def word_count_changelog_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     prepare(spark)
     work = run_dir(spark, "word-changes-stream")
-    parts = sized_partitions(spark, base_dir, TEXT_LINES)
-    run_until_caught_up(word_count_changelog_writers(spark, base_dir, work, shards=4 * parts), parts)
+    run_until_caught_up(word_count_changelog_writers(spark, base_dir, work))
     return spark.read.parquet(f"{work}/changes").select("seq", "pos", "word", "count")
 
 

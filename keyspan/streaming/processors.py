@@ -128,36 +128,6 @@ class Fold(StatefulProcessor):
         pass
 
 
-class RunningCount(StatefulProcessor):
-    """Running occurrence count per word, for a shard of words.
-
-    Input ``seq, pos, word``; output ``seq, pos, word, count`` for every row.
-    State: one count per word (a map inside the shard).
-    """
-
-    OUTPUT = "seq long, pos int, word string, count long"
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.n = handle.getMapState("n", T.StructType([T.StructField("word", T.StringType())]),
-                                    T.StructType([T.StructField("n", T.LongType())]))
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        df = _concat(rows).sort_values(["word", "seq", "pos"], kind="stable")
-        words = df["word"].to_numpy(dtype=object)
-        counts = df.groupby("word", sort=False).cumcount().to_numpy(dtype=np.int64) + 1
-        for s, e in zip(*_runs(words)):
-            k = (words[s],)
-            prev = self.n.getValue(k)
-            if prev is not None:
-                counts[s:e] += prev[0]
-            self.n.updateValue(k, (int(counts[e - 1]),))
-        yield pd.DataFrame({"seq": df["seq"].to_numpy(), "pos": df["pos"].to_numpy(dtype=np.int32),
-                            "word": words, "count": counts})
-
-    def close(self) -> None:
-        pass
-
-
 class UserColour(StatefulProcessor):
     """Users' current colours, for a shard of users; emits signed deltas
     ``seq, weight, colour``.

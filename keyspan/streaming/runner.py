@@ -135,10 +135,12 @@ def run_until_caught_up(writers: Iterable[DataStreamWriter],
 
 
 def read_upserts(spark: SparkSession, path: str, keys: list[str], columns: list[str],
-                 order: list[Column] | None = None) -> DataFrame:
+                 order: list[Column] | None = None, before: int | None = None) -> DataFrame:
     """The current table of an upsert folder: the latest row per key, by
-    micro-batch id and then ``order``."""
+    micro-batch id and then ``order``; with ``before`` as it was when that micro-batch began."""
     df = current_upserts(spark, path)
+    if before is not None:
+        df = df.where(F.col(BATCH_ID) < before)
     rank = F.struct(F.col(BATCH_ID), *(order or []))
     rec = F.struct(*[F.col(c).alias(c) for c in columns])
     latest = df.groupBy(*keys).agg(F.max_by(rec, rank).alias("_r"))

@@ -1,9 +1,11 @@
-"""Running totals of a stream whose groups are few or very large.
+"""Running totals of a stream, also where single groups are very large.
 
 A micro-batch is summed with the batch operator ``running_totals``: a group with
 many rows is cut into ranges that are summed side by side, and the ranges'
-totals give each range its offset. One number per group is carried from one
-micro-batch to the next, in a small table that each micro-batch writes anew.
+totals give each range its offset. The totals of every group are carried from one
+micro-batch to the next: few groups in a small table that each micro-batch writes
+anew (``totals_writer``), many in one to which it adds the groups it changed
+(``write_running_totals``).
 
 A replayed micro-batch starts from the same totals and overwrites what it wrote
 before, so every record counts once.
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 
 from keyspan.operators import ordered
 from keyspan.session import materialize
-from keyspan.streaming.runner import BATCH_ID
+from keyspan.streaming.runner import BATCH_ID, read_upserts, upsert_writer
 
 
 def read_totals(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
@@ -57,3 +59,38 @@ def totals_writer(path: str, key: str, amount: str, total: str, changes: str | N
         new.write.mode("overwrite").parquet(f"{path}/{BATCH_ID}={batch_id}")
 
     return write
+
+
+def _totals_before(spark: SparkSession, path: str, key: str, names: list[str], batch_id: int) -> DataFrame | None:
+    try:
+        old = read_upserts(spark, path, [key], names, before=batch_id)
+    except AnalysisException as e:
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+    return old.withColumnsRenamed({n: f"_old_{n}" for n in names})
+
+
+def write_running_totals(rows: DataFrame, batch_id: int, ranges: ordered.RangeBuckets, key: str, order: list[str],
+                         measures: dict[str, tuple[str, str]], path: str, changes: str,
+                         finish: Callable[[DataFrame], DataFrame] = lambda running: running) -> None:
+    """Write the ``rows`` of a micro-batch to ``changes``, each with the totals of its ``key`` over all records up to it.
+
+    ``ranges``, ``order`` and ``measures`` (counts, sums and maxima) are those of
+    ``keyspan.operators.ordered.running_totals``; ``finish`` makes the written columns.
+    The totals of the keys that occur are upserted into ``path``.
+    """
+    old = _totals_before(rows.sparkSession, path, key, list(measures), batch_id)
+
+    def carried(df: DataFrame) -> DataFrame:
+        if old is None:
+            return df
+        return df.join(old, key, "left").withColumns({
+            name: F.greatest(name, f"_old_{name}") if kind == "max" else F.col(name) + F.coalesce(f"_old_{name}", F.lit(0))
+            for name, (kind, _) in measures.items()}).drop(*(f"_old_{name}" for name in measures))
+
+    running = ordered.running_totals(rows, ranges, [key], order, measures).drop(ordered.BUCKET)
+    finish(carried(running)).write.mode("overwrite").parquet(f"{changes}/{BATCH_ID}={batch_id}")
+    new = rows.groupBy(key).agg(*(
+        getattr(F, kind)(F.lit(1) if column == "*" else F.col(column)).alias(name) for name, (kind, column) in measures.items()))
+    upsert_writer(path, [key])(carried(new), batch_id)

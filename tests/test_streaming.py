@@ -7,11 +7,12 @@ import tempfile
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from keyspan.operators.ordered import plan_buckets
 from keyspan.plans import balances, colours, profiles, words
 from keyspan.sources.logs import LOG_SCHEMA
 from keyspan.streaming import jobs
 from keyspan.streaming.runner import current_upserts, read_upserts, run_until_caught_up, upsert_writer
-from keyspan.streaming.totals import read_totals, totals_writer
+from keyspan.streaming.totals import read_totals, totals_writer, write_running_totals
 
 from landing import land, publish, same
 
@@ -69,6 +70,25 @@ def test_totals_carry_over_and_replay(spark):
     assert {r["g"]: r["total"] for r in read_totals(spark, f"{work}/t").collect()} == totals
 
 
+def test_frequent_keys_are_cut_into_ranges_across_micro_batches(spark):
+    """Amounts made up for the test: key a has most rows; a micro-batch is run twice, as after a stop."""
+    work = tempfile.mkdtemp(prefix="keyspan-totals-")
+    rows = [(i, "ab"[i % 9 == 0], i * 7 % 11 - 4) for i in range(90)]
+    measures = {"n": ("count", "*"), "total": ("sum", "amount"), "most": ("max", "amount")}
+    for batch_id, (lo, hi) in enumerate([(0, 40), (40, 41), (40, 41), (41, 90)]):
+        batch = spark.createDataFrame([r for r in rows if lo <= r[0] < hi], "seq long, key string, amount long")
+        ranges = plan_buckets(batch, "seq", 7)
+        assert (ranges.count > 1) == (hi - lo > 7)
+        write_running_totals(batch, max(0, batch_id - (batch_id > 1)), ranges, "key", ["seq"], measures, f"{work}/t", f"{work}/c")
+    held, want = {}, []
+    for seq, key, amount in rows:
+        n, total, most = held.get(key, (0, 0, amount))
+        held[key] = (n + 1, total + amount, max(most, amount))
+        want.append((seq, key, amount, *held[key]))
+    got = spark.read.parquet(f"{work}/c").select("seq", "key", "amount", *measures).orderBy("seq").collect()
+    assert [tuple(r) for r in got] == want
+
+
 def test_compacted_tables_read_the_same(spark):
     """Rows made up for the test: later micro-batches replace and delete earlier rows."""
     path = tempfile.mkdtemp(prefix="keyspan-upserts-") + "/table"
