@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from keyspan.functions.instants import EPOCH_MILLIS, instant_text
 from keyspan.functions.text import with_words
 from keyspan.functions.votes import OUTCOME_VALID, OUTCOMES
 from keyspan.operators.ordered import ROWS_PER_BUCKET, plan_buckets
@@ -29,11 +28,11 @@ from keyspan.operators.records import filter_records, map_values, observe_counts
 from keyspan.plans import balances as batch_balances
 from keyspan.plans import colours as batch_colours
 from keyspan.plans.words import bad_lines, line_tokens
-from keyspan.session import prepare, run_dir
+from keyspan.session import prepare, run_dir, written
 from keyspan.sources.logs import (BANK_TRANSACTIONS, COLOUR_VOTES, TEXT_LINES, USER_PROFILES,
                                   read_log, read_log_stream)
 from keyspan.streaming.folds import fold_stream_by_key, key_shard
-from keyspan.streaming.processors import AccountBalance, UserColour
+from keyspan.streaming.processors import UserColour
 from keyspan.streaming.runner import (BATCH_ID, file_sink, read_upserts, run_until_caught_up, state_partitions,
                                       upsert_sink, upsert_writer)
 from keyspan.streaming.totals import read_totals, totals_writer, write_running_totals
@@ -219,28 +218,34 @@ def favourite_colour_snapshot_stream(spark: SparkSession, base_dir: str) -> Data
 
 def bank_balance_writers(spark: SparkSession, source: str, work: str,
                          max_files_per_trigger: int | None = None,
-                         shards: int | None = None) -> list[DataStreamWriter]:
-    """A JSON balance record after every valid transaction; bad values to ``quarantine``."""
-    p = _paths(work, "balances", "quarantine", "ck_balances", "ck_quarantine")
+                         rows_per_range: int = ROWS_PER_BUCKET) -> list[DataStreamWriter]:
+    """A JSON balance record after every valid transaction, to ``balances``; bad values to ``quarantine``.
+
+    Each micro-batch is decoded once and written for both. What every account
+    holds so far is kept in ``table``.
+    """
+    p = _paths(work, "balances", "quarantine", "table", "ck_balances")
     log = read_log_stream(spark, source, BANK_TRANSACTIONS, max_files_per_trigger)
-    tx = batch_balances.account_transactions(log).select(
-        "seq", "key", F.col("amount").cast("long").alias("amount"), "millis")
-    n = job_shards(spark, work, shards)
-    running = tx.select("*", key_shard("key", n)).groupBy("_shard").transformWithStateInPandas(
-        AccountBalance(), outputStructType=AccountBalance.OUTPUT, outputMode="Append", timeMode="None")
-    records = running.select(
-        "seq", "key",
-        F.to_json(F.struct(F.col("count"), F.col("balance"),
-                           instant_text(F.greatest(F.col("millis"), F.lit(EPOCH_MILLIS))).alias("time"))).alias("value"))
-    return [file_sink(records, p["balances"], p["ck_balances"]),
-            file_sink(batch_balances.quarantine(log), p["quarantine"], p["ck_quarantine"])]
+
+    def records(running: DataFrame) -> DataFrame:
+        return running.select("seq", "key", F.to_json(F.struct(*batch_balances.balance_columns("n", "b", "t"))).alias("value"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        dec = written(batch_balances.decoded(batch).select(
+            "seq", "key", F.col("amount").cast("long").alias("amount"), "millis", "reason",
+            F.when(F.col("reason").isNotNull(), F.col("value")).alias("value")), "decoded-transactions")
+        batch_balances.rejected(dec).write.mode("overwrite").parquet(f"{p['quarantine']}/{BATCH_ID}={batch_id}")
+        tx = dec.filter("reason is null and key is not null").select("seq", "key", "amount", "millis")
+        write_running_totals(tx, batch_id, plan_buckets(tx, "seq", rows_per_range), "key", ["seq"],
+                             {"n": ("count", "*"), "b": ("sum", "amount"), "t": ("max", "millis")}, p["table"], p["balances"], records)
+
+    return [log.writeStream.option("checkpointLocation", p["ck_balances"]).foreachBatch(write)]
 
 
 def bank_balance_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     prepare(spark)
     work = run_dir(spark, "balance-stream")
-    parts = sized_partitions(spark, base_dir, BANK_TRANSACTIONS)
-    run_until_caught_up(bank_balance_writers(spark, base_dir, work, shards=4 * parts), parts)
+    run_until_caught_up(bank_balance_writers(spark, base_dir, work))
     return spark.read.parquet(f"{work}/balances").select("seq", "key", "value")
 
 

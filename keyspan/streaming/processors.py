@@ -249,38 +249,3 @@ class MemberSpend(StatefulProcessor):
 
     def close(self) -> None:
         pass
-
-
-class AccountBalance(StatefulProcessor):
-    """Count, 64-bit balance and latest instant per account after every
-    transaction, for a shard of accounts: input ``seq, key, amount, millis``;
-    output ``seq, key, count, balance, millis``."""
-
-    OUTPUT = "seq long, key string, count long, balance long, millis long"
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.acc = handle.getMapState(
-            "acc", T.StructType([T.StructField("key", T.StringType())]),
-            T.StructType([T.StructField("count", T.LongType()), T.StructField("balance", T.LongType()),
-                          T.StructField("millis", T.LongType())]))
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        df = _concat(rows).sort_values(["key", "seq"], kind="stable")
-        g = df.groupby("key", sort=False)
-        n = g.cumcount().to_numpy(dtype=np.int64) + 1
-        b = g["amount"].cumsum().to_numpy(dtype=np.int64)
-        t = g["millis"].cummax().to_numpy(dtype=np.int64)
-        keys = df["key"].to_numpy(dtype=object)
-        for s, e in zip(*_runs(keys)):
-            k = (keys[s],)
-            prev = self.acc.getValue(k)
-            if prev is not None:
-                n0, b0, t0 = prev
-                n[s:e] += n0
-                b[s:e] += b0
-                t[s:e] = np.maximum(t[s:e], t0)
-            self.acc.updateValue(k, (int(n[e - 1]), int(b[e - 1]), int(t[e - 1])))
-        yield pd.DataFrame({"seq": df["seq"].to_numpy(), "key": keys, "count": n, "balance": b, "millis": t})
-
-    def close(self) -> None:
-        pass
