@@ -64,10 +64,10 @@ def job_shards(spark: SparkSession, work: str, wanted: int | None = None) -> int
         return n
 
 
-def sized_partitions(spark: SparkSession, base_dir: str, *names: str) -> int:
+def sized_partitions(spark: SparkSession, base_dir: str, *names: str, rows_per_partition: int = 1_000_000) -> int:
     """State partitions for a run over the logs ``names`` in ``base_dir``."""
     rows = sum(read_log(spark, base_dir, n).count() for n in names)
-    return state_partitions(spark, rows)
+    return state_partitions(spark, rows, rows_per_partition)
 
 
 # --- word count ---------------------------------------------------------------

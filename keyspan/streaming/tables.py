@@ -30,6 +30,9 @@ from keyspan.streaming.runner import (BATCH_ID, batch_partition_writer, file_sin
 # Each group's count is kept in this many parts, so that a group of many users is no single task.
 COUNT_PARTS = 16
 
+# Every user's purchases are several reads and writes of state, so a task gets fewer records than in other jobs.
+MEMBER_ROWS = 250_000
+
 
 def with_live_value(records: DataFrame, shards: int) -> DataFrame:
     """``records(seq, key, value, update)``, table updates and others, with the key's live value ``before`` each."""
@@ -163,7 +166,7 @@ def read_members(spark: SparkSession, work: str) -> DataFrame:
 def member_spend_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     prepare(spark)
     work = run_dir(spark, "member-spend-stream")
-    parts = sized_partitions(spark, base_dir, USER_PROFILES, USER_PURCHASES)
+    parts = sized_partitions(spark, base_dir, USER_PROFILES, USER_PURCHASES, rows_per_partition=MEMBER_ROWS)
     run_until_caught_up(member_spend_writers(spark, base_dir, work, shards=4 * parts), parts)
     return read_members(spark, work)
 

@@ -79,6 +79,17 @@ def test_streamed_folds_hold_few_records_at_once():
     assert fold.acc == {("a",): (1000 + n * 49 // 50,), ("b",): (n // 50,)}
 
 
+def test_member_state_is_cut_by_the_number_of_records(spark, data_dir, monkeypatch):
+    """More records than ``MEMBER_ROWS`` for each core make more tasks, not longer ones."""
+    src, asked = f"{data_dir}/sf0.001", []
+    rows = sum(read_log(spark, src, n).count() for n in ("user_profiles", "user_purchases"))
+    monkeypatch.setattr(tables, "MEMBER_ROWS", 10)
+    monkeypatch.setattr(tables, "run_until_caught_up", lambda writers, partitions: asked.append(partitions))
+    monkeypatch.setattr(tables, "read_members", lambda spark, work: None)
+    tables.member_spend_stream(spark, src)
+    assert asked == [-(-rows // 10)]
+
+
 def test_member_totals_do_not_depend_on_arrival(spark, tmp_path):
     """Purchases and profiles made up at random, landed in any order and partly twice."""
     rng = random.Random(3)
