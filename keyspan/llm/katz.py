@@ -28,6 +28,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyspan.llm.packing import pack as _pack
+from keyspan.llm.packing import steps as _steps
+from keyspan.llm.packing import unpack as _unpack
 from keyspan.llm.storage import stored
 from keyspan.llm.words import folded, mix, slices, words_of
 
@@ -70,23 +73,6 @@ class Shared(NamedTuple):
         return self.place(v, mix(np.where(v == START, w, u) + np.uint64(1)) % self.cuts(v))
 
 
-def _pack(arrays: list[np.ndarray]) -> bytes:
-    """Arrays of 64-bit integers as compressed byte planes."""
-    head = np.array([len(a) for a in arrays], np.int64).tobytes()
-    return head + pa.compress(b"".join(a.view(np.uint8).reshape(-1, 8).T.tobytes() for a in arrays), "zstd", asbytes=True)
-
-
-def _unpack(blob: bytes, n: int) -> list[np.ndarray]:
-    sizes = np.frombuffer(blob[:8 * n], np.int64)
-    raw = np.frombuffer(pa.decompress(blob[8 * n:], int(sizes.sum()) * 8, "zstd", asbytes=True), np.uint8)
-    cuts = np.cumsum(sizes * 8)[:-1]
-    return [np.ascontiguousarray(p.reshape(8, -1).T).reshape(-1).view(np.uint64) for p in np.split(raw, cuts)]
-
-
-def _steps(x: np.ndarray) -> np.ndarray:
-    return np.diff(x, prepend=x.dtype.type(0))
-
-
 def _ranked(x: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values of ``x``, which are below ``most``, ascending, and the place of each value among them."""
     if most > 8 * len(x):

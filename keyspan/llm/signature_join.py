@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyspan.llm.counters import bucket_counts
+from keyspan.llm.packing import pack, steps, unpack
 from keyspan.llm.storage import sent_if_small, stored
 from keyspan.llm.words import folded, shingles, slices, words_of
 from keyspan.operators.components import components
@@ -37,8 +38,12 @@ WIDTH = 5
 PERCENT = 75
 RARITY_BUCKETS = 1 << 22
 PART_SHINGLES = 4_000_000
+PACKED_SHINGLES = 1_000_000  # rare shingles that a task sorts and packs at once
+RANGE_SHINGLES = 2_000_000  # rare shingles that are compared in one task
 FANOUT = 16
 
+_LISTED = pa.schema([("doc_id", pa.int64()), ("name", pa.int64()), ("n_shingles", pa.int64()), ("range", pa.int32()),
+                     ("blob", pa.binary())])
 _LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
 
@@ -56,6 +61,48 @@ def _name(shingle_set: np.ndarray) -> int:
     return (total ^ total >> 40) & (1 << 63) - 1
 
 
+def _packed_by_range(names: np.ndarray, sizes: np.ndarray, rare: np.ndarray, ranges: int) -> pa.RecordBatch:
+    """The rare shingles of some sets, one row for each range of shingles.
+
+    Set ``i`` has the next ``sizes[i]`` values of ``rare``. Of a shingle its upper 48 bits
+    are kept: two that agree in them only make two sets possible partners.
+    """
+    rare = rare >> np.uint64(16)
+    order = np.argsort(rare)
+    rare, of = rare[order], np.repeat(np.arange(len(names)), sizes)[order]
+    place = ((rare >> np.uint64(16)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
+    edges = np.append(np.flatnonzero(np.diff(place, prepend=-1)), len(place))
+    blobs = []
+    for a, b in zip(edges[:-1], edges[1:], strict=True):
+        there = np.zeros(len(names), bool)
+        there[of[a:b]] = True
+        blobs.append(pack([steps(rare[a:b]), (np.cumsum(there) - 1)[of[a:b]], names[there]]))
+    return pa.record_batch([pa.array(place[edges[:-1]], pa.int32()), pa.array(blobs, pa.binary())], names=["range", "blob"])
+
+
+def _shared_shingles(blobs: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """``(shingle, name)`` of the shingles in one range that sets of different names hold, each once."""
+    parts = []
+    for blob in blobs:
+        rare, of, names = unpack(blob, 3)
+        parts.append((np.cumsum(rare, dtype=np.uint64), names.view(np.int64)[of.astype(np.int64)]))
+    rare, names = (np.concatenate(x) for x in zip(*parts, strict=True))
+    del parts
+    order = np.argsort(rare)
+    rare, names = rare[order], names[order]
+    same = rare[1:] == rare[:-1]
+    on = np.append(same, False) | np.append(False, same)
+    rare, names = rare[on], names[on]
+    order = np.lexsort((names, rare))
+    rare, names = rare[order], names[order]
+    # Copies of a set have one name and count once.
+    once = (np.diff(rare, prepend=~rare[:1]) != 0) | (np.diff(names, prepend=~names[:1]) != 0)
+    rare, names = rare[once], names[once]
+    same = rare[1:] == rare[:-1]
+    on = np.append(same, False) | np.append(False, same) if len(rare) else np.zeros(0, bool)
+    return rare[on].view(np.int64), names[on]
+
+
 def _links(sets: list[np.ndarray], labels: list[int], percent: int) -> list[tuple[int, int]]:
     """Pairs of positions that connect all sets linked to each other, directly or through others.
 
@@ -132,7 +179,7 @@ def _part_links(parts: DataFrame, percent: int) -> DataFrame:
 
 
 def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT,
-                      part_shingles: int = PART_SHINGLES) -> DataFrame:
+                      part_shingles: int = PART_SHINGLES, range_shingles: int = RANGE_SHINGLES) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for every row of ``docs(doc_id, text)``.
 
     ``n_shingles`` is the number of distinct shingles of ``width`` words; a
@@ -146,45 +193,62 @@ def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCEN
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), "text")
+    counts = bucket_counts(docs, lambda b: (s for _, s in _sets(iter([b]), width)), RARITY_BUCKETS)
+    # About as many shingles as count as rare below.
+    ranges = 1 + int(counts.sum(dtype=np.int64)) * (110 - percent) // 100 // range_shingles
     # Only the order of the counts matters; those beyond their limit are told apart by the shingles themselves.
-    rarity = spark.sparkContext.broadcast(bucket_counts(docs, lambda b: (s for _, s in _sets(iter([b]), width)), RARITY_BUCKETS))
+    rarity = spark.sparkContext.broadcast(counts)
 
     def rare_shingles(batches):
         seen = set()
-        out = []
+        rows, names, kept, size = [], [], [], 0
+
+        def listed():
+            columns = [pa.array(x, pa.int64()) for x in zip(*rows, strict=True)]
+            return pa.record_batch([*columns, pa.nulls(len(rows), pa.int32()), pa.nulls(len(rows), pa.binary())], schema=_LISTED)
 
-        def batch():
-            at = np.cumsum([0] + [len(x[3]) for x in out])
-            rows = [pa.array([x[k] for x in out], pa.int64()) for k in range(3)]
-            rare = np.concatenate([x[3] for x in out]) if out else np.zeros(0, np.int64)
-            rare = pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(rare, pa.int64()))
-            return pa.record_batch([*rows, rare], names=["doc_id", "name", "n_shingles", "rare"])
+        def packed():
+            found = _packed_by_range(np.array(names), np.array([len(k) for k in kept]), np.concatenate(kept), ranges)
+            return pa.record_batch([*[pa.nulls(len(found), pa.int64())] * 3, *found.columns], schema=_LISTED)
 
         for doc, s in _sets(batches, width):
-            name, n, keep = None, len(s), s[:0]
+            name, n = None, len(s)
             if n:
                 name = _name(s)
                 if name not in seen:
                     seen.add(name)
-                    # Linked sets share at least as many shingles of this length of the order as _needed says.
+                    # Linked sets share at least as many shingles of this length of the order as ``needed`` says.
                     length = min(n, n - -(-percent * n // 100) + 1 + n // 10)
                     common = rarity.value[(s & np.uint64(RARITY_BUCKETS - 1)).astype(np.int64)]
-                    keep = s[np.lexsort((s, common))[:length]]
-            out.append((doc, name, n, keep.view(np.int64)))
-            if len(out) == 2000:
-                yield batch()
-                out.clear()
-        yield batch()
-
-    listed = stored(docs.mapInArrow(rare_shingles, "doc_id long, name long, n_shingles long, rare array<long>"),
-                    "rare-shingles")
+                    names.append(name)
+                    kept.append(s[np.lexsort((s, common))[:length]])
+                    size += length
+            rows.append((doc, name, n))
+            if len(rows) == 2000:
+                yield listed()
+                rows.clear()
+            if size >= PACKED_SHINGLES:
+                yield packed()
+                names, kept, size = [], [], 0
+        if rows:
+            yield listed()
+        if names:
+            yield packed()
+
+    def shared_shingles(batches):
+        blobs = [blob.as_py() for batch in batches for blob in batch.column("blob")]
+        if blobs:
+            rare, names = _shared_shingles(blobs)
+            for k in range(0, len(rare), 100_000):
+                yield pa.record_batch([pa.array(rare[k:k + 100_000]), pa.array(names[k:k + 100_000])], names=["shingle", "name"])
+
+    table = stored(docs.mapInArrow(rare_shingles, "doc_id long, name long, n_shingles long, range int, blob binary"),
+                   "rare-shingles")
+    listed = table.where("blob is null").select("doc_id", "name", "n_shingles")
     sets = listed.where("name is not null").groupBy("name").agg(
         F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"))
-    # Both reads of the postings below share this one shuffle.
-    postings = listed.select("name", F.explode("rare").alias("shingle")).repartition("shingle")
-    shared = (postings.groupBy("shingle").agg(F.min("name").alias("lo"), F.max("name").alias("hi"))
-              .where("lo < hi").select("shingle"))
-    postings = postings.join(shared, "shingle").distinct()
+    postings = stored(table.where("blob is not null").select("range", "blob").repartitionById(ranges, "range")
+                      .mapInArrow(shared_shingles, "shingle long, name long"), "common-shingles")
     needed = F.expr(f"1 + floor(ceil({percent} * n / 100) / 10)")
     likely = (postings.groupBy("name").count().join(sets, "name").where(F.col("count") >= needed)
               .select("name"))
