@@ -13,8 +13,8 @@ The token counts are a written table. Occurrences are partitioned by the token
 before them, which all their contexts share, so that the counts of every
 length, the weights of the contexts and the lookups of every text meet in one
 task. The occurrences after a very frequent token are cut into pieces by the
-token before that; each piece is sent the counts of the pairs that the frequent
-token begins. Counts of the most frequent words, a table of fixed size, are
+token before that; each piece is sent the counts of those pairs that occur in it,
+and the sums over all followers of a frequent token are sent to every task. Counts of the most frequent words, a table of fixed size, are
 sent to every task; those of other words are joined.
 """
 
@@ -107,6 +107,37 @@ def _shard_rows(shared: Shared, w, count, doc, docs, before) -> pa.RecordBatch:
     return _by_shard(shared.shard(far[0], v, w), pack, False)
 
 
+def _pair_rows(shared: Shared, u, v, w, learnt, count) -> pa.RecordBatch:
+    """The pairs ``v w`` that begin with a token cut into pieces, packed so that equal pairs meet.
+
+    Each comes with the shard it occurs in, how often it is learnt from there, and the count of ``w``.
+    """
+    on = shared.cuts(v) > 1
+    u, v, w, learnt, count = (x[on] for x in (u, v, w, learnt, count))
+    shard, pair = shared.shard(u, v, w).astype(np.uint64), _joined(v, w)
+    one, kind = _types(_joined(pair, shard))
+    columns = [v[one], w[one], shard[one], np.bincount(kind, learnt, len(one)).astype(np.uint64), count[one].astype(np.uint64)]
+    return _by_shard((pair[one] % np.uint64(shared.shards)).astype(np.int64), lambda at: _pack([c[at] for c in columns]), True)
+
+
+def _whole_pairs(blobs: list[bytes], unigrams: Unigrams) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray]:
+    """Add up packed pairs: their counts for the shards they occur in, and the first tokens with the sums over these pairs.
+
+    One of its shards owns a pair, so that it is counted once over all of them.
+    """
+    v, w, shard, learnt, count = (np.concatenate(x) for x in zip(*(_unpack(b, 5) for b in blobs), strict=True))
+    pair = _joined(v, w)
+    one, kind = _types(pair)
+    seen = np.bincount(kind, learnt, len(one)).astype(np.int64)
+    there = _types(_joined(pair, shard))[0]
+    own = np.zeros(len(there), np.uint64)
+    own[np.unique(kind[there], return_index=True)[1]] = 1
+    columns = [v[there], w[there], seen[kind[there]].astype(np.uint64), own]
+    tokens, context = np.unique(v[one], return_inverse=True)
+    return (_by_shard(shard[there].astype(np.int64), lambda at: _pack([c[at] for c in columns]), True),
+            tokens, _sums(context, seen, unigrams.log10(count[one].astype(np.int64)), len(tokens)))
+
+
 def _text_sums(shared: Shared, w, doc, ids, learns) -> pa.RecordBatch:
     """What needs no context, for each text: its tokens, and of the frequent ones those known and the logarithms of their counts."""
     frequent = w < RARE
@@ -201,6 +232,17 @@ def _joined(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return mix(a.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + mix(b))
 
 
+def _sums(context: np.ndarray, seen: np.ndarray, lower: np.ndarray, n: int) -> np.ndarray:
+    """For each of ``n`` contexts: how many n-grams occur 1 to 6 times, the total of counts over 5, the followers' lower probability."""
+    on, more = seen > 0, seen > DISCOUNTED
+    sums = np.zeros((n, DISCOUNTED + 3))
+    for r in range(1, DISCOUNTED + 2):
+        sums[:, r - 1] = np.bincount(context[seen == r], minlength=n)
+    sums[:, -2] = np.bincount(context[more], seen[more], minlength=n)
+    sums[:, -1] = np.bincount(context[on], 10 ** lower[on], minlength=n)
+    return sums
+
+
 class _Level(NamedTuple):
     """The n-grams of one length in a shard."""
 
@@ -214,16 +256,15 @@ class _Level(NamedTuple):
     def counts_of_counts(self) -> np.ndarray:
         return np.bincount(np.minimum(self.seen[self.own], DISCOUNTED + 2), minlength=DISCOUNTED + 3)[:-1]
 
-    def log10(self, lower: np.ndarray, factors: np.ndarray) -> np.ndarray:
-        """The probability of each n-gram's last token, given those of the level below."""
-        n, on = int(self.context.max(initial=-1)) + 1, self.seen > 0
-        # For each context: how many n-grams occur 1 to 6 times, the total of counts over 5, the followers' lower probability.
-        sums = np.zeros((n, DISCOUNTED + 3))
-        for r in range(1, DISCOUNTED + 2):
-            sums[:, r - 1] = np.bincount(self.context[self.seen == r], minlength=n)
-        more = self.seen > DISCOUNTED
-        sums[:, -2] = np.bincount(self.context[more], self.seen[more], minlength=n)
-        sums[:, -1] = np.bincount(self.context[on], 10 ** lower[self.lower[on]], minlength=n)
+    def log10(self, lower: np.ndarray, factors: np.ndarray, known: tuple[np.ndarray, np.ndarray] | None = None) -> np.ndarray:
+        """The probability of each n-gram's last token, given those of the level below.
+
+        ``known`` has contexts that go on in other shards, and their sums over all shards.
+        """
+        on = self.seen > 0
+        sums = _sums(self.context, self.seen, lower[self.lower], int(self.context.max(initial=-1)) + 1)
+        if known:
+            sums[known[0]] = known[1]
         scale, backoff = _weights(sums, factors)
         factor = np.append(factors, 1.0)[np.minimum(self.seen, DISCOUNTED + 1)]
         with np.errstate(divide="ignore"):
@@ -253,24 +294,26 @@ class _Grams:
                               np.cumsum(v, dtype=np.uint64), *far])
                 base += len(ids)
         w, count, doc, ids, learns, *before = (np.concatenate(x) for x in zip(*parts, strict=True))
-        pair_v, pair_w, pair_learnt, pair_count = (np.concatenate(x) for x in zip(*known, strict=True))
+        pair_v, pair_w, pair_learnt, pair_own = (np.concatenate(x) for x in zip(*known, strict=True))
         self.texts = [np.concatenate(x) for x in zip(*texts, strict=True)]
         self.doc, self.ids, self.learns = doc.astype(np.int64), ids.view(np.int64), learns.astype(bool)
         self.rare = w >= RARE
         learnt = self.learns[self.doc]
 
+        v, self.count = before[0], count.astype(np.int64)
+        self.count[~self.rare] = shared.counts[w[~self.rare].astype(np.int64)]
+        key = _joined(v, w)
+        one, gram = _types(key)
         # Pairs that begin with a token cut into pieces have the counts that were sent, the others those found here.
-        v, w = np.append(before[0], pair_v), np.append(w, pair_w)
-        count = np.append(count, pair_count).astype(np.int64)
-        count[w < RARE] = shared.counts[w[w < RARE].astype(np.int64)]
-        self.count = count[:len(doc)]
-        one, gram = _types(_joined(v, w))
-        seen = np.bincount(gram, np.append(learnt & (shared.cuts(before[0]) == 1), pair_learnt), minlength=len(one))
-        context = _types(v[one])[1]
-        own = (shared.cuts(v[one]) == 1) | (shared.place(v[one], np.zeros(len(one), np.uint64)) == shard)
-        self.follower = count[one]
-        rows, gram = np.arange(len(doc)), gram[:len(doc)]
-        self.levels = [_Level(rows, gram, seen.astype(np.int64), context, np.arange(len(one)), own)]
+        own = shared.cuts(v[one]) == 1
+        seen = np.bincount(gram, learnt & own[gram], minlength=len(one)).astype(np.int64)
+        sent = np.searchsorted(key[one], _joined(pair_v, pair_w))
+        seen[sent], own[sent] = pair_learnt, pair_own
+        first, context = _types(v[one])
+        self.contexts = v[one][first]
+        self.follower = self.count[one]
+        rows = np.arange(len(doc))
+        self.levels = [_Level(rows, gram, seen, context, np.arange(len(one)), own)]
         for k in range(1, order - 1):
             # A context that begins with the start of the text has no longer one.
             on = before[k - 1][rows] != START
@@ -282,11 +325,13 @@ class _Grams:
             seen = np.bincount(gram, learnt[rows], minlength=len(one)).astype(np.int64)
             self.levels.append(_Level(rows, gram, seen, _types(context)[1], shorter[one], np.ones(len(one), bool)))
 
-    def log10(self, unigrams: Unigrams, factors: list[np.ndarray]) -> np.ndarray:
-        """The probability of every occurrence."""
+    def log10(self, unigrams: Unigrams, factors: list[np.ndarray], tokens: np.ndarray, sums: np.ndarray) -> np.ndarray:
+        """The probability of every occurrence; ``tokens`` are those cut into pieces, with the sums over their followers."""
+        _, here, at = np.intersect1d(self.contexts, tokens, assume_unique=True, return_indices=True)
+        known = [(here, sums[at])] + [None] * (len(self.levels) - 1)
         value, lower = np.zeros(len(self.doc)), unigrams.log10(self.follower)
-        for level, f in zip(self.levels, factors, strict=True):
-            lower = level.log10(lower, f)
+        for level, f, k in zip(self.levels, factors, known, strict=True):
+            lower = level.log10(lower, f, k)
             value[level.rows] = lower[level.gram]
         return value
 
@@ -367,6 +412,7 @@ def katz_scores(docs: DataFrame, learn: Column, frequent_words: int = FREQUENT_W
                     max(1, -(-int(totals["all"] or 0) // shard_tokens)))
     document_parts = -(-min(texts * shared.shards, int(totals["all"] or 0)) // SUMS) or 1
     known = spark.sparkContext.broadcast(tuple(shared))
+    cut = bool((shared.pieces > 1).any())
 
     def frequent_tokens(batches):
         def pieces():
@@ -396,40 +442,49 @@ def katz_scores(docs: DataFrame, learn: Column, frequent_words: int = FREQUENT_W
 
     def pack_rare(batches):
         for w, count, ids, learns, *before in _gathered(columns(batches, "w", "learnt", "doc_id", "learn", *far)):
+            if cut:
+                yield _pair_rows(Shared(*known.value), before[1], before[0], w, learns, count)
             ids, at, doc = np.unique(ids, return_index=True, return_inverse=True)
             yield _shard_rows(Shared(*known.value), w, count, doc.astype(np.uint64), (ids, learns[at]), before)
 
     def cut_pairs(batches):
-        def pieces():
-            for w, doc, _, (v, *_) in _tokens(batches, Shared(*known.value), 1):
-                on = Shared(*known.value).cuts(v) > 1
-                yield v[on], w[on]
-
-        for v, w in _gathered(pieces()):
-            one, pair = _types(_joined(v, w))
-            yield pa.record_batch([pa.array(v[one].view(np.int64)), pa.array(w[one].view(np.int64)), pa.array(np.bincount(pair))],
-                                  names=["v", "w", "pairs"])
-
-    def send_pairs(batches):
         shared = Shared(*known.value)
-        for pair in columns(batches, "v", "w", "pairs", "learnt"):
-            cuts = shared.cuts(pair[0]).astype(np.int64)
-            row = np.repeat(np.arange(len(cuts)), cuts)
-            piece = np.arange(len(row)) - np.repeat(np.cumsum(cuts) - cuts, cuts)
-            # Pieces of one token may share a shard, which needs the counts once.
-            row, shard = np.divmod(np.unique(row * shared.shards + shared.place(pair[0][row], piece.astype(np.uint64))), shared.shards)
-            yield _by_shard(shard, lambda at, row=row, pair=pair: _pack([p[row[at]] for p in pair]), True)
+
+        def pieces():
+            for w, doc, (_, learns), (v, u) in _tokens(batches, shared, 2):
+                on = (w < RARE) & (shared.cuts(v) > 1)
+                yield u[on], v[on], w[on], learns[doc[on].astype(np.int64)]
+
+        for u, v, w, learnt in _gathered(pieces()):
+            yield _pair_rows(shared, u, v, w, learnt, shared.counts[w.astype(np.int64)])
+
+    def whole_pairs(batches):
+        blobs = [blob.as_py() for batch in batches for blob in batch.column("blob")]
+        if blobs:
+            rows, tokens, sums = _whole_pairs(blobs, single)
+            yield pa.record_batch([*rows.columns, pa.nulls(len(rows), pa.int64()), pa.nulls(len(rows), pa.list_(pa.float64()))],
+                                  names=["shard", "blob", "known", "token", "sums"])
+            n = len(tokens)
+            yield pa.record_batch([pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary()), pa.nulls(n, pa.bool_()),
+                                   pa.array(tokens.view(np.int64)), pa.array(list(sums), pa.list_(pa.float64()))],
+                                  names=["shard", "blob", "known", "token", "sums"])
 
     rare_counts = unigrams.select(F.shiftrightunsigned("word", 16).bitwiseOR(F.lit(1 << 48)).alias("w"), "learnt").groupBy("w").agg(
         F.max("learnt").alias("learnt"))
     packed = "shard int, blob binary, known boolean"
     rare = stored(docs.mapInArrow(rare_tokens, ", ".join(f"{c} long" for c in ("w", "doc_id", *far)) + ", learn boolean")
                   .join(rare_counts, "w").mapInArrow(pack_rare, packed), "rare-tokens")
-    sharded = docs.mapInArrow(frequent_tokens, packed).unionByName(rare)
-    if (shared.pieces > 1).any():
-        pairs = docs.where("learn").mapInArrow(cut_pairs, "v long, w long, pairs long").groupBy("v", "w").agg(F.sum("pairs").alias("pairs"))
-        pairs = pairs.join(rare_counts, "w", "left").fillna(0, ["learnt"])
-        sharded = sharded.unionByName(stored(pairs.mapInArrow(send_pairs, packed), "cut-pairs"))
+    sharded = docs.mapInArrow(frequent_tokens, packed).unionByName(rare.where("not known"))
+    followed = np.zeros(0, np.uint64), np.zeros((0, DISCOUNTED + 3))
+    if cut:
+        pairs = docs.mapInArrow(cut_pairs, packed).unionByName(rare.where("known")).repartitionById(shared.shards, "shard")
+        pairs = stored(pairs.mapInArrow(whole_pairs, f"{packed}, token long, sums array<double>"), "cut-pairs")
+        sharded = sharded.unionByName(pairs.where("known").select("shard", "blob", "known"))
+        sums = (pairs.where("token is not null").groupBy("token")
+                .agg(*(F.sum(F.col("sums")[k]).alias(f"s{k}") for k in range(DISCOUNTED + 3))).orderBy("token").toArrow())
+        token, *sums = (c.to_numpy() for c in sums.columns)
+        followed = token.view(np.uint64), np.stack(sums, axis=1)
+    followed = spark.sparkContext.broadcast(followed)
     sharded = sharded.repartitionById(shared.shards, "shard")
 
     names = [f"n{r}" for r in range(DISCOUNTED + 2)]
@@ -451,7 +506,7 @@ def katz_scores(docs: DataFrame, learn: Column, frequent_words: int = FREQUENT_W
             return
         factors = [_discounts(level["counts"]) for level in first.column("all")[0].as_py()]
         grams = _Grams(chain([first], batches), Shared(*known.value), order)
-        value = grams.log10(single, factors) if total else np.zeros(len(grams.doc))
+        value = grams.log10(single, factors, *followed.value) if total else np.zeros(len(grams.doc))
         own, own_learns, n, frequent, logs = grams.texts
         ids, at = np.unique(np.append(grams.ids, own.view(np.int64)), return_inverse=True)
         learns = np.zeros(len(ids), np.uint64)

@@ -5,7 +5,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from keyspan.llm.katz import Shared, _discounts, _shard_rows, _unigrams, _unpack, _weights, katz_scores
+from keyspan.llm.katz import (Shared, _discounts, _pair_rows, _shard_rows, _unigrams, _unpack, _weights, _whole_pairs,
+                              katz_scores)
 from tests.llm.conftest import prose
 
 
@@ -107,3 +108,23 @@ def test_shards_know_only_their_own_documents():
     assert all(len(docs) == len(w) for _, w, _, _, docs, *_ in found)
     told = {(int(w), int(np.cumsum(docs)[d]), int(learns[d])) for _, ws, _, doc, docs, learns, _ in found for w, d in zip(ws, doc.astype(int))}
     assert told == {(i + 2, 3 * i, i % 2) for i in range(n)}
+
+
+def test_pieces_of_a_frequent_token_know_only_their_own_pairs():
+    """What is sent must not grow with the number of pairs times the number of pieces."""
+    n, none = 3_000, np.zeros(0, np.uint64)
+    shared = Shared(none, none, np.full(n + 3, 5), np.where(np.arange(n + 3) == 2, 40, 1).astype(np.uint64), 60)
+    w = np.arange(3, n + 3, dtype=np.uint64)
+    v = np.where(w % 3 == 0, 9, 2).astype(np.uint64)
+    halves = [_pair_rows(shared, u, v, w, np.ones(n), shared.counts[w.astype(int)]) for u in (w, w + np.uint64(1))]
+    blobs = [b for rows in halves for b in rows.column("blob").to_pylist()]
+    rows, tokens, sums = _whole_pairs(blobs, _unigrams(5 * n, np.array([0, 0, 0, 0, 0, n, 0])))
+    sent = [_unpack(blob, 4) for blob in rows.column("blob").to_pylist()]
+    of = {shard: set(words.tolist()) for shard, (_, words, *_) in zip(rows.column("shard").to_pylist(), sent, strict=True)}
+    expected = {}
+    for u in (w, w + np.uint64(1)):
+        for shard, word in zip(shared.shard(u, v, w)[v == 2].tolist(), w[v == 2].tolist(), strict=True):
+            expected.setdefault(shard, set()).add(word)
+    assert of == expected
+    assert all((first == 2).all() and (seen == 2).all() for first, _, seen, _ in sent)
+    assert sum(int(own.sum()) for *_, own in sent) == sums[0, 1] == (v == 2).sum() and tokens.tolist() == [2]
