@@ -30,6 +30,8 @@ def test_repeated_lines_are_those_of_all_pairs(spark):
     lines = [((d, k), set(line.split())) for d, text in docs for k, line in enumerate(text.split("\n"))]
     assert got == {at for n, (at, b) in enumerate(lines) if any(100 * len(a & b) >= 75 * len(a | b) for _, a in lines[:n])}
     assert 50 < len(got) < len(lines) - 20
+    # The same when every word counts as frequent, so that first lines are tried before all others.
+    assert got == {tuple(r) for r in repeated_lines(spark.createDataFrame(docs, "doc_id long, text string"), frequent=0).collect()}
 
 
 def test_mixing_reaches_the_weights(spark, odd_docs, no_docs):
